@@ -55,6 +55,15 @@ def sql_sales_trend(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     return run_report(lake, "sales_trend")
 
 
+def sql_analytics(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, grace_days: int = 3
+) -> DataFrame:
+    """Report review scores by how punctually the order was delivered."""
+    lake = lake or Lakehouse.scratch(spark)
+    _store_in_silver(lake, data_dir, "latest_orders", "latest_order_reviews")
+    return run_report(lake, "reviews_by_punctuality", grace_days=grace_days)
+
+
 def _store_in_silver(lake: Lakehouse, data_dir: str, *tables: str) -> None:
     frames = CurrentRecords(lake.spark, data_dir).named(*tables)
     run_together(lake.spark, [partial(lake.write, SILVER, *named) for named in frames.items()])

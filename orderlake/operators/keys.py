@@ -18,6 +18,11 @@ def rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row with a count `null_COLUMN` for each of the columns."""
+    return rows.agg(*[F.count_if(F.isnull(name)).alias(f"null_{name}") for name in columns])
+
+
 def key_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How far `keys` is from being a primary key, overall or within each group of `by`.
 

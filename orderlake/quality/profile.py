@@ -1,12 +1,13 @@
 """First looks at unfamiliar data: the files of a folder and the columns of a table."""
 
+from collections.abc import Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
 
-from orderlake.functions.measures import or_zero, total
+from orderlake.functions.measures import total
 from orderlake.operators.joins import stack
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.headers import read_headers
@@ -16,22 +17,32 @@ from orderlake.sources.records import count_records
 from orderlake.sources.schemas import CSV_SOURCES
 
 
-def profile_csv(spark: SparkSession, path: str | PathLike) -> DataFrame:
-    """The record count and header of a CSV file, or of each one in a folder, by file name.
+def file_sizes(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Per non-empty file: the records after its header, and how many of them are empty lines."""
+    return count_records(spark, files).select(
+        F.col(SOURCE_FILE).alias("file_name"),
+        (F.col("records") - 1).alias("row_count"),
+        F.col("empty_lines").alias("blank_count"),
+    )
 
-    No schema is needed. `row_count` counts the records after the header, not the lines, and
-    `blank_count` those of them that are empty lines. Header names are given as written.
-    """
-    files = find_files(spark, path)
-    headers = read_headers(spark, files, keep_byte_order_mark=True)
-    profiles = headers.join(count_records(spark, files), SOURCE_FILE, "left").select(
+
+def file_layouts(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Per file: the names in its header as written, with repeats and any byte-order mark."""
+    return read_headers(spark, files, keep_byte_order_mark=True).select(
         F.col(SOURCE_FILE).alias("file_name"),
-        or_zero(F.col("records") - 1).alias("row_count"),
-        or_zero("empty_lines").alias("blank_count"),
         F.size("header").alias("column_count"),
         F.col("header").alias("column_names"),
     )
-    return profiles.orderBy("file_name")
+
+
+def profile_csv(spark: SparkSession, path: str | PathLike) -> DataFrame:
+    """The record count and header of a CSV file, or of each one in a folder, by file name.
+
+    No schema is needed. Records are counted, not lines: a quoted field may span several.
+    """
+    files = find_files(spark, path)
+    profiles = file_sizes(spark, files).join(file_layouts(spark, files), "file_name", "right")
+    return profiles.fillna(0).orderBy("file_name")
 
 
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
@@ -77,6 +88,19 @@ def csv_directory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_csv(spark, restore_landing(spark, data_dir))
 
 
+def csv_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the records of every CSV file in the landing folder."""
+    return file_sizes(spark, find_files(spark, restore_landing(spark, data_dir)))
+
+
+def csv_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every header name in the landing folder with its position, reading no data lines."""
+    layouts = file_layouts(spark, find_files(spark, restore_landing(spark, data_dir)))
+    names = F.posexplode("column_names").alias("column_no", "column_name")
+    listed = layouts.select("file_name", "column_count", names)
+    return listed.withColumn("column_no", F.col("column_no") + 1)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every source column of the nine raw tables."""
     return profile_columns(

@@ -82,6 +82,7 @@ class CurrentRecords:
         frames = {
             "latest_orders": lambda: self.orders,
             "latest_order_items": lambda: self.items,
+            "latest_order_reviews": lambda: self.reviews,
             "latest_customers": lambda: self.customers,
             "products": lambda: self.products,
         }
