@@ -17,8 +17,9 @@ from orderlake.sources.schemas import ITEMS, ORDERS, PAYMENTS
 
 
 def arrival_lags(details: DataFrame, keys: Sequence[str], orders: DataFrame) -> DataFrame:
-    """Per batch: the keys that first came in it, by whether that was before or after their order."""
-    arrivals = details.where(all_filled(keys)).groupBy(*keys).agg(F.min("batch_no").alias("batch_no"))
+    """Per batch: the keys that first came in it, and whether before or after their order."""
+    keyed = details.where(all_filled(keys))
+    arrivals = keyed.groupBy(*keys).agg(F.min("batch_no").alias("batch_no"))
     order_arrivals = orders.groupBy("order_id").agg(F.min("batch_no").alias("order_batch"))
     lag = F.col("batch_no") - F.col("order_batch")
     return (

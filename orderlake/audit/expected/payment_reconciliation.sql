@@ -5,7 +5,7 @@ WITH items AS (
 ),
 payments AS (
     SELECT * FROM raw_order_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY record_no DESC) = 1
+    QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id, payment_sequential)
 ),
 known AS (SELECT DISTINCT order_id, true AS is_known FROM raw_orders WHERE order_id IS NOT NULL),
 bills AS (

@@ -99,7 +99,7 @@ def _order_states(order_records: DataFrame, item_changes: DataFrame) -> DataFram
 
 
 def _monthly_changes(order_states: DataFrame) -> DataFrame:
-    """The net change per month and batch: a state is added where it starts, removed where it ends."""
+    """The net change per month and batch: each state is added at its start, removed at its end."""
     ends = order_states.selectExpr(
         "*", "stack(2, from_batch, 1, until_batch, -1) AS (batch_no, sign)"
     )

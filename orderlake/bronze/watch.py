@@ -22,7 +22,10 @@ def ingest_new_files(lake: Lakehouse, folder: str, source: Source) -> DataFrame:
     name = f"{source.bronze_table}_arrivals"
     reader = lake.spark.readStream.options(**CSV_OPTIONS, **ANY_FILE_AGE).schema(source.schema)
     files = reader.csv(f"{escape_glob(str(folder))}/{source.file_pattern}")
-    records = stamp(files.select("*", source_file()))
+    # The pattern also matches a folder with a file's name, whose contents are not deliveries.
+    parent_and_name = F.substring_index("_metadata.file_path", "/", -2)
+    is_nested = parent_and_name.like(f"{source.file_pattern}/*".replace("*", "%"))
+    records = stamp(files.where(~is_nested).select("*", source_file()))
     table = lake.table(BRONZE, name, records.schema)
     catch_up(records, lake.checkpoint_folder(name), table.append)
     return table.publish()

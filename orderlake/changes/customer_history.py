@@ -43,9 +43,9 @@ def addresses_at_purchase(orders: DataFrame, feed: DataFrame) -> DataFrame:
         exists.alias("has_version"),
         *[F.when(exists, F.col(name)).alias(name) for name in ADDRESS_COLUMNS],
     )
-    moments = feed.select("customer_id", "changed_at").union(orders.select("customer_id", PURCHASED))
-    timelines = Sequences.measure(moments.dropna(), ["customer_id"], "changed_at")
     placed = orders.select("order_id", "customer_id", PURCHASED)
+    moments = feed.select("customer_id", "changed_at").union(placed.drop("order_id"))
+    timelines = Sequences.measure(moments.dropna(), ["customer_id"], "changed_at")
     return as_of(placed, PURCHASED, states, timelines).fillna({"has_version": False})
 
 

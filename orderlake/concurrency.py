@@ -1,12 +1,14 @@
 """Submitting independent Spark jobs side by side, so that small ones leave no executor idle."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
@@ -20,3 +22,15 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_staggered(
+    spark: SparkSession, steps: Sequence[Callable[[Item], object]], items: Sequence[Item]
+) -> None:
+    """Take each item through all steps in order, with every step one item behind the one before.
+
+    A step sees the items one at a time and in order, but different steps work side by side.
+    """
+    for tick in range(len(items) + len(steps) - 1):
+        due = [(step, tick - lag) for lag, step in enumerate(steps) if 0 <= tick - lag < len(items)]
+        run_together(spark, [partial(step, items[at]) for step, at in due])

@@ -9,7 +9,7 @@ items AS (
 ),
 payments AS (
     SELECT * FROM raw_order_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY record_no DESC) = 1
+    QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id, payment_sequential)
 ),
 reviews AS (
     SELECT * FROM raw_order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL

@@ -57,9 +57,7 @@ def refresh_sales_daily(
     orders, items = (
         records.where(F.col("batch_no") <= batch_no) for records in (order_records, item_records)
     )
-    in_batch = stack(
-        records.where(F.col("batch_no") == batch_no).select("order_id") for records in (orders, items)
-    )
+    in_batch = stack([orders, items]).where(F.col("batch_no") == batch_no)
     datings = orders.select("order_id", utc_date(PURCHASED).alias("sales_date")).dropna()
     dates = matching(datings, in_batch, ["order_id"]).select("sales_date").distinct()
     dates = materialize(dates, "touched-dates")
@@ -96,7 +94,8 @@ def gold_incremental_refresh(
     if not mart.commits:
         is_earlier = F.col("batch_no") < newest
         history = sales_daily(
-            latest(orders.where(is_earlier), ORDERS.keys), latest(items.where(is_earlier), ITEMS.keys)
+            latest(orders.where(is_earlier), ORDERS.keys),
+            latest(items.where(is_earlier), ITEMS.keys),
         )
         mart.replace(history, newest - 1)
     for batch_no in batches:

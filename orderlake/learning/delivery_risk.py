@@ -65,7 +65,9 @@ def delivery_risks(
     return model.transform(scored).select("order_id", "is_late", F.round(risk, 6).alias("risk"))
 
 
-def late_delivery_risk(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
+def late_delivery_risk(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
+) -> DataFrame:
     """Learn from past deliveries which of the newer orders will miss their promised date."""
     shop = CurrentRecords(spark, data_dir)
     return delivery_risks(shop.orders, shop.items, shop.customers, shop.sellers, cut)

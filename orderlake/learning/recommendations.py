@@ -96,7 +96,7 @@ def _shelves(shelved: DataFrame) -> DataFrame:
 
 
 def _places_to_try(shelved: DataFrame, count: int) -> DataFrame:
-    """Per customer and shelf that they bought from: their `taste` for it, and each `rank` to try."""
+    """Per customer and shelf bought from: their `taste` for it, and each `rank` to try."""
     # This window sees one row per category.
     owned_in_all = F.max("owned").over(Window.partitionBy("customer_id"))
     depth, first = F.col("owned") + count, F.col("first")

@@ -29,7 +29,7 @@ CELL_PARTITIONS = 2
 
 
 def recency_frequency_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Per customer: days from their last purchase to the shop's, orders, and positive prices paid."""
+    """Per customer: days from their last purchase to the shop's last, orders, and prices paid."""
     spend = items.where("price > 0").groupBy("order_id").agg(F.sum("price").alias("spend"))
     per_customer = materialize(
         orders.where(all_filled(["customer_id", PURCHASED]))

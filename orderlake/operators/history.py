@@ -53,12 +53,8 @@ def as_of(facts: DataFrame, fact_time: str, states: DataFrame, timelines: Sequen
     keys, (time,) = list(timelines.keys), timelines.order_by
     values = [name for name in states.columns if name not in (*keys, time)]
     questions = facts.select(*keys, F.col(fact_time).alias(time), F.lit(True).alias("_asks"))
-    moments = stack(
-        [
-            states.select(*keys, time, F.lit(False).alias("_asks"), F.struct(*values).alias("_row")),
-            questions.where(all_filled([*keys, time])).distinct(),
-        ]
-    )
+    given = states.select(*keys, time, F.lit(False).alias("_asks"), F.struct(*values).alias("_row"))
+    moments = stack([given, questions.where(all_filled([*keys, time])).distinct()])
     scanned = replace(timelines, order_by=(time, "_asks")).scan(
         moments, _found=previous(F.col("_row"))
     )

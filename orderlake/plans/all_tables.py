@@ -116,17 +116,17 @@ def build_all_tables(lake: Lakehouse, data_dir: str, run_id: str) -> DataFrame:
     The tables of a layer are built side by side. If one fails, the others of its layer still
     finish before the error is raised, and the same `run_id` later builds only what is missing.
     """
-    log = RunLog(lake, run_id)
+    spark, log = lake.spark, RunLog(lake, run_id)
 
     def build_mart(mart: Callable[..., DataFrame]) -> None:
         lake.write(GOLD, mart.__name__, mart(*[lake.read(SILVER, name) for name in MARTS[mart]]))
 
     layers = {
-        SILVER: {name: partial(job, lake.spark, data_dir, lake) for name, job in SILVER_JOBS.items()},
+        SILVER: {name: partial(job, spark, data_dir, lake) for name, job in SILVER_JOBS.items()},
         GOLD: {mart.__name__: partial(build_mart, mart) for mart in MARTS},
     }
     for layer, steps in layers.items():
-        run_together(lake.spark, [partial(log.run_step, layer, *step) for step in steps.items()])
+        run_together(spark, [partial(log.run_step, layer, *step) for step in steps.items()])
     return log.entries()
 
 

@@ -40,9 +40,10 @@ def full_load(lake: Lakehouse, folder: str) -> DataFrame:
             lambda: lake.write_validated("orders", checked_orders),
         ],
     )
+    order_rule = ForeignKey("no_valid_order", "order_id", valid_orders)
     checked_items = check(
         standardize_items(_from_last_file(items, ITEMS, "price")),
-        [*key_rules(ITEMS.keys), ForeignKey("no_valid_order", "order_id", valid_orders), price_rule()],
+        [*key_rules(ITEMS.keys), order_rule, price_rule()],
     )
     valid_items = lake.write_validated("order_items", checked_items).valid
     return lake.write(GOLD, SALES_DAILY, sales_daily(valid_orders, valid_items))

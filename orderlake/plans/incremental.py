@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.concurrency import run_together
+from orderlake.concurrency import run_staggered, run_together
 from orderlake.functions.dates import utc_date
 from orderlake.functions.measures import money_total
 from orderlake.gold.sales import SALES_DAILY, sales_daily
@@ -23,7 +23,6 @@ from orderlake.silver.orders import PURCHASED, order_rules, standardize_orders
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import CUSTOMERS, DATE, INT, ITEMS, ORDERS, TIME, columns
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
-from orderlake.storage.scratch import materialize
 from orderlake.storage.validated import ValidatedTable
 
 LEDGER_SCHEMA = columns(batch_no=INT, finished_at=TIME)
@@ -57,50 +56,33 @@ class IncrementalLoad:
         }
         spark = self.lake.spark
         run_together(spark, [partial(self.lake.append_batches, *load) for load in bronze.items()])
-        for batch_no in sorted({int(batch) for table in bronze for batch in table.batches()}):
-            if not self.ledger.has(batch_no):
-                self._process(batch_no)
-        sides = [side for table in (self.orders, self.items) for side in (table.valid, table.quarantine)]
-        self.lake.publish(*bronze, self.customers, *sides, self.sales, self.ledger)
-        return self.sales.read()
-
-    def _process(self, batch_no: int) -> None:
-        _, touched = run_together(
-            self.lake.spark,
-            [partial(self._merge_customers, batch_no), partial(self._touched_orders, batch_no)],
-        )
-        if not self.orders.has(batch_no):
-            self._merge_orders(touched, batch_no)
-        if not self.items.has(batch_no):
-            self._merge_items(touched, batch_no)
-        self._adjust_sales(touched, batch_no)
-        finished = self.lake.spark.range(1, numPartitions=1).select(
-            F.lit(batch_no).alias("batch_no"), F.current_timestamp().alias("finished_at")
+        batches = sorted({int(batch) for table in bronze for batch in table.batches()})
+        steps = [self._merge_customers, self._merge_orders, self._merge_items, self._finish]
+        run_staggered(spark, steps, [batch for batch in batches if not self.ledger.has(batch)])
+        self.lake.publish(
+            *bronze, self.customers, *self.orders.sides, *self.items.sides, self.sales, self.ledger
         )
-        self.ledger.append(finished, batch_no)
+        return self.sales.read()
 
     def _merge_customers(self, batch_no: int) -> None:
         arrived = latest(self.bronze_customers.read_batch(batch_no), CUSTOMERS.keys)
         self.customers.merge(standardize_customers(arrived), batch_no)
 
-    def _touched_orders(self, batch_no: int) -> DataFrame:
+    def _merge_orders(self, batch_no: int) -> None:
+        arrived = standardize_orders(self.bronze_orders.read_batch(batch_no))
         released = matching(
             self.orders.quarantine.read(before=batch_no),
             self.bronze_customers.read_batch(batch_no),
             CUSTOMERS.keys,
         )
-        arrived = [table.read_batch(batch_no) for table in (self.bronze_orders, self.bronze_items)]
-        order_ids = stack(rows.select("order_id") for rows in (*arrived, released))
-        return materialize(order_ids.distinct(), "touched-orders")
-
-    def _merge_orders(self, touched: DataFrame, batch_no: int) -> None:
-        arrived = standardize_orders(self.bronze_orders.read_batch(batch_no))
-        known_customers = self.bronze_customers.read().where(F.col("batch_no") <= batch_no)
+        touched = _order_ids(arrived, released, self.bronze_items.read_batch(batch_no))
         candidates = self.orders.candidates(arrived, touched, batch_no)
+        known_customers = self.bronze_customers.read().where(F.col("batch_no") <= batch_no)
         self.orders.merge(check(candidates, order_rules(known_customers)), batch_no)
 
-    def _merge_items(self, touched: DataFrame, batch_no: int) -> None:
+    def _merge_items(self, batch_no: int) -> None:
         arrived = standardize_items(self.bronze_items.read_batch(batch_no))
+        touched = _order_ids(arrived, *[side.read_batch(batch_no) for side in self.orders.sides])
         dates = self.orders.valid.read_batch(batch_no).select(
             "order_id", utc_date(PURCHASED).alias("sales_date")
         )
@@ -108,8 +90,16 @@ class IncrementalLoad:
         rules = [*key_rules(ITEMS.keys), NotNull("no_valid_order", "sales_date"), price_rule()]
         self.items.merge(check(candidates, rules), batch_no)
 
-    def _adjust_sales(self, touched: DataFrame, batch_no: int) -> None:
+    def _finish(self, batch_no: int) -> None:
+        self._adjust_sales(batch_no)
+        finished = self.lake.spark.range(1, numPartitions=1).select(
+            F.lit(batch_no).alias("batch_no"), F.current_timestamp().alias("finished_at")
+        )
+        self.ledger.append(finished, batch_no)
+
+    def _adjust_sales(self, batch_no: int) -> None:
         """Take the touched orders out of their old dates, and put them into their new ones."""
+        touched = _order_ids(*[side.read_batch(batch_no) for side in self.items.sides])
         sign = F.col("sign")
         items = stack(
             [
@@ -142,3 +132,7 @@ def medallion_incremental_run(
     """Carry the batches not yet done through all three layers, and return the daily sales."""
     records = [read_raw(spark, data_dir, source) for source in (CUSTOMERS, ORDERS, ITEMS)]
     return IncrementalLoad(lake or Lakehouse.scratch(spark)).run(*records)
+
+
+def _order_ids(*tables: DataFrame) -> DataFrame:
+    return stack(table.select("order_id") for table in tables)

@@ -17,9 +17,9 @@ PROBE_TABLE = "setup_probe"
 def check_layers(lake: Lakehouse, probe: DataFrame) -> DataFrame:
     """Store a table in each layer, repeat the setup, and report what the catalog then holds."""
     spark = lake.spark
-    run_together(spark, [partial(lake.write, layer, PROBE_TABLE, probe) for layer in LAYER_COMMENTS])
-    lake.create_schemas()
     schemas = {layer: lake.schema_name(layer) for layer in LAYER_COMMENTS}
+    run_together(spark, [partial(lake.write, layer, PROBE_TABLE, probe) for layer in schemas])
+    lake.create_schemas()
     return stack(
         spark.table(f"{schema}.{PROBE_TABLE}").agg(
             F.lit(layer).alias("layer"),

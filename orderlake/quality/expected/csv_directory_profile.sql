@@ -28,7 +28,8 @@ SELECT
     count(*) FILTER (WHERE record = '') AS blank_count,
     len(arg_min(fields, record_no))::INT AS column_count,
     list_transform(
-        arg_min(fields, record_no), lambda name: if(name LIKE '"%"', replace(name[2:-2], '""', '"'), name)
+        arg_min(fields, record_no),
+        lambda name: if(name LIKE '"%"', replace(name[2:-2], '""', '"'), name)
     ) AS column_names
 FROM records
 GROUP BY file_path

@@ -1,7 +1,5 @@
 """Primary and foreign keys across all the raw tables, and the values that dominate them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,6 @@ from orderlake.sources.schemas import (
     REVIEWS,
     SELLERS,
     WEB_EVENTS,
-    Source,
 )
 
 # Child, key column and parent; the column has the same name on both sides.
@@ -45,7 +42,7 @@ SKEW_PRONE_COLUMNS = (
 
 
 def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that hold `share` of a column's non-null rows, from one pass and no wide shuffle."""
+    """The values that hold `share` of a column's non-null rows, sketched in one pass."""
     sketched = rows.where(F.isnotnull(column)).agg(
         frequent_values(column, share).alias("values"), F.count("*").alias("total_rows")
     )
@@ -73,16 +70,11 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def approx_hot_keys(
-    spark: SparkSession,
-    data_dir: str,
-    share: float = 0.01,
-    columns: Sequence[tuple[Source, str]] = SKEW_PRONE_COLUMNS,
-) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the key values that dominate a source, such as crawlers, resellers and placeholders."""
     return stack(
         hot_values(read_raw(spark, data_dir, source), column, share).select(
             F.lit(source.raw_table).alias("table_name"), F.lit(column).alias("column_name"), "*"
         )
-        for source, column in columns
+        for source, column in SKEW_PRONE_COLUMNS
     )

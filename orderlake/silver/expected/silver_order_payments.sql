@@ -1,7 +1,7 @@
 -- DuckDB: the valid payments, each with its share of its order's total.
 WITH payments AS (
     SELECT * FROM raw_order_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY record_no DESC) = 1
+    QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id, payment_sequential)
 )
 SELECT
     order_id,

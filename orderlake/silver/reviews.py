@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.text import single_line
 from orderlake.operators.deduplicate import deduplicate
-from orderlake.operators.rules import FAILED_RULES, IS_VALID, ForeignKey, Satisfies, check, key_rules
+from orderlake.operators.rules import (
+    FAILED_RULES,
+    IS_VALID,
+    ForeignKey,
+    Satisfies,
+    check,
+    key_rules,
+)
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import ORDERS, REVIEWS
 from orderlake.storage.lakehouse import Lakehouse

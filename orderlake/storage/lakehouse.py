@@ -149,9 +149,10 @@ class Lakehouse:
         """Point the catalog names of the tables at their present contents."""
         run_together(self.spark, [table.publish for table in tables if table.commits])
 
-    def publish_all(self) -> None:
-        """Name all stored tables in the catalog, as a new session without a metastore needs."""
-        self.publish(*self.stored_tables())
+    def publish_missing(self) -> None:
+        """Name the stored tables that the catalog lacks, as a session without a metastore needs."""
+        is_named = self.spark.catalog.tableExists
+        self.publish(*[table for table in self.stored_tables() if not is_named(table.name)])
 
     def _layer_folder(self, layer: str) -> str:
         return f"{self.root}/{self.prefix}_{layer}"

@@ -36,9 +36,7 @@ class ValidatedTable:
             [*keys, UNKEYED],
             schema=rejects.add(FAILED_RULES, ArrayType(StringType())),
         )
-
-    def has(self, batch: Batch) -> bool:
-        return self.valid.has(batch) and self.quarantine.has(batch)
+        self.sides = (self.valid, self.quarantine)
 
     def candidates(self, arrived: DataFrame, touched: DataFrame, batch: Batch) -> DataFrame:
         """The latest record per key among those that arrived and the stored ones that are touched.
@@ -61,6 +59,8 @@ class ValidatedTable:
 
     def merge(self, checked: DataFrame, batch: Batch) -> None:
         """Upsert each checked candidate on its side, and delete it from the side that it left."""
+        if all(table.has(batch) for table in self.sides):
+            return
         is_valid = F.col(IS_VALID)
         sides = F.array_distinct(F.array(is_valid, F.coalesce(_WAS_VALID, is_valid)))
         writes = checked.withColumn(_SIDE, F.explode(sides)).select(

@@ -75,11 +75,12 @@ class CartWatcher:
             .withColumn("is_purchase", event_type == "purchase")
             .select(*WAITING_SCHEMA.names)
         )
-        catch_up(new_events(relevant), self.lake.checkpoint_folder(TABLE), computed_once(self._take))
+        checkpoint = self.lake.checkpoint_folder(TABLE)
+        catch_up(new_events(relevant), checkpoint, computed_once(self._take))
         return self.abandoned.publish()
 
     def finish(self) -> DataFrame:
-        """Decide every waiting cart, because no more events will come; return all abandoned ones."""
+        """At the end of the stream: decide every waiting cart, and return all abandoned ones."""
         last_piece = self.waiting.last_batch().removeprefix("end.")
         self._decide(self.waiting.read(), F.lit(True), f"end.{last_piece}")
         return self.abandoned.publish()

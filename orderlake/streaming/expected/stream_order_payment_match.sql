@@ -5,7 +5,7 @@ WITH shop_orders AS (
 ),
 payments AS (
     SELECT * FROM raw_order_payments WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY record_no DESC) = 1
+    QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id, payment_sequential)
 ),
 paid AS (SELECT order_id, count(*) AS parts, sum(payment_value) AS amount FROM payments GROUP BY 1)
 SELECT
