@@ -10,7 +10,7 @@ from orderlake.sources.schemas import ORDERS, Source
 from orderlake.storage.files import escape_glob
 from orderlake.storage.lakehouse import BRONZE, Lakehouse
 from orderlake.streaming.replay import replay_files
-from orderlake.streaming.runner import ANY_FILE_AGE, catch_up
+from orderlake.streaming.runner import FILE_STREAM_OPTIONS, catch_up
 
 
 def ingest_new_files(lake: Lakehouse, folder: str, source: Source) -> DataFrame:
@@ -20,11 +20,10 @@ def ingest_new_files(lake: Lakehouse, folder: str, source: Source) -> DataFrame:
     are read as `sources.landing.read_csv` reads them, one per line.
     """
     name = f"{source.bronze_table}_arrivals"
-    reader = lake.spark.readStream.options(**CSV_OPTIONS, **ANY_FILE_AGE).schema(source.schema)
-    files = reader.csv(f"{escape_glob(str(folder))}/{source.file_pattern}")
+    reader = lake.spark.readStream.options(**CSV_OPTIONS, **FILE_STREAM_OPTIONS)
+    files = reader.schema(source.schema).csv(f"{escape_glob(str(folder))}/{source.file_pattern}")
     # The pattern also matches a folder with a file's name, whose contents are not deliveries.
-    parent_and_name = F.substring_index("_metadata.file_path", "/", -2)
-    is_nested = parent_and_name.like(f"{source.file_pattern}/*".replace("*", "%"))
+    is_nested = F.col("_metadata.file_path").rlike(rf"/{source.name}-[^/]*\.csv/")
     records = stamp(files.where(~is_nested).select("*", source_file()))
     table = lake.table(BRONZE, name, records.schema)
     catch_up(records, lake.checkpoint_folder(name), table.append)

@@ -13,14 +13,18 @@ Store = Callable[[DataFrame, int], None]
 
 SEEN_AT = "_seen_at"
 
-# By default a file stream skips files that are over a week older than the newest it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+FILE_STREAM_OPTIONS = {
+    # By default, files over a week older than the newest one seen are skipped.
+    "maxFileAge": "36500d",
+    # Without this, one name with a `[` or `*` in it has its whole micro-batch read twice.
+    "recursiveFileLookup": "true",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     """The source's records in the Parquet files that appear anywhere under a folder."""
-    reader = spark.readStream.schema(source.raw_schema).options(**ANY_FILE_AGE)
-    return reader.parquet(escape_glob(str(folder)), recursiveFileLookup=True)
+    reader = spark.readStream.schema(source.raw_schema).options(**FILE_STREAM_OPTIONS)
+    return reader.parquet(escape_glob(str(folder)))
 
 
 def catch_up(stream: DataFrame, checkpoint: str, store: Store) -> None:

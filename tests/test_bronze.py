@@ -40,15 +40,15 @@ def test_a_rerun_adds_only_the_files_that_are_new(lake, tmp_path):
 
 def test_the_watcher_loads_each_file_once_across_stops(lake, tmp_path):
     inbox = tmp_path / "inbox"
-    write_files(inbox, {"orders-1.csv": "h\no1\n"})
+    write_files(inbox, {"orders-1.csv": "h\no1\n", "orders-old.csv/orders-0.csv": "h\no0\n"})
     ingest_new_files(lake, inbox, ORDERS)
-    write_files(inbox, {"orders-2.csv": "h\no2\n", "orders-1 copy.csv": "h\no1\n"})
+    write_files(inbox, {"orders-2.csv": "h\no2\n", "orders-1 [copy].csv": "h\no1\n"})
     os.utime(inbox / "orders-2.csv", (86400, 86400))
     with stopped_at("orders_arrivals", 1):
         ingest_new_files(lake, inbox, ORDERS)
     for _ in range(2):
         orders = ingest_new_files(lake, inbox, ORDERS).select("order_id", "_batch_id")
-        assert rows_of(orders) == [("o1", "1"), ("o1", "1 copy"), ("o2", "2")]
+        assert rows_of(orders) == [("o1", "1"), ("o1", "1 [copy]"), ("o2", "2")]
 
 
 def test_hashes_are_equal_exactly_when_contents_are(spark, shop):
