@@ -55,7 +55,7 @@ class CustomerReplica:
 
     def apply(self, changes: DataFrame, batch: Batch) -> None:
         """Merge one batch of the change log."""
-        rows = latest(changes, ["customer_id"], ["change_seq"]).select(
+        rows = latest(changes, ["customer_id"], "change_seq").select(
             "customer_id",
             *[F.when(~is_delete(), F.col(name)).alias(name) for name in ADDRESS_COLUMNS],
             is_delete().alias("is_deleted"),
@@ -103,7 +103,7 @@ def audit_feed(feed: DataFrame) -> DataFrame:
 def cdc_capture(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store the changes between the exported customers and the state that the log ends in."""
     exported = latest(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS.keys)
-    logged = latest(read_raw(spark, data_dir, CUSTOMER_FEED), CUSTOMERS.keys, ["change_seq"])
+    logged = latest(read_raw(spark, data_dir, CUSTOMER_FEED), CUSTOMERS.keys, "change_seq")
     changes = diff_snapshots(
         exported.select("customer_id", *ADDRESS_COLUMNS),
         logged.where(~is_delete()).select("customer_id", *ADDRESS_COLUMNS),

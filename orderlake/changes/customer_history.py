@@ -22,6 +22,7 @@ from orderlake.sources.schemas import (
     columns,
 )
 from orderlake.storage.lakehouse import BRONZE, GOLD, Lakehouse
+from orderlake.storage.scratch import materialize
 
 STATE_HISTORY_SCHEMA = columns(
     customer_id=TEXT, state=TEXT, valid_from=TIME, valid_to=TIME, is_current=FLAG
@@ -37,13 +38,13 @@ def address_history(feed: DataFrame) -> DataFrame:
 def addresses_at_purchase(orders: DataFrame, feed: DataFrame) -> DataFrame:
     """Each order with the address that its customer had when it was placed, if there was one."""
     exists = ~is_delete()
-    states = latest(feed, ["customer_id", "changed_at"], ["change_seq"]).select(
+    states = latest(feed, ["customer_id", "changed_at"], "change_seq").select(
         "customer_id",
         "changed_at",
         exists.alias("has_version"),
         *[F.when(exists, F.col(name)).alias(name) for name in ADDRESS_COLUMNS],
     )
-    placed = orders.select("order_id", "customer_id", PURCHASED)
+    placed = materialize(orders.select("order_id", "customer_id", PURCHASED), "purchases")
     moments = feed.select("customer_id", "changed_at").union(placed.drop("order_id"))
     timelines = Sequences.measure(moments.dropna(), ["customer_id"], "changed_at")
     return as_of(placed, PURCHASED, states, timelines).fillna({"has_version": False})

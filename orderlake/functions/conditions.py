@@ -15,5 +15,6 @@ def all_filled(columns: Iterable[str]) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names of the true conditions, in the given order; an empty array if there is none."""
-    names = F.array(*[F.when(condition, name) for name, condition in conditions.items()])
-    return F.array_compact(names.cast("array<string>"))
+    # Unlike `array_compact`, removing a placeholder keeps the stage in generated code.
+    names = [F.when(condition, name).otherwise("") for name, condition in conditions.items()]
+    return F.array_remove(F.array(*names).cast("array<string>"), "")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def parse_in_brackets(text: Column | str) -> Column:
-    """Parse the text as the first element of an array, for `json_object` to unwrap.
+    """Parse the text as the first element of an array, for `json_object` to check.
 
     Spark's parser stops after the first value and ignores what follows. Here the text's own hash
     follows it, and is the second element only if the text is exactly one value.
@@ -16,24 +16,22 @@ def parse_in_brackets(text: Column | str) -> Column:
 
 
 def json_object(text: Column, bracketed: Column) -> Column:
-    """The text as a variant if it is one well-formed JSON object; otherwise null."""
+    """What `parse_in_brackets` made of the text, if that is one well-formed object; else null."""
     is_one_value = F.try_variant_get(bracketed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(
-        is_one_value & text.rlike(r"\A\s*\{"), F.variant_get(bracketed, "$[0]", "variant")
-    )
+    return F.when(is_one_value & text.rlike(r"\A\s*\{"), bracketed)
 
 
 def string_member(json: Column | str, name: str) -> Column:
-    """A top-level member if it is a JSON string; otherwise null."""
+    """A member of a `json_object` if it is a JSON string; otherwise null."""
     return _member(json, name, json_type="STRING", sql_type="string")
 
 
 def int_member(json: Column | str, name: str) -> Column:
-    """A top-level member if it is a JSON integer within 32 bits; otherwise null."""
+    """A member of a `json_object` if it is a JSON integer within 32 bits; otherwise null."""
     return _member(json, name, json_type="BIGINT", sql_type="int")
 
 
 def _member(json: Column | str, name: str, json_type: str, sql_type: str) -> Column:
-    path = f"$.{name}"
+    path = f"$[0].{name}"
     found_type = F.schema_of_variant(F.variant_get(json, path, "variant"))
     return F.when(found_type == json_type, F.try_variant_get(json, path, sql_type))

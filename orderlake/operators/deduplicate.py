@@ -11,40 +11,36 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 
-ARRIVAL_ORDER = ("record_no",)
+ARRIVAL_ORDER = "record_no"
 
 
-def latest_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
-    """Per key, the row that is greatest in `order_by`, where nulls lose. Null is a key too.
+def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+    """Per key, the row with the greatest `order`, which is never null. Null is a key too.
 
-    Rows that tie must be copies of each other, or the choice between them is arbitrary.
+    Rows that tie must be copies of each other. Each column is an aggregate of its own, so Spark
+    reads and shuffles only those that are used later.
     """
-    values = [name for name in rows.columns if name not in keys]
-    if not values:
-        return rows.distinct()
-    order = F.struct(*order_by)
-    groups = rows.groupBy(*keys)
-    if len(order_by) > 1:
-        winners = groups.agg(F.max_by(F.struct(*values), order).alias("_row"))
-        return winners.select(*keys, "_row.*").select(*rows.columns)
-    # One aggregate per column repeats the order in the shuffle, but lets unused columns be pruned.
-    return groups.agg(*[F.max_by(name, order).alias(name) for name in values]).select(*rows.columns)
-
-
-def latest(
-    records: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ARRIVAL_ORDER
-) -> DataFrame:
+    values = [F.max_by(name, order).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns) if values else rows.distinct()
+
+
+def latest(records: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORDER) -> DataFrame:
     """The latest record of each key. Records with a null in the key are left out."""
-    return latest_per_group(records.where(all_filled(keys)), keys, order_by)
+    return latest_per_group(records.where(all_filled(keys)), keys, order)
 
 
 def deduplicate(
-    records: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ARRIVAL_ORDER
+    records: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (ARRIVAL_ORDER,)
 ) -> DataFrame:
-    """The latest record of each key, plus every record without a key, for validation to reject."""
-    return latest(records, keys, order_by).unionByName(records.where(~all_filled(keys)))
+    """The latest record of each key, plus every record without a key, for validation to reject.
+
+    Records are compared by each column of `order_by` in turn, and nulls lose. They are kept whole,
+    which is quicker than `latest` when all columns are wanted.
+    """
+    values = F.struct(*[name for name in records.columns if name not in keys])
+    keyed = records.where(all_filled(keys)).groupBy(*keys)
+    winners = keyed.agg(F.max_by(values, F.struct(*order_by)).alias("_row")).select(*keys, "_row.*")
+    return records.where(~all_filled(keys)).unionByName(winners)
 
 
 def most_frequent(

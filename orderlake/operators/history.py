@@ -23,7 +23,7 @@ def type2_history(
     """
     keys, (time,) = timelines.keys, timelines.order_by
     state = F.struct(F.when(~is_delete, F.struct(*tracked)).alias("values")).alias("_state")
-    effective = latest_per_group(changes.select(*keys, time, seq, state), [*keys, time], [seq])
+    effective = latest_per_group(changes.select(*keys, time, seq, state), [*keys, time], seq)
     turning_points = timelines.scan(effective, _before=previous(F.col("_state"))).where(
         ~F.col("_state").eqNullSafe(F.col("_before"))
     )

@@ -3,18 +3,19 @@
 from collections.abc import Sequence
 from os import PathLike
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
 
-from orderlake.functions.measures import total
 from orderlake.operators.joins import stack
+from orderlake.operators.keys import rows_per_key
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.headers import read_headers
 from orderlake.sources.landing import SOURCE_FILE, find_files
 from orderlake.sources.raw import read_raw
 from orderlake.sources.records import count_records
-from orderlake.sources.schemas import CSV_SOURCES
+from orderlake.sources.schemas import CSV_SOURCES, TEXT
 
 
 def file_sizes(spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -50,36 +51,31 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
     All cells of all tables are counted by value in one shuffle, however many columns there are.
     """
-    cells = stack(
-        table.select(
-            F.lit(name).alias("table_name"),
-            F.expr(f"stack({len(table.schema)}, {', '.join(map(_cell, table.schema))})").alias(
-                "column_name", "is_text", "value"
-            ),
-            F.lit(1).alias("cells"),
-        )
-        for name, table in tables.items()
-    )
-    # A weightless cell per column gives the columns of an empty table their rows.
-    spark = cells.sparkSession
-    declared = stack(
-        spark.range(1, numPartitions=1).select(
-            F.lit(name).alias("table_name"), F.explode(F.lit(table.columns)).alias("column_name")
-        )
-        for name, table in tables.items()
-    )
-    values = (
-        stack([cells, declared])
-        .groupBy("table_name", "column_name", "is_text", "value")
-        .agg(F.sum("cells").alias("cells"))
-    )
-    count, text = F.col("cells"), F.when(F.col("is_text"), F.col("value"))
-    return values.groupBy("table_name", "column_name").agg(
-        total(count).alias("row_count"),
-        total(F.when(F.isnull("value"), count)).alias("null_count"),
-        total(F.when(F.trim(text) == "", count)).alias("blank_count"),
+    fields = [(name, field) for name, table in tables.items() for field in table.schema]
+
+    def cells_of(name: str) -> DataFrame:
+        cells = [f"{no}, {_as_text(field)}" for no, (of, field) in enumerate(fields) if of == name]
+        return tables[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (no, value)")
+
+    values = rows_per_key(stack(map(cells_of, tables)), ["no", "value"])
+    size = F.col("row_count")
+    counts = values.groupBy("no").agg(
+        F.sum(size).alias("row_count"),
+        F.sum(F.when(F.isnull("value"), size)).alias("null_count"),
+        F.sum(F.when(F.trim("value") == "", size)).alias("blank_count"),
         F.count("value").alias("distinct_count"),
-        F.max(F.length(text)).alias("max_length"),
+        F.max(F.length("value")).alias("max_length"),
+    )
+    described = [
+        {"no": no, "table_name": name, "column_name": field.name, "is_text": field.dataType == TEXT}
+        for no, (name, field) in enumerate(fields)
+    ]
+    return (
+        values.sparkSession.createDataFrame(pa.Table.from_pylist(described))
+        .join(counts, "no", "left")
+        .fillna(0, ["row_count", "null_count", "blank_count", "distinct_count"])
+        .withColumn("max_length", F.when(F.col("is_text"), F.col("max_length")))
+        .drop("no", "is_text")
     )
 
 
@@ -111,11 +107,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cell(column: StructField) -> str:
-    """SQL for a column's name, whether it is text, and its value as text that is equal if it is."""
+def _as_text(column: StructField) -> str:
+    """SQL for a column's values as texts that are equal exactly when the values are."""
     value = f"`{column.name}`"
     if isinstance(column.dataType, TimestampType):
         value = f"unix_micros({value})"
     elif isinstance(column.dataType, DoubleType | FloatType):
         value = f"if({value} = 0, 0, {value})"
-    return f"{column.name!r}, {isinstance(column.dataType, StringType)}, string({value})"
+    return f"string({value})"

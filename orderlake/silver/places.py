@@ -43,14 +43,12 @@ def locate_prefixes(usable: DataFrame) -> DataFrame:
 
     Medians, unlike means, are not dragged away by the odd swapped or mistyped point.
     """
-    sightings = materialize(rows_per_key(usable, ["zip_prefix", *COORDINATES, "state"]), "points")
-    rows = F.sum("row_count").alias("row_count")
-    points = sightings.groupBy("zip_prefix", *COORDINATES).agg(rows)
+    points = materialize(rows_per_key(usable, ["zip_prefix", *COORDINATES]), "points")
     return (
         points.groupBy("zip_prefix")
-        .agg(rows, F.count("*").alias("point_count"))
+        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("point_count"))
         .join(exact_medians(points, ["zip_prefix"], COORDINATES), "zip_prefix")
-        .join(most_frequent(sightings, ["zip_prefix"], "state", "row_count"), "zip_prefix", "left")
+        .join(most_frequent(usable, ["zip_prefix"], "state"), "zip_prefix", "left")
     )
 
 

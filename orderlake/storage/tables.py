@@ -246,7 +246,9 @@ class KeyedTable(Table):
 
     def _winning_rows(self, written: DataFrame, live: Sequence[Commit]) -> DataFrame:
         if len(live) > 1:
-            written = latest_per_group(written, self.keys, [self.version or F.expr(_COMMIT_NUMBER)])
+            # In a struct, a null version is the lowest one rather than none.
+            order = F.struct(self.version) if self.version else F.expr(_COMMIT_NUMBER)
+            written = latest_per_group(written, self.keys, order)
         return written.where(~F.col(DELETED)).drop(DELETED)
 
     def _view_query(self, files: str) -> str:

@@ -61,7 +61,7 @@ def follow_orders_and_payments(
     )
 
     def store(arrived: DataFrame, piece_no: int) -> None:
-        records.merge(latest_per_group(arrived, records.keys, ["record_no"]), piece_no)
+        records.merge(latest_per_group(arrived, records.keys, "record_no"), piece_no)
         touched = records.read_batch(piece_no).select("order_id")
         matches.merge(match_payments(records.find(touched)), piece_no)
 

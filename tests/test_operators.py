@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderlake.operators import baskets
+from orderlake.operators import baskets, ranking
 from orderlake.operators.components import connected_components, star_edges
 from orderlake.operators.deduplicate import deduplicate, latest, most_frequent
 from orderlake.operators.joins import enrich, lookup
@@ -46,7 +46,7 @@ def test_deduplication_keeps_the_whole_latest_record_and_all_unkeyed_ones(spark)
 def test_nulls_lose_in_a_composite_order(spark):
     rows = [(1, "b", None), (1, "b", -5), (1, "a", 9)]
     records = frame(spark, "id int, file string, price int", rows)
-    assert rows_of(latest(records, ["id"], ["file", "price"])) == [(1, "b", -5)]
+    assert rows_of(deduplicate(records, ["id"], ["file", "price"])) == [(1, "b", -5)]
 
 
 def test_the_most_frequent_value_ignores_nulls_and_breaks_ties_by_order(spark):
@@ -173,9 +173,11 @@ def test_a_key_with_most_of_the_rows_is_scanned_by_many_tasks(spark, settings):
     assert max(sizes) < 4_000
 
 
-def test_medians_are_exact_for_hot_and_small_groups(spark):
+@pytest.mark.parametrize("values", [5, 10**6])
+def test_medians_are_exact_for_hot_and_small_groups(spark, monkeypatch, values):
+    monkeypatch.setattr(ranking, "SMALL_GROUP", 3)
     dice = random.Random(3)
-    points = [(dice.choice([0, dice.randrange(150)]), dice.randrange(60) / 4) for _ in range(600)]
+    points = [(int(dice.paretovariate(0.5)) - 1, dice.randrange(values) / 4) for _ in range(30_000)]
     groups = defaultdict(list)
     for key, value in points:
         groups[key].append(value)
