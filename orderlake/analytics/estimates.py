@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 from orderlake.functions.dates import elapsed_seconds, utc_date
-from orderlake.operators.sketches import distinct_sketch, merged_estimate
+from orderlake.operators.sketches import distinct_sketches, merged_estimate
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import DELIVERED, PURCHASED, was_delivered
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import ORDERS, WEB_EVENTS
 from orderlake.storage.lakehouse import SILVER, Lakehouse
 
+# The standard errors of the distinct counts.
+KEY_COUNT_ERROR = 0.005
+VISITOR_COUNT_ERROR = 0.01
+
 DELIVERY_PERCENTILES = (50, 90, 99)
 
 # An estimated percentile is off by at most one rank in this many.
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 2_000
 
 
 def sketch_batches(order_records: DataFrame) -> DataFrame:
     """One row per batch: its `row_count` and sketches of its `orders` and `customers`."""
-    return order_records.groupBy("batch_no").agg(
-        F.count("*").alias("row_count"),
-        distinct_sketch("order_id").alias("orders"),
-        distinct_sketch("customer_id").alias("customers"),
-    )
+    keys = {"orders": "order_id", "customers": "customer_id"}
+    return distinct_sketches(order_records, ["batch_no"], keys, KEY_COUNT_ERROR)
 
 
 def distinct_keys_to_date(sketches: DataFrame) -> DataFrame:
@@ -46,11 +47,10 @@ def distinct_keys_to_date(sketches: DataFrame) -> DataFrame:
 
 def active_visitors(events: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Per day with events: the estimated distinct visitors of each span of days that ends on it."""
-    daily = (
-        events.where(all_filled(["visitor_id", "event_time"]))
-        .groupBy(utc_date("event_time").alias("day"))
-        .agg(distinct_sketch("visitor_id").alias("visitors"))
+    visits = events.where(all_filled(["visitor_id", "event_time"])).withColumn(
+        "day", utc_date("event_time")
     )
+    daily = distinct_sketches(visits, ["day"], {"visitors": "visitor_id"}, VISITOR_COUNT_ERROR)
     age = F.col("age")
     estimates = [
         merged_estimate(F.when(age < span, F.col("visitors"))).alias(f"visitors_{span}d")
@@ -91,9 +91,9 @@ def approx_distinct_keys(
 ) -> DataFrame:
     """Estimate distinct orders and customers per batch and to date, sketching only new batches."""
     lake = lake or Lakehouse.scratch(spark)
-    sketches = sketch_batches(read_raw(spark, data_dir, ORDERS))
-    stored = lake.table(SILVER, "order_key_sketches", sketches.schema)
-    lake.append_batches(stored, sketches)
+    orders = read_raw(spark, data_dir, ORDERS)
+    stored = lake.table(SILVER, "order_key_sketches", sketch_batches(orders).schema)
+    lake.append_batches(stored, sketch_batches(orders.where(stored.lacks("batch_no"))))
     return distinct_keys_to_date(stored.publish())
 
 

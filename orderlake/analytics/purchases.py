@@ -15,18 +15,22 @@ from orderlake.silver.orders import PURCHASED
 
 def cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month of first purchase and months since: the orders, and the people who placed them."""
-    dated = orders.where(F.isnotnull(PURCHASED)).select(
-        "customer_id", utc_month(PURCHASED).alias("month")
+    account_months = (
+        orders.where(F.isnotnull(PURCHASED))
+        .groupBy("customer_id", utc_month(PURCHASED).alias("month"))
+        .agg(F.count("*").alias("order_count"))
     )
-    owned = lookup(dated, account_owners(customers), ["customer_id"], "inner")
     # Both windows see at most one row per month.
-    active_months = rows_per_key(owned, ["customer_unique_id", "month"]).withColumn(
-        "cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id"))
+    active_months = (
+        account_months.join(account_owners(customers), "customer_id")
+        .groupBy("customer_unique_id", "month")
+        .agg(F.sum("order_count").alias("order_count"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
     return (
         active_months.groupBy("cohort_month", months_since)
-        .agg(F.sum("row_count").alias("order_count"), F.count("*").alias("active_people"))
+        .agg(F.sum("order_count").alias("order_count"), F.count("*").alias("active_people"))
         .withColumn("cohort_size", F.max("active_people").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", ratio("active_people", "cohort_size"))
     )

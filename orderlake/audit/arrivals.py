@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 from orderlake.functions.dates import utc_date
+from orderlake.functions.measures import total
 from orderlake.operators.calendar import fill_missing_days
 from orderlake.operators.joins import lookup, stack
+from orderlake.operators.keys import rows_per_key
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
 from orderlake.sources.raw import read_raw
@@ -21,16 +23,16 @@ def arrival_lags(details: DataFrame, keys: Sequence[str], orders: DataFrame) ->
     keyed = details.where(all_filled(keys))
     arrivals = keyed.groupBy(*keys).agg(F.min("batch_no").alias("batch_no"))
     order_arrivals = orders.groupBy("order_id").agg(F.min("batch_no").alias("order_batch"))
-    lag = F.col("batch_no") - F.col("order_batch")
+    lag, new_keys = F.col("batch_no") - F.col("order_batch"), F.col("row_count")
     return (
-        lookup(arrivals, order_arrivals, ["order_id"])
+        lookup(rows_per_key(arrivals, ["order_id", "batch_no"]), order_arrivals, ["order_id"])
         .groupBy("batch_no")
         .agg(
-            F.count("*").alias("new_keys"),
-            F.count_if(lag < 0).alias("before_order"),
-            F.count_if(lag == 0).alias("with_order"),
-            F.count_if(lag > 0).alias("after_order"),
-            F.count_if(lag.isNull()).alias("no_order"),
+            F.sum(new_keys).alias("new_keys"),
+            total(F.when(lag < 0, new_keys)).alias("before_order"),
+            total(F.when(lag == 0, new_keys)).alias("with_order"),
+            total(F.when(lag > 0, new_keys)).alias("after_order"),
+            total(F.when(lag.isNull(), new_keys)).alias("no_order"),
             F.max(lag).alias("max_lag"),
         )
     )

@@ -121,7 +121,7 @@ def lineage_column_graph(
     lake = lake or Lakehouse.scratch(spark)
     shop, recorder = CurrentRecords(spark, data_dir), LineageRecorder(lake)
     for source in (ORDERS, ITEMS, CUSTOMERS):
-        recorder.register(BRONZE, source.bronze_table, shop.raw(source))
+        recorder.register(BRONZE, source.raw_table, shop.raw(source))
     orders, items, customers = recorder.write_all(
         SILVER, shop.named("latest_orders", "latest_order_items", "latest_customers")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import total
 from orderlake.operators.deduplicate import latest
-from orderlake.operators.joins import matching, stack
+from orderlake.operators.joins import stack
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import BIGINT, INT, ORDERS, columns
 from orderlake.storage.lakehouse import BRONZE, SILVER, Lakehouse
@@ -25,7 +25,7 @@ class CurrentOrders:
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
-        self.bronze = lake.table(BRONZE, ORDERS.bronze_table, ORDERS.raw_schema)
+        self.bronze = lake.table(BRONZE, ORDERS.raw_table, ORDERS.raw_schema)
         self.table = lake.keyed_table(
             SILVER, "current_orders", ORDERS.keys, schema=ORDERS.raw_schema
         )
@@ -38,7 +38,8 @@ class CurrentOrders:
 
     def rebuild(self) -> None:
         """Fill the table from all of bronze at once, which is quicker than batch by batch."""
-        self.table.replace(latest(self._standing_records(), ORDERS.keys))
+        standing = self.bronze.read().where(self.withdrawals.lacks("batch_no"))
+        self.table.replace(latest(standing, ORDERS.keys))
 
     def merge(self, batch_no: int) -> None:
         """Upsert a batch from bronze, and store what that did. A withdrawn batch is skipped."""
@@ -70,10 +71,6 @@ class CurrentOrders:
     def publish(self) -> None:
         self.lake.publish(self.bronze, self.table, self.merges, self.withdrawals)
 
-    def _standing_records(self) -> DataFrame:
-        withdrawn = [int(batch) for batch in self.withdrawals.batches()]
-        return self.bronze.read().where(~F.col("batch_no").isin(withdrawn))
-
     def _judge(self, records: DataFrame, batch_no: int) -> DataFrame:
         """Each order's latest record in the batch, with whether it `replaces` and its `outcome`."""
         content = F.struct(*ORDERS.schema.names)
@@ -120,7 +117,7 @@ class CurrentOrders:
         in_batch = F.col("batch_no") == batch_no
         touched = self.bronze.read_batch(batch_no).select("order_id")
         withdrawn = self.table.find(touched).where(in_batch)
-        others = matching(self._standing_records().where(~in_batch), touched, ORDERS.keys)
+        others = self.bronze.find(touched).where(self.withdrawals.lacks("batch_no") & ~in_batch)
         action = F.when(F.isnull("record_no"), "removed").otherwise("restored")
         return (
             withdrawn.select("order_id", F.col("record_no").alias("withdrawn_record_no"))

@@ -7,7 +7,6 @@ from orderlake.changes.cdc import is_delete
 from orderlake.functions.text import upper_code
 from orderlake.operators.deduplicate import latest
 from orderlake.operators.history import as_of, type2_history
-from orderlake.operators.joins import matching
 from orderlake.operators.sequences import Sequences
 from orderlake.operators.snapshots import diff_snapshots
 from orderlake.silver.orders import PURCHASED
@@ -60,7 +59,7 @@ class StateHistory:
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
-        self.log = lake.table(BRONZE, CUSTOMER_FEED.bronze_table, CUSTOMER_FEED.schema)
+        self.log = lake.table(BRONZE, CUSTOMER_FEED.raw_table, CUSTOMER_FEED.schema)
         self.dimension = lake.keyed_table(
             GOLD,
             "customer_state_history",
@@ -81,7 +80,7 @@ class StateHistory:
     def _merge(self, batch: str, timelines: Sequences) -> None:
         arrived = self.log.read_batch(batch)
         customers = arrived.select("customer_id")
-        changes = matching(self.log.read(before=batch), customers, ["customer_id"]).union(arrived)
+        changes = self.log.find(customers, before=batch).union(arrived)
         rebuilt = type2_history(
             changes.withColumn("state", upper_code("customer_state")),
             timelines,

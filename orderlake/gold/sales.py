@@ -58,7 +58,7 @@ def refresh_sales_daily(
         records.where(F.col("batch_no") <= batch_no) for records in (order_records, item_records)
     )
     in_batch = stack([orders, items]).where(F.col("batch_no") == batch_no)
-    datings = orders.select("order_id", utc_date(PURCHASED).alias("sales_date")).dropna()
+    datings = orders.select("order_id", utc_date(PURCHASED).alias("sales_date")).dropna().distinct()
     dates = matching(datings, in_batch, ["order_id"]).select("sales_date").distinct()
     dates = materialize(dates, "touched-dates")
     affected = matching(datings, dates, ["sales_date"])

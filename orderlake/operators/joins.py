@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds much of the many side.
 
-Nothing here forces a broadcast; Spark chooses one when it finds a side small enough.
+No table is ever forced to be broadcast; Spark chooses that when it finds a side small enough.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 
+# The size of the bitmap in `thin_out`: at most two million 64-bit words, whatever the data.
+BITMAP_BITS = 2**27
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
@@ -33,6 +36,21 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop most rows whose key is not in `others`, and none whose key is, without shuffling them.
+
+    This is for matching a large table with a batch that is itself too large to broadcast. The
+    batch's keys are hashed into a bitmap of fixed size, and that is broadcast instead. The keys
+    must have the same types on both sides.
+    """
+    position = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
+    word = F.shiftright(position, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def enrich(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Add each dimension's columns in turn, joining on the column that its argument is named for.
 

@@ -1,9 +1,8 @@
 """Exact ranks and medians that never give a whole table or large group to one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
@@ -14,7 +13,7 @@ from orderlake.operators.sequences import Sequences, key_total, running_total
 from orderlake.storage.scratch import materialize
 
 # A group with no more rows than this fits easily in one task's memory.
-SMALL_GROUP = 50_000
+SMALL_GROUP = 100_000
 
 
 def rank_by_amount(rows: DataFrame, amount: str, rank: str, share: str) -> DataFrame:
@@ -44,24 +43,28 @@ def rank_by_amount(rows: DataFrame, amount: str, rank: str, share: str) -> DataF
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per non-null key, each column's median: the middle value, or the mean of the middle two.
 
-    Spark's `median` holds all distinct values of a group in one task. So in large groups a sketch
-    first finds two values that are sure to enclose the middle, and all values beyond them are moved
-    onto them. The median stays the same, but of n distinct values only about the root of n remain.
+    Spark's `median` holds all values of a group in one task's memory, so only small groups use it.
+    `rows` is read several times, so it should be stored.
     """
     rows = rows.select(*keys, *columns).where(all_filled(keys))
+    medians = [F.median(name).alias(name) for name in columns]
     large = materialize(rows_per_key(rows, keys).where(F.col("row_count") > SMALL_GROUP), "groups")
-    (largest,) = large.agg(F.max("row_count")).first()
-    if largest:
-        accuracy = max(math.isqrt(largest), 10)
-        # Four times the sketch's error in rank, on either side.
-        enclosing = [0.5 - 4 / accuracy, 0.5 + 4 / accuracy]
-        sketches = [F.percentile_approx(name, enclosing, accuracy).alias(name) for name in columns]
-        bounds = matching(rows, large, keys).groupBy(*keys).agg(F.struct(*sketches).alias("_ends"))
-        rows = lookup(rows, materialize(bounds, "bounds"), keys).withColumns(
-            {name: _clamp(F.col(name), F.col("_ends")[name]) for name in columns}
-        )
-    return rows.groupBy(*keys).agg(*[F.median(name).alias(name) for name in columns])
+    if large.isEmpty():
+        return rows.groupBy(*keys).agg(*medians)
+    of_small = lookup(rows, large, keys, "left_anti").groupBy(*keys).agg(*medians)
+    return of_small.unionByName(_medians_by_position(matching(rows, large, keys), keys, columns))
 
 
-def _clamp(value: Column, ends: Column) -> Column:
-    return F.when(value < ends[0], ends[0]).when(value > ends[1], ends[1]).otherwise(value)
+def _medians_by_position(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Count equal values, and find the middle positions by a running total over many tasks."""
+    series = [*keys, "_column"]
+    values = rows.unpivot(list(keys), list(columns), "_column", "_value").dropna(subset="_value")
+    counts = materialize(rows_per_key(values, [*series, "_value"]), "values")
+    repeats, last_position, size = F.col("row_count"), F.col("_last_position"), F.col("_size")
+    scanned = Sequences.measure(counts, series, "_value").scan(
+        counts, _last_position=running_total(repeats), _size=key_total(repeats)
+    )
+    middle = scanned.where((2 * last_position >= size) & (2 * (last_position - repeats) <= size))
+    return middle.groupBy(*keys).agg(
+        *[F.avg(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns]
+    )

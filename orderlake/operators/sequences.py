@@ -8,19 +8,21 @@ summary per slice carries totals and neighbours across the cuts. Other keys pay
     sequences.scan(changes, previous_op=previous(F.col("op")), step=running_total(F.lit(1)))
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 from orderlake.functions.measures import or_zero
-from orderlake.operators.sketches import MIN_SHARE, frequent_values
 from orderlake.session import shuffle_partitions
 
+# A key is hot if it has more rows than one slice would hold if all were equal.
 SLICES_PER_TASK = 4
+MAX_SLICES = 16_384
+SAMPLE_ROWS_PER_SLICE = 100
 
 _SLICE = "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -96,20 +98,22 @@ class Sequences:
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], *order_by: str) -> "Sequences":
-        """Find hot keys and cuts in one pass, with sketches whose size depends only on the cluster.
+        """Find the hot keys and the cuts from a sample whose size depends only on the cluster.
 
         `rows` may be any frame with the same spread of keys and positions as the one to be
-        scanned, such as the raw table that it is derived from.
+        scanned. It is read twice, so a stored table is best, such as the one that the other is
+        derived from.
         """
-        slices = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-        fractions = _double_array([cut / slices for cut in range(1, slices)])
-        position = F.col(order_by[0]).cast("double")
-        hot, cuts = rows.agg(
-            frequent_values(key_hash(keys), max(1 / slices, MIN_SHARE)),
-            F.percentile_approx(position, fractions, 10 * slices),
-        ).first()
-        finite_cuts = sorted(set(filter(math.isfinite, cuts or ())))
-        return cls(keys, order_by, [value["item"] for value in hot], finite_cuts)
+        slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        fraction = min(SAMPLE_ROWS_PER_SLICE * slices / max(rows.count(), 1), 1.0)
+        places = rows.select(key_hash(keys), F.col(order_by[0]).cast("double"))
+        sample = places.sample(fraction, seed=0).toArrow()
+        hashes, positions = (column.to_numpy() for column in sample.columns)
+        distinct, repeats = np.unique(hashes, return_counts=True)
+        hot_keys = distinct[repeats > len(hashes) / slices]
+        finite = np.sort(positions[np.isfinite(positions)])
+        cuts = np.unique(finite[:: len(finite) // slices + 1])
+        return cls(keys, order_by, hot_keys.tolist(), cuts.tolist())
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """The rows with one new column for each named scan."""

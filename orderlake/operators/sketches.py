@@ -1,22 +1,38 @@
-"""Fixed-size, mergeable summaries of a column: distinct counts and frequent values."""
+"""Fixed-size, mergeable summaries of a column: distinct counts and frequent values.
+
+A large scan has hundreds of thousands of tasks, each with a sketch of its own. They are merged in
+two steps, first within lanes and then across them, so that no task receives them all.
+"""
 
 import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# 2^16 registers give a standard error of 0.4% in at most 64 KB.
-REGISTER_BITS = 16
+MERGE_LANES = 512
 
-# Counters kept per value that could be frequent; the error stays below a tenth of the share.
+# Counters kept per value that could be frequent; the error stays near a tenth of the share.
 _COUNTERS_PER_VALUE = 32
 _MAX_COUNTERS = 1_000_000
 MIN_SHARE = _COUNTERS_PER_VALUE / _MAX_COUNTERS
 
 
-def distinct_sketch(column: Column | str) -> Column:
-    """Aggregate: a HyperLogLog sketch in which null and the empty string count as values."""
-    return F.hll_sketch_agg(F.xxhash64(column, F.isnull(column)), REGISTER_BITS)
+def distinct_sketches(
+    rows: DataFrame, by: Sequence[str], sketched: Mapping[str, str], standard_error: float
+) -> DataFrame:
+    """Per group: its `row_count`, and for each name a HyperLogLog sketch of the named column.
+
+    Null and the empty string count as values.
+    """
+    register_bits = math.ceil(2 * math.log2(1.04 / standard_error))
+    sketches = [
+        F.hll_sketch_agg(F.xxhash64(column, F.isnull(column)), register_bits).alias(name)
+        for name, column in sketched.items()
+    ]
+    merged = [F.hll_union_agg(name).alias(name) for name in sketched]
+    lanes = _in_lanes(rows).groupBy(*by, "_lane").agg(F.count("*").alias("row_count"), *sketches)
+    return lanes.groupBy(*by).agg(F.sum("row_count").alias("row_count"), *merged)
 
 
 def merged_estimate(sketch: Column | str) -> Column:
@@ -24,19 +40,32 @@ def merged_estimate(sketch: Column | str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
-def frequent_values(column: Column | str, share: float) -> Column:
-    """Aggregate: an array of (`item`, `count`) with every value that has `share` of the rows.
+def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """Each `key_value` that has `share` of the column's non-null `total_rows`, from one pass.
 
-    Counts are off by at most a tenth of that share of the rows, so values somewhat below the
+    `estimated_rows` is off by about a tenth of that share at most, so values somewhat below the
     share may be listed too, but none below half of it.
     """
     if not MIN_SHARE <= share <= 1:
         raise ValueError(f"share must be from {MIN_SHARE} to 1, not {share}")
-    candidates = F.call_function(
-        "approx_top_k",
-        column,
-        F.lit(math.ceil(2 / share)),
-        F.lit(min(math.ceil(_COUNTERS_PER_VALUE / share), _MAX_COUNTERS)),
+    counters = F.lit(math.floor(_COUNTERS_PER_VALUE / share))
+    lanes = (
+        _in_lanes(rows.where(F.isnotnull(column)))
+        .groupBy("_lane")
+        .agg(
+            F.call_function("approx_top_k_accumulate", column, counters).alias("sketch"),
+            F.count("*").alias("total_rows"),
+        )
     )
-    cutoff = F.count("*") * (0.75 * share)
-    return F.filter(candidates, lambda value: value["count"] >= cutoff)
+    merged = lanes.groupBy(F.lit(column).alias("column_name")).agg(
+        F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"),
+        F.sum("total_rows").alias("total_rows"),
+    )
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(math.ceil(2 / share)))
+    listed = F.inline(top).alias("key_value", "estimated_rows")
+    values = merged.select("column_name", listed, "total_rows")
+    return values.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)

@@ -23,6 +23,7 @@ from orderlake.silver.orders import PURCHASED, order_rules, standardize_orders
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import CUSTOMERS, DATE, INT, ITEMS, ORDERS, TIME, columns
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from orderlake.storage.scratch import materialize
 from orderlake.storage.validated import ValidatedTable
 
 LEDGER_SCHEMA = columns(batch_no=INT, finished_at=TIME)
@@ -34,7 +35,7 @@ class IncrementalLoad:
     def __init__(self, lake: Lakehouse):
         self.lake = lake
         self.bronze_customers, self.bronze_orders, self.bronze_items = (
-            lake.table(BRONZE, source.bronze_table, source.raw_schema)
+            lake.table(BRONZE, source.raw_table, source.raw_schema)
             for source in (CUSTOMERS, ORDERS, ITEMS)
         )
         self.customers = lake.keyed_table(SILVER, "customers", CUSTOMERS.keys, version="record_no")
@@ -76,9 +77,10 @@ class IncrementalLoad:
             CUSTOMERS.keys,
         )
         touched = _order_ids(arrived, released, self.bronze_items.read_batch(batch_no))
-        candidates = self.orders.candidates(arrived, touched, batch_no)
-        known_customers = self.bronze_customers.read().where(F.col("batch_no") <= batch_no)
-        self.orders.merge(check(candidates, order_rules(known_customers)), batch_no)
+        candidates = materialize(self.orders.candidates(arrived, touched, batch_no), "orders")
+        customers = self.bronze_customers.find(candidates.select("customer_id"))
+        rules = order_rules(customers.where(F.col("batch_no") <= batch_no))
+        self.orders.merge(check(candidates, rules), batch_no)
 
     def _merge_items(self, batch_no: int) -> None:
         arrived = standardize_items(self.bronze_items.read_batch(batch_no))

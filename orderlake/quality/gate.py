@@ -42,7 +42,7 @@ def gate_new_batches(
     reports = lake.table(BRONZE, "orders_gate_reports", REPORT_SCHEMA)
     accepted = lake.table(BRONZE, "orders_accepted", orders.schema)
     held = lake.table(BRONZE, "orders_held", orders.schema)
-    pending = orders.where(~F.col("batch_no").isin([int(batch) for batch in reports.batches()]))
+    pending = orders.where(reports.lacks("batch_no"))
     verdicts = judge_batches(pending, customers, max_null_share)
     order_parts, report_parts = run_together(
         lake.spark, [lambda: lake.write_batches(pending), lambda: lake.write_batches(verdicts)]

@@ -41,14 +41,6 @@ SKEW_PRONE_COLUMNS = (
 )
 
 
-def hot_values(rows: DataFrame, column: str, share: float) -> DataFrame:
-    """The values that hold `share` of a column's non-null rows, sketched in one pass."""
-    sketched = rows.where(F.isnotnull(column)).agg(
-        frequent_values(column, share).alias("values"), F.count("*").alias("total_rows")
-    )
-    return sketched.select(F.inline("values").alias("key_value", "estimated_rows"), "total_rows")
-
-
 def source_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, null keys, distinct keys and duplicates of every keyed source."""
     return stack(
@@ -73,8 +65,8 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find the key values that dominate a source, such as crawlers, resellers and placeholders."""
     return stack(
-        hot_values(read_raw(spark, data_dir, source), column, share).select(
-            F.lit(source.raw_table).alias("table_name"), F.lit(column).alias("column_name"), "*"
+        frequent_values(read_raw(spark, data_dir, source), column, share).select(
+            F.lit(source.raw_table).alias("table_name"), "*"
         )
         for source, column in SKEW_PRONE_COLUMNS
     )

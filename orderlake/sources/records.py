@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.csv_text import keeps_quote_open, opens_quote
 from orderlake.functions.measures import or_zero, total
+from orderlake.operators.joins import refuse_unless
 from orderlake.sources.landing import SOURCE_FILE, source_file
 from orderlake.storage.files import escape_glob
 from orderlake.storage.scratch import materialize
 
+# A longer record comes from an unclosed quote. The job says so rather than run out of memory.
+MAX_RECORD_BYTES = 64 * 2**20
+
 _BLOCK = [SOURCE_FILE, "block"]
 _LINES_OF_BLOCK = (_BLOCK, "position")
 _BLOCKS_OF_FILE = ([SOURCE_FILE], "block")
@@ -111,8 +115,13 @@ def _numbered_lines(lines: DataFrame) -> DataFrame:
     lines = materialize(_with_quote_state(lines, window).withColumns(starts), "lines")
 
     earlier_blocks = _window(*_BLOCKS_OF_FILE).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = _settle_blocks(lines, *map(F.max, starts)).select(
-        *_BLOCK, "starts_inside", or_zero(F.sum("tally").over(earlier_blocks)).alias("earlier")
+    record_so_far = F.col("block") - F.min("block").over(Window.partitionBy(SOURCE_FILE, "earlier"))
+    is_plausible = F.col("record_so_far") <= MAX_RECORD_BYTES
+    blocks = (
+        _settle_blocks(lines, *map(F.max, starts))
+        .withColumn("earlier", or_zero(F.sum("tally").over(earlier_blocks)))
+        .withColumn("record_so_far", record_so_far)
+        .where(refuse_unless(is_plausible, "A quote is left open in", [SOURCE_FILE]))
     )
     numbered = lines.join(blocks, _BLOCK).withColumns(
         {"starts_record": ~_by_case(*_CASES), "record_no": F.col("earlier") + _by_case(*starts)}

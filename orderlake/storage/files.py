@@ -44,6 +44,10 @@ class Files:
         children = self._glob(f"{escape_glob(folder)}/*")
         return sorted(found.getPath().toString() for found in children if found.isDirectory())
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

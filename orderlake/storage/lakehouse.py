@@ -119,7 +119,7 @@ class Lakehouse:
 
     def append_batches(self, table: Table, rows: DataFrame) -> None:
         """Append each `batch_no` of the rows that the table lacks, in ascending order."""
-        missing = rows.where(~rows["batch_no"].isin([int(batch) for batch in table.batches()]))
+        missing = rows.where(table.lacks("batch_no"))
         for batch_no, folder in sorted(self.write_batches(missing).items()):
             table.adopt(folder, rows.schema, batch_no)
 

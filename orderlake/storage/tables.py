@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import takewhile
 from uuid import uuid4
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from orderlake.operators.deduplicate import latest_per_group
-from orderlake.operators.joins import matching
+from orderlake.operators.joins import matching, thin_out
 from orderlake.storage.files import Files, base_name, escape_glob, read_folders
 
 Batch = int | str
@@ -27,6 +28,9 @@ DELETED = "_deleted"
 MARKER = "_committed.json"
 MERGES_BETWEEN_COMPACTIONS = 32
 
+# From this size on, a table is thinned out before it is shuffled to meet a batch.
+LARGE_TABLE_BYTES = 16 * 2**20
+
 # The number of the commit that a row was read from: the start of its folder's name.
 _COMMIT_NUMBER = "int(left(substring_index(_metadata.file_path, '/', -2), 8))"
 
@@ -52,6 +56,9 @@ class Table:
     Give `schema` to read the table as empty before its first write.
     """
 
+    keys: Sequence[str] = ()
+    version: str | None = None
+
     def __init__(
         self, spark: SparkSession, name: str, folder: str, schema: StructType | None = None
     ):
@@ -59,10 +66,13 @@ class Table:
         self.name = name
         self.folder = folder
         self._files = Files(spark, folder)
-        markers = self._files.files_matching(f"{escape_glob(folder)}/*/{MARKER}")
-        self.commits = [Commit.in_folder(marker.rpartition("/")[0]) for marker in markers]
-        self.definition = json.loads(self._files.read_text(markers[-1])) if markers else {}
-        self.schema = StructType.fromJson(self.definition["schema"]) if markers else schema
+        self._size = cache(self._files.size)
+        self.commits, stored = _read_folder(self._files, folder)
+        self.schema = StructType.fromJson(stored["schema"]) if stored else schema
+        if stored and (stored["keys"], stored["version"]) != (list(self.keys), self.version):
+            raise ValueError(f"{name} is kept in another way by another job; use a new prefix")
+        if schema:
+            self._require_same_columns(schema)
 
     def has(self, batch: Batch) -> bool:
         """Whether the batch has been written to this table."""
@@ -72,6 +82,10 @@ class Table:
         """The batches written to this table, oldest first."""
         return [commit.batch for commit in self.commits if commit.batch]
 
+    def lacks(self, column: str) -> Column:
+        """True for rows whose batch number, in that column, has not been written to this table."""
+        return ~F.col(column).isin([int(batch) for batch in self.batches()])
+
     def last_batch(self, before: Batch | None = None) -> str:
         """The batch of the newest write, or of the one before a batch; empty if that has none."""
         commits = self._live_commits(before)
@@ -79,7 +93,16 @@ class Table:
 
     def read(self, before: Batch | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch was written."""
-        return self._scan(self._live_commits(before))
+        live = self._live_commits(before)
+        return self._winning_rows(self._scan(live), live)
+
+    def find(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
+        """The rows that match `wanted`, a frame of key columns. Few others are shuffled."""
+        live, keys = self._live_commits(before), wanted.columns
+        rows = self._scan(live)
+        if sum(self._size(commit.folder) for commit in live) > LARGE_TABLE_BYTES:
+            rows = thin_out(rows, wanted.to(rows.select(*keys).schema), keys)
+        return self._winning_rows(matching(rows, wanted, keys), live)
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that one batch wrote."""
@@ -139,6 +162,9 @@ class Table:
     def _is_plain_folder(self, live: Sequence[Commit]) -> bool:
         return len(live) == 1
 
+    def _winning_rows(self, written: DataFrame, live: Sequence[Commit]) -> DataFrame:
+        return written
+
     def _view_query(self, files: str) -> str:
         return f"SELECT {_quoted(self.schema.names)} FROM {files}"
 
@@ -176,8 +202,8 @@ class Table:
 
     def _commit(self, folder: str, schema: StructType) -> None:
         self.schema = StructType([field for field in schema.toNullable() if field.name != DELETED])
-        self.definition["schema"] = self.schema.jsonValue()
-        self._files.write_text(f"{folder}/{MARKER}", json.dumps(self.definition))
+        definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "version": self.version}
+        self._files.write_text(f"{folder}/{MARKER}", json.dumps(definition))
         self.commits.append(Commit.in_folder(folder))
 
 
@@ -199,23 +225,13 @@ class KeyedTable(Table):
         version: str | None = None,
         schema: StructType | None = None,
     ):
-        super().__init__(spark, name, folder, schema)
         self.keys = list(keys)
         self.version = version
-        self.definition.update(keys=self.keys, version=version)
-
-    def read(self, before: Batch | None = None) -> DataFrame:
-        live = self._live_commits(before)
-        return self._winning_rows(self._scan(live), live)
+        super().__init__(spark, name, folder, schema)
 
     def read_batch(self, batch: Batch) -> DataFrame:
         return super().read_batch(batch).where(~F.col(DELETED)).drop(DELETED)
 
-    def find(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
-        """The rows that match `wanted`, a frame of some or all of the key columns."""
-        live = self._live_commits(before)
-        return self._winning_rows(matching(self._scan(live), wanted, wanted.columns), live)
-
     def replace(self, rows: DataFrame, batch: Batch = "") -> None:
         super().replace(rows.withColumn(DELETED, F.lit(False)), batch)
 
@@ -265,10 +281,17 @@ class KeyedTable(Table):
 
 def open_table(spark: SparkSession, name: str, folder: str) -> Table:
     """The table in a folder, with the keys that it was last written with, if any."""
-    table = Table(spark, name, folder)
-    if "keys" not in table.definition:
-        return table
-    return KeyedTable(spark, name, folder, table.definition["keys"], table.definition["version"])
+    _, stored = _read_folder(Files(spark, folder), folder)
+    if stored.get("keys"):
+        return KeyedTable(spark, name, folder, stored["keys"], stored["version"])
+    return Table(spark, name, folder)
+
+
+def _read_folder(files: Files, folder: str) -> tuple[list[Commit], dict]:
+    """A table's commits, and the definition in the newest one's marker."""
+    markers = files.files_matching(f"{escape_glob(folder)}/*/{MARKER}")
+    commits = [Commit.in_folder(marker.rpartition("/")[0]) for marker in markers]
+    return commits, json.loads(files.read_text(markers[-1])) if markers else {}
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

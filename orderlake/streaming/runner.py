@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.schemas import Source
 from orderlake.storage.files import escape_glob
-from orderlake.storage.scratch import materialize
 
 Store = Callable[[DataFrame, int], None]
 
@@ -40,14 +39,17 @@ def catch_up(stream: DataFrame, checkpoint: str, store: Store) -> None:
 def computed_once(store: Store) -> Store:
     """Wrap `store` for a stream with state, whose micro-batches must run in full and just once.
 
-    The rows are written to scratch space, where `store` may read them often or not at all.
+    The rows are cached while `store` runs, so it may read them often or not at all.
     Micro-batches that only move the watermark are not passed on.
     """
 
     def run(rows: DataFrame, number: int) -> None:
-        stored = materialize(rows, "micro-batch")
-        if not stored.isEmpty():
-            store(stored, number)
+        rows.persist()
+        try:
+            if rows.count():
+                store(rows, number)
+        finally:
+            rows.unpersist()
 
     return run
 

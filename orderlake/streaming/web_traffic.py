@@ -70,7 +70,10 @@ def follow_web_traffic(
         )
         hourly.merge(totals, piece_no)
 
-    events = new_events(read_stream(lake.spark, folder, WEB_EVENTS))
+    # Timely events are only counted, so the stream's state need not hold all their columns.
+    uncounted = ("visitor_id", "product_id", "order_id", "payload")
+    slimmed = {name: F.when(~timely, F.col(name)) for name in uncounted}
+    events = new_events(read_stream(lake.spark, folder, WEB_EVENTS).withColumns(slimmed))
     catch_up(events, lake.checkpoint_folder(TABLE), computed_once(store))
     lake.publish(hourly, set_aside)
     return hourly.read()

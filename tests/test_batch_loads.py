@@ -66,7 +66,7 @@ def change(seq: int, customer_id: str, day: str, state: str, batch_no: int, op:
     ("job", "stops"),
     [
         (cdc_apply, [("customer_addresses", 3)]),
-        (scd2_incremental_merge, [("customer_feed", 2), ("customer_state_history", 3)]),
+        (scd2_incremental_merge, [("raw_customer_feed", 2), ("customer_state_history", 3)]),
         (silver_orders_upsert, [("current_orders", 2), ("current_orders_merges", 3)]),
         (gold_incremental_refresh, [("sales_daily", 10)]),
         (
@@ -124,7 +124,7 @@ def test_withdrawn_batches_leave_the_table_as_if_they_had_never_come(spark, mess
     assert batch_rollback(spark, messy_dir, lake, batch_no=77).isEmpty()
     expected = query_duckdb(messy_dir, LATEST_ORDERS.format(condition="batch_no NOT IN (3, 10)"))
     assert_same_rows(lake.read(SILVER, "current_orders"), expected)
-    assert lake.read(BRONZE, "orders").count() == 150
+    assert lake.read(BRONZE, "raw_orders").count() == 150
 
 
 def test_a_merge_after_a_withdrawal_reports_the_true_table_size(spark, shop, lake):

@@ -66,7 +66,7 @@ def test_parameter_values_are_never_read_as_sql(spark, lake, value, matches):
 
 def test_column_lineage_follows_a_price_to_the_revenue_and_nowhere_else(spark, messy_dir, lake):
     graph = lineage_column_graph(spark, messy_dir, lake)
-    of_price = downstream_of(graph, "bronze.order_items", "price")
+    of_price = downstream_of(graph, "bronze.raw_order_items", "price")
     assert rows_of(of_price.select("target_table", "target_column", "role", "hops")) == [
         ("gold.customer_spend", "avg_order_value", "values", 2),
         ("gold.customer_spend", "total_spend", "values", 2),
@@ -75,5 +75,5 @@ def test_column_lineage_follows_a_price_to_the_revenue_and_nowhere_else(spark, m
     ]
     of_state = upstream_of(graph, "gold.delivery_performance", "state")
     sources = rows_of(of_state.select("source_table", "source_column"))
-    assert ("bronze.customers", "customer_state") in sources
-    assert ("bronze.customers", "customer_city") not in sources
+    assert ("bronze.raw_customers", "customer_state") in sources
+    assert ("bronze.raw_customers", "customer_city") not in sources

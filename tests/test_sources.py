@@ -114,6 +114,14 @@ def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, se
     assert [record for _, record in rows_of(read_records(spark, files))] == sorted(records)
 
 
+def test_a_quote_that_runs_on_and_on_is_refused(spark, tmp_path, settings, monkeypatch):
+    settings(TINY_BLOCKS)
+    monkeypatch.setattr("orderlake.sources.records.MAX_RECORD_BYTES", 300)
+    files = find_files(spark, write_files(tmp_path, {"a.csv": 'h\n"' + "line\n" * 200}))
+    with pytest.raises(Exception, match="A quote is left open in .*a.csv"):
+        read_records(spark, files).collect()
+
+
 def test_files_without_line_breaks_in_fields_are_read_without_a_shuffle(spark, tmp_path):
     files = find_files(spark, write_files(tmp_path, {"a.csv": 'h\n"a,b"\n#c\uffffd\n'}))
     records = read_records(spark, files)

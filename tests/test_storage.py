@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import run_staggered, run_together
+from orderlake.operators import joins
 from orderlake.plans.setup import layer_namespaces
 from orderlake.storage import tables
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
@@ -85,6 +86,24 @@ def test_merges_upsert_and_delete_across_compactions(spark, lake, pairs, monkeyp
     assert len(table.read().inputFiles()) < sum(map(len, batches))
 
 
+def test_a_large_table_is_thinned_out_before_it_meets_a_batch(spark, lake, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "BITMAP_BITS", 2**12)
+    table, wanted = lake.table(BRONZE, "log"), pairs(*[(key, 0) for key in range(200)]).select("id")
+    table.append(spark.range(10_000), 1)
+    assert rows_of(table.find(wanted)) == rows_of(wanted)
+    assert joins.thin_out(table.read(), spark.range(200), ["id"]).count() < 1000
+
+
+def test_a_table_cannot_be_taken_over_by_a_job_that_keeps_it_differently(lake, pairs):
+    lake.write(GOLD, "replaced", pairs((1, 1)))
+    lake.keyed_table(GOLD, "merged", ["id"]).merge(pairs((1, 1)), 1)
+    with pytest.raises(ValueError, match="another job"):
+        lake.keyed_table(GOLD, "replaced", ["id"])
+    with pytest.raises(ValueError, match="another job"):
+        lake.write(GOLD, "merged", pairs())
+
+
 def test_the_highest_version_wins_in_any_order_of_batches(spark, lake, pairs):
     table = lake.keyed_table(SILVER, "state", ["id"], version="value")
     table.merge(pairs((1, 9), (2, None)), "late")
