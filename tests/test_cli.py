@@ -1,5 +1,8 @@
 """The command line, run in the tests' own session."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from orderlake import cli
@@ -62,3 +65,8 @@ def test_mistakes_give_a_message_and_a_failing_status(run, tmp_path):
     assert run("run", "no_such_job", tmp_path)[0] == 2
     status, printed = run("run", "web_sessions", tmp_path, "--set", "pause=5")
     assert status == 2 and "gap" in printed
+
+
+def test_the_list_of_jobs_in_the_docs_is_complete():
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| \[`(\w+)`\]", documented, re.MULTILINE)) == set(all_jobs())
