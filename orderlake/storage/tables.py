@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from orderlake.operators.deduplicate import latest_per_group
 from orderlake.operators.joins import matching, thin_out
+from orderlake.storage.catalog import COMMIT, drop_name, name_commits, name_folder, name_query
 from orderlake.storage.files import Files, base_name, escape_glob, read_folders
 
 Batch = int | str
@@ -138,20 +139,19 @@ class Table:
         self._commit(folder, schema)
 
     def publish(self) -> DataFrame:
-        """Point the table's catalog name at its present contents, and return them."""
-        catalog = self.spark.catalog
-        if catalog.tableExists(self.name):
-            kind = catalog.getTable(self.name).tableType
-            if kind == "MANAGED":
-                raise ValueError(f"{self.name} is taken by a managed table, which is left alone")
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {self.name}")
-        live = self._live_commits()
+        """Point the table's catalog name at its present contents, and return them.
+
+        Contents that lie in several commits become a view over the table `NAME_commits`.
+        """
+        live, commits_name = self._live_commits(), f"{self.name}_commits"
         if self._is_plain_folder(live):
-            catalog.createTable(self.name, live[0].folder, "parquet", self.schema)
+            name_folder(self.spark, self.name, live[0].folder, self.schema)
+            if len(self.commits) > 1:
+                drop_name(self.spark, commits_name)
         elif live:
-            names = ",".join(base_name(commit.folder) for commit in live)
-            files = f"parquet.`{live[0].folder.rpartition('/')[0]}/{{{names}}}`"
-            self.spark.sql(f"CREATE VIEW {self.name} AS {self._view_query(files)}")
+            folders = {commit.number: commit.folder for commit in live}
+            name_commits(self.spark, commits_name, folders, self._file_schema())
+            name_query(self.spark, self.name, self._view_query(commits_name))
         return self.read()
 
     def superseded_folders(self) -> list[str]:
@@ -165,8 +165,8 @@ class Table:
     def _winning_rows(self, written: DataFrame, live: Sequence[Commit]) -> DataFrame:
         return written
 
-    def _view_query(self, files: str) -> str:
-        return f"SELECT {_quoted(self.schema.names)} FROM {files}"
+    def _view_query(self, commits: str) -> str:
+        return f"SELECT {_quoted(self.schema.names)} FROM {commits}"
 
     def _live_commits(self, before: Batch | None = None) -> list[Commit]:
         commits = self.commits
@@ -267,16 +267,12 @@ class KeyedTable(Table):
             written = latest_per_group(written, self.keys, order)
         return written.where(~F.col(DELETED)).drop(DELETED)
 
-    def _view_query(self, files: str) -> str:
-        order = f"`{self.version}`" if self.version else _COMMIT_NUMBER
+    def _view_query(self, commits: str) -> str:
+        order = f"PARTITION BY {_quoted(self.keys)} ORDER BY `{self.version or COMMIT}` DESC"
         return f"""
             SELECT {_quoted(self.schema.names)}
-            FROM (
-                SELECT *,
-                    row_number() OVER (PARTITION BY {_quoted(self.keys)} ORDER BY _order DESC) _rank
-                FROM (SELECT *, {order} AS _order FROM {files})
-            )
-            WHERE _rank = 1 AND NOT {DELETED}"""
+            FROM (SELECT *, row_number() OVER ({order}) AS _place FROM {commits})
+            WHERE _place = 1 AND NOT {DELETED}"""
 
 
 def open_table(spark: SparkSession, name: str, folder: str) -> Table:

@@ -34,7 +34,9 @@ MAX_DISORDER = timedelta(hours=24)
 def new_events(deliveries: DataFrame) -> DataFrame:
     """The stream of web events without its redeliveries."""
     memory = f"{MAX_DISORDER.total_seconds():.0f} seconds"
-    return first_arrivals(deliveries.withWatermark("received_at", memory))
+    # A watermark starts at 1970, and would drop placeholder times from then or before.
+    clocked = deliveries.withColumn("_clock", F.expr("greatest(received_at, timestamp_seconds(1))"))
+    return first_arrivals(clocked.withWatermark("_clock", memory)).drop("_clock")
 
 
 def is_timely(allowed_delay: timedelta) -> Column:

@@ -175,7 +175,7 @@ def _change(dice: Dice, seq: int) -> dict:
 
 
 def _event(dice: Dice, number: int) -> dict:
-    happened = dice.moment()
+    happened = dice.moment() if number % 25 else at("1969-12-31 23:59:59")
     delay = timedelta(seconds=dice.choice([0, 1, 1, 1, 80000, 86400, 86400.001, -0.001, 900000]))
     return {
         "event_id": number,
