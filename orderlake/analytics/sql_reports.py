@@ -1,12 +1,10 @@
 """Analysts' SQL over the layer tables, and the standing reports in `reports/`."""
 
 from collections.abc import Mapping
-from functools import partial
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.concurrency import run_together
 from orderlake.gold.sales import gold_sales_daily
 from orderlake.silver.current import CurrentRecords
 from orderlake.storage.lakehouse import LAYER_COMMENTS, SILVER, Lakehouse
@@ -65,5 +63,4 @@ def sql_analytics(
 
 
 def _store_in_silver(lake: Lakehouse, data_dir: str, *tables: str) -> None:
-    frames = CurrentRecords(lake.spark, data_dir).named(*tables)
-    run_together(lake.spark, [partial(lake.write, SILVER, *named) for named in frames.items()])
+    lake.write_all(SILVER, CurrentRecords(lake.spark, data_dir).named(*tables))

@@ -15,7 +15,7 @@ from orderlake.functions.csv_text import field_at, parse_field, split_fields
 from orderlake.operators.joins import stack
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.landing import SOURCE_FILE, find_files, load_orders
-from orderlake.sources.records import read_lines, read_records
+from orderlake.sources.records import PLACE, read_lines, read_records
 from orderlake.sources.schemas import CSV_SOURCES, ORDERS, TEXT, Source
 from orderlake.storage.files import base_name
 from orderlake.storage.lakehouse import BRONZE, Lakehouse, quarantine_name
@@ -37,6 +37,7 @@ def parse_records(
     typed = records.withColumn("_fields", split_fields(F.col("record"))).select(
         *[parse_field(texts[col.name], col.dataType).alias(col.name) for col in source.schema],
         SOURCE_FILE,
+        PLACE,
         F.size("_fields").alias(FIELD_COUNT),
         F.col("record").alias(RAW_RECORD),
         "_fields",

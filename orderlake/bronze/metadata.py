@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from orderlake.functions.measures import total
 from orderlake.operators.joins import lookup
+from orderlake.operators.keys import rows_per_key
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.landing import SOURCE_FILE, find_files, read_csv
 from orderlake.sources.schemas import ORDERS
@@ -36,6 +38,23 @@ def stamp(
     )
 
 
+def redeliveries(stamped: DataFrame) -> DataFrame:
+    """Per file: its rows, and how many repeat the content of a file with an earlier name."""
+    # This window sees one row per file, however many copies of a record there are.
+    first_file = F.min(SOURCE_FILE).over(Window.partitionBy(ROW_HASH))
+    size, is_repeat = F.col("row_count"), F.col("first_file") < F.col(SOURCE_FILE)
+    return (
+        rows_per_key(stamped, [ROW_HASH, SOURCE_FILE])
+        .withColumn("first_file", first_file)
+        .groupBy(F.col(SOURCE_FILE).alias("source_file"))
+        .agg(
+            F.sum(size).alias("row_count"),
+            total(F.when(is_repeat, size)).alias("redelivered_rows"),
+            F.bool_and(is_repeat).alias("adds_nothing"),
+        )
+    )
+
+
 def bronze_metadata(
     spark: SparkSession, data_dir: str, ingested_at: datetime = datetime(2024, 8, 1, tzinfo=UTC)
 ) -> DataFrame:
@@ -43,8 +62,7 @@ def bronze_metadata(
 
     Fields are compared as text, so two different unreadable times are different content.
     """
-    files = find_files(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS.file_pattern)
-    stamped = stamp(read_csv(spark, files, ORDERS.as_text()), ingested_at)
+    stamped = stamp(_landed_order_texts(spark, data_dir), ingested_at)
     copies = stamped.groupBy(ROW_HASH).agg(F.count("*").alias("copies")).where("copies > 1")
     return lookup(stamped, copies, [ROW_HASH]).select(
         "order_id",
@@ -56,6 +74,16 @@ def bronze_metadata(
     )
 
 
+def bronze_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed orders files that wholly or partly repeat earlier ones."""
+    return redeliveries(stamp(_landed_order_texts(spark, data_dir)))
+
+
+def _landed_order_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = find_files(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS.file_pattern)
+    return read_csv(spark, files, ORDERS.as_text())
+
+
 def _as_text(rows: DataFrame, name: str) -> Column:
     is_time = isinstance(rows.schema[name].dataType, TimestampType)
     return (F.unix_micros(name) if is_time else F.col(name)).cast("string")

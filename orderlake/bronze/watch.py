@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.bronze.metadata import stamp
-from orderlake.sources.archive import restore_landing
-from orderlake.sources.landing import CSV_OPTIONS, SOURCE_FILE, find_files, source_file
+from orderlake.sources.landing import CSV_OPTIONS, SOURCE_FILE, source_file
 from orderlake.sources.schemas import ORDERS, Source
 from orderlake.storage.files import escape_glob
 from orderlake.storage.lakehouse import BRONZE, Lakehouse
@@ -38,9 +37,7 @@ def bronze_incremental_ingest(
     Returns the records and distinct orders that bronze holds from each file.
     """
     lake = lake or Lakehouse.scratch(spark)
-    restored = restore_landing(spark, data_dir, [ORDERS], lake.staging_folder())
-    files = find_files(spark, restored, ORDERS.file_pattern)
-    for inbox in replay_files(lake, "orders_files", files, waves):
+    for inbox in replay_files(lake, data_dir, ORDERS, waves):
         orders = ingest_new_files(lake, inbox, ORDERS)
     return orders.groupBy(F.col(SOURCE_FILE).alias("source_file")).agg(
         F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count")

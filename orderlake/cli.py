@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics.sql_reports import run_sql
 from orderlake.bronze.drift import header_drift
+from orderlake.bronze.export import export_raw_tables
 from orderlake.bronze.ingest import ingest_folder, ingest_report
 from orderlake.jobs import all_jobs
 from orderlake.plans.full_load import full_load
@@ -18,6 +19,7 @@ from orderlake.quality.orders import check_order_files
 from orderlake.quality.profile import profile_csv
 from orderlake.session import build_session
 from orderlake.storage.lakehouse import DEFAULT_CATALOG, DEFAULT_PREFIX, Lakehouse
+from orderlake.storage.tables import KeyedTable
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -63,6 +65,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ingest_report(lake)
 
 
+def _export_raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the ingested bronze tables to a new data folder, for the jobs to run on."""
+    return export_raw_tables(_lakehouse(spark, args), args.data_dir)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rewrite a table that batches were merged into as one folder, which is quicker to query."""
+    table = _lakehouse(spark, args).stored_table(args.layer, args.table)
+    if not isinstance(table, KeyedTable):
+        raise ValueError(f"{table.name} is not a table that batches are merged into")
+    table.compact()
+    return table.publish()
+
+
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Carry a landing folder through bronze and silver to the daily sales."""
     return full_load(_lakehouse(spark, args), args.folder)
@@ -108,9 +124,14 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile, "path")
     add("drift", _drift, "folder")
     add("check-orders", _check_orders, "orders", "customers")
-    loads = [add("ingest", _ingest, "folder"), add("full-load", _full_load, "folder")]
+    on_lake = [
+        add("ingest", _ingest, "folder"),
+        add("export-raw", _export_raw, "data_dir"),
+        add("full-load", _full_load, "folder"),
+        add("compact", _compact, "layer", "table"),
+    ]
     sql, run = add("sql", _sql, "statement"), add("run", _run, "job", "data_dir")
-    for sub in (*loads, sql, run):
+    for sub in (*on_lake, sql, run):
         sub.add_argument("--root", required=sub is not run, help="the folder of the lakehouse")
         sub.add_argument("--catalog", default=DEFAULT_CATALOG)
         sub.add_argument("--prefix", default=DEFAULT_PREFIX, help="the start of the schema names")

@@ -27,7 +27,9 @@ def or_unknown(code: Column | str, label: str = "unknown") -> Column:
 def zip_prefix(text: Column | str) -> Column:
     """Five digits, with lost leading zeros restored and any `-suffix` cut; null if unreadable."""
     digits = F.regexp_extract(F.trim(text), r"\A([0-9]{1,5})(?:-|\z)", 1)
-    return F.lpad(empty_to_null(digits), 5, "0")
+    # Most prefixes are right already, and testing for that is far cheaper than extracting them.
+    is_standard = F.rlike(text, F.lit(r"\A[0-9]{5}\z"))
+    return F.when(is_standard, F.trim(text)).otherwise(F.lpad(empty_to_null(digits), 5, "0"))
 
 
 def strip_accents(text: Column) -> Column:

@@ -43,10 +43,13 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def expected_sql(job: Job) -> str | None:
-    """Plain DuckDB SQL for what the job returns by default, if SQL can state that."""
+def expected_sql(job: Job, part: str | None = None) -> str | None:
+    """Plain DuckDB SQL for what the job returns by default, if SQL can state that.
+
+    `part` names instead the SQL for a piece of the result, or for figures to judge it by.
+    """
     package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "expected" / f"{job.__name__}.sql"
+    file = resources.files(package) / "expected" / f"{part or job.__name__}.sql"
     return file.read_text("utf-8") if file.is_file() else None
 
 

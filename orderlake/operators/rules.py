@@ -7,6 +7,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -98,8 +100,9 @@ def key_rules(keys: Sequence[str]) -> list[Rule]:
 def check(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Every row once, with the `failed_rules` in the order given and `is_valid`."""
     marked, flags = _mark(table, rules)
-    tagged = marked.select(*table.columns, names_where(flags).alias(FAILED_RULES))
-    return tagged.withColumn(IS_VALID, F.size(FAILED_RULES) == 0)
+    passes_all = reduce(and_, [~flag.eqNullSafe(True) for flag in flags.values()], F.lit(True))
+    verdict = [names_where(flags).alias(FAILED_RULES), passes_all.alias(IS_VALID)]
+    return marked.select(*table.columns, *verdict)
 
 
 def validate(table: DataFrame, rules: Sequence[Rule]) -> Validated:

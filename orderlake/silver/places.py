@@ -82,8 +82,8 @@ def silver_geolocation(
     lake = lake or Lakehouse.scratch(spark)
     points = standardize_points(read_raw(spark, data_dir, GEOLOCATION))
     usable, unusable = validate(points, point_rules())
-    lake.write(SILVER, quarantine_name("geolocation"), unusable)
-    return lake.write(SILVER, "geolocation", locate_prefixes(usable))
+    tables = {"geolocation": locate_prefixes(usable), quarantine_name("geolocation"): unusable}
+    return lake.write_all(SILVER, tables)["geolocation"]
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,5 +58,6 @@ def silver_returns(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     lake = lake or Lakehouse.scratch(spark)
     shop = CurrentRecords(spark, data_dir)
     complete, incomplete = validate(return_requests(shop.raw(WEB_EVENTS)), key_rules(LINE))
-    lake.write(SILVER, quarantine_name("returns"), incomplete)
-    return lake.write(SILVER, "returns", match_returns(complete, shop.orders, shop.items))
+    returns = match_returns(complete, shop.orders, shop.items)
+    tables = {"returns": returns, quarantine_name("returns"): incomplete}
+    return lake.write_all(SILVER, tables)["returns"]

@@ -7,9 +7,14 @@ from orderlake.sources.schemas import Source
 from orderlake.storage.files import read_folders
 
 
+def raw_path(data_dir: str, source: Source) -> str:
+    """Where a data folder keeps a source: in a Parquet file or a folder of them."""
+    return f"{data_dir}/{source.raw_table}.parquet"
+
+
 def read_raw(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
-    """Read `data_dir/raw_NAME.parquet`, a file or a folder, with the source's declared schema."""
-    return read_folders(spark, [f"{data_dir}/{source.raw_table}.parquet"], source.raw_schema)
+    """Read a source's raw table with its declared schema."""
+    return read_folders(spark, [raw_path(data_dir, source)], source.raw_schema)
 
 
 def batch_numbers(*tables: DataFrame) -> list[int]:

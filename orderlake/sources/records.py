@@ -17,6 +17,9 @@ from orderlake.sources.landing import SOURCE_FILE, source_file
 from orderlake.storage.files import escape_glob
 from orderlake.storage.scratch import materialize
 
+# Sorts the records of a file: the offset of their `block`, and a `position` that rises within it.
+PLACE = "_place"
+
 # A longer record comes from an unclosed quote. The job says so rather than run out of memory.
 MAX_RECORD_BYTES = 64 * 2**20
 
@@ -29,13 +32,13 @@ _CASES = ("from_outside", "from_inside")
 
 
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """`_source_file` and `record` for each line, except blank ones and each file's header."""
+    """`_source_file`, `_place` and `record` for each line but blank ones and the headers."""
     # U+FFFF is not a character, so as a separator it leaves the line in one piece.
     reader = spark.read.options(
         header=True, sep="\uffff", quote="", columnNameOfCorruptRecord="uncut"
     ).schema("line string, uncut string")
     lines = reader.csv([escape_glob(file) for file in files])
-    return lines.select(source_file(), F.coalesce("uncut", "line").alias("record"))
+    return lines.select(source_file(), _place(), F.coalesce("uncut", "line").alias("record"))
 
 
 def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -49,13 +52,13 @@ def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
     numbered = _numbered_lines(lines)
     is_whole = F.col("starts_record") & ~F.col("opens")
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
+    in_order = F.sort_array(F.collect_list(F.struct(PLACE, "line")))
     joined = (
         numbered.where(~is_whole)
         .groupBy(SOURCE_FILE, "record_no")
-        .agg(F.array_join(in_order["line"], "\n").alias("record"))
+        .agg(F.min(PLACE).alias(PLACE), F.array_join(in_order["line"], "\n").alias("record"))
     )
-    whole = numbered.where(is_whole).select(SOURCE_FILE, F.col("line").alias("record"))
+    whole = numbered.where(is_whole).select(SOURCE_FILE, PLACE, F.col("line").alias("record"))
     return whole.unionByName(joined.drop("record_no"))
 
 
@@ -93,13 +96,19 @@ def count_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     )
 
 
-def _scan(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Every line, with its place in the file and its effect on the quoting."""
-    lines = spark.read.text([escape_glob(file) for file in files]).select(
-        source_file(),
+def _place() -> Column:
+    return F.struct(
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    ).alias(PLACE)
+
+
+def _scan(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Every line, with its place in the file and its effect on the quoting."""
+    lines = (
+        spark.read.text([escape_glob(file) for file in files])
+        .select(source_file(), _place(), F.col("value").alias("line"))
+        .select("*", f"{PLACE}.*")
     )
     line = F.col("line")
     return lines.withColumns({"opens": opens_quote(line), "stays_open": keeps_quote_open(line)})

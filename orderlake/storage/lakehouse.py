@@ -1,7 +1,8 @@
 """The bronze, silver and gold schemas, and the tables in them."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,14 +80,17 @@ class Lakehouse:
         """A table that batches are merged into."""
         return KeyedTable(self.spark, *self._address(layer, name), keys, version, schema)
 
+    def stored_table(self, layer: str, name: str) -> Table:
+        """A table of whichever kind it was written as."""
+        return open_table(self.spark, *self._address(layer, name))
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The present contents of a stored table of either kind."""
-        return open_table(self.spark, *self._address(layer, name)).read()
+        return self.stored_table(layer, name).read()
 
     def read_validated(self, name: str) -> Validated | None:
         """A silver table and its quarantine, or None if they have not been written."""
-        names = (name, quarantine_name(name))
-        tables = [open_table(self.spark, *self._address(SILVER, each)) for each in names]
+        tables = [self.stored_table(SILVER, each) for each in (name, quarantine_name(name))]
         if not all(table.commits for table in tables):
             return None
         return Validated(*(table.read() for table in tables))
@@ -97,6 +101,11 @@ class Lakehouse:
         table.replace(rows)
         return table.publish()
 
+    def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables side by side, and return them as stored, by name."""
+        writes = [partial(self.write, layer, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, run_together(self.spark, writes), strict=True))
+
     def write_validated(self, name: str, checked: DataFrame) -> Validated:
         """Replace a silver table with the valid rows and `NAME_quarantine` with the others.
 
@@ -139,7 +148,7 @@ class Lakehouse:
         """Every table found under the root, whether or not the catalog knows it."""
         files = Files(self.spark, self.root)
         tables = (
-            open_table(self.spark, *self._address(layer, base_name(folder)))
+            self.stored_table(layer, base_name(folder))
             for layer in LAYER_COMMENTS
             for folder in files.subfolders(self._layer_folder(layer))
         )

@@ -177,7 +177,7 @@ class Table:
 
     def _file_schema(self) -> StructType:
         if self.schema is None:
-            raise LookupError(f"{self.name} has not been written yet")
+            raise FileNotFoundError(f"{self.name} has not been written yet")
         return self.schema
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:

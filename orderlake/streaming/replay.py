@@ -4,11 +4,14 @@ Each replay yields the watched folder after every delivery, and at least once. A
 goes on with what it has not delivered yet.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.sources.archive import restore_landing
+from orderlake.sources.landing import find_files
+from orderlake.sources.schemas import Source
 from orderlake.storage.files import Files, base_name, write_parts
 from orderlake.storage.lakehouse import Lakehouse
 
@@ -40,9 +43,11 @@ def replay_table(
         yield inbox
 
 
-def replay_files(lake: Lakehouse, name: str, staged: Sequence[str], waves: int) -> Iterator[str]:
-    """Deliver files that were staged in the lakehouse, in the given order and in equal waves."""
-    inbox = lake.inbox_folder(name)
+def replay_files(lake: Lakehouse, data_dir: str, source: Source, waves: int) -> Iterator[str]:
+    """Restore a source's archived files and deliver them in equal waves, in order of name."""
+    restored = restore_landing(lake.spark, data_dir, [source], lake.staging_folder())
+    staged = find_files(lake.spark, restored, source.file_pattern)
+    inbox = lake.inbox_folder(f"{source.name}_files")
     files = Files(lake.spark, inbox)
     files.make_folder(inbox)
     for wave in range(waves):

@@ -85,6 +85,11 @@ def query_duckdb(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_rows(job: Job, data_dir: str | Path, part: str | None = None) -> pa.Table:
+    """What the SQL beside a job gives on a folder's tables."""
+    return query_duckdb(data_dir, expected_sql(job, part))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, sorted with nulls first and floats last."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -104,7 +109,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_as_expected(result: DataFrame | pa.Table, job: Job, data_dir: str | Path) -> None:
     """The result equals what the job's SQL gives on the same tables."""
-    assert_same_rows(result, query_duckdb(data_dir, expected_sql(job)))
+    assert_same_rows(result, expected_rows(job, data_dir))
 
 
 def final_plan(rows: DataFrame) -> str:

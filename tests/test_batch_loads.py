@@ -17,6 +17,7 @@ from tests.support import (
     assert_as_expected,
     assert_same_rows,
     at,
+    expected_rows,
     query_duckdb,
     rows_of,
     stopped_at,
@@ -27,22 +28,6 @@ LATEST_ORDERS = """
     QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id)
 """
 
-DIMENSION_MEMBERS = """
-    WITH mentions AS (
-        SELECT * FROM raw_customers UNION ALL BY NAME SELECT customer_id, batch_no FROM raw_orders
-    )
-    SELECT
-        customer_id,
-        arg_max_null(customer_unique_id, record_no) AS customer_unique_id,
-        arg_max_null(customer_state, record_no) AS customer_state,
-        min(batch_no) AS first_batch,
-        count(record_no) = 0 AS is_placeholder,
-        min(batch_no) FILTER (record_no IS NOT NULL) IS DISTINCT FROM first_batch AS was_placeholder
-    FROM mentions
-    WHERE customer_id IS NOT NULL
-    GROUP BY customer_id
-"""
-
 
 def commits_of(lake: Lakehouse) -> dict:
     return {table.name: table.commits for table in lake.stored_tables()}
@@ -143,7 +128,8 @@ def test_surrogate_keys_are_unique_and_outlast_later_loads(spark, messy_dir, lak
     keys = dict(rows_of(dimension.select("customer_id", "customer_key")))
     assert early and set(early) < keys.items()
     assert len(set(keys.values()) - {None}) == len(keys)
-    assert_same_rows(dimension.drop("customer_key"), query_duckdb(messy_dir, DIMENSION_MEMBERS))
+    members = expected_rows(gold_customer_dimension, messy_dir, "customer_dimension_members")
+    assert_same_rows(dimension.drop("customer_key"), members)
 
 
 def test_a_refresh_rewrites_touched_dates_and_removes_emptied_ones(spark, shop, lake):

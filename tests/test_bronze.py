@@ -5,6 +5,7 @@ from collections import Counter
 from decimal import Decimal
 
 from orderlake.bronze.drift import header_drift
+from orderlake.bronze.export import as_raw_table
 from orderlake.bronze.ingest import ingest_source
 from orderlake.bronze.metadata import bronze_metadata, stamp
 from orderlake.bronze.watch import ingest_new_files
@@ -82,3 +83,17 @@ def test_header_drift_forgives_case_and_padding_but_not_order(spark, tmp_path):
         ("sellers-1.csv", "sellers", [], [], [], True),
         ("sellers-2.csv", "sellers", missing, ["zip", "zip"], moved, False),
     ]
+
+
+def test_exported_records_are_numbered_in_the_order_of_delivery(spark, lake, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"})
+    lines = [f"order,customer {number}\n" for number in range(30)]
+    files = {
+        "orders-9.csv": "".join(["header\n", *lines[:20]]),
+        "orders-10.csv": "".join(["header\n", *lines[20:]]),
+    }
+    orders = as_raw_table(ingest_source(lake, write_files(tmp_path, files), ORDERS), ORDERS)
+    numbered = rows_of(orders.select("record_no", "customer_id", "batch_no"))
+    assert orders.schema.simpleString() == ORDERS.raw_schema.simpleString()
+    assert len({row[0] for row in numbered}) == 30
+    assert [row[1:] for row in numbered] == [(f"customer {no}", 9 + no // 20) for no in range(30)]

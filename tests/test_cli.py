@@ -50,6 +50,16 @@ def test_a_load_can_be_queried_with_parameters(run, landing, lake):
     assert "|25.00|" in run("sql", statement, "--set", "factor=2", *target)[1]
 
 
+def test_landed_files_can_feed_the_incremental_run(run, landing, lake, tmp_path):
+    target = ["--root", lake.root, "--prefix", lake.prefix]
+    assert run("export-raw", tmp_path / "too early", *target)[0] == 2
+    run("ingest", landing, *target)
+    assert "|raw_orders|2|" in run("export-raw", tmp_path / "raw", *target)[1]
+    sales = "|2024-07-01|1|1|12.50|"
+    assert sales in run("run", "medallion_incremental_run", tmp_path / "raw", *target)[1]
+    assert sales in run("compact", "gold", "sales_daily", *target)[1]
+
+
 def test_a_job_takes_parameters_and_writes_its_result(spark, run, shop, tmp_path):
     events = [
         {"event_id": minute, "visitor_id": "v", "event_time": f"2024-01-01 10:{minute}"}

@@ -1,7 +1,7 @@
 """Sketched figures against exact ones."""
 
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
@@ -11,7 +11,7 @@ from orderlake.analytics.estimates import (
     approx_distinct_keys,
 )
 from orderlake.quality.keys import SKEW_PRONE_COLUMNS, approx_hot_keys
-from tests.support import query_duckdb, rows_of
+from tests.support import expected_rows, query_duckdb, rows_of
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -19,16 +19,18 @@ def data_dir(request, samples, messy_dir) -> str:
     return messy_dir if request.param == "messy" else str(samples / "sf0.1")
 
 
-def test_distinct_keys_are_within_three_percent(spark, data_dir):
-    sql = "SELECT batch_no, order_id, customer_id FROM raw_orders"
-    records = rows_of(query_duckdb(data_dir, sql))
-    estimates = rows_of(approx_distinct_keys(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted(Counter(row[0] for row in records).items())
-    for batch_no, _, *figures in estimates:
-        in_batch = [row for row in records if row[0] == batch_no]
-        to_date = [row for row in records if row[0] <= batch_no]
-        exact = [len({row[key] for row in rows}) for rows in (in_batch, to_date) for key in (1, 2)]
-        assert figures == pytest.approx(exact, rel=0.03)
+@pytest.mark.parametrize(
+    ("job", "exact_sql", "exact_columns", "tolerance"),
+    [
+        (approx_distinct_keys, "exact_distinct_keys", 2, 0.03),
+        (approx_active_visitors, "exact_active_visitors", 1, 0.05),
+    ],
+)
+def test_distinct_counts_are_close(spark, data_dir, job, exact_sql, exact_columns, tolerance):
+    exact = rows_of(expected_rows(job, data_dir, exact_sql))
+    for estimated, true in zip(rows_of(job(spark, data_dir)), exact, strict=True):
+        assert estimated[:exact_columns] == true[:exact_columns]
+        assert estimated[exact_columns:] == pytest.approx(true[exact_columns:], rel=tolerance)
 
 
 def test_a_new_batch_is_added_without_the_old_ones(spark, shop, lake):
@@ -38,31 +40,10 @@ def test_a_new_batch_is_added_without_the_old_ones(spark, shop, lake):
     assert rows_of(estimates.select("orders_in_batch", "orders_to_date")) == [(2, 2), (2, 3)]
 
 
-def test_active_visitors_are_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT event_time::DATE, list(DISTINCT visitor_id) FROM raw_web_events
-        WHERE visitor_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1
-    """
-    visitors = dict(rows_of(query_duckdb(data_dir, sql)))
-    estimates = rows_of(approx_active_visitors(spark, data_dir))
-    assert [row[0] for row in estimates] == list(visitors)
-    for today, *figures in estimates:
-        spans = [[day for day in visitors if 0 <= (today - day).days < n] for n in (1, 7, 30)]
-        exact = [len(set().union(*map(visitors.get, days))) for days in spans]
-        assert figures == pytest.approx(exact, rel=0.05)
-
-
 def test_delivery_percentiles_are_real_durations_near_their_rank(spark, data_dir):
-    sql = """
-        SELECT
-            strftime(order_purchase_timestamp, '%Y-%m'),
-            date_sub('second', order_purchase_timestamp, order_delivered_customer_date)
-        FROM raw_orders WHERE order_id IS NOT NULL
-        QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id)
-            AND order_delivered_customer_date >= order_purchase_timestamp
-    """
+    deliveries = expected_rows(approx_delivery_percentiles, data_dir, "delivery_durations")
     durations = defaultdict(list)
-    for month, seconds in rows_of(query_duckdb(data_dir, sql)):
+    for month, seconds in rows_of(deliveries):
         durations[month].append(seconds)
         durations["all"].append(seconds)
     estimates = rows_of(approx_delivery_percentiles(spark, data_dir))

@@ -14,35 +14,7 @@ from orderlake.learning.recommendations import product_recommendations, recommen
 from orderlake.learning.segments import FEATURES, customer_segments
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import APPROVED, DELIVERED, PURCHASED, SHIPPED
-from tests.support import assert_same_rows, at, frame, query_duckdb, rows_of
-
-CURRENT = """
-    WITH shop_orders AS (
-        SELECT * FROM raw_orders WHERE order_id IS NOT NULL
-        QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id)
-            AND customer_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
-    ),
-    items AS (
-        SELECT * FROM raw_order_items WHERE order_item_id IS NOT NULL
-        QUALIFY record_no = max(record_no) OVER (PARTITION BY order_id, order_item_id)
-    )
-"""
-
-CUSTOMER_TOTALS = f"""{CURRENT}
-    SELECT
-        customer_id,
-        max(max(order_purchase_timestamp::DATE)) OVER () - max(order_purchase_timestamp::DATE)
-            AS recency_days,
-        count(DISTINCT order_id) AS order_count,
-        coalesce(sum(price) FILTER (price > 0), 0) AS spend
-    FROM shop_orders LEFT JOIN items USING (order_id)
-    GROUP BY customer_id
-"""
-
-PURCHASES = f"""{CURRENT}
-    SELECT DISTINCT customer_id, product_id, order_purchase_timestamp < '2024-03-01'
-    FROM shop_orders JOIN items USING (order_id) JOIN raw_products USING (product_id)
-"""
+from tests.support import assert_same_rows, at, expected_rows, frame, rows_of
 
 
 def distances_to_means(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -73,7 +45,8 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, samples,
 
 def test_segments_rest_on_exact_totals_and_reruns_agree(spark, messy_dir, settings):
     first = customer_segments(spark, messy_dir).toArrow()
-    assert_same_rows(first.drop_columns("segment"), query_duckdb(messy_dir, CUSTOMER_TOTALS))
+    totals = expected_rows(customer_segments, messy_dir, "recency_frequency_spend")
+    assert_same_rows(first.drop_columns("segment"), totals)
     settings({"spark.sql.shuffle.partitions": "7"})
     assert_same_rows(customer_segments(spark, messy_dir), first)
 
@@ -134,7 +107,8 @@ def test_the_forecast_follows_weekdays_and_ignores_a_sale_and_the_future(spark,
 
 def test_recommendations_hit_far_more_often_than_best_sellers(spark, samples):
     earlier, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
-    for customer, product, is_earlier in rows_of(query_duckdb(samples / "sf0.1", PURCHASES)):
+    purchases = expected_rows(product_recommendations, samples / "sf0.1", "purchases_by_period")
+    for customer, product, is_earlier in rows_of(purchases):
         (earlier if is_earlier else later)[customer].add(product)
     for customer, place, product in rows_of(product_recommendations(spark, str(samples / "sf0.1"))):
         suggested[customer].append(product)

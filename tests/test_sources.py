@@ -10,7 +10,7 @@ import pytest
 from orderlake.quality.profile import profile_csv
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.landing import find_files, load_orders
-from orderlake.sources.records import read_records
+from orderlake.sources.records import PLACE, read_records
 from tests.messy_shop import messy_tables
 from tests.support import at, final_plan, rows_of, write_files
 
@@ -111,7 +111,7 @@ def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, se
     records = [f"{number},{dice.choice(texts)},{dice.choice(texts)}" for number in range(20)]
     text = '\n \nid,"split\nheader"\n' + "".join(f"{record}\n \n" for record in records)
     files = find_files(spark, write_files(tmp_path, {"reviews.csv": text}))
-    assert [record for _, record in rows_of(read_records(spark, files))] == sorted(records)
+    assert [row.record for row in read_records(spark, files).orderBy(PLACE).collect()] == records
 
 
 def test_a_quote_that_runs_on_and_on_is_refused(spark, tmp_path, settings, monkeypatch):
@@ -124,6 +124,6 @@ def test_a_quote_that_runs_on_and_on_is_refused(spark, tmp_path, settings, monke
 
 def test_files_without_line_breaks_in_fields_are_read_without_a_shuffle(spark, tmp_path):
     files = find_files(spark, write_files(tmp_path, {"a.csv": 'h\n"a,b"\n#c\uffffd\n'}))
-    records = read_records(spark, files)
+    records = read_records(spark, files).drop(PLACE)
     assert rows_of(records) == [("a.csv", '"a,b"'), ("a.csv", "#c\uffffd")]
     assert "Exchange" not in final_plan(records)
