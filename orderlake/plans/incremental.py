@@ -49,14 +49,19 @@ class IncrementalLoad:
         self.ledger = lake.table(GOLD, "finished_batches", LEDGER_SCHEMA)
 
     def run(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-        """Process the batches of the raw records that are not finished yet; return the mart."""
+        """Process the batches of the raw records that are not finished yet; return the mart.
+
+        A batch must be complete when it is first seen. Late records belong in a later batch.
+        """
         bronze = {
             self.bronze_customers: customers,
             self.bronze_orders: orders,
             self.bronze_items: items,
         }
         spark = self.lake.spark
-        run_together(spark, [partial(self.lake.append_batches, *load) for load in bronze.items()])
+        begun = max(map(int, self.customers.batches()), default=None)
+        appends = [partial(self.lake.append_batches, *load, begun) for load in bronze.items()]
+        run_together(spark, appends)
         batches = sorted({int(batch) for table in bronze for batch in table.batches()})
         steps = [self._merge_customers, self._merge_orders, self._merge_items, self._finish]
         run_staggered(spark, steps, [batch for batch in batches if not self.ledger.has(batch)])

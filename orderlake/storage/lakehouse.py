@@ -126,10 +126,15 @@ class Lakehouse:
         parts = self.write_parts(rows.withColumn("_part", rows["batch_no"]), "_part")
         return {int(batch_no): folder for batch_no, folder in parts.items()}
 
-    def append_batches(self, table: Table, rows: DataFrame) -> None:
-        """Append each `batch_no` of the rows that the table lacks, in ascending order."""
+    def append_batches(self, table: Table, rows: DataFrame, after: int | None = None) -> None:
+        """Append each `batch_no` of the rows that the table lacks, in ascending order.
+
+        If later layers have moved on to batch `after`, a new batch that is not above it is refused.
+        """
         missing = rows.where(table.lacks("batch_no"))
         for batch_no, folder in sorted(self.write_batches(missing).items()):
+            if after is not None and batch_no <= after:
+                raise ValueError(f"Batch {batch_no} of {table.name} came after batch {after} began")
             table.adopt(folder, rows.schema, batch_no)
 
     def staging_folder(self) -> str:

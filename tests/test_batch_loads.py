@@ -170,3 +170,7 @@ def test_rows_leave_and_enter_quarantine_as_parents_and_corrections_arrive(spark
     assert after(1) == [[date(2024, 1, 1)], [None, None, "b"], ["b"]]
     assert after(2) == [[date(2024, 1, 2)], [None, None, "a"], ["a"]]
     assert rows_of(lake.read(GOLD, "finished_batches").select("batch_no")) == [(1,), (2,)]
+
+    tables["order_items"].append(item("b", "3", 0))
+    with pytest.raises(ValueError, match="Batch 0 .* came after batch 2 began"):
+        after(2)
