@@ -89,7 +89,10 @@ def delivery_percentiles(orders: DataFrame) -> DataFrame:
 def approx_distinct_keys(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Estimate distinct orders and customers per batch and to date, sketching only new batches."""
+    """Estimate how many different orders and customers each batch and its history hold.
+
+    A sketch is stored per batch, so a later run reads only the batches that are new.
+    """
     lake = lake or Lakehouse.scratch(spark)
     orders = read_raw(spark, data_dir, ORDERS)
     stored = lake.table(SILVER, "order_key_sketches", sketch_batches(orders).schema)
@@ -98,10 +101,13 @@ def approx_distinct_keys(
 
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the daily, weekly and monthly active visitors for every day."""
+    """Estimate each day's distinct visitors, and those of the week and month up to it.
+
+    Sketches are merged across days, where exact counts would shuffle each visit thirty times.
+    """
     return active_visitors(read_raw(spark, data_dir, WEB_EVENTS))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and tail of the delivery time, per purchase month and overall."""
+    """Estimate the time within which 50%, 90% and 99% of orders arrive, by month and overall."""
     return delivery_percentiles(CurrentRecords(spark, data_dir).orders)

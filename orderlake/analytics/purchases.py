@@ -53,11 +53,11 @@ def product_pairs(items: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many people from each first-purchase month buy again in later months."""
+    """Follow each month's first-time buyers, and count who comes back in the months after."""
     shop = CurrentRecords(spark, data_dir)
     return cohort_retention(shop.orders, shop.customers)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 2) -> DataFrame:
-    """Find the product pairs that share orders, with their support and lift."""
+    """List the products that turn up in the same orders, and how much more often than by chance."""
     return product_pairs(CurrentRecords(spark, data_dir).items, min_orders)

@@ -31,7 +31,7 @@ def run_report(lake: Lakehouse, report: str, **parameters: object) -> DataFrame:
 def sql_sales_subtotals(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Report sales by month and state, with all subtotals and the grand total."""
+    """Report sales by month and state in SQL, with all subtotals and the grand total."""
     lake = lake or Lakehouse.scratch(spark)
     _store_in_silver(lake, data_dir, "latest_orders", "latest_order_items", "latest_customers")
     return run_report(lake, "sales_subtotals")
@@ -40,14 +40,14 @@ def sql_sales_subtotals(
 def sql_top_products(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, top_n: int = 3
 ) -> DataFrame:
-    """Report the best-selling products of each category and quarter."""
+    """Report in SQL the `top_n` products by revenue within each quarter and category."""
     lake = lake or Lakehouse.scratch(spark)
     _store_in_silver(lake, data_dir, "latest_orders", "latest_order_items", "products")
     return run_report(lake, "top_products", top_n=top_n)
 
 
 def sql_sales_trend(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Report each day's trailing week, month to date and growth over the year before."""
+    """Report in SQL each day's revenue against its week, its month so far and last year."""
     lake = lake or Lakehouse.scratch(spark)
     gold_sales_daily(spark, data_dir, lake)
     return run_report(lake, "sales_trend")
@@ -56,7 +56,7 @@ def sql_sales_trend(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
 def sql_analytics(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, grace_days: int = 3
 ) -> DataFrame:
-    """Report review scores by how punctually the order was delivered."""
+    """Report in SQL how review scores depend on whether the order came on time."""
     lake = lake or Lakehouse.scratch(spark)
     _store_in_silver(lake, data_dir, "latest_orders", "latest_order_reviews")
     return run_report(lake, "reviews_by_punctuality", grace_days=grace_days)

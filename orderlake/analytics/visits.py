@@ -90,10 +90,10 @@ def funnel(deliveries: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> Da
 
 
 def web_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Cut each visitor's web events into sessions, and mark those with a purchase."""
+    """Group each visitor's events into visits, which end at a pause longer than `gap`."""
     return sessions(read_raw(spark, data_dir, WEB_EVENTS), gap)
 
 
 def web_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per day the visitors who go from product view to cart, checkout and purchase."""
+    """Show for each day at which step between viewing and buying the visitors drop out."""
     return funnel(read_raw(spark, data_dir, WEB_EVENTS))

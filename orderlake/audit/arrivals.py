@@ -71,7 +71,10 @@ def volume_anomalies(
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far items and payments lag their order, and so how far back loads must look."""
+    """Count, per batch, the items and payments that came out of step with their order.
+
+    The greatest lag tells for how long a day's figures may still change.
+    """
     orders = read_raw(spark, data_dir, ORDERS)
     return stack(
         arrival_lags(read_raw(spark, data_dir, source), source.keys, orders).select(
@@ -88,5 +91,8 @@ def order_volume_anomalies(
     high: Fraction | float = Fraction(2),
     low: Fraction | float = Fraction(1, 3),
 ) -> DataFrame:
-    """Flag the days whose order volume suggests a lost or doubled load."""
+    """Compare each day's orders with the weeks before, to catch a lost or doubled load.
+
+    Days without any order get a row too, since they are the most suspect.
+    """
     return volume_anomalies(CurrentRecords(spark, data_dir).orders, baseline_days, high, low)

@@ -76,7 +76,7 @@ def reconcile_payments(
 
 
 def audit_reconcile(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Prove that every order record is in silver, in quarantine or superseded, and store the proof.
+    """Account for every order record as kept, quarantined or superseded, and store the proof.
 
     The lakehouse's silver orders are audited as they stand, or built first if there are none.
     """
@@ -91,6 +91,9 @@ def audit_reconcile(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
 def payment_reconciliation(
     spark: SparkSession, data_dir: str, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:
-    """Reconcile what each order was billed, items plus freight, with what was paid for it."""
+    """Set each order's payments against its prices and freight, and name any mismatch.
+
+    Differences up to `tolerance` are taken for rounding.
+    """
     shop = CurrentRecords(spark, data_dir)
     return reconcile_payments(shop.orders, shop.items, shop.payments, tolerance)

@@ -50,7 +50,10 @@ def restatement_history(order_records: DataFrame, item_records: DataFrame) -> Da
 
 
 def sales_restatement_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reproduce monthly sales after every batch, to show how late records restated them."""
+    """Show what each month's sales would have been reported as after each batch.
+
+    This explains why a figure that was published earlier differs from today's.
+    """
     return restatement_history(read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, ITEMS))
 
 

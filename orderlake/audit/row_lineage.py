@@ -54,6 +54,9 @@ def trace_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each day of the sales mart back to the tables, batches and records behind it."""
+    """Show which batches and record numbers make up each day of the sales mart.
+
+    When a day looks wrong, this narrows down where in bronze to look.
+    """
     shop = CurrentRecords(spark, data_dir)
     return trace_sales(shop.orders, shop.items)

@@ -77,14 +77,21 @@ def load_by_header(spark: SparkSession, path: str, source: Source) -> DataFrame:
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each landed file's header with its source's schema; loading by position cannot."""
+    """List the columns that each landed file lacks, adds or has in another place.
+
+    The loaders bind by position, so a file with swapped columns would otherwise load without a
+    sign.
+    """
     return header_drift(spark, restore_landing(spark, data_dir, CSV_SOURCES))
 
 
 def bronze_schema_evolution(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Load the orders files of every layout into one bronze table, binding fields by name."""
+    """Store orders files of differing layouts in one table, going by their header names.
+
+    Use it for the deliveries that `csv_header_drift` flags.
+    """
     lake = lake or Lakehouse.scratch(spark)
     orders = load_by_header(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS)
     return lake.write(BRONZE, "orders_by_header", orders)

@@ -85,7 +85,10 @@ def export_raw_tables(lake: Lakehouse, data_dir: str) -> DataFrame:
 def bronze_raw_export(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, target: str = ""
 ) -> DataFrame:
-    """Land the CSV files, and write them as raw tables to `target` or else to scratch space."""
+    """Land the CSV files, and write them as raw tables to `target` or else to scratch space.
+
+    Every other job can then run on data that came only as files.
+    """
     lake = lake or Lakehouse.scratch(spark)
     ingest_folder(lake, restore_landing(spark, data_dir, CSV_SOURCES))
     return export_raw_tables(lake, target or scratch_folder(spark, "raw"))

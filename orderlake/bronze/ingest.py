@@ -110,12 +110,15 @@ def malformed_records(lines: DataFrame, source: Source) -> DataFrame:
 
 
 def load_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed orders files into the orders schema, keeping every record."""
+    """Read the landed orders files as typed rows, one per line, dropping none."""
     return load_orders(spark, restore_landing(spark, data_dir, [ORDERS]))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Land the nine CSV sources as bronze tables, and report what each table holds."""
+    """Append every source's new files to its bronze table, and count what the tables hold.
+
+    Nothing is rejected here, so silver can be rebuilt under new rules without the files.
+    """
     lake = lake or Lakehouse.scratch(spark)
     ingest_folder(lake, restore_landing(spark, data_dir, CSV_SOURCES))
     return ingest_report(lake)
@@ -124,7 +127,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str, lake: Lakehouse | None = N
 def bronze_malformed_orders(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Quarantine the order lines that have an unreadable time or not exactly eight fields."""
+    """Quarantine the order lines that have an unreadable time or not exactly eight fields.
+
+    They load with nulls and no error; their raw text is what the sender needs to fix the export.
+    """
     lake = lake or Lakehouse.scratch(spark)
     files = find_files(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS.file_pattern)
     malformed = malformed_records(read_lines(spark, files), ORDERS)

@@ -58,7 +58,7 @@ def redeliveries(stamped: DataFrame) -> DataFrame:
 def bronze_metadata(
     spark: SparkSession, data_dir: str, ingested_at: datetime = datetime(2024, 8, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Stamp every landed order record, and count how often its content was delivered.
+    """Show each landed order record's origin, content hash and number of identical records.
 
     Fields are compared as text, so two different unreadable times are different content.
     """
@@ -75,7 +75,10 @@ def bronze_metadata(
 
 
 def bronze_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the landed orders files that wholly or partly repeat earlier ones."""
+    """Find the landed orders files that wholly or partly repeat earlier ones.
+
+    Loads tell files apart by name, so a resend under a new name gets through.
+    """
     return redeliveries(stamp(_landed_order_texts(spark, data_dir)))
 
 

@@ -101,7 +101,10 @@ def audit_feed(feed: DataFrame) -> DataFrame:
 
 
 def cdc_capture(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Store the changes between the exported customers and the state that the log ends in."""
+    """Store what would have to change for the exported customers to match the change log.
+
+    Two sources that agree give no rows.
+    """
     exported = latest(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS.keys)
     logged = latest(read_raw(spark, data_dir, CUSTOMER_FEED), CUSTOMERS.keys, "change_seq")
     changes = diff_snapshots(
@@ -113,7 +116,10 @@ def cdc_capture(spark: SparkSession, data_dir: str, lake: Lakehouse | None = Non
 
 
 def cdc_apply(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Apply the change log, batch by batch, to a stored table that starts from the export."""
+    """Bring a stored copy of the exported customers up to date with the change log.
+
+    Deleted customers stay in the result, marked as such.
+    """
     replica = CustomerReplica(lake or Lakehouse.scratch(spark))
     replica.seed(latest(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS.keys))
     feed = read_raw(spark, data_dir, CUSTOMER_FEED)
@@ -123,5 +129,8 @@ def cdc_apply(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None)
 
 
 def cdc_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report, per batch, how untidy the customer change log is."""
+    """Count each change batch's repeats, latecomers and operations that make no sense.
+
+    The consumers of the log absorb all three in silence, so this is where they show.
+    """
     return audit_feed(read_raw(spark, data_dir, CUSTOMER_FEED))

@@ -129,7 +129,7 @@ class CurrentOrders:
 def silver_orders_upsert(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Merge each new orders batch into the current-orders table, and report every merge."""
+    """Upsert the new batches into the current-orders table, and return the counts per merge."""
     orders = CurrentOrders(lake or Lakehouse.scratch(spark))
     orders.receive(read_raw(spark, data_dir, ORDERS))
     for batch in orders.bronze.batches():
@@ -141,7 +141,10 @@ def silver_orders_upsert(
 def batch_rollback(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, batch_no: int = 3
 ) -> DataFrame:
-    """Withdraw a faulty batch from the current-orders table, which is built first if need be."""
+    """Undo one batch in the current-orders table, and list the orders that this changed.
+
+    The table is built first if the lakehouse has none.
+    """
     orders = CurrentOrders(lake or Lakehouse.scratch(spark))
     if not orders.table.commits:
         orders.receive(read_raw(spark, data_dir, ORDERS))

@@ -95,7 +95,10 @@ class StateHistory:
 
 
 def scd2_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Build the type 2 dimension of customer addresses from the whole change log."""
+    """Store every address that each customer has had, with the span in which it applied.
+
+    Past orders can then be reported under the address of their time.
+    """
     history = address_history(read_raw(spark, data_dir, CUSTOMER_FEED))
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "customer_address_history", history)
 
@@ -103,12 +106,18 @@ def scd2_history(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
 def scd2_incremental_merge(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Maintain the type 2 dimension of customer states, repairing it as late changes arrive."""
+    """Extend the stored history of customer states by the batches that it lacks.
+
+    The result is the same as building the history from the whole log at once.
+    """
     history = StateHistory(lake or Lakehouse.scratch(spark))
     return history.merge_new_batches(read_raw(spark, data_dir, CUSTOMER_FEED))
 
 
 def scd2_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each order the customer address that was valid when it was placed."""
+    """Look up where each order's customer lived at the moment of purchase.
+
+    Joining the current address instead would move old sales whenever someone moves house.
+    """
     orders = latest(read_raw(spark, data_dir, ORDERS), ORDERS.keys)
     return addresses_at_purchase(orders, read_raw(spark, data_dir, CUSTOMER_FEED))

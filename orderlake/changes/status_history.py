@@ -46,6 +46,9 @@ def status_history(order_records: DataFrame) -> DataFrame:
 def order_status_history(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the table of each order's statuses and the batches in which they held."""
+    """Store the statuses that each order went through, and the batches in which they held.
+
+    Deduplication keeps only the last status; this keeps the way there.
+    """
     history = status_history(read_raw(spark, data_dir, ORDERS))
     return (lake or Lakehouse.scratch(spark)).write(SILVER, "order_status_history", history)

@@ -107,7 +107,7 @@ def load_customer_dimension(
 def gold_customer_spend(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the customer mart: lifetime orders and spend per person, across their accounts."""
+    """Store what each person has ordered and spent in all, whichever account they used."""
     shop = CurrentRecords(spark, data_dir)
     spend = customer_spend(shop.orders, shop.items, shop.customers)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "customer_spend", spend)
@@ -116,7 +116,10 @@ def gold_customer_spend(
 def gold_customer_dimension(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Load the batches that the customer dimension lacks, keeping its surrogate keys stable."""
+    """Load the new batches into the customer dimension, whose surrogate keys never change.
+
+    Facts can hold those keys, even for customers whose own record has not come yet.
+    """
     dimension = open_customer_dimension(lake or Lakehouse.scratch(spark))
     customers, orders = read_raw(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, ORDERS)
     for batch_no in batch_numbers(customers, orders):

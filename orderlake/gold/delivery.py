@@ -90,7 +90,7 @@ def freight_by_distance(
 def gold_delivery_performance(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the delivery mart: delivery times and late share per month and state."""
+    """Store how long deliveries took and how many were late, by month and state."""
     shop = CurrentRecords(spark, data_dir)
     performance = delivery_performance(shop.orders, shop.customers)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "delivery_performance", performance)
@@ -99,7 +99,10 @@ def gold_delivery_performance(
 def gold_freight_by_distance(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the freight mart by shipping distance, matching zip prefixes as they were written."""
+    """Store the freight charged per 250 km between seller and customer.
+
+    Zip prefixes match as they were written, and every map point counts toward their location.
+    """
     shop = CurrentRecords(spark, data_dir)
     points = standardize_points(shop.raw(GEOLOCATION)).withColumn(
         "zip_prefix", F.col("geolocation_zip_code_prefix")

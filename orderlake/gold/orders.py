@@ -99,7 +99,7 @@ def order_backlog(orders: DataFrame) -> DataFrame:
 
 
 def gold_order_fact(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Build the order fact table, with each order's item, payment and review totals."""
+    """Store one row per order that sums up what was bought, paid and thought of it."""
     shop = CurrentRecords(spark, data_dir)
     fact = order_fact(shop.orders, shop.items, shop.payments, shop.reviews)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "order_fact", fact)
@@ -108,6 +108,9 @@ def gold_order_fact(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
 def gold_order_backlog(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the backlog mart: orders placed, delivered, open and overdue at each day's end."""
+    """Store, for every day, how many orders were waiting for delivery and how many were overdue.
+
+    Canceled and unavailable orders are left out, since nobody waits for them.
+    """
     backlog = order_backlog(CurrentRecords(spark, data_dir).orders)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "order_backlog", backlog)

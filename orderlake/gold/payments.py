@@ -39,7 +39,7 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
 def gold_payment_mix(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the payments mart: how each month's orders were paid for."""
+    """Store how each month's orders were paid for, by payment type."""
     shop = CurrentRecords(spark, data_dir)
     mix = payment_mix(shop.payments, shop.orders)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "payment_mix", mix)

@@ -65,7 +65,10 @@ def return_rate(items: DataFrame, requests: DataFrame, products: DataFrame) -> D
 def gold_product_sales(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the product mart for the whole catalogue, ranked by revenue."""
+    """Store every product's sales and its place in the revenue ranking.
+
+    The cumulative share shows how few products carry the shop, and unsold ones are listed too.
+    """
     shop = CurrentRecords(spark, data_dir)
     sales = product_sales(shop.raw(PRODUCTS), shop.items, shop.raw(ORDERS))
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "product_sales", sales)
@@ -74,7 +77,7 @@ def gold_product_sales(
 def gold_return_rate(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the returns mart: the share and value of goods asked back, per category."""
+    """Store how much of each category's sales customers asked to send back."""
     shop = CurrentRecords(spark, data_dir)
     rates = return_rate(shop.items, return_requests(shop.raw(WEB_EVENTS)), shop.products)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "return_rate", rates)

@@ -73,7 +73,7 @@ def refresh_sales_daily(
 def gold_sales_daily(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the daily sales mart from all records, replacing any earlier one."""
+    """Store the orders, items and revenue of each day, replacing the earlier table."""
     shop = CurrentRecords(spark, data_dir)
     lake = lake or Lakehouse.scratch(spark)
     return lake.write(GOLD, SALES_DAILY, sales_daily(shop.orders, shop.items))
@@ -82,7 +82,7 @@ def gold_sales_daily(
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Refresh the stored daily sales mart, and mark what the newest batch did to each date.
+    """Update the stored daily sales, and mark what the newest batch did to each date.
 
     A mart that does not exist yet is first built from all batches but the newest.
     """

@@ -52,7 +52,7 @@ def seller_scorecard(
 def gold_seller_scorecard(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the seller scorecard: sales, punctual hand-over and reviews."""
+    """Store each seller's sales, shipping punctuality and review score side by side."""
     shop = CurrentRecords(spark, data_dir)
     scorecard = seller_scorecard(shop.sellers, shop.items, shop.orders, shop.reviews)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "seller_scorecard", scorecard)

@@ -21,6 +21,6 @@ def web_events_daily(events: DataFrame) -> DataFrame:
 def gold_web_events_daily(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the web mart, counting each event once and on the day that it happened."""
+    """Store the site's daily activity by event type, dating events by when they happened."""
     daily = web_events_daily(CurrentRecords(spark, data_dir).web_events)
     return (lake or Lakehouse.scratch(spark)).write(GOLD, "web_events_daily", daily)

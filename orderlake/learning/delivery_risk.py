@@ -68,7 +68,10 @@ def delivery_risks(
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT
 ) -> DataFrame:
-    """Learn from past deliveries which of the newer orders will miss their promised date."""
+    """Give each order placed from `cut` on its chance of arriving late.
+
+    Where the outcome is known it is listed too, so that the model can be judged.
+    """
     shop = CurrentRecords(spark, data_dir)
     return delivery_risks(shop.orders, shop.items, shop.customers, shop.sellers, cut)
 

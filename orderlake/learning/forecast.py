@@ -59,7 +59,7 @@ def forecast_orders(orders: DataFrame, cut: date, days_ahead: int = 28) -> DataF
 
 
 def sales_forecast(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:
-    """Forecast daily order volume four weeks ahead, beside what really happened."""
+    """Predict the orders of the 28 days from `cut`, beside the real counts and a flat baseline."""
     return forecast_orders(CurrentRecords(spark, data_dir).orders, cut)
 
 

@@ -75,7 +75,10 @@ def recommend(purchases: DataFrame, count: int = 10, loyalty: float = LOYALTY) -
 def product_recommendations(
     spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT, count: int = 10
 ) -> DataFrame:
-    """Suggest new products to each customer, learning from the purchases before `cut`."""
+    """Pick for each customer the products that they lack and are likeliest to buy next.
+
+    Only purchases before `cut` are learned from, so later ones can be used to judge the picks.
+    """
     shop = CurrentRecords(spark, data_dir)
     return recommend(past_purchases(shop.orders, shop.items, shop.products, cut), count)
 

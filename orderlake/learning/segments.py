@@ -61,7 +61,7 @@ def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
-    """Learn customer segments from how recently, how often and for how much each has bought."""
+    """Group the customers by how recently, how often and for how much they have bought."""
     shop = CurrentRecords(spark, data_dir)
     return assign_segments(recency_frequency_spend(shop.orders, shop.items), segments)
 

@@ -57,11 +57,11 @@ def enrich(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
     No fact is lost or multiplied: the job fails if a dimension repeats a key.
     """
     for key, dimension in dimensions.items():
-        facts = lookup(facts, require_unique(dimension, [key], "A lookup"), [key])
+        facts = lookup(facts, require_unique(dimension, [key]), [key])
     return facts
 
 
-def require_unique(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def require_unique(rows: DataFrame, keys: Sequence[str], name: str = "A lookup") -> DataFrame:
     """The same rows, but any job that reads them fails if a key is repeated.
 
     The check is part of the plan, so it needs no pass of its own over the data.

@@ -133,6 +133,10 @@ def build_all_tables(lake: Lakehouse, data_dir: str, run_id: str) -> DataFrame:
 def medallion_all_tables_run(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, run_id: str = "initial"
 ) -> DataFrame:
-    """Build all silver tables and gold marts; a run id that was used before resumes that run."""
+    """Rebuild the whole silver and gold layers, and return the log of the run.
+
+    Use a new `run_id` for each rebuild. Giving the id of a failed run again builds only what it
+    lacks.
+    """
     log = build_all_tables(lake or Lakehouse.scratch(spark), data_dir, run_id)
     return log.select("layer", "table_name", "status", "row_count")

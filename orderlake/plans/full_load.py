@@ -52,7 +52,10 @@ def full_load(lake: Lakehouse, folder: str) -> DataFrame:
 def medallion_full_load(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Run the platform once, from the landed CSV files to the gold daily sales table."""
+    """Go from CSV deliveries to the daily sales table in one call, storing every layer.
+
+    This is the first load of a lakehouse, and the simplest one to repeat while the data is small.
+    """
     folder = restore_landing(spark, data_dir, SALES_SOURCES)
     return full_load(lake or Lakehouse.scratch(spark), folder)
 

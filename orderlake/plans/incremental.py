@@ -136,7 +136,10 @@ class IncrementalLoad:
 def medallion_incremental_run(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Carry the batches not yet done through all three layers, and return the daily sales."""
+    """Bring all three layers up to the newest batch, and return the daily sales.
+
+    This is the routine load: it rewrites only the orders that the new batches touch.
+    """
     records = [read_raw(spark, data_dir, source) for source in (CUSTOMERS, ORDERS, ITEMS)]
     return IncrementalLoad(lake or Lakehouse.scratch(spark)).run(*records)
 

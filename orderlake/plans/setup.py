@@ -34,5 +34,8 @@ def check_layers(lake: Lakehouse, probe: DataFrame) -> DataFrame:
 def layer_namespaces(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Create the commented bronze, silver and gold schemas, and try each with a small table."""
+    """Set up the three layer schemas, and try each by storing and reading a small table.
+
+    Run it against a new catalog or folder, to find missing permissions before a long load does.
+    """
     return check_layers(lake or Lakehouse.scratch(spark), read_raw(spark, data_dir, TRANSLATIONS))

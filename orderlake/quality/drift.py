@@ -56,7 +56,10 @@ def batch_drift(counts: DataFrame) -> DataFrame:
 
 
 def batch_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each batch's statuses, states, payment types and scores stray from the past."""
+    """Show how far each batch's statuses, states, payment types and scores stray from the past.
+
+    A changed export can pass every row rule and still shift the mix.
+    """
     has_customer = F.when(F.isnotnull("customer_id"), "filled")
     watched = [
         (ORDERS, {"order_status": lower_code("order_status"), "customer_id": has_customer}),

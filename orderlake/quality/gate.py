@@ -61,6 +61,9 @@ def batch_quality_gate(
     lake: Lakehouse | None = None,
     max_null_share: float = MAX_NULL_KEY_SHARE,
 ) -> DataFrame:
-    """Report the key quality of each orders batch, holding back those with too many null keys."""
+    """Accept or hold each new orders batch by its share of null keys, and store the verdicts.
+
+    A broken export is better stopped whole than cleaned row by row.
+    """
     orders, customers = read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, CUSTOMERS)
     return gate_new_batches(lake or Lakehouse.scratch(spark), orders, customers, max_null_share)

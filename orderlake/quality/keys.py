@@ -42,7 +42,10 @@ SKEW_PRONE_COLUMNS = (
 
 
 def source_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows, null keys, distinct keys and duplicates of every keyed source."""
+    """Show how far each source's business key is from being filled and unique.
+
+    This tells how many rows deduplication and quarantine will take out.
+    """
     return stack(
         key_counts(read_raw(spark, data_dir, source), source.keys).select(
             F.lit(source.raw_table).alias("table_name"), "*"
@@ -53,7 +56,10 @@ def source_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the orphans and unused parents of every foreign key among the raw tables."""
+    """Check every link between the raw tables in both directions.
+
+    Orphans are what an inner join would lose; unused parents hint at a missing delivery.
+    """
     return stack(
         foreign_key_counts(
             read_raw(spark, data_dir, child), read_raw(spark, data_dir, parent), key
@@ -63,7 +69,10 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the key values that dominate a source, such as crawlers, resellers and placeholders."""
+    """Name the values that hold at least `share` of a key column, without a full shuffle.
+
+    These are the crawlers, resellers and placeholders that distort averages and slow joins down.
+    """
     return stack(
         frequent_values(read_raw(spark, data_dir, source), column, share).select(
             F.lit(source.raw_table).alias("table_name"), "*"

@@ -124,23 +124,35 @@ def explain_duplicates(
 
 
 def orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, repeated and orphaned keys among all raw order records."""
+    """Sum up in four numbers how sound the keys of all raw order records are.
+
+    It only counts: no row is removed, and bad data never makes it fail.
+    """
     return orders_quality(read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, CUSTOMERS))
 
 
 def orders_csv_quality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, repeated and orphaned keys in each landed orders file."""
+    """Count the null, repeated and orphaned keys in each landed orders file.
+
+    It needs no tables, so a delivery can be judged before it is loaded.
+    """
     folder = restore_landing(spark, data_dir, [ORDERS, CUSTOMERS])
     return check_order_files(spark, folder, folder)
 
 
 def orphan_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the unknown customer ids in the orders, with their reach and a likely intended id."""
+    """List the unknown customer ids in the orders, with their reach and a suggested repair.
+
+    Many differ from a real id only in case or padding.
+    """
     return orphan_customers(read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, CUSTOMERS))
 
 
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each repeated order id as plain copies, normal progress or a contradiction."""
+    """Sort the repeated order ids into harmless ones and those whose records disagree.
+
+    Keeping the latest record is safe for the first kind, and hides a question for the second.
+    """
     compared = [name for name in ORDERS.schema.names if name != "order_id"]
     orders = read_raw(spark, data_dir, ORDERS)
     return explain_duplicates(orders, "order_id", compared, may_change=["order_status"])

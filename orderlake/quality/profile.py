@@ -80,7 +80,10 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def csv_directory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every CSV file of the landing folder: records, empty lines and header names."""
+    """Describe the size and header of each CSV file in the landing folder.
+
+    It needs no schema, so it is the first thing to run on an unfamiliar delivery.
+    """
     return profile_csv(spark, restore_landing(spark, data_dir))
 
 
@@ -98,7 +101,10 @@ def csv_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every source column of the nine raw tables."""
+    """Measure how filled, varied and long the values of every source column are.
+
+    This is the basis for choosing keys, types and quality rules.
+    """
     return profile_columns(
         {
             source.raw_table: read_raw(spark, data_dir, source).select(*source.schema.names)

@@ -59,7 +59,11 @@ def score_suite(suite: Mapping[str, tuple[DataFrame, Sequence[Rule]]]) -> DataFr
 def orders_rule_violations(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Split the raw order records into valid and rejected ones, and list why each was rejected."""
+    """Store the raw order records as valid or rejected, and list why each reject failed.
+
+    Unlike `silver_orders` this judges every record, superseded ones too, as feedback for the
+    sender.
+    """
     lake = lake or Lakehouse.scratch(spark)
     rules = order_record_rules(read_raw(spark, data_dir, CUSTOMERS))
     stored = lake.write_validated("order_records", check(read_raw(spark, data_dir, ORDERS), rules))
@@ -69,7 +73,7 @@ def orders_rule_violations(
 def quality_rule_summary(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Score the standing quality rules over six raw tables, and store the scores for audit."""
+    """Count the failures of each standing rule on six raw tables, and store the scores."""
     approved_in_order = F.col("order_approved_at") >= F.col("order_purchase_timestamp")
     is_five_digits = F.col("customer_zip_code_prefix").rlike(r"\A[0-9]{5}\z")
     order_rules = [

@@ -53,14 +53,20 @@ def identity_clusters(records: DataFrame, web_events: DataFrame) -> DataFrame:
 def silver_customers(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build silver customers: one row per account, with a standardized address."""
+    """Store each account's latest details, spelling its address in the standard way.
+
+    Records without an id go to the quarantine.
+    """
     lake = lake or Lakehouse.scratch(spark)
     checked = check_customers(read_raw(spark, data_dir, CUSTOMERS))
     return lake.write_validated("customers", checked).valid.drop("record_no", "batch_no")
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deduplicate customers by clustering the accounts that share a person id or a browser."""
+    """Give one cluster id to all accounts that seem to belong to the same buyer.
+
+    Counting clusters instead of accounts keeps people with several accounts from counting twice.
+    """
     return identity_clusters(
         read_raw(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, WEB_EVENTS)
     )

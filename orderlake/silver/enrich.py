@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import enrich
+from orderlake.operators.joins import enrich, lookup, require_unique
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
 from orderlake.storage.lakehouse import SILVER, Lakehouse
@@ -17,14 +17,16 @@ def enrich_items(
     products: DataFrame,
 ) -> DataFrame:
     """Every item once. Whatever lies behind a missing parent is null."""
-    enriched = enrich(
-        items.select(
-            "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"
-        ),
-        order_id=orders.select("order_id", "customer_id", PURCHASED),
+    # Customers are joined to the orders first, which are fewer and narrower than the items.
+    order_details = enrich(
+        require_unique(orders.select("order_id", "customer_id", PURCHASED), ["order_id"]),
         customer_id=customers.select(
             "customer_id", "customer_unique_id", F.col("state").alias("customer_state")
         ),
+    )
+    own = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
+    enriched = enrich(
+        lookup(items.select(*own), order_details, ["order_id"]),
         seller_id=sellers.select("seller_id", F.col("state").alias("seller_state")),
         product_id=products.select("product_id", "category", "category_english"),
     )
@@ -34,7 +36,10 @@ def enrich_items(
 def silver_enrich_items(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Enrich every item with its order, customer, seller and category, multiplying none."""
+    """Store the items with their order, customer, seller and category beside them.
+
+    Most sales questions can then be answered from this one table.
+    """
     shop = CurrentRecords(spark, data_dir)
     enriched = enrich_items(shop.items, shop.orders, shop.customers, shop.sellers, shop.products)
     return (lake or Lakehouse.scratch(spark)).write(SILVER, "enriched_items", enriched)

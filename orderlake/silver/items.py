@@ -40,7 +40,10 @@ def check_items(
 def silver_order_items(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build silver order items and their quarantine, and return the keyed rows of both."""
+    """Store each item's latest record in silver or in quarantine, and return both kinds.
+
+    Records with an incomplete key are quarantined too, but not returned.
+    """
     lake = lake or Lakehouse.scratch(spark)
     tables = [read_raw(spark, data_dir, source) for source in (ITEMS, ORDERS, PRODUCTS, SELLERS)]
     stored = lake.write_validated("order_items", check_items(*tables)).together()

@@ -64,12 +64,18 @@ def lifecycle(orders: DataFrame) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Build silver orders and their quarantine, and return the rows of both."""
+    """Store each order's latest record in silver or in quarantine, and return both kinds.
+
+    The silver table has no null, repeated or orphaned keys, so it is safe to join.
+    """
     lake = lake or Lakehouse.scratch(spark)
     checked = check_orders(read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, CUSTOMERS))
     return lake.write_validated("orders", checked).together().drop("batch_no")
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive approval, dispatch and delivery durations and a late flag for every order."""
+    """Time each step of every order, from purchase to doorstep, and flag late deliveries.
+
+    Negative durations are kept and flagged, because they point to wrong timestamps.
+    """
     return lifecycle(latest(read_raw(spark, data_dir, ORDERS), ORDERS.keys))

@@ -47,7 +47,10 @@ def with_order_shares(checked: DataFrame) -> DataFrame:
 def silver_order_payments(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build silver payments, each with its share of the order's total, and their quarantine."""
+    """Store the valid payments, each with the part of its order's total that it covers.
+
+    The others go to the quarantine.
+    """
     lake = lake or Lakehouse.scratch(spark)
     checked = check_payments(read_raw(spark, data_dir, PAYMENTS), read_raw(spark, data_dir, ORDERS))
     shared_out = with_order_shares(materialize(checked, "payments"))

@@ -78,7 +78,10 @@ def city_repairs(geolocation: DataFrame, max_edits: int = 2) -> DataFrame:
 def silver_geolocation(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the lookup of one location per zip prefix, and quarantine the unusable points."""
+    """Store one location and state per zip prefix, and quarantine the unusable map points.
+
+    Addresses can be joined to this table without being multiplied.
+    """
     lake = lake or Lakehouse.scratch(spark)
     points = standardize_points(read_raw(spark, data_dir, GEOLOCATION))
     usable, unusable = validate(points, point_rules())
@@ -87,5 +90,8 @@ def silver_geolocation(
 
 
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map misspelt city names to their usual spelling within each zip prefix."""
+    """Map near misses of each zip prefix's commonest city name to that name.
+
+    Standardizing removes accents and capitals, but not typos; this mapping does.
+    """
     return city_repairs(read_raw(spark, data_dir, GEOLOCATION))

@@ -48,7 +48,7 @@ def standardize_products(products: DataFrame, translations: DataFrame) -> DataFr
 
 
 def silver_products(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Build silver products: typed measurements and a clean, translated category."""
+    """Store the catalogue with numeric measurements and categories in both languages."""
     products = standardize_products(
         read_raw(spark, data_dir, PRODUCTS), read_raw(spark, data_dir, TRANSLATIONS)
     )

@@ -54,7 +54,10 @@ def match_returns(requests: DataFrame, orders: DataFrame, items: DataFrame) -> D
 
 
 def silver_returns(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Build silver returns, and quarantine the requests that name no order or no product."""
+    """Store one row per product that was asked back, and whether its order bears that out.
+
+    Requests that name no order or no product go to the quarantine.
+    """
     lake = lake or Lakehouse.scratch(spark)
     shop = CurrentRecords(spark, data_dir)
     complete, incomplete = validate(return_requests(shop.raw(WEB_EVENTS)), key_rules(LINE))

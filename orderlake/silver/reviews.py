@@ -61,7 +61,7 @@ def final_reviews(checked: DataFrame) -> DataFrame:
 def silver_order_reviews(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build silver reviews, one final and valid review per order, and their quarantine."""
+    """Store the last valid review of each order, and quarantine the invalid ones."""
     lake = lake or Lakehouse.scratch(spark)
     checked = check_reviews(read_raw(spark, data_dir, REVIEWS), read_raw(spark, data_dir, ORDERS))
     stored = lake.write_validated("order_reviews", final_reviews(checked))

@@ -36,7 +36,7 @@ def check_addresses(addresses: DataFrame, geolocation: DataFrame) -> DataFrame:
 
 
 def silver_sellers(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Build silver sellers, with each address checked against the map points."""
+    """Store the sellers, noting where an address disagrees with the map points."""
     sellers = standardize_sellers(read_raw(spark, data_dir, SELLERS))
     checked = check_addresses(sellers, read_raw(spark, data_dir, GEOLOCATION))
     return (lake or Lakehouse.scratch(spark)).write(SILVER, "sellers", checked)

@@ -47,7 +47,10 @@ def unpack_payloads(events: DataFrame) -> DataFrame:
 def silver_web_events(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build silver web events: one row per event, with its payload as typed columns."""
+    """Store each web event once, with the fields of its JSON payload as columns.
+
+    An event with a broken payload is kept, and the stored table has the payload's text.
+    """
     events = unpack_payloads(distinct_events(read_raw(spark, data_dir, WEB_EVENTS)))
     stored = (lake or Lakehouse.scratch(spark)).write(SILVER, "web_events", events)
     return stored.select(

@@ -107,7 +107,10 @@ def stream_abandoned_carts(
     allowed_delay: timedelta = ALLOWED_DELAY,
     pieces: int = PIECES,
 ) -> DataFrame:
-    """Replay the web events as a stream, and emit the cart additions that no purchase follows."""
+    """Replay the web events as a stream, and store the carts that were left without a purchase.
+
+    Each is written once, so the table can drive reminders.
+    """
     lake = lake or Lakehouse.scratch(spark)
     watcher = CartWatcher(lake, waiting_time, allowed_delay)
     events = read_raw(spark, data_dir, WEB_EVENTS)

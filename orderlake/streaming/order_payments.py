@@ -72,7 +72,7 @@ def follow_orders_and_payments(
 def stream_order_payment_match(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, pieces: int = PIECES
 ) -> DataFrame:
-    """Replay orders and payments as two streams and match them, whichever side comes first."""
+    """Replay orders and payments as two streams, and keep track of which still lack the other."""
     lake = lake or Lakehouse.scratch(spark)
     sources = {f"matched_{source.name}": source for source in (ORDERS, PAYMENTS)}
     replays = [

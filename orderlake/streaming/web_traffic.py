@@ -88,7 +88,7 @@ def stream_web_traffic_hourly(
     allowed_delay: timedelta = ALLOWED_DELAY,
     pieces: int = PIECES,
 ) -> DataFrame:
-    """Replay the web events as a stream and count them per hour, setting late ones aside."""
+    """Replay the web events as a stream into hourly counts, keeping late ones apart."""
     lake = lake or Lakehouse.scratch(spark)
     events = read_raw(spark, data_dir, WEB_EVENTS)
     for inbox in replay_table(lake, TABLE, events, "received_at", pieces):

@@ -79,4 +79,4 @@ def test_mistakes_give_a_message_and_a_failing_status(run, tmp_path):
 
 def test_the_list_of_jobs_in_the_docs_is_complete():
     documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
-    assert set(re.findall(r"^\| \[`(\w+)`\]", documented, re.MULTILINE)) == set(all_jobs())
+    assert set(re.findall(r"^### \[(\w+)\]", documented, re.MULTILINE)) == set(all_jobs())
