@@ -7,7 +7,6 @@ produce one output column are exactly those that the column depends on.
 from collections.abc import Mapping
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +16,10 @@ from orderlake.gold.delivery import delivery_performance
 from orderlake.gold.sales import SALES_DAILY, sales_daily
 from orderlake.operators.joins import lookup, stack
 from orderlake.silver.current import CurrentRecords
-from orderlake.sources.schemas import CUSTOMERS, ITEMS, ORDERS
+from orderlake.sources.literal import literal_frame
+from orderlake.sources.schemas import CUSTOMERS, ITEMS, ORDERS, TEXT, columns
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from orderlake.storage.scratch import materialize
 
 SOURCE = ["source_table", "source_column"]
 TARGET = ["target_table", "target_column"]
@@ -67,9 +68,8 @@ class LineageRecorder:
 
     def edges(self) -> DataFrame:
         """One row per direct dependency, with its `role`."""
-        schema = pa.schema(dict.fromkeys([*SOURCE, *TARGET, "role"], pa.string()))
-        rows = [dict(zip(schema.names, edge, strict=True)) for edge in sorted(self._edges)]
-        return self.lake.spark.createDataFrame(pa.Table.from_pylist(rows, schema))
+        schema = columns(**dict.fromkeys([*SOURCE, *TARGET, "role"], TEXT))
+        return literal_frame(self.lake.spark, sorted(self._edges), schema)
 
     def filled_rows(self) -> DataFrame:
         """The number of non-null values in every column of every known table."""
@@ -87,14 +87,14 @@ def reachable(edges: DataFrame) -> DataFrame:
     The `role` is "rows" if any step of any such chain shapes rows.
     """
     onward = edges.toDF(*TARGET, "next_table", "next_column", "next_role")
-    chains = [edges.withColumn("hops", F.lit(1))]
-    while not chains[-1].isEmpty():
-        longer = chains[-1].join(onward, TARGET).select(
-            *SOURCE, "next_table", "next_column", F.least("role", "next_role"), F.col("hops") + 1
-        )
-        chains.append(longer.toDF(*chains[0].columns).distinct())
+    role = F.when(F.col("role") == SHAPES_ROWS, SHAPES_ROWS).otherwise(F.col("next_role"))
+    by_length = [edges]
+    while not by_length[-1].isEmpty():
+        longer = by_length[-1].join(onward, TARGET)
+        ends = longer.select(*SOURCE, "next_table", "next_column", role).toDF(*edges.columns)
+        by_length.append(materialize(ends.subtract(stack(by_length)), "lineage"))
     return (
-        stack(chains[:-1] or chains)
+        stack(chains.withColumn("hops", F.lit(hops)) for hops, chains in enumerate(by_length, 1))
         .groupBy(*SOURCE, *TARGET)
         .agg(F.min("role").alias("role"), F.min("hops").alias("hops"))
     )

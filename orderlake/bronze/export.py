@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +13,18 @@ from orderlake.operators.deduplicate import latest
 from orderlake.operators.joins import lookup, stack
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.landing import SOURCE_FILE
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.raw import raw_path, read_raw
 from orderlake.sources.records import PLACE
-from orderlake.sources.schemas import CSV_SOURCES, CUSTOMER_FEED, WEB_EVENTS, Source
+from orderlake.sources.schemas import (
+    BIGINT,
+    CSV_SOURCES,
+    CUSTOMER_FEED,
+    TEXT,
+    WEB_EVENTS,
+    Source,
+    columns,
+)
 from orderlake.storage.files import read_folders
 from orderlake.storage.lakehouse import BRONZE, Lakehouse
 from orderlake.storage.scratch import scratch_folder
@@ -34,15 +42,11 @@ def number_records(bronze: DataFrame) -> DataFrame:
     batched = bronze.withColumn("batch_no", or_zero(F.col(BATCH_ID).try_cast("int")))
     deliveries = batched.select("batch_no", SOURCE_FILE).distinct().collect()
     files = [name for _, name in sorted(deliveries)]
-    starts = pa.table(
-        {
-            SOURCE_FILE: pa.array(files, pa.string()),
-            "_start": pa.array([rank * NUMBERS_PER_FILE for rank in range(len(files))], pa.int64()),
-        }
-    )
+    starts = [(name, rank * NUMBERS_PER_FILE) for rank, name in enumerate(files)]
+    ranges = literal_frame(bronze.sparkSession, starts, columns(_source_file=TEXT, _start=BIGINT))
     block = F.col(PLACE)["block"]
     in_block = F.row_number().over(Window.partitionBy(SOURCE_FILE, block).orderBy(PLACE))
-    ranged = lookup(batched, bronze.sparkSession.createDataFrame(starts), [SOURCE_FILE])
+    ranged = lookup(batched, ranges, [SOURCE_FILE])
     return ranged.withColumn("record_no", F.col("_start") + block + in_block).drop("_start")
 
 

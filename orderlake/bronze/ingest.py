@@ -14,7 +14,7 @@ from orderlake.functions.conditions import names_where
 from orderlake.functions.csv_text import field_at, parse_field, split_fields
 from orderlake.operators.joins import stack
 from orderlake.sources.archive import restore_landing
-from orderlake.sources.landing import SOURCE_FILE, find_files, load_orders
+from orderlake.sources.landing import SOURCE_FILE, file_names, find_files, load_orders
 from orderlake.sources.records import PLACE, read_lines, read_records
 from orderlake.sources.schemas import CSV_SOURCES, ORDERS, TEXT, Source
 from orderlake.storage.files import base_name
@@ -67,7 +67,7 @@ def ingest_source(
         loaded = {name for (name,) in table.read().select(SOURCE_FILE).distinct().collect()}
         files = [file for file in files if base_name(file) not in loaded]
     if files or not table.commits:
-        load_id = hashlib.sha256("/".join(map(base_name, files)).encode()).hexdigest()[:16]
+        load_id = hashlib.sha256("/".join(file_names(files)).encode()).hexdigest()[:16]
         table.append(parse_records(read_records(lake.spark, files), source, ingested_at), load_id)
     return table.publish()
 

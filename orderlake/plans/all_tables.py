@@ -31,6 +31,7 @@ from orderlake.silver.returns import silver_returns
 from orderlake.silver.reviews import silver_order_reviews
 from orderlake.silver.sellers import silver_sellers
 from orderlake.silver.web_events import silver_web_events
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.schemas import BIGINT, TEXT, TIME, columns
 from orderlake.storage.lakehouse import GOLD, SILVER, Lakehouse
 
@@ -104,8 +105,7 @@ class RunLog:
 
     def _log(self, batch: str, **entry: object) -> None:
         entry.update(run_id=self.run_id, ended_at=datetime.now(UTC))
-        values = [F.lit(value).alias(name) for name, value in entry.items()]
-        row = self.lake.spark.range(1, numPartitions=1).select(*values).to(LOG_SCHEMA)
+        row = literal_frame(self.lake.spark, [list(map(entry.get, LOG_SCHEMA.names))], LOG_SCHEMA)
         with self._writing:
             self.table.append(row, batch)
 

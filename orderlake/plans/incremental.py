@@ -5,6 +5,7 @@ that a newly arrived customer releases from quarantine. Every table takes a batc
 read as it was before it, so a run that stops between any two writes resumes at the next.
 """
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from orderlake.operators.rules import NotNull, check, key_rules
 from orderlake.silver.customers import standardize_customers
 from orderlake.silver.items import price_rule, standardize_items
 from orderlake.silver.orders import PURCHASED, order_rules, standardize_orders
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import CUSTOMERS, DATE, INT, ITEMS, ORDERS, TIME, columns
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
@@ -99,9 +101,7 @@ class IncrementalLoad:
 
     def _finish(self, batch_no: int) -> None:
         self._adjust_sales(batch_no)
-        finished = self.lake.spark.range(1, numPartitions=1).select(
-            F.lit(batch_no).alias("batch_no"), F.current_timestamp().alias("finished_at")
-        )
+        finished = literal_frame(self.lake.spark, [(batch_no, datetime.now(UTC))], LEDGER_SCHEMA)
         self.ledger.append(finished, batch_no)
 
     def _adjust_sales(self, batch_no: int) -> None:

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import names_where
-from orderlake.functions.measures import or_zero, total
+from orderlake.functions.measures import total
 from orderlake.operators.joins import lookup, stack
 from orderlake.operators.keys import rows_per_key
 from orderlake.sources.archive import restore_landing
-from orderlake.sources.headers import file_list
-from orderlake.sources.landing import SOURCE_FILE, find_files, load_csv, read_csv
+from orderlake.sources.landing import SOURCE_FILE, file_names, find_files, load_csv, read_csv
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.raw import read_raw
-from orderlake.sources.schemas import CUSTOMERS, ORDERS
-from orderlake.storage.files import base_name
+from orderlake.sources.schemas import CUSTOMERS, ORDERS, TEXT, columns
 
 KEY_PROBLEMS = ("null_order_id", "null_customer_id", "duplicate_order_id", "orphan_customer_id")
 KEY_QUALITY_COUNTS = ("row_count", *KEY_PROBLEMS)
@@ -73,11 +72,9 @@ def check_order_files(
     files = find_files(spark, orders_path, ORDERS.file_pattern)
     customers = load_csv(spark, customers_path, CUSTOMERS)
     counts = key_quality(read_csv(spark, files, ORDERS), customers, by=[SOURCE_FILE])
-    names = file_list(spark, sorted(set(map(base_name, files))), SOURCE_FILE)
-    return names.join(counts, SOURCE_FILE, "left").select(
-        F.col(SOURCE_FILE).alias("source_file"),
-        *[or_zero(name).alias(name) for name in KEY_QUALITY_COUNTS],
-    )
+    names = literal_frame(spark, zip(file_names(files)), columns(source_file=TEXT))
+    by_name = counts.withColumnRenamed(SOURCE_FILE, "source_file")
+    return names.join(by_name, "source_file", "left").fillna(0)
 
 
 def orphan_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from os import PathLike
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField, TimestampType
@@ -13,9 +12,10 @@ from orderlake.operators.keys import rows_per_key
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.headers import read_headers
 from orderlake.sources.landing import SOURCE_FILE, find_files
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.raw import read_raw
 from orderlake.sources.records import count_records
-from orderlake.sources.schemas import CSV_SOURCES, TEXT
+from orderlake.sources.schemas import CSV_SOURCES, FLAG, INT, TEXT, columns
 
 
 def file_sizes(spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -51,10 +51,10 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
 
     All cells of all tables are counted by value in one shuffle, however many columns there are.
     """
-    fields = [(name, field) for name, table in tables.items() for field in table.schema]
+    fields = dict(enumerate((name, field) for name in tables for field in tables[name].schema))
 
     def cells_of(name: str) -> DataFrame:
-        cells = [f"{no}, {_as_text(field)}" for no, (of, field) in enumerate(fields) if of == name]
+        cells = [f"{no}, {_as_text(field)}" for no, (of, field) in fields.items() if of == name]
         return tables[name].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (no, value)")
 
     values = rows_per_key(stack(map(cells_of, tables)), ["no", "value"])
@@ -66,12 +66,10 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
         F.count("value").alias("distinct_count"),
         F.max(F.length("value")).alias("max_length"),
     )
-    described = [
-        {"no": no, "table_name": name, "column_name": field.name, "is_text": field.dataType == TEXT}
-        for no, (name, field) in enumerate(fields)
-    ]
+    described = [(no, of, field.name, field.dataType == TEXT) for no, (of, field) in fields.items()]
+    description = columns(no=INT, table_name=TEXT, column_name=TEXT, is_text=FLAG)
     return (
-        values.sparkSession.createDataFrame(pa.Table.from_pylist(described))
+        literal_frame(values.sparkSession, described, description)
         .join(counts, "no", "left")
         .fillna(0, ["row_count", "null_count", "blank_count", "distinct_count"])
         .withColumn("max_length", F.when(F.col("is_text"), F.col("max_length")))

@@ -1,20 +1,37 @@
 """Restoring a landing folder from `landing_lines`, the table that archives it line by line."""
 
 import re
-from collections.abc import Sequence
+import shutil
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderlake.concurrency import run_together
 from orderlake.session import shuffle_partitions
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.schemas import BIGINT, TEXT, Source, columns
-from orderlake.storage.files import Files, escape_glob, read_folders, write_parts
+from orderlake.storage.files import (
+    Files,
+    arrow_uri,
+    base_name,
+    escape_glob,
+    read_folders,
+    write_parts,
+)
 from orderlake.storage.scratch import scratch_folder
 
 LINES_SCHEMA = columns(file_path=TEXT, line_no=BIGINT, line_text=TEXT)
 
+STRETCHES_PER_TASK = 4
+MIN_STRETCH_LINES = 20_000
+
 
 def restore_landing(
     spark: SparkSession, data_dir: str, sources: Sequence[Source] = (), workspace: str | None = None
@@ -30,25 +47,64 @@ def restore_landing(
 def restore_files(lines: DataFrame, workspace: str) -> str:
     """Write rows of (`file_path`, `line_no`, `line_text`) as real files under a new folder.
 
-    Executors sort and stream the lines, spilling as needed; a file has one writer, as any file
-    must. Afterwards each is renamed to the name that it had.
+    A long file is sorted and written in stretches by many tasks, and only the joining of their
+    bytes is left to one. Finally each file is renamed to the name that it had.
     """
     spark = lines.sparkSession
-    folder = f"{workspace}/files"
-    files = Files(spark, folder)
+    files = Files(spark, workspace)
+    folder = f"{files.qualified(workspace)}/files"
     files.make_folder(folder)
-    in_order = (
-        lines.repartition(shuffle_partitions(spark), "file_path")
-        .sortWithinPartitions("file_path", "line_no")
-        .select("file_path", "line_text")
-    )
-    parts = write_parts(in_order, "file_path", f"{workspace}/parts", "text", maxRecordsPerFile=0)
-
-    def put_in_place(file_path: str, part: str) -> None:
+    stretches = _write_stretches(lines, f"{workspace}/stretches")
+    for file_path in stretches:
         if ".." in file_path.split("/"):
             raise ValueError(f"The archived path {file_path!r} leads out of the landing folder")
-        (written,) = files.files_matching(f"{escape_glob(part)}/part-*")
-        files.move(written, f"{folder}/{file_path}")
 
-    run_together(spark, [partial(put_in_place, *part) for part in parts.items()])
+    whole = {file_path: parts[0] for file_path, parts in stretches.items()}
+    if long := {file_path: parts for file_path, parts in stretches.items() if len(parts) > 1}:
+        whole |= _join_stretches(spark, long, files.qualified(workspace))
+    run_together(spark, [partial(files.move, whole[name], f"{folder}/{name}") for name in whole])
     return folder
+
+
+def _write_stretches(lines: DataFrame, folder: str) -> dict[str, list[str]]:
+    """Write each run of line numbers as a text file; give each `file_path` its files in order."""
+    spark = lines.sparkSession
+    tasks = shuffle_partitions(spark)
+    length = max(lines.count() // (STRETCHES_PER_TASK * tasks), MIN_STRETCH_LINES)
+    stretch = F.concat_ws("/", "file_path", F.expr(f"line_no div {length}"))
+    in_order = (
+        lines.withColumn("stretch", stretch)
+        .repartition(tasks, "stretch")
+        .sortWithinPartitions("stretch", "line_no")
+        .select("stretch", "line_text")
+    )
+    parts = write_parts(in_order, "stretch", folder, "text", maxRecordsPerFile=0)
+    files, stretches = Files(spark, folder), defaultdict(list)
+    for name in sorted(parts, key=lambda name: int(base_name(name))):
+        written = files.files_matching(f"{escape_glob(parts[name])}/part-*")
+        stretches[name.rpartition("/")[0]] += written
+    return stretches
+
+
+def _join_stretches(
+    spark: SparkSession, stretches: Mapping[str, Sequence[str]], folder: str
+) -> dict[str, str]:
+    """Have executors stream each file's stretches into one new file, and give the new paths."""
+    target = arrow_uri(folder)
+
+    # Self-contained, so that executors need PyArrow but not this package.
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, directory = FileSystem.from_uri(target)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            # Each attempt writes a file of its own, so a lost or repeated task spoils nothing.
+            name = uuid4().hex
+            with system.open_output_stream(f"{directory}/{name}") as joined:
+                for part in row["parts"]:
+                    with system.open_input_stream(FileSystem.from_uri(part)[1]) as stream:
+                        shutil.copyfileobj(stream, joined)
+            yield pa.record_batch({"file_path": [row["file_path"]], "name": [name]})
+
+    work = [(file_path, list(map(arrow_uri, parts))) for file_path, parts in stretches.items()]
+    todo = literal_frame(spark, work, columns(file_path=TEXT, parts=ArrayType(TEXT)))
+    done = todo.mapInArrow(join, "file_path string, name string").collect()
+    return {file_path: f"{folder}/{name}" for file_path, name in done}

@@ -1,20 +1,22 @@
 """Reading the header of each CSV file without reading the rest of it."""
 
+import csv
+import io
 from collections.abc import Iterator, Sequence
+from itertools import dropwhile
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.sources.landing import SOURCE_FILE
+from orderlake.sources.landing import SOURCE_FILE, file_names
+from orderlake.sources.literal import literal_frame
+from orderlake.sources.schemas import TEXT, columns
+from orderlake.storage.files import arrow_uri
 
 FILES_PER_TASK = 200
 
 
-def file_list(spark: SparkSession, files: Sequence[str], column: str) -> DataFrame:
-    """A one-column frame of file paths or names."""
-    return spark.createDataFrame(pa.table({column: pa.array(files, pa.string())}))
-
-
 def read_headers(
     spark: SparkSession,
     files: Sequence[str],
@@ -29,30 +31,23 @@ def read_headers(
     """
     encoding = "utf-8" if keep_byte_order_mark else "utf-8-sig"
 
-    # Self-contained, so that executors need PyArrow but not this package.
-    def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import csv
-        import io
-        import itertools
-        from urllib.parse import quote
-
-        from pyarrow.fs import FileSystem
-
-        def header(path: str) -> list[str]:
-            system, name = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a:", "s3:", 1))
-            stream = system.open_input_stream(name)
-            with io.TextIOWrapper(stream, encoding, errors="replace", newline="") as text:
-                lines = itertools.dropwhile(lambda line: skip_blank_lines and line.isspace(), text)
-                try:
-                    return next(csv.reader(lines)) or [""]
-                except (StopIteration, csv.Error):
-                    return []
-
+    # Both functions are self-contained, so that executors need PyArrow but not this package.
+    def header(uri: str) -> list[str]:
+        system, path = FileSystem.from_uri(uri)
+        stream = system.open_input_stream(path)
+        with io.TextIOWrapper(stream, encoding, errors="replace", newline="") as text:
+            lines = dropwhile(lambda line: skip_blank_lines and line.isspace(), text)
+            try:
+                return next(csv.reader(lines)) or [""]
+            except (StopIteration, csv.Error):
+                return []
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            names = pa.array([path.rpartition("/")[2] for path in paths], pa.string())
-            headers = pa.array([header(path) for path in paths], pa.list_(pa.string()))
-            yield pa.record_batch([names, headers], [SOURCE_FILE, "header"])
+            headers = pa.array(map(header, batch["uri"].to_pylist()), pa.list_(pa.string()))
+            yield pa.record_batch({SOURCE_FILE: batch["name"], "header": headers})
 
-    paths = file_list(spark, files, "path").repartition(len(files) // FILES_PER_TASK + 1)
-    return paths.mapInArrow(first_records, f"{SOURCE_FILE} string, header array<string>")
+    listed = zip(file_names(files), map(arrow_uri, files), strict=True)
+    to_open = literal_frame(spark, listed, columns(name=TEXT, uri=TEXT))
+    in_tasks = to_open.coalesce(len(files) // FILES_PER_TASK + 1)
+    return in_tasks.mapInArrow(with_headers, f"{SOURCE_FILE} string, header array<string>")

@@ -1,5 +1,6 @@
 """Finding landed CSV files and loading them, leniently, into a declared schema."""
 
+from collections import Counter
 from collections.abc import Sequence
 from os import PathLike
 
@@ -45,6 +46,14 @@ def find_files(
     return [file for file in found if not base_name(file).startswith((".", "_"))]
 
 
+def file_names(files: Sequence[str]) -> list[str]:
+    """The names of the files, for work that tells files apart by name and so needs them unique."""
+    names = [base_name(file) for file in files]
+    if repeated := [name for name, count in Counter(names).items() if count > 1]:
+        raise ValueError(f"Files in different folders have the same name: {', '.join(repeated)}")
+    return names
+
+
 def source_file() -> Column:
     """The name of the file that a row is being read from, without its folder."""
     encoded = F.col("_metadata.file_name")

@@ -3,6 +3,10 @@
 Spark's multi-line mode gives each file to a single task, because a reader that starts in the
 middle of a file cannot know whether a quote is open there. Here every block of a file is worked
 out for both cases, and a one-row summary per block then settles which case applies.
+
+The effect of a line, or of a whole block, is given by two flags: whether it ends inside a quote if
+it starts outside one (`opens`), and whether it does if it starts inside one (`stays_open`).
+Files are told apart by name.
 """
 
 from collections.abc import Sequence

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,11 @@ def base_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as the URI by which PyArrow opens it on an executor."""
+    return re.sub(r"\As3a:", "s3:", quote(path, safe=":/@"))
+
+
 class Files:
     """The Hadoop file system that holds `location`: local disk, HDFS or an object store."""
 

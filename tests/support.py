@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from orderlake.jobs import Job, expected_sql
 from orderlake.sources.archive import LINES_SCHEMA
+from orderlake.sources.literal import literal_frame
 from orderlake.sources.schemas import CSV_SOURCES, CUSTOMER_FEED, WEB_EVENTS, Source
 from orderlake.storage.files import Files
 
@@ -30,10 +31,8 @@ def at(moment: str) -> datetime:
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
-    """A small frame, sent through Arrow so that no Python worker has to start."""
-    struct = StructType.fromDDL(schema)
-    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    """A small frame with a schema written as in SQL."""
+    return literal_frame(spark, rows, StructType.fromDDL(schema))
 
 
 def write_records(path: Path, source: Source, rows: Rows) -> None:

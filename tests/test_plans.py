@@ -3,7 +3,14 @@
 import pytest
 
 from orderlake.analytics.sql_reports import run_sql
-from orderlake.audit.column_lineage import downstream_of, lineage_column_graph, upstream_of
+from orderlake.audit.column_lineage import (
+    SOURCE,
+    TARGET,
+    downstream_of,
+    lineage_column_graph,
+    reachable,
+    upstream_of,
+)
 from orderlake.audit.reconcile import audit_reconcile
 from orderlake.plans.all_tables import MARTS, SILVER_JOBS, build_all_tables
 from orderlake.plans.full_load import medallion_full_load
@@ -77,3 +84,10 @@ def test_column_lineage_follows_a_price_to_the_revenue_and_nowhere_else(spark, m
     sources = rows_of(of_state.select("source_table", "source_column"))
     assert ("bronze.raw_customers", "customer_state") in sources
     assert ("bronze.raw_customers", "customer_city") not in sources
+
+
+def test_lineage_ends_even_if_tables_feed_each_other(spark):
+    schema = ", ".join(f"{name} string" for name in (*SOURCE, *TARGET, "role"))
+    edges = frame(spark, schema, [("a", "x", "b", "y", "values"), ("b", "y", "a", "x", "rows")])
+    chains = reachable(edges).select("source_table", "target_table", "hops")
+    assert rows_of(chains) == [("a", "a", 2), ("a", "b", 1), ("b", "a", 1), ("b", "b", 2)]

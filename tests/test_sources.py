@@ -74,7 +74,10 @@ def test_a_folder_is_refused_where_a_single_file_is_wanted(spark, tmp_path):
         load_orders(spark, tmp_path, single_file=True)
 
 
-def test_restored_files_are_the_archived_ones_byte_for_byte(spark, messy_dir, lake):
+@pytest.mark.parametrize("min_lines", [1, 10_000])
+def test_files_are_restored_byte_for_byte(spark, messy_dir, lake, monkeypatch, min_lines):
+    monkeypatch.setattr("orderlake.sources.archive.MIN_STRETCH_LINES", min_lines)
+    monkeypatch.setattr("orderlake.sources.archive.STRETCHES_PER_TASK", 25)
     location = restore_landing(spark, messy_dir, workspace=lake.staging_folder())
     folder = Path(location.removeprefix("file:"))
     files = [file for file in folder.rglob("[!.]*") if file.is_file()]
@@ -103,6 +106,12 @@ def test_the_profile_equals_a_csv_readers_wherever_files_are_split(spark, tmp_pa
     assert [tuple(row) for row in profile_csv(spark, folder).collect()] == expected
 
 
+def test_files_of_the_same_name_are_not_profiled_as_one(spark, tmp_path):
+    folder = write_files(tmp_path, {"monday/a.csv": "h\n", "tuesday/a.csv": "h\n"})
+    with pytest.raises(ValueError, match="same name: a.csv"):
+        profile_csv(spark, f"{folder}/*/a.csv")
+
+
 def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, settings):
     settings(TINY_BLOCKS)
     dice = random.Random(2)
