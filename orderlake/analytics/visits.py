@@ -70,9 +70,8 @@ def funnel(deliveries: DataFrame, steps: Mapping[str, str] = FUNNEL_STEPS) -> Da
     That is one join and one minimum per step, so no visitor's events are ever gathered or sorted.
     """
     visit = ["visitor_id", "event_date"]
-    events = deliveries.where(all_filled(["visitor_id", "event_time"])).withColumn(
-        "event_date", utc_date("event_time")
-    )
+    dated = deliveries.withColumn("event_date", utc_date("event_time"))
+    events = dated.where(all_filled([*visit, "event_time"]))
     reached, arrivals = None, []
     for event_type, step in steps.items():
         attempts = events.where(lower_code("event_type") == event_type)

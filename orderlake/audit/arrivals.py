@@ -10,7 +10,7 @@ from orderlake.functions.conditions import all_filled
 from orderlake.functions.dates import utc_date
 from orderlake.functions.measures import total
 from orderlake.operators.calendar import fill_missing_days
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.joins import stack
 from orderlake.operators.keys import rows_per_key
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
@@ -25,7 +25,8 @@ def arrival_lags(details: DataFrame, keys: Sequence[str], orders: DataFrame) ->
     order_arrivals = orders.groupBy("order_id").agg(F.min("batch_no").alias("order_batch"))
     lag, new_keys = F.col("batch_no") - F.col("order_batch"), F.col("row_count")
     return (
-        lookup(rows_per_key(arrivals, ["order_id", "batch_no"]), order_arrivals, ["order_id"])
+        rows_per_key(arrivals, ["order_id", "batch_no"])
+        .join(order_arrivals, "order_id", "left")
         .groupBy("batch_no")
         .agg(
             F.sum(new_keys).alias("new_keys"),

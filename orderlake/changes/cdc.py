@@ -1,12 +1,11 @@
 """Change data capture for the customer table: capturing, applying and auditing changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.deduplicate import latest
-from orderlake.operators.joins import lookup
 from orderlake.operators.keys import rows_per_key
-from orderlake.operators.sequences import Sequences, previous
+from orderlake.operators.sequences import Sequences, least_following, previous
 from orderlake.operators.snapshots import DELETE, INSERT, UPDATE, diff_snapshots
 from orderlake.sources.raw import batch_numbers, read_raw
 from orderlake.sources.schemas import (
@@ -69,23 +68,10 @@ def audit_feed(feed: DataFrame) -> DataFrame:
     """Per batch: redeliveries, late changes, and operations that misfit the customer's state."""
     changes = rows_per_key(feed, ["customer_id", "change_seq", "op", "batch_no"])
     logs = Sequences.measure(feed, ["customer_id"], "change_seq")
-    changes = logs.scan(changes, previous_op=previous(F.col("op")))
-
-    # This window sees at most one row per batch, however many changes a customer has.
-    earlier_batches = (
-        Window.partitionBy("customer_id")
-        .orderBy("batch_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    overtaken = (
-        feed.groupBy("customer_id", "batch_no")
-        .agg(F.min("change_seq").alias("lowest"), F.max("change_seq").alias("highest"))
-        .withColumn("seen_before", F.max("highest").over(earlier_batches))
-        .where("lowest < seen_before")
-    )
-    op, was_live = F.col("op"), (F.col("previous_op") != DELETE).eqNullSafe(True)
+    op, batch = F.col("op"), F.col("batch_no")
+    was_live = (F.col("previous_op") != DELETE).eqNullSafe(True)
     return (
-        lookup(changes, overtaken, ["customer_id", "batch_no"])
+        logs.scan(changes, previous_op=previous(op), first_successor=least_following(batch))
         .groupBy("batch_no")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -93,7 +79,7 @@ def audit_feed(feed: DataFrame) -> DataFrame:
             F.count_if(op == INSERT).alias("insert_count"),
             F.count_if(op == UPDATE).alias("update_count"),
             F.count_if(op == DELETE).alias("delete_count"),
-            F.count_if(F.col("change_seq") < F.col("seen_before")).alias("late_changes"),
+            F.count_if(F.col("first_successor") < batch).alias("late_changes"),
             F.count_if((op == INSERT) & was_live).alias("inserts_on_live"),
             F.count_if(op.isin(UPDATE, DELETE) & ~was_live).alias("changes_on_absent"),
         )

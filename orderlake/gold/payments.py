@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import utc_month
 from orderlake.functions.measures import money_total, ratio
-from orderlake.operators.joins import lookup
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
 from orderlake.storage.lakehouse import GOLD, Lakehouse
@@ -24,7 +23,7 @@ def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
     month_total = F.sum("paid_value").over(Window.partitionBy("purchase_month"))
     return (
-        lookup(per_order, months, ["order_id"], "inner")
+        per_order.join(months, "order_id")
         .groupBy("purchase_month", "payment_type")
         .agg(
             F.sum("payments").alias("payment_count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money, money_total, or_zero, ratio
 from orderlake.functions.text import or_unknown
-from orderlake.operators.joins import lookup, matching
+from orderlake.operators.joins import matching
 from orderlake.operators.ranking import rank_by_amount
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.returns import LINE, order_lines, return_requests
@@ -50,7 +50,7 @@ def return_rate(items: DataFrame, requests: DataFrame, products: DataFrame) -> D
     )
     is_returned = F.col("is_returned")
     return (
-        lookup(per_product, categories, ["product_id"])
+        per_product.join(categories, "product_id", "left")
         .groupBy(or_unknown("category").alias("category"))
         .agg(
             F.sum("lines").alias("sold_lines"),

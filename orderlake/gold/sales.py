@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import utc_date
 from orderlake.functions.measures import money_total
 from orderlake.operators.deduplicate import latest
-from orderlake.operators.joins import matching, stack
+from orderlake.operators.joins import lookup, matching_few, stack
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
 from orderlake.sources.raw import batch_numbers, read_raw
@@ -58,13 +58,14 @@ def refresh_sales_daily(
         records.where(F.col("batch_no") <= batch_no) for records in (order_records, item_records)
     )
     in_batch = stack([orders, items]).where(F.col("batch_no") == batch_no)
-    datings = orders.select("order_id", utc_date(PURCHASED).alias("sales_date")).dropna().distinct()
-    dates = matching(datings, in_batch, ["order_id"]).select("sales_date").distinct()
-    dates = materialize(dates, "touched-dates")
-    affected = matching(datings, dates, ["sales_date"])
+    dated = orders.withColumn("sales_date", utc_date(PURCHASED))
+    touched = matching_few(dated, in_batch, ["order_id"]).select("sales_date").dropna()
+    dates = materialize(touched.distinct(), "touched-dates")
+    on_those_dates = lookup(dated, dates, ["sales_date"], "left_semi").select("order_id")
+    affected = materialize(on_those_dates, "affected-orders")
     recomputed = sales_daily(
-        latest(matching(orders, affected, ["order_id"]), ORDERS.keys),
-        latest(matching(items, affected, ["order_id"]), ITEMS.keys),
+        latest(matching_few(orders, affected, ["order_id"]), ORDERS.keys),
+        latest(matching_few(items, affected, ["order_id"]), ITEMS.keys),
     )
     refreshed = dates.join(recomputed, "sales_date", "left")
     mart.merge(refreshed, batch_no, delete_where=F.isnull("item_count"))

@@ -94,10 +94,7 @@ def _shipments(
     parcels = items.groupBy("order_id", "seller_id").agg(freight.alias("freight"))
     destinations = customers.select("customer_id", F.col("state").alias("destination"))
     origins = sellers.select("seller_id", F.col("state").alias("origin"))
-    shipments = lookup(parcels, relevant, ["order_id"], "inner").unionByName(
-        relevant.join(parcels.select("order_id").distinct(), "order_id", "left_anti"),
-        allowMissingColumns=True,
-    )
+    shipments = relevant.join(parcels, "order_id", "left")
     return lookup(lookup(shipments, destinations, ["customer_id"]), origins, ["seller_id"])
 
 

@@ -36,17 +36,22 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def matching_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `matching`, for when few of many rows match: most of the rest are never shuffled."""
+    return matching(thin_out(rows, others, keys), others, keys)
+
+
 def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows whose key is not in `others`, and none whose key is, without shuffling them.
 
     This is for matching a large table with a batch that is itself too large to broadcast. The
-    batch's keys are hashed into a bitmap of fixed size, and that is broadcast instead. The keys
-    must have the same types on both sides.
+    batch's keys are hashed into a bitmap of fixed size, and that is broadcast instead.
     """
     position = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
     word = F.shiftright(position, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
-    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    hashed_alike = others.select(*keys).to(rows.select(*keys).schema.toNullable())
+    bitmap = hashed_alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 

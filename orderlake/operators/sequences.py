@@ -30,12 +30,20 @@ _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 @dataclass(frozen=True)
 class Scan:
-    """One window calculation, stated so that it can be put together from slices."""
+    """One window calculation, stated so that it can be put together from slices.
+
+    A row's result is `combine` of its `within_slice` value and of what `from_other_slices` makes
+    of the slices' `summary` aggregates. With `backward`, both windows run from last to first.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     from_other_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
+    backward: bool = False
+
+    def window(self, keys: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backward else F.asc, order_by))
 
 
 def running_total(value: Column) -> Scan:
@@ -82,6 +90,21 @@ def following(value: Column) -> Scan:
     )
 
 
+def least_following(value: Column) -> Scan:
+    """The least `value` among the key's later rows; null in its last."""
+
+    def least_after(column: Column, backward: WindowSpec) -> Column:
+        return F.min(column).over(backward.rowsBetween(_START, -1))
+
+    return Scan(
+        within_slice=lambda rows: least_after(value, rows),
+        summary=lambda order: F.min(value),
+        from_other_slices=least_after,
+        combine=F.least,
+        backward=True,
+    )
+
+
 @dataclass(frozen=True)
 class Sequences:
     """How a table's rows are grouped, ordered and cut.
@@ -117,15 +140,18 @@ class Sequences:
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """The rows with one new column for each named scan."""
-        if not (self.hot_keys and self.cuts):
-            whole = Window.partitionBy(*self.keys).orderBy(*self.order_by)
-            return rows.withColumns({name: s.within_slice(whole) for name, s in scans.items()})
+        is_cut = self.hot_keys and self.cuts
+        slice_keys = [*self.keys, _SLICE] if is_cut else self.keys
+        own = {
+            name: scan.within_slice(scan.window(slice_keys, self.order_by))
+            for name, scan in scans.items()
+        }
+        if not is_cut:
+            return rows.withColumns(own)
 
         sliced = rows.withColumn(_SLICE, self._slice_number())
-        slice_keys = [*self.keys, _SLICE]
-        own = Window.partitionBy(*slice_keys).orderBy(*self.order_by)
         results = [
-            scan.combine(scan.within_slice(own), F.col(f"_carried_{name}")).alias(name)
+            scan.combine(own[name], F.col(f"_carry_{name}")).alias(name)
             for name, scan in scans.items()
         ]
         # The join and the window partition alike, so the rows are shuffled only once.
@@ -140,12 +166,11 @@ class Sequences:
             .groupBy(*self.keys, _SLICE)
             .agg(*[scan.summary(order).alias(name) for name, scan in scans.items()])
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = [
-            scan.from_other_slices(F.col(name), slices).alias(f"_carried_{name}")
+        carried = {
+            f"_carry_{name}": scan.from_other_slices(F.col(name), scan.window(self.keys, [_SLICE]))
             for name, scan in scans.items()
-        ]
-        return summaries.select(*self.keys, _SLICE, *carried)
+        }
+        return summaries.withColumns(carried).drop(*scans)
 
     def _is_hot(self) -> Column:
         return all_filled(self.keys) & key_hash(self.keys).isin(*self.hot_keys)

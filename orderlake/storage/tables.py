@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from orderlake.operators.deduplicate import latest_per_group
-from orderlake.operators.joins import matching, thin_out
+from orderlake.operators.joins import matching, matching_few
 from orderlake.storage.catalog import COMMIT, drop_name, name_commits, name_folder, name_query
 from orderlake.storage.files import Files, base_name, escape_glob, read_folders
 
@@ -99,11 +99,10 @@ class Table:
 
     def find(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
         """The rows that match `wanted`, a frame of key columns. Few others are shuffled."""
-        live, keys = self._live_commits(before), wanted.columns
-        rows = self._scan(live)
-        if sum(self._size(commit.folder) for commit in live) > LARGE_TABLE_BYTES:
-            rows = thin_out(rows, wanted.to(rows.select(*keys).schema), keys)
-        return self._winning_rows(matching(rows, wanted, keys), live)
+        live = self._live_commits(before)
+        is_large = sum(self._size(commit.folder) for commit in live) > LARGE_TABLE_BYTES
+        match = matching_few if is_large else matching
+        return self._winning_rows(match(self._scan(live), wanted, wanted.columns), live)
 
     def read_batch(self, batch: Batch) -> DataFrame:
         """The rows that one batch wrote."""

@@ -23,6 +23,7 @@ from orderlake.operators.sequences import (
     following,
     key_hash,
     key_total,
+    least_following,
     previous,
     running_total,
 )
@@ -148,6 +149,7 @@ def test_scans_do_not_depend_on_where_hot_keys_are_cut(spark, entries, cuts):
         overall=key_total(F.col("value")),
         before=previous(F.col("value")),
         after=following(F.col("position")),
+        least_after=least_following(F.col("value")),
     )
 
     def by_hand(key: str, position: int) -> tuple:
@@ -158,6 +160,7 @@ def test_scans_do_not_depend_on_where_hot_keys_are_cut(spark, entries, cuts):
             sum(value for _, value in filled) if filled else None,
             next((value for place, value in reversed(filled) if place < position), None),
             next((place for place, _ in own if place > position), None),
+            min((value for place, value in filled if place > position), default=None),
         )
 
     assert rows_of(scanned) == [(*row, *by_hand(*row[:2])) for row in sorted(numbered)]
