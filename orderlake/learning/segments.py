@@ -22,7 +22,10 @@ from orderlake.storage.scratch import materialize
 
 FEATURES = ("recency_days", "order_count", "spend")
 CELLS_PER_DEVIATION = 20
-RESTARTS = 6
+RESTARTS = 8
+
+# The model sees at most this many rows beyond one for each occupied cell.
+SHARED_ROWS = 50_000
 
 # Fixed, because the seeded choice of starting centres depends on the partitioning.
 CELL_PARTITIONS = 2
@@ -80,16 +83,28 @@ def _grid_position(customers: DataFrame) -> Column:
     return F.array(*axes)
 
 
-def _fit_centres(placed: DataFrame, segments: int) -> list[list[float]]:
-    """The centres from the best of several seeded starts, in order of spend."""
-    cells = (
+def _weighted_cells(placed: DataFrame) -> DataFrame:
+    """The occupied cells with their numbers of customers, in an order that every run repeats.
+
+    Spark ignores weights when it draws the starting centres, and would mostly start in the sparse
+    outer cells. So a crowded cell is given as several rows that share its weight.
+    """
+    customers_per_row = max(placed.count() / SHARED_ROWS, 1)
+    rows = F.ceil(F.col("customers") / customers_per_row).cast("int")
+    return (
         placed.groupBy(F.transform("_point", F.rint).alias("cell"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.count("*").alias("customers"))
         .repartition(CELL_PARTITIONS, "cell")
         .sortWithinPartitions("cell")
+        .withColumn("weight", F.col("customers") / rows)
+        .withColumn("cell", F.explode(F.array_repeat("cell", rows)))
         .select(array_to_vector(F.col("cell")).alias("features"), "weight")
-        .persist()
     )
+
+
+def _fit_centres(placed: DataFrame, segments: int) -> list[list[float]]:
+    """The centres from the best of several seeded starts, in order of spend."""
+    cells = _weighted_cells(placed).persist()
     try:
         if cells.count() < 2:
             return [[0.0] * len(FEATURES)]

@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         # Far from UTC, so that any job that leans on the session's time zone fails.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Makes any join that would pair all rows with all rows an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",

@@ -6,12 +6,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.learning.delivery_risk import delivery_risks, late_delivery_risk
 from orderlake.learning.forecast import sales_forecast
 from orderlake.learning.recommendations import product_recommendations, recommend
-from orderlake.learning.segments import FEATURES, customer_segments
+from orderlake.learning.segments import FEATURES, assign_segments, customer_segments
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import APPROVED, DELIVERED, PURCHASED, SHIPPED
 from tests.support import assert_same_rows, at, expected_rows, frame, rows_of
@@ -32,9 +33,8 @@ def least_kmeans_cost(points: np.ndarray, starts: int) -> float:
     return min(costs)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, samples, scale):
-    customers = customer_segments(spark, str(samples / scale)).toArrow().to_pandas()
+def assert_nearly_as_tight_as_the_best_of_many_starts(segmented: DataFrame) -> None:
+    customers = segmented.toArrow().to_pandas()
     logs = np.log1p(customers[list(FEATURES)].to_numpy(float))
     points, segments = (logs - logs.mean(axis=0)) / logs.std(axis=0), customers.segment.to_numpy()
     distances = distances_to_means(points, segments)
@@ -43,6 +43,20 @@ def test_segments_are_nearly_as_tight_as_the_best_of_many_starts(spark, samples,
     assert (distances.argmin(axis=1) == segments).mean() >= 0.97
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_tight(spark, samples, scale):
+    segmented = customer_segments(spark, str(samples / scale))
+    assert_nearly_as_tight_as_the_best_of_many_starts(segmented)
+
+
+def test_segments_are_tight_when_most_customers_are_alike(spark):
+    dice = random.Random(6)
+    crowds = [(days, 1, spend) for days in (60, 300) for spend in (20, 90)] * 2500
+    strays = [(dice.randrange(500), dice.randint(1, 3), dice.randrange(900)) for _ in range(300)]
+    customers = frame(spark, "recency_days int, order_count long, spend int", crowds + strays)
+    assert_nearly_as_tight_as_the_best_of_many_starts(assign_segments(customers))
+
+
 def test_segments_rest_on_exact_totals_and_reruns_agree(spark, messy_dir, settings):
     first = customer_segments(spark, messy_dir).toArrow()
     totals = expected_rows(customer_segments, messy_dir, "recency_frequency_spend")
