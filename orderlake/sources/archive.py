@@ -1,5 +1,6 @@
 """Restoring a landing folder from `landing_lines`, the table that archives it line by line."""
 
+import math
 import re
 import shutil
 from collections import defaultdict
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from orderlake.concurrency import run_together
+from orderlake.operators.joins import lookup
 from orderlake.session import shuffle_partitions
 from orderlake.sources.literal import literal_frame
 from orderlake.sources.schemas import BIGINT, TEXT, Source, columns
@@ -66,14 +68,32 @@ def restore_files(lines: DataFrame, workspace: str) -> str:
     return folder
 
 
+def _stretch_widths(lines: DataFrame, stretches: int) -> DataFrame:
+    """For each long file: its `first` line number, and the `width` in numbers of one stretch.
+
+    The stretches are shared out by the files' counts of lines, as the numbers may have gaps.
+    """
+    spans = lines.groupBy("file_path").agg(
+        F.count("*").alias("lines"), F.min("line_no"), F.max("line_no")
+    )
+    long_files = spans.where(F.col("lines") > MIN_STRETCH_LINES).collect()
+    length = max(sum(file.lines for file in long_files) // stretches, MIN_STRETCH_LINES)
+    widths = [
+        (file_path, first, (last - first) // math.ceil(count / length) + 1)
+        for file_path, count, first, last in long_files
+    ]
+    schema = columns(file_path=TEXT, first=BIGINT, width=BIGINT)
+    return literal_frame(lines.sparkSession, widths, schema)
+
+
 def _write_stretches(lines: DataFrame, folder: str) -> dict[str, list[str]]:
     """Write each run of line numbers as a text file; give each `file_path` its files in order."""
     spark = lines.sparkSession
     tasks = shuffle_partitions(spark)
-    length = max(lines.count() // (STRETCHES_PER_TASK * tasks), MIN_STRETCH_LINES)
-    stretch = F.concat_ws("/", "file_path", F.expr(f"line_no div {length}"))
+    stretch = F.concat_ws("/", "file_path", F.expr("coalesce((line_no - first) div width, 0)"))
     in_order = (
-        lines.withColumn("stretch", stretch)
+        lookup(lines, _stretch_widths(lines, STRETCHES_PER_TASK * tasks), ["file_path"])
+        .withColumn("stretch", stretch)
         .repartition(tasks, "stretch")
         .sortWithinPartitions("stretch", "line_no")
         .select("stretch", "line_text")

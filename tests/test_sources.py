@@ -8,11 +8,11 @@ from pathlib import Path
 import pytest
 
 from orderlake.quality.profile import profile_csv
-from orderlake.sources.archive import restore_landing
+from orderlake.sources.archive import LINES_SCHEMA, restore_files, restore_landing
 from orderlake.sources.landing import find_files, load_orders
 from orderlake.sources.records import PLACE, read_records
 from tests.messy_shop import messy_tables
-from tests.support import at, final_plan, rows_of, write_files
+from tests.support import at, final_plan, frame, rows_of, write_files
 
 TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"}
 
@@ -85,6 +85,13 @@ def test_files_are_restored_byte_for_byte(spark, messy_dir, lake, monkeypatch, m
     assert restored == messy_tables(seed=1)["landing"]
 
 
+def test_gaps_in_line_numbers_do_not_multiply_the_stretches(spark, tmp_path):
+    lines = [("a", no * no, f"{no:X}") for no in range(50_000)]
+    restore_files(frame(spark, LINES_SCHEMA.toDDL(), lines), str(tmp_path))
+    assert (tmp_path / "files/a").read_text().split() == [f"{no:X}" for no in range(50_000)]
+    assert len(list(tmp_path.glob("stretches/*/part-*"))) == 3
+
+
 def test_an_archived_path_cannot_leave_the_folder(spark, shop):
     with pytest.raises(ValueError, match="leads out"):
         restore_landing(spark, shop(landing={"../escape.csv": "a\n"}))
