@@ -1,0 +1,40 @@
+-- Documents link when their sets of 5-word shingles have a Jaccard similarity of 0.8 or more.
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+),
+words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS position
+    FROM split
+),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ')
+        OVER (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM words
+    QUALIFY position <= greatest(n_words - 4, 1)
+),
+sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),
+shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS overlap
+    FROM shingles AS a JOIN shingles AS b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY ALL
+),
+links AS MATERIALIZED (
+    SELECT shared.doc_id, other
+    FROM shared JOIN sizes AS a ON a.doc_id = shared.doc_id JOIN sizes AS b ON b.doc_id = other
+    WHERE 100 * overlap >= 80 * (a.size + b.size - overlap)
+),
+reached (doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
+)
+SELECT doc_id,
+    coalesce(any_value(size), 0) AS n_shingles,
+    min(other) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id)
+GROUP BY doc_id
