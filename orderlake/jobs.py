@@ -9,7 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Iterator
 from functools import cache
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -48,8 +48,7 @@ def expected_sql(job: Job, part: str | None = None) -> str | None:
 
     `part` names instead the SQL for a piece of the result, or for figures to judge it by.
     """
-    package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "expected" / f"{part or job.__name__}.sql"
+    file = Path(inspect.getfile(job)).parent / "expected" / f"{part or job.__name__}.sql"
     return file.read_text("utf-8") if file.is_file() else None
 
 
