@@ -5,6 +5,7 @@ bucket's share as one compressed row, a parcel, and Spark groups the parcels by
 of buckets follows the size of the corpus, so that a bucket always fits in a task's memory.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,8 +13,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from orderlake.llm.arrays import run_starts, scramble
+from orderlake.llm.arrays import bounds_of, run_starts, scramble
 from orderlake.llm.corpus import text_bytes
 from orderlake.session import shuffle_partitions
 
@@ -23,7 +25,7 @@ PARCEL_SCHEMA = "bucket long, n_records long, parcel binary"
 BUCKET_TEXT_BYTES = 2**22
 
 # With more buckets than this, parcels would be too small to be worth packing.
-MAX_FAN_OUT = 2**13
+MAX_FAN_OUT = 2**14
 
 
 def bucket_count(texts: DataFrame) -> int:
@@ -48,7 +50,8 @@ class Parcels:
 
     def pack(self, records: np.ndarray) -> pa.RecordBatch:
         """The records as rows of `PARCEL_SCHEMA`."""
-        return self._pack(records, neighbours=-(-self.buckets // self.max_fan_out))
+        is_relayed = self.buckets > self.max_fan_out
+        return self._pack(records, neighbours=math.isqrt(self.buckets) + 1 if is_relayed else 1)
 
     def per_bucket(
         self, parcels: DataFrame, work: Callable[[np.ndarray], pa.RecordBatch], schema: str
@@ -79,11 +82,8 @@ class Parcels:
             records[field, cuts[:-1]] = firsts
         # With each field's first bytes together, then its second bytes, the zeros cost nothing.
         planes = records.view(np.uint8).reshape(self.n_fields, -1, 8).transpose(0, 2, 1)
-        codec = pa.Codec("zstd", 1)
-        parcels = [
-            codec.compress(planes[:, :, start:end].copy(), asbytes=True)
-            for start, end in pairwise(cuts)
-        ]
+        compress = ZstdCompressor(level=1).compress
+        parcels = [compress(planes[:, :, start:end].copy()) for start, end in pairwise(cuts.tolist())]
         return pa.record_batch(
             {
                 "bucket": targets[cuts[:-1]].astype(np.int64),
@@ -93,17 +93,17 @@ class Parcels:
         )
 
     def _unpack(self, bucket: pa.Table) -> np.ndarray:
-        sizes = bucket["n_records"].to_pylist()
-        records = np.empty((self.n_fields, sum(sizes)), np.int64)
-        planes = records.view(np.uint8).reshape(self.n_fields, -1, 8)
-        codec, start = pa.Codec("zstd"), 0
-        for size, parcel in zip(sizes, bucket["parcel"], strict=True):
-            raw = codec.decompress(parcel.as_buffer(), self.n_fields * 8 * size)
-            opened = np.frombuffer(raw, np.uint8).reshape(self.n_fields, 8, size)
-            span = slice(start, start + size)
-            for byte in range(8):
-                planes[:, span, byte] = opened[:, byte]
-            for field in self.rising:
-                np.cumsum(records[field, span], out=records[field, span])
-            start += size
+        sizes = bucket["n_records"].to_numpy()
+        cuts = bounds_of(sizes)
+        planes = np.empty((self.n_fields, 8, cuts[-1]), np.uint8)
+        decompress = ZstdDecompressor().decompress
+        for (start, end), parcel in zip(pairwise(cuts.tolist()), bucket["parcel"], strict=True):
+            opened = np.frombuffer(decompress(parcel.as_py()), np.uint8)
+            planes[:, :, start:end] = opened.reshape(self.n_fields, 8, -1)
+        records = planes.reshape(self.n_fields, -1).view(np.int64)
+        for field, values in enumerate(records):
+            values[:] = np.stack(planes[field], axis=1).view(np.int64).ravel()
+            if field in self.rising:
+                values[cuts[1:-1]] -= np.add.reduceat(values, cuts[:-1])[:-1]
+                np.cumsum(values, out=values)
         return records
