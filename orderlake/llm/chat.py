@@ -61,7 +61,9 @@ def format_chats(
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("max_tokens must be positive, and history_tokens must not be negative")
     rows = turns.select("conv_id", "turn", filled("role"), filled("text")).dropna(subset="conv_id")
-    placed = _with_prefix_sums(rows.withColumn("tokens", count_tokens(F.col("text")) + MARKER_TOKENS))
+    placed = _with_prefix_sums(
+        rows.withColumn("tokens", count_tokens(F.col("text")) + MARKER_TOKENS)
+    )
     return _rendered(_windows(_cells(placed, max_tokens, history_tokens)))
 
 
@@ -183,7 +185,9 @@ def _rendered(windows: DataFrame) -> DataFrame:
 
     def with_span(found: Column, part: Column) -> Column:
         start, length = found["chars"] + F.length(part["header"]), F.length(part["body"])
-        more = F.array_append(found["spans"], F.struct(start.alias("start"), length.alias("length")))
+        more = F.array_append(
+            found["spans"], F.struct(start.alias("start"), length.alias("length"))
+        )
         spans = F.when(part["target"], more).otherwise(found["spans"])
         return F.struct((start + length + len(TURN_END)).alias("chars"), spans.alias("spans"))
 
@@ -196,7 +200,9 @@ def _rendered(windows: DataFrame) -> DataFrame:
         F.when(begin == 0, 0).otherwise(first_own["position"]).alias("first_turn"),
         F.array_compact(F.concat(opening, others)).alias("parts"),
     )
-    turns = F.transform("parts", lambda part: F.concat(part["header"], part["body"], F.lit(TURN_END)))
+    turns = F.transform(
+        "parts", lambda part: F.concat(part["header"], part["body"], F.lit(TURN_END))
+    )
     nothing = F.struct(F.lit(0), F.array()).cast(
         "struct<chars: int, spans: array<struct<start: int, length: int>>>"
     )

@@ -15,15 +15,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows that have an id, each id once. Of differing rows, the greatest as JSON stays.
+    """The rows that have an id, each id once.
 
+    Of differing rows with one id, that with the greatest text stays, and then the greatest as JSON.
     Only the ids are shuffled, unless one of them does repeat.
     """
     identified = rows.where(F.col(key).isNotNull())
     if identified.groupBy(key).count().where("count > 1").isEmpty():
         return identified
     packed = identified.select(F.struct("*").alias("row"))
-    greatest = F.max_by("row", F.to_json("row")).alias("row")
+    text = F.col("row.text") if "text" in rows.columns else F.lit("")
+    greatest = F.max_by("row", F.struct(text, F.to_json("row"))).alias("row")
     return packed.groupBy(F.col("row")[key]).agg(greatest).select("row.*")
 
 
@@ -50,7 +52,9 @@ def text_bytes(texts: DataFrame) -> int:
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """`doc_id` and a boolean `label`. Nulls say nothing, and of conflicting labels, 1 wins."""
     known = labels.select(F.col("doc_id").cast("long"), (F.col(column).cast("int") != 0))
-    return known.toDF("doc_id", "label").dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
+    return known.toDF("doc_id", "label").dropna().groupBy("doc_id").agg(
+        F.max("label").alias("label")
+    )
 
 
 def labelled_texts(texts: DataFrame, known: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Case, spacing and ASCII punctuation do not matter. An item with fewer words than a shingle must
     occur whole, and null or wordless texts match nothing. Repeated items count once, and an item
-    without an id still matches. Documents without an id are left out; with the same id, they are one.
+    without an id still matches. Documents without an id are left out; with the same id, they are
+    one.
 
     Returns `doc_id`, `item_id`, and the `similarity` and first word (`start`) of the best window.
     """
@@ -131,7 +132,7 @@ class _Weighted:
 
 
 class _Block:
-    """Some items. Only their text travels; each task builds the indexes when it first needs them."""
+    """Some items. Only their text travels; each task builds the indexes for itself."""
 
     def __init__(self, items: list[Row], matching: Matching):
         self._ids = [item.item_id for item in items]

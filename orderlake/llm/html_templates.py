@@ -6,7 +6,8 @@ share an occurrence vector and form a class. The classes that keep their order a
 other are the template. The gaps between their tokens are its slots, and the article is in the slots
 whose text is new on every page.
 
-All statistics are sums over all of a host's pages, so a huge host is no harder than many small ones.
+All statistics are sums over all of a host's pages, so a huge host is no harder than many small
+ones.
 """
 
 from collections import Counter, defaultdict
@@ -199,7 +200,7 @@ def _first_crossing(placed: Sequence[tuple[dict, int]]) -> tuple[dict, dict] | N
 
 
 def _slots(outlines: DataFrame, nested: DataFrame) -> DataFrame:
-    """Each host's slots, with their amount of new text outside links and its share of their text."""
+    """Each host's slots, with their new text outside links, as an amount and as a share."""
 
     def texts(page: dict, template: _Template) -> Iterator[tuple]:
         keys, chars, link_chars = page["keys"], page["chars"], page["link_chars"]

@@ -55,7 +55,7 @@ OPEN, CLOSE, TEXT = 1, -1, 0
 
 @dataclass(slots=True)
 class Element:
-    """A block element. `region` and `article` are the paths of its nearest container and article."""
+    """A block element. `region` is the path of its container, and `article` of its article."""
 
     name: str = ""
     path: int = 0
@@ -76,7 +76,7 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """The page's tokens, without scripts, styles and comments, and with text decoded and trimmed."""
+    """The page's tokens, without scripts, styles and comments, and with tidy, decoded text."""
     page = _Page()
     parts = _MARKUP.split(html)
     page.add_text(parts[0])
@@ -113,7 +113,9 @@ class _Page:
             if text := " ".join("".join(self._pieces).split()):
                 element = self._stack[-1]
                 key = _key(f">{text}", element.path)
-                self._tokens.append(Token(key, TEXT, element, text, min(self._link_chars, len(text))))
+                self._tokens.append(
+                    Token(key, TEXT, element, text, min(self._link_chars, len(text)))
+                )
             self._pieces, self._link_chars = [], 0
 
     def open(self, name: str, attributes: str) -> None:

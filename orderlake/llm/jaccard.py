@@ -37,7 +37,7 @@ from orderlake.llm.token_groups import (
 from orderlake.llm.words import Shingles, Words
 from orderlake.llm.workspace import Workspace
 from orderlake.operators.components import connected_components
-from orderlake.operators.joins import lookup, thin_out
+from orderlake.operators.joins import lookup, matching, stack, thin_out
 
 
 def jaccard_join(
@@ -51,7 +51,32 @@ def jaccard_join(
 
     Returns for every document `doc_id`, `n_shingles`, `component_id` (the smallest id that its
     links lead to, or its own) and `n_links` (the other documents that it links with directly).
+    Counting means comparing all near copies with each other, which `jaccard_components` avoids.
     """
+    return _joined(docs, threshold, width, max_members, count_links=True)
+
+
+def jaccard_components(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, max_members: int = MAX_MEMBERS
+) -> DataFrame:
+    """The result of `jaccard_join` without `n_links`.
+
+    Sets that are known to be connected are not compared again, so a huge family of near copies
+    costs in proportion to its size, and not to the square of that.
+    """
+    return _joined(docs, threshold, width, max_members, count_links=False).drop("n_links")
+
+
+def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+    """The document with the smallest id of each component, with all its columns."""
+    docs = one_per_id(docs)
+    others = jaccard_components(docs, threshold, width).where("doc_id != component_id")
+    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+
+
+def _joined(
+    docs: DataFrame, threshold: float, width: int, max_members: int, count_links: bool
+) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width at least 1")
     share = Fraction(threshold).limit_denominator(10**6)
@@ -60,24 +85,23 @@ def jaccard_join(
         schema = "doc_id long, n_shingles long, digest binary"
         profiles = work.store(map_texts(texts, partial(_profiles, width=width), schema))
         common = profiles.join(_shared_counts(texts, width), "doc_id")
-        linkable = work.store(common.where(F.col("n_shared") >= _least_overlap("n_shingles", share)))
+        shares_enough = F.col("n_shared") >= _least_overlap("n_shingles", share)
+        linkable = work.store(common.where(shares_enough))
         sets = work.store(
             linkable.groupBy("digest", "n_shingles").agg(
                 F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
             )
         )
         ranked = _by_rarity(texts, sets, width, share, work)
+        found = []
+        large = ranked.groupBy("family").count().where(F.col("count") > max_members)
+        if not count_links and not large.isEmpty():
+            crowds = work.store(_groups(matching(ranked, large, ["family"]), max_members))
+            found.append(work.store(_links(crowds, _meetings_with_hubs(crowds, share), share)))
+            ranked = work.store(_with_clusters(ranked, found[0], max_members))
         groups = work.store(_groups(ranked, max_members))
-        work.release(ranked)
-        links = work.store(_links(groups, work.store(_meetings(groups, share)), share))
-        return work.keep(_per_document(profiles, linkable, sets, links))
-
-
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
-    docs = one_per_id(docs)
-    others = jaccard_join(docs, threshold, width).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+        found.append(work.store(_links(groups, work.store(_meetings(groups, share)), share)))
+        return work.keep(_per_document(profiles, linkable, sets, stack(found)))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Shingles:
@@ -95,7 +119,9 @@ def _profiles(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
     sets = _shingle_sets(batch["text"], width)
     parts = np.split(sets.hashes, bounds_of(sets.counts)[1:-1])
     digests = [xxhash.xxh3_128_digest(part) for part in parts]
-    return pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": sets.counts, "digest": digests})
+    return pa.record_batch(
+        {"doc_id": batch["doc_id"], "n_shingles": sets.counts, "digest": digests}
+    )
 
 
 def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
@@ -145,6 +171,7 @@ def _by_rarity(
         .withColumn("n_probes", n_probes)
         .where("n_probes > 0")
         .withColumn("family", F.xxhash64(F.array_min(usual), F.array_max(usual)))
+        .withColumn("cluster", F.lit(None).cast("long"))
     )
     work.release(postings, frequencies)
     return ranked
@@ -152,22 +179,48 @@ def _by_rarity(
 
 def _groups(ranked: DataFrame, max_members: int) -> DataFrame:
     """The token-group matrix. The ranges split a large family over several tasks."""
-    ordered = ranked.repartitionByRange("family", "set_id").sortWithinPartitions("family", "set_id")
+    order = ["family", "cluster", "set_id"]
+    ordered = ranked.repartitionByRange(*order).sortWithinPartitions(*order)
     cut = partial(form_groups, max_members=max_members)
     return ordered.mapInArrow(cut, from_arrow_schema(GROUP_SCHEMA))
 
 
 def _meetings(groups: DataFrame, share: Fraction) -> DataFrame:
-    """Each group with itself, and with the later groups of fitting sizes that share a probe."""
+    """Each group with itself, and with the groups of fitting sizes that share a probe.
+
+    Groups of one cluster need not meet. So that they are not even paired, a probe is looked up
+    only for the groups outside the cluster that has it most.
+    """
     least = _least_overlap("smallest", share).alias("least")
-    probes = groups.select("group_id", least, "largest", F.explode("probes").alias("token"))
+    probes = groups.select(
+        "group_id", "cluster", least, "largest", F.explode("probes").alias("token")
+    )
+    clustered = probes.where("cluster IS NOT NULL").groupBy("token")
+    main = clustered.agg(F.mode("cluster", deterministic=True).alias("cluster"))
+    outsiders = lookup(probes, main, ["token", "cluster"], "left_anti")
     may_link = F.expr(
-        "q.token = g.token AND q.group_id < g.group_id"
-        " AND q.least <= g.largest AND g.least <= q.largest"
+        "q.token = g.token AND q.least <= g.largest AND g.least <= q.largest"
+        " AND nvl(q.cluster != g.cluster, q.group_id < g.group_id OR g.cluster IS NOT NULL)"
     )
-    others = probes.alias("q").join(probes.alias("g"), may_link).select("q.group_id", "g.group_id")
-    own = groups.select("group_id", "group_id")
-    return others.toDF("query_id", "group_id").distinct().union(own)
+    ends = "q.group_id", "g.group_id"
+    others = outsiders.alias("q").join(probes.alias("g"), may_link)
+    own = groups.select("group_id", "group_id").toDF("query_id", "group_id")
+    return own.union(others.select(F.least(*ends), F.greatest(*ends)).distinct())
+
+
+def _meetings_with_hubs(groups: DataFrame, share: Fraction) -> DataFrame:
+    """A few meetings that connect most near copies: each group's with its family's first one."""
+    first = groups.groupBy("family").agg(F.min("group_id").alias("query_id"))
+    led = lookup(groups, first, ["family"])
+    spokes = led.where("query_id != group_id").select("query_id", "group_id")
+    return _meetings(led.where("query_id = group_id"), share).union(spokes)
+
+
+def _with_clusters(ranked: DataFrame, links: DataFrame, max_members: int) -> DataFrame:
+    """Give a `cluster` to the sets that the links connect with more others than fit a group."""
+    known = connected_components(links.select("set_id", "root")).toDF("set_id", "cluster")
+    large = known.groupBy("cluster").count().where(F.col("count") > max_members)
+    return ranked.drop("cluster").join(matching(known, large, ["cluster"]), "set_id", "left")
 
 
 def _links(groups: DataFrame, meetings: DataFrame, share: Fraction) -> DataFrame:
@@ -182,7 +235,9 @@ def _links(groups: DataFrame, meetings: DataFrame, share: Fraction) -> DataFrame
             yield pa.concat_batches(summaries)
 
     contents = groups.select("group_id", "content")
-    pairs = meetings.join(contents.toDF("query_id", "queries"), "query_id").join(contents, "group_id")
+    pairs = meetings.join(contents.toDF("query_id", "queries"), "query_id").join(
+        contents, "group_id"
+    )
     schema = "set_id long, root long, n_links long"
     return pairs.select("queries", "content").mapInArrow(compare, schema)
 

@@ -12,7 +12,7 @@ from orderlake.llm.corpus import filled, in_fold, read_table
 from orderlake.llm.decontamination import contamination_report
 from orderlake.llm.exact import exact_duplicates
 from orderlake.llm.html_templates import extract_main_text
-from orderlake.llm.jaccard import jaccard_join
+from orderlake.llm.jaccard import jaccard_components, jaccard_join
 from orderlake.llm.lines import apply_bitmaps, keep_bitmaps
 from orderlake.llm.mixing import Recipe, mix_sources
 from orderlake.llm.quality import score_quality, train_quality
@@ -38,6 +38,11 @@ TRAINING_MIX = Recipe(
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: 5-word shingles with a similarity of 0.8 or more."""
+    return jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and the number that it links with directly."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
 
@@ -100,7 +105,9 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that three or more documents have."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", filled("text"))
     bitmaps = keep_bitmaps(docs)
-    digests = apply_bitmaps(docs, bitmaps).select("doc_id", F.sha2("text", 256).alias("kept_sha256"))
+    digests = apply_bitmaps(docs, bitmaps).select(
+        "doc_id", F.sha2("text", 256).alias("kept_sha256")
+    )
     return bitmaps.drop("keep_runs").join(digests, "doc_id")
 
 

@@ -83,7 +83,9 @@ class Parcels:
         # With each field's first bytes together, then its second bytes, the zeros cost nothing.
         planes = records.view(np.uint8).reshape(self.n_fields, -1, 8).transpose(0, 2, 1)
         compress = ZstdCompressor(level=1).compress
-        parcels = [compress(planes[:, :, start:end].copy()) for start, end in pairwise(cuts.tolist())]
+        parcels = [
+            compress(planes[:, :, start:end].copy()) for start, end in pairwise(cuts.tolist())
+        ]
         return pa.record_batch(
             {
                 "bucket": targets[cuts[:-1]].astype(np.int64),

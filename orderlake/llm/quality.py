@@ -5,6 +5,7 @@ proximal follow-the-regularised-leader update, whose L1 term leaves most weights
 the examples are learned side by side, and their states are averaged after each epoch.
 """
 
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,18 +21,15 @@ from orderlake.llm.workspace import Workspace
 BIAS = 0
 
 # What a word's shape keeps of a byte: capitals, digits and all other letters are one kind each.
-_BYTE_KINDS = np.array(
-    [
-        ord("a" if not c.isascii() or c.islower() else "A" if c.isupper() else "0" if c.isdigit() else c)
-        for c in map(chr, range(256))
-    ],
-    np.uint64,
-)
+_BYTE_KINDS = np.arange(256, dtype=np.uint64)
+_BYTE_KINDS[list(string.ascii_uppercase.encode())] = ord("A")
+_BYTE_KINDS[list(string.digits.encode())] = ord("0")
+_BYTE_KINDS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = ord("a")
 
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. At most `max_examples` labelled documents are used, chosen by their ids' hash."""
+    """How to train. At most `max_examples` labelled documents are used, drawn by id."""
 
     max_examples: int = 40_000
     feature_bits: int = 18
@@ -58,7 +56,9 @@ class QualityModel:
     weights: np.ndarray
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> QualityModel:
+def train_quality(
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
+) -> QualityModel:
     """Learn from the documents that `labels` (`doc_id`, `quality`) marks with 0 or 1.
 
     Null labels are ignored, and of conflicting ones, 1 wins. Without examples, all weights are
@@ -112,11 +112,15 @@ def _features(words: Words, bits: int) -> np.ndarray:
         | lengths << 8
         | (hashes == words.previous(hashes))
     )
-    grams = [gram for one in (hashes, shapes) for gram in (one, one + scramble(words.previous(one)))]
+    grams = [
+        gram for one in (hashes, shapes) for gram in (one, one + scramble(words.previous(one)))
+    ]
     return np.maximum(np.stack(grams) >> (64 - bits), BIAS + 1).view(np.int64)
 
 
-def _after_epoch(examples: DataFrame, state: np.ndarray, epoch: int, training: Training) -> np.ndarray:
+def _after_epoch(
+    examples: DataFrame, state: np.ndarray, epoch: int, training: Training
+) -> np.ndarray:
     """Let every shard learn from `state`, and average their changes to it."""
 
     def learn(shard: pa.Table) -> pa.Table:
@@ -124,11 +128,15 @@ def _after_epoch(examples: DataFrame, state: np.ndarray, epoch: int, training: T
         learned = state.copy()
         for batch in shard.take(order).to_batches(max_chunksize=64):
             _learn(learned, batch, training)
-        touched = np.flatnonzero((learned != state).any(axis=0) | (np.arange(state.shape[1]) == BIAS))
+        touched = np.flatnonzero(
+            (learned != state).any(axis=0) | (np.arange(state.shape[1]) == BIAS)
+        )
         leads, squares = (learned - state)[:, touched]
         return pa.table({"feature": touched, "lead": leads, "square": squares})
 
-    changes = examples.groupBy("shard").applyInArrow(learn, "feature long, lead double, square double")
+    changes = examples.groupBy("shard").applyInArrow(
+        learn, "feature long, lead double, square double"
+    )
     sums = changes.groupBy("feature").agg(F.sum("lead"), F.sum("square"), F.count("*")).toArrow()
     features, leads, squares, shards = (column.to_numpy() for column in sums.columns)
     averaged = state.copy()

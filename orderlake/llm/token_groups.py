@@ -20,6 +20,8 @@ MAX_CELLS = 2**22
 GROUP_SCHEMA = pa.schema(
     {
         "group_id": pa.int64(),
+        "family": pa.int64(),
+        "cluster": pa.int64(),
         "smallest": pa.int64(),
         "largest": pa.int64(),
         "probes": pa.list_(pa.int64()),
@@ -46,7 +48,9 @@ class Group:
     @classmethod
     def read(cls, content: pa.StructScalar) -> Self:
         """The group stored in a `content` column."""
-        lists = [content[name].values.to_numpy() for name in ("set_ids", "sizes", "copies", "union")]
+        lists = [
+            content[name].values.to_numpy() for name in ("set_ids", "sizes", "copies", "union")
+        ]
         bits = np.frombuffer(content["bits"].as_buffer(), np.uint8)
         return cls(*lists, bits.reshape(len(lists[0]), -1))
 
@@ -56,19 +60,20 @@ class Group:
 
 
 def form_groups(batches: Iterable[pa.RecordBatch], max_members: int) -> Iterator[pa.RecordBatch]:
-    """Cut sets that are sorted by `family` into groups of one family and of bounded size."""
+    """Cut sets, sorted by `family` and `cluster`, into groups of bounded size that share both."""
     members, union, family = [], np.empty(0, np.int64), None
     for batch in batches:
         facts = batch.drop_columns("tokens").to_pylist()
         for member, tokens in zip(facts, batch["tokens"], strict=True):
             member["tokens"] = tokens.values.to_numpy()
-            fits = member["family"] == family and len(members) < max_members
+            kin = member["family"], member["cluster"]
+            fits = kin == family and len(members) < max_members
             wider = _distinct([union, member["tokens"]] if fits else [member["tokens"]])
             if members and not (fits and (len(members) + 1) * len(wider) <= MAX_CELLS):
                 yield _group_row(members, union)
                 members, wider = [], _distinct([member["tokens"]])
             members.append(member)
-            union, family = wider, member["family"]
+            union, family = wider, kin
     if members:
         yield _group_row(members, union)
 
@@ -128,6 +133,8 @@ def _group_row(members: list[dict], union: np.ndarray) -> pa.RecordBatch:
     sizes = [member["n_shingles"] for member in members]
     row = {
         "group_id": members[0]["set_id"],
+        "family": members[0]["family"],
+        "cluster": members[0]["cluster"],
         "smallest": min(sizes),
         "largest": max(sizes),
         "probes": _distinct([member["tokens"][: member["n_probes"]] for member in members]),
