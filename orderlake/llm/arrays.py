@@ -5,7 +5,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def map_texts(
@@ -21,14 +22,30 @@ def map_texts(
 
     def each_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            cuts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // slice_bytes))
-            for start, length in zip(cuts, np.diff(cuts, append=len(sizes)), strict=True):
+            for start, length in _slices(batch["text"], slice_bytes):
                 yield work(batch.slice(start, length))
 
     return texts.mapInArrow(each_slice, schema)
 
 
+def text_passes(test: Callable[[pa.Array], np.ndarray], slice_bytes: int = 2**19) -> Column:
+    """A condition on `text`, decided slice by slice. Other columns never leave the JVM."""
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        texts = texts.fill_null("")
+        verdicts = [test(texts.slice(*span)) for span in _slices(texts, slice_bytes)]
+        return pa.array(np.concatenate(verdicts))
+
+    return passes(F.col("text").cast("string"))
+
+
+def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
+    sizes = pc.binary_length(texts).to_numpy()
+    starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] // slice_bytes))
+    return zip(starts, np.diff(starts, append=len(sizes)), strict=True)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values, with the constants of the SplitMix64 generator."""
     mixed = values.view(np.uint64) + 0x9E3779B97F4A7C15

@@ -6,7 +6,7 @@ of their shingles decides. The documents are only scanned: the benchmark goes to
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import bounds_of, locate, map_texts, spread
+from orderlake.llm.arrays import bounds_of, locate, map_texts, spread, text_passes
 from orderlake.llm.corpus import filled, one_per_id, texts_of
 from orderlake.llm.simhash import HammingIndex, window_fingerprints
 from orderlake.llm.words import Words
@@ -25,6 +25,9 @@ from orderlake.operators.joins import stack
 # Long words are rare words: a shingle weighs 1 for so many of its bytes, from 1 up to the limit.
 BYTES_PER_WEIGHT, MAX_WEIGHT = 8, 4
 
+# Small enough for the prefix sums and the candidates of a slice to stay in the processor's cache.
+_SLICE_BYTES = 2**17
+
 _LEAK_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "item_id": pa.int64(), "similarity": pa.float64(), "start": pa.int64()}
 )
@@ -54,12 +57,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns `doc_id`, `item_id`, and the `similarity` and first word (`start`) of the best window.
     """
-    texts, work = texts_of(docs), Workspace("decontamination")
-    schema = "doc_id long, item_id long, similarity double, start long"
-    return stack(
-        work.keep(map_texts(texts, _Block(items, matching).leaks, schema, slice_bytes=2**17))
-        for items in _blocks(benchmark, matching.block_chars)
-    )
+    return stack(_stored_leaks(texts_of(docs), _blocks(benchmark, matching)))
 
 
 def contamination_report(
@@ -83,22 +81,32 @@ def contamination_report(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    docs = one_per_id(docs)
-    return docs.join(find_leaks(docs, benchmark, matching).select("doc_id"), "doc_id", "left_anti")
+    """The documents that contain no item, with all their columns.
+
+    A benchmark of one block is a plain filter. Further blocks exclude documents by their ids.
+    """
+    docs, blocks = one_per_id(docs), _blocks(benchmark, matching)
+    clean = docs.where(text_passes(next(blocks).is_clean, _SLICE_BYTES))
+    leaks = _stored_leaks(docs.select(F.col("doc_id").cast("long"), filled("text")), blocks)
+    return clean.join(stack(leaks).select("doc_id"), "doc_id", "left_anti") if leaks else clean
+
 
+def _stored_leaks(texts: DataFrame, blocks: Iterable["_Block"]) -> list[DataFrame]:
+    work, schema = Workspace("leaks"), "doc_id long, item_id long, similarity double, start long"
+    return [work.keep(map_texts(texts, block.leaks, schema, _SLICE_BYTES)) for block in blocks]
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Row]]:
-    """The items in at least one list, each of one item or of at most `block_chars` characters."""
+
+def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator["_Block"]:
+    """The items in at least one block, each of one item or of at most `block_chars` characters."""
     items = benchmark.select(F.col("item_id").cast("long"), filled("text")).distinct()
     block, size = [], 0
     for item in items.toLocalIterator(prefetchPartitions=True):
-        if block and size + len(item.text) > block_chars:
-            yield block
+        if block and size + len(item.text) > matching.block_chars:
+            yield _Block(block, matching)
             block, size = [], 0
         block.append(item)
         size += len(item.text) + 1
-    yield block
+    yield _Block(block, matching)
 
 
 @dataclass(frozen=True)
@@ -158,14 +166,20 @@ class _Block:
         return indexes
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, doc_ids, found = Words.folded(batch["text"]), batch["doc_id"].to_pylist(), []
+        doc_ids = batch["doc_id"].to_pylist()
+        found = [(doc_ids[row], *match) for row, *match in self._matches(batch["text"])]
+        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_LEAK_SCHEMA)))
+
+    def is_clean(self, texts: pa.Array) -> np.ndarray:
+        return ~np.isin(np.arange(len(texts)), [row for row, *_ in self._matches(texts)])
+
+    def _matches(self, texts: pa.Array) -> Iterator[tuple]:
+        words = Words.folded(texts)
         for width, (items, by_size) in self._indexes.items():
             docs = _Weighted.of(words, width)
             for row, item in _candidates(docs, by_size):
-                best = _best_window(docs.text(row), items.text(item), self._matching.threshold)
-                if best:
-                    found.append((doc_ids[row], self._ids[item], *best))
-        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_LEAK_SCHEMA)))
+                if best := _best_window(docs.text(row), items.text(item), self._matching.threshold):
+                    yield row, self._ids[item], *best
 
 
 def _stride(size: int) -> int:

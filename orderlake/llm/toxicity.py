@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import map_texts, run_starts, scramble, sigmoid
+from orderlake.llm.arrays import map_texts, run_starts, scramble, sigmoid, text_passes
 from orderlake.llm.corpus import known_labels, labelled_texts, one_per_id, texts_of
 from orderlake.llm.kneser_ney import CLASSES, ClassModels, bigram_keys, word_pieces
 from orderlake.llm.parcels import BUCKET_TEXT_BYTES, PARCEL_SCHEMA, Parcels, bucket_count
@@ -37,6 +37,18 @@ class ToxicityModel:
     slope: float
     toxic_share: float
 
+    def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
+        """The scores of some texts, and their likelihoods, which are masked for wordless ones."""
+        (ordinary, toxic), n_pieces = self.models.log_likelihoods(texts)
+        is_empty = n_pieces == 0
+        scores = sigmoid(self.intercept + self.slope * _squeezed(toxic - ordinary))
+        scores[is_empty | (self.toxic_share in (0, 1))] = self.toxic_share
+        return {
+            "score": scores,
+            "toxic_likelihood": np.ma.array(toxic, mask=is_empty),
+            "ordinary_likelihood": np.ma.array(ordinary, mask=is_empty),
+        }
+
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_expressions: int = 250_000
@@ -61,18 +73,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        (ordinary, toxic), n_pieces = model.models.log_likelihoods(batch["text"])
-        is_empty = n_pieces == 0
-        scores = sigmoid(model.intercept + model.slope * _squeezed(toxic - ordinary))
-        scores[is_empty | (model.toxic_share in (0, 1))] = model.toxic_share
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "score": scores,
-                "toxic_likelihood": pa.array(toxic, mask=is_empty),
-                "ordinary_likelihood": pa.array(ordinary, mask=is_empty),
-            }
-        )
+        return pa.record_batch({"doc_id": batch["doc_id"], **model.judge(batch["text"])})
 
     schema = "doc_id long, score double, toxic_likelihood double, ordinary_likelihood double"
     return map_texts(texts_of(docs), scored, schema)
@@ -80,9 +81,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below `threshold`, with all their columns."""
-    docs = one_per_id(docs)
-    rejected = score_toxicity(docs, model).where(F.col("score") >= threshold)
-    return docs.join(Workspace("toxicity").keep(rejected.select("doc_id")), "doc_id", "left_anti")
+    return one_per_id(docs).where(text_passes(lambda some: model.judge(some)["score"] < threshold))
 
 
 def _estimated(examples: DataFrame, max_expressions: int, work: Workspace) -> ClassModels:

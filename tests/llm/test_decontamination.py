@@ -5,7 +5,12 @@ from collections import Counter
 
 import pytest
 
-from orderlake.llm.decontamination import Matching, contamination_report, find_leaks
+from orderlake.llm.decontamination import (
+    Matching,
+    contamination_report,
+    drop_contaminated,
+    find_leaks,
+)
 from tests.llm.texts import ODD_TEXTS, documents, edited, prose
 from tests.support import frame, rows_of
 
@@ -73,3 +78,11 @@ def test_case_and_punctuation_hide_nothing_and_odd_items_flag_nothing(spark):
     )
     clean = [(doc_id, False, [], 0) for doc_id in range(9)]
     assert rows_of(report) == [*clean, (9, True, [1, 2], 1), (10, True, [], 1)]
+
+
+@pytest.mark.parametrize("block_chars", [1, 100])
+def test_documents_are_dropped_for_the_items_of_every_block(spark, block_chars):
+    benchmark = frame(spark, "item_id long, text string", [(1, "first item"), (2, "second item")])
+    docs = documents(spark, ["a first item", "a second item", "a third item", None])
+    kept = drop_contaminated(docs, benchmark, Matching(block_chars=block_chars))
+    assert rows_of(kept) == [(2, "a third item"), (3, None)]
