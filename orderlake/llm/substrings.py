@@ -53,7 +53,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, seed: int = 5) -> DataFram
         covered = partial(_covered_passages, window=window)
         schema = "doc_id long, cuts array<long>"
         cuts = work.keep(by_document(buckets).per_bucket(longest, covered, schema))
-    marked = texts.join(cuts, "doc_id", "left").withColumn("cuts", F.coalesce("cuts", F.array()))
+    joined = texts.join(cuts.hint("shuffle_hash"), "doc_id", "left")
+    marked = joined.withColumn("cuts", F.coalesce("cuts", F.array()))
     schema = "doc_id long, n_words long, n_removed long, cuts array<long>, text string"
     return map_texts(marked, _cut, schema)
 
