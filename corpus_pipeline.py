@@ -46,7 +46,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     docs = one_per_id(docs)
     added = ["domain", "n_tokens", "epoch", "draw"]
-    return docs.drop(*added).join(training_mix(docs).select("doc_id", *added), "doc_id")
+    readings = training_mix(docs).select("doc_id", *added)
+    return docs.drop(*added).join(readings.hint("shuffle_hash"), "doc_id")
 
 
 STAGES = [
