@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import days_between
+from orderlake.functions.dates import days_between, utc_date
 from orderlake.functions.measures import or_zero
 from orderlake.operators.joins import lookup
 from orderlake.silver.current import CurrentRecords
@@ -31,8 +31,8 @@ FEATURES = ("promised", "freight", *SLOWNESS_FEATURES)
 # A group's mean is pulled toward the overall mean as if by this many average orders.
 PRIOR_ORDERS = 5
 
-# Longer spans come from placeholder dates, and would outweigh all the real ones.
-MAX_PLAUSIBLE_DAYS = 365
+# Source systems write dates outside these years, such as 1970 or 9999, for a time they do not know.
+REAL_YEARS = (1971, 2098)
 
 
 def delivery_risks(
@@ -99,8 +99,10 @@ def _shipments(
 
 
 def _log_days(start: str, end: str) -> Column:
+    """The logarithm of a span of any length; null if it is negative or an end is a placeholder."""
     days = days_between(start, end)
-    return F.when(days.between(0, MAX_PLAUSIBLE_DAYS), F.log1p(days))
+    starts, ends = (F.year(utc_date(name)).between(*REAL_YEARS) for name in (start, end))
+    return F.when(starts & ends & (days >= 0), F.log1p(days))
 
 
 def _with_slowness(shipments: DataFrame, usual: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """A forecast of daily orders: a straight trend in weekly volume, shared out over the weekdays.
 
-The orders are reduced to daily counts first, so the windows here see half a year of days.
+All weeks before the cut are learned from, recent ones most. The orders are reduced to daily counts
+first, so the windows here see one row per day of the calendar.
 """
 
 from datetime import date
@@ -11,40 +12,49 @@ from pyspark.sql import functions as F
 from orderlake.audit.arrivals import orders_per_day
 from orderlake.functions.measures import or_zero, ratio
 from orderlake.silver.current import CurrentRecords
+from orderlake.storage.scratch import materialize
 
 DEFAULT_CUT = date(2024, 6, 3)
-HISTORY_WEEKS = 26
+HALF_LIFE_WEEKS = 8.0
 BASELINE_DAYS = 28
 
 # A week this many typical misses away from the trend, such as a sale, is left out of the fit.
 OUTLIER_MISSES = 4
 
 
-def forecast_orders(orders: DataFrame, cut: date, days_ahead: int = 28) -> DataFrame:
+def forecast_orders(
+    orders: DataFrame, cut: date, days_ahead: int = 28, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """For each date from `cut` on: the actual orders, a flat baseline and the forecast.
 
-    The baseline is the mean of the 28 days before the cut. Nothing from the cut on is learned from.
+    The baseline is the mean of the 28 days before the cut. Nothing from the cut on is learned from,
+    and a week weighs half as much as the one `half_life_weeks` after it.
     """
     day, everything = F.col("day"), Window.partitionBy()
-    calendar = orders.sparkSession.range(-7 * HISTORY_WEEKS, days_ahead, numPartitions=1).select(
+    counts = materialize(orders_per_day(orders), "daily-orders")
+    (age,) = counts.agg(F.max(F.datediff(F.lit(cut), "order_date"))).first()
+    first_day = -max(age or 0, BASELINE_DAYS) // 7 * 7
+    calendar = orders.sparkSession.range(first_day, days_ahead, numPartitions=1).select(
         F.col("id").alias("day"),
         F.floor(F.col("id") / 7).alias("week"),
+        F.pow(2, F.floor(F.col("id") / 7) / half_life_weeks).alias("weight"),
         F.pmod("id", F.lit(7)).alias("weekday"),
         F.date_add(F.lit(cut), F.col("id").cast("int")).alias("order_date"),
     )
-    days = calendar.join(orders_per_day(orders), "order_date", "left").withColumn(
+    days = calendar.join(counts, "order_date", "left").withColumn(
         "known", F.when(day < 0, or_zero("order_count"))
     )
     # The weeks before the shop's first order say nothing about its trend.
     first_week = F.min(F.when(F.col("known") > 0, F.col("week"))).over(everything)
     volume = F.sum("known").over(Window.partitionBy("week"))
-    is_ordinary = F.col("miss") <= OUTLIER_MISSES * F.median("miss").over(everything) + 1
+    typical_miss = F.percentile("miss", 0.5, F.ceil(F.col("weight") * 1e9)).over(everything)
+    is_ordinary = F.col("miss") <= OUTLIER_MISSES * typical_miss + 1
     fitted = (
         days.withColumn("volume", F.when(F.col("week") >= first_week, volume))
         .withColumn("miss", F.abs(F.col("volume") - _trend(F.col("volume"))))
         .withColumn("ordinary", F.when(is_ordinary, F.struct("volume", "known")))
     )
-    ordinary_orders = F.sum("ordinary.known")
+    ordinary_orders = F.sum(F.col("ordinary.known") * F.col("weight"))
     weekday_share = ratio(
         ordinary_orders.over(Window.partitionBy("weekday")), ordinary_orders.over(everything)
     )
@@ -58,14 +68,25 @@ def forecast_orders(orders: DataFrame, cut: date, days_ahead: int = 28) -> DataF
     ).where(F.col("forecast_date") >= F.lit(cut))
 
 
-def sales_forecast(spark: SparkSession, data_dir: str, cut: date = DEFAULT_CUT) -> DataFrame:
+def sales_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    cut: date = DEFAULT_CUT,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+) -> DataFrame:
     """Predict the orders of the 28 days from `cut`, beside the real counts and a flat baseline."""
-    return forecast_orders(CurrentRecords(spark, data_dir).orders, cut)
+    orders = CurrentRecords(spark, data_dir).orders
+    return forecast_orders(orders, cut, half_life_weeks=half_life_weeks)
 
 
 def _trend(volume: Column) -> Column:
-    """The least-squares line through the weeks that have a volume, at each row's week."""
-    everything = Window.partitionBy()
-    slope = or_zero(F.regr_slope(volume, "week").over(everything))
-    middle_week = F.regr_avgx(volume, "week").over(everything)
-    return F.avg(volume).over(everything) + slope * (F.col("week") - middle_week)
+    """The weighted least-squares line through the weeks that have a volume, at each row's week."""
+    everything, week = Window.partitionBy(), F.col("week")
+    weight = F.when(volume.isNotNull(), F.col("weight"))
+
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(weight * value).over(everything), F.sum(weight).over(everything))
+
+    variance = F.round(mean(week * week) - mean(week) ** 2, 9)
+    slope = or_zero(ratio(mean(week * volume) - mean(week) * mean(volume), variance))
+    return mean(volume) + slope * (week - mean(week))

@@ -1,18 +1,15 @@
 """Customer segments from recency, frequency and spend, by k-means.
 
-K-means makes dozens of passes over its input. So the customers are first counted into the cells of
-a fine grid, in one pass, and the model is fitted to the weighted cells, whose number hardly grows
-with the customers. Each customer is then assigned by their exact position.
+The model is fitted to the exact distinct points, each weighted by its customers. Several starts are
+improved side by side, so each pass over the points is one aggregation that serves them all. MLlib's
+k-means would not do: its seeding ignores the weights, and depends on the partitioning.
 """
 
-from functools import partial
+import json
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.concurrency import run_together
 from orderlake.functions.conditions import all_filled
 from orderlake.functions.dates import utc_date
 from orderlake.functions.measures import money_total
@@ -21,14 +18,14 @@ from orderlake.silver.orders import PURCHASED
 from orderlake.storage.scratch import materialize
 
 FEATURES = ("recency_days", "order_count", "spend")
-CELLS_PER_DEVIATION = 20
-RESTARTS = 8
+STARTS = 12
+MAX_PASSES = 100
 
-# The model sees at most this many rows beyond one for each occupied cell.
-SHARED_ROWS = 50_000
+# A start is finished once a pass lowers its cost by less than this share.
+TOLERANCE = 1e-3
 
-# Fixed, because the seeded choice of starting centres depends on the partitioning.
-CELL_PARTITIONS = 2
+# The centres of each start, by its number.
+Centres = dict[int, list[list[float]]]
 
 
 def recency_frequency_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -52,15 +49,10 @@ def recency_frequency_spend(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def assign_segments(customers: DataFrame, segments: int = 5) -> DataFrame:
     """Add a `segment` to the result of `recency_frequency_spend`; higher ones spend more."""
-    placed = customers.withColumn("_point", _grid_position(customers))
-    centres = _fit_centres(placed, segments)
-    distances = [
-        sum((F.col("_point")[axis] - value) ** 2 for axis, value in enumerate(centre))
-        for centre in centres
-    ]
-    measured = placed.withColumn("_distances", F.array(*distances))
-    nearest = F.array_position("_distances", F.array_min("_distances")) - 1
-    return measured.select(*customers.columns, nearest.cast("int").alias("segment"))
+    placed = customers.withColumn("_point", _position(customers))
+    points = materialize(placed.groupBy("_point").agg(F.count("*").alias("weight")), "points")
+    centres = sorted(_fit(points, _seeds(points, segments)), key=lambda centre: centre[::-1])
+    return _with_nearest(placed, {0: centres}).select(*customers.columns, "segment")
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
@@ -69,51 +61,76 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5) ->
     return assign_segments(recency_frequency_spend(shop.orders, shop.items), segments)
 
 
-def _grid_position(customers: DataFrame) -> Column:
-    """The standardized logarithms of the features, in units of one grid cell."""
+def _position(customers: DataFrame) -> Column:
+    """The standardized logarithms of the features."""
     logs = [F.log1p(name) for name in FEATURES]
-    # Rounded, so that the order in which tasks finish cannot move a customer to another cell.
     moments = customers.agg(
-        *[F.array(F.round(F.avg(log), 8), F.round(F.stddev_pop(log), 8)) for log in logs]
+        *[F.array(_steady(F.avg(log)), _steady(F.stddev_pop(log))) for log in logs]
     ).first()
     axes = [
-        (log - mean) * (CELLS_PER_DEVIATION / deviation) if deviation else F.lit(0.0)
+        (log - mean) / deviation if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, moments, strict=True)
     ]
     return F.array(*axes)
 
 
-def _weighted_cells(placed: DataFrame) -> DataFrame:
-    """The occupied cells with their numbers of customers, in an order that every run repeats.
-
-    Spark ignores weights when it draws the starting centres, and would mostly start in the sparse
-    outer cells. So a crowded cell is given as several rows that share its weight.
-    """
-    customers_per_row = max(placed.count() / SHARED_ROWS, 1)
-    rows = F.ceil(F.col("customers") / customers_per_row).cast("int")
-    return (
-        placed.groupBy(F.transform("_point", F.rint).alias("cell"))
-        .agg(F.count("*").alias("customers"))
-        .repartition(CELL_PARTITIONS, "cell")
-        .sortWithinPartitions("cell")
-        .withColumn("weight", F.col("customers") / rows)
-        .withColumn("cell", F.explode(F.array_repeat("cell", rows)))
-        .select(array_to_vector(F.col("cell")).alias("features"), "weight")
+def _steady(total: Column) -> Column:
+    """A sum without the last digits, which depend on the order in which tasks finish."""
+    return F.round(total, 8)
+
+
+def _with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
+    """Each point once per `start`, with its nearest `segment` and the squared `distance`."""
+    # As one constant, new centres do not make Spark compile the pass anew.
+    listed = json.dumps([{"start": start, "_centres": each} for start, each in centres.items()])
+    starts = F.from_json(F.lit(listed), "array<struct<start: int, _centres: array<array<double>>>>")
+    distances = ", ".join(
+        " + ".join(f"pow(_point[{n}] - _centres[{at}][{n}], 2)" for n in range(len(FEATURES)))
+        for at in range(max(map(len, centres.values())))
+    )
+    measured = points.select("*", F.inline(starts)).selectExpr("*", f"array({distances}) AS _all")
+    return measured.selectExpr(
+        "*",
+        "array_min(_all) AS distance",
+        "int(array_position(_all, array_min(_all)) - 1) AS segment",
     )
 
 
-def _fit_centres(placed: DataFrame, segments: int) -> list[list[float]]:
-    """The centres from the best of several seeded starts, in order of spend."""
-    cells = _weighted_cells(placed).persist()
-    try:
-        if cells.count() < 2:
-            return [[0.0] * len(FEATURES)]
-        starts = [
-            KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.2)
-            for seed in range(RESTARTS)
-        ]
-        models = run_together(placed.sparkSession, [partial(start.fit, cells) for start in starts])
-    finally:
-        cells.unpersist()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((centre.tolist() for centre in best.clusterCenters()), key=lambda c: c[::-1])
+def _seeds(points: DataFrame, segments: int) -> Centres:
+    """Centres by k-means++, drawn through hashes of the points so that every run draws alike."""
+    origin = [0.0] * len(FEATURES)
+    centres = {start: [] for start in range(STARTS)}
+    for drawn in range(segments):
+        uniform = (F.pmod(F.xxhash64("_point", "start", F.lit(drawn)), F.lit(2**52)) + 0.5) / 2**52
+        priority = F.col("weight") * (F.col("distance") if drawn else 1) / -F.log(uniform)
+        measured = _with_nearest(
+            points, {start: each or [origin] for start, each in centres.items()}
+        )
+        winner = F.max(F.struct(priority, "_point"))["_point"]
+        winners = dict(measured.groupBy("start").agg(winner).collect())
+        for start, each in centres.items():
+            each.append(winners.get(start, origin))
+    return centres
+
+
+def _fit(points: DataFrame, centres: Centres) -> list[list[float]]:
+    """Move each start's centres to the means of their points until it settles; return the best."""
+    weight = F.col("weight")
+    sums = [F.sum(weight * F.col("_point")[axis]) for axis in range(len(FEATURES))]
+    mean = F.array(*[_steady(total / F.sum(weight)) for total in sums])
+    spread = F.sum(weight * F.col("distance"))
+    costs, moving = dict.fromkeys(centres, float("inf")), dict(centres)
+    for _ in range(MAX_PASSES):
+        segments = _with_nearest(points, moving).groupBy("start", "segment")
+        latest = dict.fromkeys(moving, 0.0)
+        for start, segment, centre, cost in segments.agg(mean, spread).collect():
+            centres[start][segment] = centre
+            latest[start] += cost
+        moving = {
+            each: centres[each] for each in moving if latest[each] < costs[each] * (1 - TOLERANCE)
+        }
+        costs |= latest
+        if not moving:
+            break
+    lowest = min(costs.values())
+    return next(centres[start] for start in centres if costs[start] <= lowest * (1 + 1e-9))

@@ -14,7 +14,7 @@ from orderlake.learning.forecast import sales_forecast
 from orderlake.learning.recommendations import product_recommendations, recommend
 from orderlake.learning.segments import FEATURES, assign_segments, customer_segments
 from orderlake.silver.current import CurrentRecords
-from orderlake.silver.orders import APPROVED, DELIVERED, PURCHASED, SHIPPED
+from orderlake.silver.orders import APPROVED, DELIVERED, PROMISED, PURCHASED, SHIPPED
 from tests.support import assert_same_rows, at, expected_rows, frame, rows_of
 
 
@@ -57,6 +57,13 @@ def test_segments_are_tight_when_most_customers_are_alike(spark):
     assert_nearly_as_tight_as_the_best_of_many_starts(assign_segments(customers))
 
 
+def test_points_that_lie_close_together_still_fill_all_segments(spark):
+    rows = [(0, 1, 0.0)] * 300 + [(0, 1, 100 + cents / 100) for cents in range(600)]
+    customers = frame(spark, "recency_days int, order_count long, spend double", rows)
+    sizes = [size for _, size in rows_of(assign_segments(customers).groupBy("segment").count())]
+    assert sizes == pytest.approx([300, 150, 150, 150, 150], abs=10)
+
+
 def test_segments_rest_on_exact_totals_and_reruns_agree(spark, messy_dir, settings):
     first = customer_segments(spark, messy_dir).toArrow()
     totals = expected_rows(customer_segments, messy_dir, "recency_frequency_spend")
@@ -98,6 +105,41 @@ def test_what_happens_to_scored_orders_does_not_affect_any_risk(spark, messy_dir
     assert dict(rows_of(altered)) == pytest.approx(dict(risks), abs=1e-6)
 
 
+def test_a_promise_far_ahead_lowers_the_risk_but_a_placeholder_says_nothing(spark, shop):
+    def order(name: str, purchased: date, promised: date | None, **more: str) -> dict:
+        return {
+            "order_id": name,
+            PURCHASED: str(purchased),
+            PROMISED: promised and str(promised),
+            **more,
+        }
+
+    past, now = date(2024, 1, 1), date(2024, 4, 1)
+    promises = {"far": now + timedelta(400), "placeholder": date(9999, 1, 1), "none": None}
+    orders = [order(name, now, promised) for name, promised in promises.items()] + [
+        order(str(days), past, past + timedelta(days), **{DELIVERED: "2024-01-15"})
+        for days in range(1, 30)
+    ]
+    risks = dict(rows_of(late_delivery_risk(spark, shop(orders=orders)).drop("is_late")))
+    assert risks["far"] < 0.01 < risks["none"] == risks["placeholder"]
+
+
+def test_the_forecast_learns_from_weeks_of_any_age(spark, shop):
+    cut = date(2024, 6, 3)
+
+    def mondays_forecast(orders_a_year_ago: int) -> float:
+        counts = dict.fromkeys(range(1, 60), 2) | {52: orders_a_year_ago}
+        orders = [
+            {"order_id": f"{age}/{number}", PURCHASED: str(cut - timedelta(weeks=age))}
+            for age, count in counts.items()
+            for number in range(count)
+        ]
+        placeholder = {"order_id": "undated", PURCHASED: "1970-01-01"}
+        return rows_of(sales_forecast(spark, shop(orders=[*orders, placeholder])))[0][3]
+
+    assert mondays_forecast(3) < mondays_forecast(2) == pytest.approx(2, abs=0.001)
+
+
 def test_the_forecast_beats_the_flat_baseline(spark, samples):
     days = sales_forecast(spark, str(samples / "sf0.1")).toArrow().to_pandas()
     assert sorted(days.forecast_date) == [date(2024, 6, 3) + timedelta(n) for n in range(28)]
