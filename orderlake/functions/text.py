@@ -1,8 +1,17 @@
 """Standardizing codes, addresses and free text. Only U+0020 is trimmed; null stays null."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The Latin letters that decompose into a plain letter and accents, with that letter.
+_PLAIN_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, range(0xC0, 0x180))
+    if len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
@@ -34,7 +43,8 @@ def zip_prefix(text: Column | str) -> Column:
 
 def strip_accents(text: Column) -> Column:
     """The canonical decomposition of the text, without its nonspacing marks."""
-    # Spark has no normalization function, but it ships with ICU. ASCII text skips the call.
+    text = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    # Spark has no normalization function, so the few texts in other scripts go to its copy of ICU.
     decomposed = F.java_method(
         F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(False)
     )

@@ -47,8 +47,12 @@ def gold_domain_mart(
     grain: Sequence[str] = ("sales_month", "category"),
     measures: Sequence[str] = (),
 ) -> DataFrame:
-    """Build a sales mart at a chosen grain, stored as `sales_by_GRAIN`."""
+    """Build a sales mart at a chosen grain, stored as `sales_by_GRAIN`.
+
+    Only the tables that the grain needs are read.
+    """
     shop = CurrentRecords(spark, data_dir)
-    items = enrich_items(shop.items, shop.orders, shop.customers, shop.sellers, shop.products)
+    products = shop.products if "category_english" in grain else shop.untranslated_products
+    items = enrich_items(shop.items, shop.orders, shop.customers, shop.sellers, products, grain)
     name = f"sales_by_{'_and_'.join(grain)}"
     return (lake or Lakehouse.scratch(spark)).write(GOLD, name, sales_mart(items, grain, measures))

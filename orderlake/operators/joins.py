@@ -59,10 +59,21 @@ def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
 def enrich(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
     """Add each dimension's columns in turn, joining on the column that its argument is named for.
 
-    No fact is lost or multiplied: the job fails if a dimension repeats a key.
+    No fact is lost or multiplied: the job fails if a dimension repeats a key. One subquery checks
+    the keys of all dimensions, so their other columns are shuffled only for the joins.
     """
+    if not dimensions:
+        return facts
+    keys = stack(
+        dimension.dropna(subset=key).select(F.to_json(F.struct(key)).alias("key"))
+        for key, dimension in dimensions.items()
+    )
+    repeated = keys.groupBy("key").count().where("count > 1").agg(F.min("key").alias("key"))
+    complaint = F.concat(F.lit("A lookup repeats the key "), "key")
+    is_unique = repeated.select(F.assert_true(F.isnull("key"), complaint).isNull()).scalar()
+    facts = facts.where(is_unique)
     for key, dimension in dimensions.items():
-        facts = lookup(facts, require_unique(dimension, [key]), [key])
+        facts = lookup(facts, dimension, [key])
     return facts
 
 

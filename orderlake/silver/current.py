@@ -69,6 +69,10 @@ class CurrentRecords:
     def products(self) -> DataFrame:
         return standardize_products(self.raw(PRODUCTS), self.raw(TRANSLATIONS))
 
+    @cached_property
+    def untranslated_products(self) -> DataFrame:
+        return standardize_products(self.raw(PRODUCTS), self.raw(TRANSLATIONS).limit(0))
+
     @cached_property
     def sellers(self) -> DataFrame:
         return standardize_sellers(self.raw(SELLERS))

@@ -1,5 +1,7 @@
 """The wide items table, in which each item carries what is known about everything it names."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,36 @@ def enrich_items(
     customers: DataFrame,
     sellers: DataFrame,
     products: DataFrame,
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
-    """Every item once. Whatever lies behind a missing parent is null."""
-    # Customers are joined to the orders first, which are fewer and narrower than the items.
-    order_details = enrich(
-        require_unique(orders.select("order_id", "customer_id", PURCHASED), ["order_id"]),
-        customer_id=customers.select(
-            "customer_id", "customer_unique_id", F.col("state").alias("customer_state")
+    """Every item once. Whatever lies behind a missing parent is null.
+
+    With `wanted`, customers, sellers and products are joined only if they give one of those
+    columns.
+    """
+    state = F.col("state")
+    parents = {
+        "customer_id": customers.select(
+            "customer_id", "customer_unique_id", state.alias("customer_state")
         ),
-    )
+        "seller_id": sellers.select("seller_id", state.alias("seller_state")),
+        "product_id": products.select("product_id", "category", "category_english"),
+    }
+    states = {"customer_state", "seller_state"}
+    if wanted is not None:
+        needed = {*wanted, *(states if "same_state" in wanted else ())} - parents.keys()
+        parents = {key: rows for key, rows in parents.items() if needed & {*rows.columns}}
+
+    # An order has few items, so this join can use the partitioning that deduplicated the orders.
+    details = require_unique(orders.select("order_id", "customer_id", PURCHASED), ["order_id"])
     own = ["order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"]
-    enriched = enrich(
-        lookup(items.select(*own), order_details, ["order_id"]),
-        seller_id=sellers.select("seller_id", F.col("state").alias("seller_state")),
-        product_id=products.select("product_id", "category", "category_english"),
-    )
+    enriched = items.select(*own).join(details, "order_id", "left")
+    if "customer_id" in parents:
+        accounts = require_unique(parents.pop("customer_id"), ["customer_id"])
+        enriched = lookup(enriched, accounts, ["customer_id"])
+    enriched = enrich(enriched, **parents)
+    if not states <= {*enriched.columns}:
+        return enriched
     return enriched.withColumn("same_state", F.col("customer_state") == F.col("seller_state"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import names_where
 from orderlake.functions.text import lower_code, whole_number
-from orderlake.operators.joins import lookup, require_unique
+from orderlake.operators.joins import require_unique
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import PRODUCTS, TRANSLATIONS
 from orderlake.storage.lakehouse import SILVER, Lakehouse
@@ -38,7 +38,7 @@ def standardize_products(products: DataFrame, translations: DataFrame) -> DataFr
     numbers = {name: whole_number(f"product_{name}") for name in NUMBERS}
     parsed = products.withColumns({"category": lower_code("product_category_name"), **numbers})
     unreadable = {name: F.isnull(name) & (F.trim(f"product_{name}") != "") for name in NUMBERS}
-    return lookup(parsed, standardize_translations(translations), ["category"]).select(
+    return parsed.join(standardize_translations(translations), "category", "left").select(
         "product_id",
         "category",
         "category_english",
