@@ -1,11 +1,14 @@
-"""Analysts' SQL over the layer tables, and the standing reports in `reports/`."""
+"""Analysts' SQL over the layer tables, and the standing reports in `reports/`.
+
+A report reads the tables as they are stored, and builds only those that the lakehouse lacks.
+"""
 
 from collections.abc import Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.gold.sales import gold_sales_daily
+from orderlake.gold.sales import gold_sales_daily, open_sales_daily
 from orderlake.silver.current import CurrentRecords
 from orderlake.storage.lakehouse import LAYER_COMMENTS, SILVER, Lakehouse
 
@@ -49,7 +52,10 @@ def sql_top_products(
 def sql_sales_trend(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Report in SQL each day's revenue against its week, its month so far and last year."""
     lake = lake or Lakehouse.scratch(spark)
-    gold_sales_daily(spark, data_dir, lake)
+    mart = open_sales_daily(lake)
+    if not mart.commits:
+        gold_sales_daily(spark, data_dir, lake)
+    lake.publish_missing(mart)
     return run_report(lake, "sales_trend")
 
 
@@ -62,5 +68,8 @@ def sql_analytics(
     return run_report(lake, "reviews_by_punctuality", grace_days=grace_days)
 
 
-def _store_in_silver(lake: Lakehouse, data_dir: str, *tables: str) -> None:
-    lake.write_all(SILVER, CurrentRecords(lake.spark, data_dir).named(*tables))
+def _store_in_silver(lake: Lakehouse, data_dir: str, *names: str) -> None:
+    tables = {name: lake.stored_table(SILVER, name) for name in names}
+    absent = [name for name, table in tables.items() if not table.commits]
+    lake.write_all(SILVER, CurrentRecords(lake.spark, data_dir).named(*absent))
+    lake.publish_missing(*tables.values())

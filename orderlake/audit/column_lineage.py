@@ -1,151 +1,42 @@
-"""Which stored columns feed which, taken from the jobs' own plans so that it cannot go stale.
-
-Spark already works this out when it prunes columns: the stored columns that it would read to
-produce one output column are exactly those that the column depends on.
-"""
-
-from collections.abc import Mapping
-from functools import partial
+"""Which stored columns feed which, answered from the graph that the run of all tables stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.concurrency import run_together
-from orderlake.gold.customers import customer_spend
-from orderlake.gold.delivery import delivery_performance
-from orderlake.gold.sales import SALES_DAILY, sales_daily
 from orderlake.operators.joins import lookup, stack
-from orderlake.silver.current import CurrentRecords
-from orderlake.sources.literal import literal_frame
-from orderlake.sources.schemas import CUSTOMERS, ITEMS, ORDERS, TEXT, columns
-from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
-from orderlake.storage.scratch import materialize
-
-SOURCE = ["source_table", "source_column"]
-TARGET = ["target_table", "target_column"]
-
-# A column that keys, joins, orders or filters rows bears on every column of the result; any other
-# only feeds the values of some.
-SHAPES_ROWS, FEEDS_VALUES = "rows", "values"
-
-
-class LineageRecorder:
-    """Writes tables, noting for each column the columns of known tables that it depends on."""
-
-    def __init__(self, lake: Lakehouse):
-        self.lake = lake
-        self.tables: dict[str, DataFrame] = {}
-        self._names_by_location: dict[str, str] = {}
-        self._edges: list[tuple[str, str, str, str, str]] = []
-
-    def register(self, layer: str, name: str, stored: DataFrame) -> DataFrame:
-        """Make a stored table known as a possible input of later ones."""
-        self.tables[f"{layer}.{name}"] = stored
-        for location, _ in _columns_read(stored):
-            self._names_by_location[location] = f"{layer}.{name}"
-        return stored
-
-    def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table as `Lakehouse.write` does, and record where its columns come from."""
-        shaping = _columns_read(rows.select(F.lit(1)))
-        self._edges += [
-            (
-                self._names_by_location.get(location, location),
-                source_column,
-                f"{layer}.{name}",
-                column,
-                SHAPES_ROWS if (location, source_column) in shaping else FEEDS_VALUES,
-            )
-            for column in rows.columns
-            for location, source_column in _columns_read(rows.select(column))
-        ]
-        return self.register(layer, name, self.lake.write(layer, name, rows))
-
-    def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-        """Write independent tables side by side."""
-        writes = [partial(self.write, layer, name, rows) for name, rows in tables.items()]
-        return run_together(self.lake.spark, writes)
-
-    def edges(self) -> DataFrame:
-        """One row per direct dependency, with its `role`."""
-        schema = columns(**dict.fromkeys([*SOURCE, *TARGET, "role"], TEXT))
-        return literal_frame(self.lake.spark, sorted(self._edges), schema)
-
-    def filled_rows(self) -> DataFrame:
-        """The number of non-null values in every column of every known table."""
-        return stack(
-            table.agg(*[F.count(column).alias(column) for column in table.columns])
-            .unpivot([], table.columns, "column_name", "filled_rows")
-            .select(F.lit(name).alias("table_name"), "*")
-            for name, table in self.tables.items()
-        )
-
-
-def reachable(edges: DataFrame) -> DataFrame:
-    """Every pair of columns that a chain of edges connects, with the `hops` of the shortest.
-
-    The `role` is "rows" if any step of any such chain shapes rows.
-    """
-    onward = edges.toDF(*TARGET, "next_table", "next_column", "next_role")
-    role = F.when(F.col("role") == SHAPES_ROWS, SHAPES_ROWS).otherwise(F.col("next_role"))
-    by_length = [edges]
-    while not by_length[-1].isEmpty():
-        longer = by_length[-1].join(onward, TARGET)
-        ends = longer.select(*SOURCE, "next_table", "next_column", role).toDF(*edges.columns)
-        by_length.append(materialize(ends.subtract(stack(by_length)), "lineage"))
-    return (
-        stack(chains.withColumn("hops", F.lit(hops)) for hops, chains in enumerate(by_length, 1))
-        .groupBy(*SOURCE, *TARGET)
-        .agg(F.min("role").alias("role"), F.min("hops").alias("hops"))
-    )
+from orderlake.plans.all_tables import LINEAGE, build_all_tables
+from orderlake.storage.lakehouse import GOLD, Lakehouse
+from orderlake.storage.lineage import TARGET
 
 
 def downstream_of(graph: DataFrame, table: str, column: str) -> DataFrame:
-    """Everything that a change to one column can affect, from the result of `reachable`."""
+    """Everything that a change to one column can affect."""
     return graph.where((F.col("source_table") == table) & (F.col("source_column") == column))
 
 
 def upstream_of(graph: DataFrame, table: str, column: str) -> DataFrame:
-    """Everything that feeds one column, from the result of `reachable`."""
+    """Everything that feeds one column."""
     return graph.where((F.col("target_table") == table) & (F.col("target_column") == column))
 
 
 def lineage_column_graph(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Build the sales, spend and delivery marts, and store which columns feed which.
+    """List each bronze or silver column with every column downstream of it, in all marts.
 
-    There is a row for each bronze or silver column and each column downstream of it. The counts of
-    non-null values at both ends show how much data a dependency carries.
+    The count of non-null values downstream shows how much data a change would affect. The tables
+    are built first only if the lakehouse has no lineage yet.
     """
     lake = lake or Lakehouse.scratch(spark)
-    shop, recorder = CurrentRecords(spark, data_dir), LineageRecorder(lake)
-    for source in (ORDERS, ITEMS, CUSTOMERS):
-        recorder.register(BRONZE, source.raw_table, shop.raw(source))
-    orders, items, customers = recorder.write_all(
-        SILVER, shop.named("latest_orders", "latest_order_items", "latest_customers")
-    )
-    marts = {
-        SALES_DAILY: sales_daily(orders, items),
-        "customer_spend": customer_spend(orders, items, customers),
-        "delivery_performance": delivery_performance(orders, customers),
-    }
-    recorder.write_all(GOLD, marts)
-
-    graph = reachable(recorder.edges())
-    filled = lake.write(GOLD, "column_fill", recorder.filled_rows())
-    for side, end in (("source", SOURCE), ("target", TARGET)):
-        graph = lookup(graph, filled.toDF(*end, f"{side}_filled_rows"), end)
-    return lake.write(GOLD, "column_lineage", graph)
-
-
-def _columns_read(rows: DataFrame) -> set[tuple[str, str]]:
-    """The location and name of each stored column that computing the frame would read."""
-    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
-    scans = (leaves.apply(at) for at in range(leaves.size()))
-    return {
-        (scan.relation().location().rootPaths().mkString(","), column)
-        for scan in scans
-        if scan.getClass().getSimpleName() == "FileSourceScanExec"
-        for column in scan.requiredSchema().fieldNames()
-    }
+    if not lake.stored_table(GOLD, LINEAGE).commits:
+        build_all_tables(lake, data_dir)
+    graph = lake.read(GOLD, LINEAGE)
+    tables = sorted(name for (name,) in graph.select("target_table").distinct().collect())
+    filled = stack(_filled_rows(lake.read(*name.split(".")), name) for name in tables)
+    return lookup(graph, filled, TARGET)
+
+
+def _filled_rows(table: DataFrame, name: str) -> DataFrame:
+    counts = table.agg(*[F.count(column).alias(column) for column in table.columns])
+    per_column = counts.unpivot([], table.columns, "target_column", "target_filled_rows")
+    return per_column.withColumn("target_table", F.lit(name))

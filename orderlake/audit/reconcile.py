@@ -5,34 +5,39 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.bronze.ingest import bronze_table
 from orderlake.functions.measures import MONEY, money_total, or_zero
 from orderlake.operators.joins import lookup, stack
 from orderlake.operators.rules import Validated
+from orderlake.plans.sales_load import ARRIVAL, is_wave_label
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import check_orders
 from orderlake.sources.raw import read_raw
+from orderlake.sources.records import PLACE
 from orderlake.sources.schemas import CUSTOMERS, ORDERS, Source
-from orderlake.storage.lakehouse import GOLD, Lakehouse
+from orderlake.storage.lakehouse import GOLD, SILVER, Lakehouse
 
 TOLERANCE = Decimal("0.01")
 
 
-def reconcile_layers(bronze: DataFrame, silver: Validated, source: Source) -> DataFrame:
+def reconcile_layers(
+    bronze: DataFrame, silver: Validated, source: Source, arrival: str = "record_no"
+) -> DataFrame:
     """Per batch: whether its bronze rows add up to its valid, rejected and superseded ones.
 
     Each of the four is counted on its own, none as a remainder, so a row that silver lost or
-    repeated leaves its batch unbalanced.
+    repeated leaves its batch unbalanced. `arrival` is SQL that orders the records of a key.
     """
     newest = (
         bronze.groupBy(*source.keys)
-        .agg(F.max("record_no").alias("newest"), F.count("*").alias("records"))
+        .agg(F.max(F.expr(arrival)).alias("newest"), F.count("*").alias("records"))
         .where("records > 1")
     )
     fates = {
         "bronze_rows": bronze,
         "valid_rows": silver.valid,
         "rejected_rows": silver.rejected,
-        "duplicate_rows": lookup(bronze, newest, source.keys, "inner").where("record_no < newest"),
+        "duplicate_rows": lookup(bronze, newest, source.keys, "inner").where(f"{arrival} < newest"),
     }
     labelled = stack(
         rows.select("batch_no", F.lit(fate).alias("fate")) for fate, rows in fates.items()
@@ -78,14 +83,17 @@ def reconcile_payments(
 def audit_reconcile(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Account for every order record as kept, quarantined or superseded, and store the proof.
 
-    The lakehouse's silver orders are audited as they stand, or built first if there are none.
+    The lakehouse's silver orders are audited as they stand, or built first if there are none. If
+    the loads keep them, they are audited against the bronze table, files included.
     """
     lake = lake or Lakehouse.scratch(spark)
-    bronze = read_raw(spark, data_dir, ORDERS)
+    bronze, arrival = read_raw(spark, data_dir, ORDERS), "record_no"
+    if is_wave_label(lake.stored_table(SILVER, "orders").last_batch()):
+        bronze, arrival = bronze_table(lake, ORDERS).read(), f"struct({ARRIVAL}, {PLACE})"
     silver = lake.read_validated("orders") or lake.write_validated(
         "orders", check_orders(bronze, read_raw(spark, data_dir, CUSTOMERS))
     )
-    return lake.write(GOLD, "orders_audit", reconcile_layers(bronze, silver, ORDERS))
+    return lake.write(GOLD, "orders_audit", reconcile_layers(bronze, silver, ORDERS, arrival))
 
 
 def payment_reconciliation(

@@ -1,13 +1,21 @@
-"""Which batches and records lie behind each row of the daily sales mart."""
+"""Which batches, files and records lie behind each row of the daily sales mart."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import utc_date
+from orderlake.functions.dates import months_of, utc_date
 from orderlake.functions.measures import MONEY, money_total
+from orderlake.operators.joins import lookup
+from orderlake.plans.full_load import medallion_full_load
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
+from orderlake.sources.landing import SOURCE_FILE
 from orderlake.sources.schemas import ITEMS, ORDERS
+from orderlake.storage.lakehouse import SILVER, Lakehouse
+
+_SALES_TABLES = ("order_items", "orders", "customers")
 
 
 def trace_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -60,3 +68,41 @@ def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = CurrentRecords(spark, data_dir)
     return trace_sales(shop.orders, shop.items)
+
+
+def trace_to_files(lake: Lakehouse, sales_date: date | None = None) -> DataFrame:
+    """The items behind one row of the stored daily sales, or all, with their records' files.
+
+    This reads the silver tables that the loads keep, and for one date only its month.
+    """
+    items, orders, customers = (lake.stored_table(SILVER, name) for name in _SALES_TABLES)
+    file = F.col(SOURCE_FILE)
+    sold, placed = items.read(), orders.read()
+    if sales_date:
+        # Some of the month's items may have moved on since, so they are looked up again by key.
+        on_that_date = F.col("sales_date") == sales_date
+        keys = items.read(months=months_of([sales_date])).where(on_that_date).select("order_id")
+        sold, placed = items.find(keys).where(on_that_date), orders.find(keys)
+    traced = sold.select("sales_date", *ITEMS.keys, "price", file.alias("item_file")).join(
+        placed.select("order_id", "customer_id", file.alias("order_file")), "order_id"
+    )
+    accounts = customers.read().select("customer_id", file.alias("customer_file"))
+    files = ["item_file", "order_file", "customer_file"]
+    return lookup(traced, accounts, ["customer_id"]).select(
+        "sales_date", *ITEMS.keys, "price", *files
+    )
+
+
+def lineage_source_files(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """List each item in the daily sales with the files that gave it, its order and its customer.
+
+    When a figure is questioned, this names the deliveries to look at. The files are loaded first
+    only if the lakehouse's silver tables do not come from a load.
+    """
+    lake = lake or Lakehouse.scratch(spark)
+    tables = [lake.stored_table(SILVER, name) for name in _SALES_TABLES]
+    if not all(table.last_batch() == tables[0].last_batch() != "" for table in tables):
+        medallion_full_load(spark, data_dir, lake)
+    return trace_to_files(lake)

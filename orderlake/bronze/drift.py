@@ -5,7 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import field_at, parse_field, split_fields
+from orderlake.functions.csv_text import (
+    field_at,
+    first_position,
+    parse_field,
+    split_fields,
+    tidy_names,
+)
 from orderlake.operators.joins import lookup
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.headers import read_headers
@@ -30,7 +36,7 @@ def header_drift(
     layouts = read_headers(spark, files).select(
         F.col(SOURCE_FILE).alias("source_file"),
         source_name.alias("source_name"),
-        _tidy_names("header").alias("found"),
+        tidy_names("header").alias("found"),
         declared[source_name].alias("expected"),
     )
     found, expected = F.col("found"), F.col("expected")
@@ -39,7 +45,7 @@ def header_drift(
         "source_name",
         F.array_except(expected, found).alias("missing_columns"),
         F.filter(found, lambda name: ~F.array_contains(expected, name)).alias("unexpected_columns"),
-        F.filter(expected, lambda name, at: _first_position(found, name) != at).alias(
+        F.filter(expected, lambda name, at: first_position(found, name) != at).alias(
             "moved_columns"
         ),
         (found == expected).alias("header_ok"),
@@ -55,9 +61,9 @@ def load_by_header(spark: SparkSession, path: str, source: Source) -> DataFrame:
     files = find_files(spark, path, source.file_pattern)
     headers = read_headers(spark, files, skip_blank_lines=True)
     names = F.col("_names")
-    layouts = headers.select(SOURCE_FILE, _tidy_names("header").alias("_names")).withColumn(
+    layouts = headers.select(SOURCE_FILE, tidy_names("header").alias("_names")).withColumn(
         "_positions",
-        F.transform(F.lit(source.schema.names), lambda name: _first_position(names, name)),
+        F.transform(F.lit(source.schema.names), lambda name: first_position(names, name)),
     )
     records = lookup(read_lines(spark, files), layouts, [SOURCE_FILE])
 
@@ -95,13 +101,3 @@ def bronze_schema_evolution(
     lake = lake or Lakehouse.scratch(spark)
     orders = load_by_header(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS)
     return lake.write(BRONZE, "orders_by_header", orders)
-
-
-def _tidy_names(header: str) -> Column:
-    return F.transform(header, lambda name: F.lower(F.trim(F.replace(name, F.lit("\ufeff")))))
-
-
-def _first_position(names: Column, name: Column) -> Column:
-    """Where a name first occurs, counted from 0; null if it does not."""
-    position = F.array_position(names, name).cast("int")
-    return F.when(position > 0, position - 1)

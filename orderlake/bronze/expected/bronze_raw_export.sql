@@ -35,7 +35,8 @@ sources (name, one_row_per_key) AS (
 )
 SELECT
     'raw_' || name AS table_name,
-    if(one_row_per_key, count(DISTINCT first_field), count(record)) AS row_count
+    if(one_row_per_key, count(DISTINCT first_field), count(record)) AS row_count,
+    count(record) FILTER (WHERE one_row_per_key AND first_field IS NULL) AS keyless_rows
 FROM sources
 LEFT JOIN data_records ON starts_with(file_path, name || '-')
 GROUP BY name, one_row_per_key

@@ -9,7 +9,8 @@ WITH order_lines AS (
             lambda field: nullif(trim(field, '"'), '')
         ) AS fields
     FROM landing_lines
-    WHERE regexp_full_match(file_path, 'orders-[^/]*\.csv') AND trim(line_text, ' ') <> ''
+    WHERE regexp_full_match(file_path, 'orders-[^/]*\.csv')
+        AND regexp_matches(line_text, '[^\x00-\x20]')
     QUALIFY place > 1
 )
 SELECT

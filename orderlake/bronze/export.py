@@ -5,26 +5,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.bronze.events import EVENTS
 from orderlake.bronze.ingest import ingest_folder
-from orderlake.bronze.metadata import BATCH_ID
 from orderlake.concurrency import run_together
-from orderlake.functions.measures import or_zero
+from orderlake.functions.conditions import all_filled
+from orderlake.functions.measures import total
 from orderlake.operators.deduplicate import latest
 from orderlake.operators.joins import lookup, stack
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.landing import SOURCE_FILE
-from orderlake.sources.literal import literal_frame
 from orderlake.sources.raw import raw_path, read_raw
 from orderlake.sources.records import PLACE
-from orderlake.sources.schemas import (
-    BIGINT,
-    CSV_SOURCES,
-    CUSTOMER_FEED,
-    TEXT,
-    WEB_EVENTS,
-    Source,
-    columns,
-)
+from orderlake.sources.schemas import CSV_SOURCES, CUSTOMER_FEED, WEB_EVENTS, Source
 from orderlake.storage.files import read_folders
 from orderlake.storage.lakehouse import BRONZE, Lakehouse
 from orderlake.storage.scratch import scratch_folder
@@ -34,20 +26,21 @@ NUMBERS_PER_FILE = 2**40
 
 
 def number_records(bronze: DataFrame) -> DataFrame:
-    """Add `batch_no` and a `record_no` that rises by delivery, file name and place in the file.
+    """Give the records from files a `record_no` that rises by delivery, file name and place.
 
-    The batch is the delivery in the file's name, or 0 if that is not a number. Each block of a
-    file is numbered on its own, upward from its offset, so the numbers have gaps.
+    Each block of a file is numbered on its own, upward from its offset, so the numbers have gaps.
+    They start above those of the history, which stay.
     """
-    batched = bronze.withColumn("batch_no", or_zero(F.col(BATCH_ID).try_cast("int")))
-    deliveries = batched.select("batch_no", SOURCE_FILE).distinct().collect()
-    files = [name for _, name in sorted(deliveries)]
-    starts = [(name, rank * NUMBERS_PER_FILE) for rank, name in enumerate(files)]
-    ranges = literal_frame(bronze.sparkSession, starts, columns(_source_file=TEXT, _start=BIGINT))
+    landed = bronze.where("record_no IS NULL")
+    # This window sees one row per file.
+    rank = F.row_number().over(Window.orderBy("batch_no", SOURCE_FILE)).cast("bigint")
+    files = landed.select("batch_no", SOURCE_FILE).distinct()
+    ranges = files.select(SOURCE_FILE, (rank * NUMBERS_PER_FILE).alias("_start"))
     block = F.col(PLACE)["block"]
     in_block = F.row_number().over(Window.partitionBy(SOURCE_FILE, block).orderBy(PLACE))
-    ranged = lookup(batched, ranges, [SOURCE_FILE])
-    return ranged.withColumn("record_no", F.col("_start") + block + in_block).drop("_start")
+    ranged = lookup(landed, ranges, [SOURCE_FILE])
+    numbered = ranged.withColumn("record_no", F.col("_start") + block + in_block).drop("_start")
+    return numbered.union(bronze.where("record_no IS NOT NULL"))
 
 
 def as_raw_table(bronze: DataFrame, source: Source) -> DataFrame:
@@ -65,25 +58,31 @@ def as_raw_table(bronze: DataFrame, source: Source) -> DataFrame:
 def export_raw_tables(lake: Lakehouse, data_dir: str) -> DataFrame:
     """Write the nine bronze tables to a new data folder, and count the rows of each.
 
-    The two logs do not land as files, and are written empty.
+    `keyless_rows` counts what a full export leaves out for want of a key. The event log is written
+    too if it has been landed, and the change log is written empty.
     """
     spark = lake.spark
 
     def export(source: Source) -> None:
         if source in CSV_SOURCES:
             rows = as_raw_table(lake.read(BRONZE, source.bronze_table), source)
+        elif source is WEB_EVENTS and lake.table(BRONZE, EVENTS).commits:
+            rows = lake.read(BRONZE, EVENTS).select(*source.schema.names)
         else:
             rows = read_folders(spark, [], source.raw_schema)
         rows.write.parquet(raw_path(data_dir, source))
 
     sources = (*CSV_SOURCES, CUSTOMER_FEED, WEB_EVENTS)
     run_together(spark, [partial(export, source) for source in sources])
-    return stack(
-        read_raw(spark, data_dir, source).agg(
-            F.lit(source.raw_table).alias("table_name"), F.count("*").alias("row_count")
-        )
-        for source in CSV_SOURCES
-    )
+    counts = []
+    for source in CSV_SOURCES:
+        name, size = F.lit(source.raw_table).alias("table_name"), F.count("*")
+        counts.append(read_raw(spark, data_dir, source).agg(name, size.alias("row_count")))
+        if source.keys and not source.batched:
+            keyless = lake.read(BRONZE, source.bronze_table).where(~all_filled(source.keys))
+            counts.append(keyless.agg(name, size.alias("keyless_rows")))
+    sums = [total(column).alias(column) for column in ("row_count", "keyless_rows")]
+    return stack(counts).groupBy("table_name").agg(*sums)
 
 
 def bronze_raw_export(

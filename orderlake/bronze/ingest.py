@@ -1,86 +1,178 @@
 """Landing CSV files as bronze tables. Every record lands, and damaged ones keep their raw text."""
 
-import hashlib
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from orderlake.bronze.metadata import stamp
+from orderlake.bronze.metadata import BATCH_ID, INGESTED_AT, ROW_HASH, stamp
 from orderlake.concurrency import run_together
 from orderlake.functions.conditions import names_where
-from orderlake.functions.csv_text import field_at, parse_field, split_fields
-from orderlake.operators.joins import stack
+from orderlake.functions.csv_text import field_at, first_position, parse_field, split_fields
+from orderlake.functions.measures import or_zero
+from orderlake.operators.joins import lookup, stack
 from orderlake.sources.archive import restore_landing
 from orderlake.sources.landing import SOURCE_FILE, file_names, find_files, load_orders
+from orderlake.sources.literal import literal_frame
+from orderlake.sources.raw import raw_path, read_raw
 from orderlake.sources.records import PLACE, read_lines, read_records
-from orderlake.sources.schemas import CSV_SOURCES, ORDERS, TEXT, Source
+from orderlake.sources.schemas import BIGINT, CSV_SOURCES, INT, ORDERS, TEXT, TIME, Source, columns
 from orderlake.storage.files import base_name
 from orderlake.storage.lakehouse import BRONZE, Lakehouse, quarantine_name
+from orderlake.storage.tables import Table
 
 FIELD_COUNT = "_field_count"
 BAD_COLUMNS = "_bad_columns"
 RAW_RECORD = "_raw_record"
 
+# File name patterns by the name of the source, where they are not `SOURCE-*.csv`.
+Patterns = Mapping[str, str] | None
+
+# What bronze adds to a source's columns. Only records from the history have a `record_no`.
+_METADATA = {
+    "record_no": BIGINT,
+    "batch_no": INT,
+    SOURCE_FILE: TEXT,
+    PLACE: columns(block=BIGINT, position=BIGINT),
+    FIELD_COUNT: INT,
+    RAW_RECORD: TEXT,
+    BAD_COLUMNS: ArrayType(TEXT),
+    BATCH_ID: TEXT,
+    INGESTED_AT: TIME,
+    ROW_HASH: TEXT,
+}
+_LANDED = columns(source_name=TEXT, source_file=TEXT)
+_FILE_LOAD = "files."
+
+logger = logging.getLogger(__name__)
+
+
+def bronze_table(lake: Lakehouse, source: Source) -> Table:
+    """The one table for all records of a source, whether they came as files or as history."""
+    schema = StructType([*source.schema, *columns(**_METADATA)])
+    return lake.table(BRONZE, source.bronze_table, schema)
+
 
 def parse_records(
     records: DataFrame, source: Source, ingested_at: datetime | None = None
 ) -> DataFrame:
-    """Bind raw records to the source's columns by position, and stamp them.
+    """Bind raw records to the source's columns, and stamp them.
 
+    Fields bind by position, or by name if the records have their file's `header` beside them.
     `_bad_columns` names the fields that were unreadable as their type. `_raw_record` keeps the
     text of a record that has such a field or the wrong `_field_count`, and is otherwise null.
     """
-    texts = {name: field_at("_fields", at) for at, name in enumerate(source.schema.names)}
+    names = source.schema.names
+    positions, width = range(len(names)), len(names)
+    if "header" in records.columns:
+        positions = [first_position(F.col("header"), F.lit(name)) for name in names]
+        width = F.size("header")
+    texts = {name: field_at("_fields", at) for name, at in zip(names, positions, strict=True)}
     typed = records.withColumn("_fields", split_fields(F.col("record"))).select(
+        "*",
         *[parse_field(texts[col.name], col.dataType).alias(col.name) for col in source.schema],
-        SOURCE_FILE,
-        PLACE,
         F.size("_fields").alias(FIELD_COUNT),
-        F.col("record").alias(RAW_RECORD),
-        "_fields",
     )
     unreadable = {
         column.name: texts[column.name].isNotNull() & F.isnull(column.name)
         for column in source.schema
         if column.dataType != TEXT
     }
-    is_malformed = (F.col(FIELD_COUNT) != len(source.schema)) | (F.size(BAD_COLUMNS) > 0)
+    is_malformed = (F.col(FIELD_COUNT) != width) | (F.size(BAD_COLUMNS) > 0)
     judged = typed.withColumn(BAD_COLUMNS, names_where(unreadable)).withColumn(
-        RAW_RECORD, F.when(is_malformed, F.col(RAW_RECORD))
+        RAW_RECORD, F.when(is_malformed, F.col("record"))
     )
-    return stamp(judged, ingested_at, list(texts.values())).drop("_fields")
+    numbers = {
+        "record_no": F.lit(None).cast(BIGINT),
+        "batch_no": or_zero(F.col(BATCH_ID).try_cast(INT)),
+    }
+    stamped = stamp(judged, ingested_at, list(texts.values()))
+    return stamped.withColumns(numbers).select(*names, *_METADATA)
 
 
-def ingest_source(
-    lake: Lakehouse, folder: str, source: Source, ingested_at: datetime | None = None
-) -> DataFrame:
-    """Append the source's files that are not in its bronze table yet, and return the table.
+def land_files(
+    lake: Lakehouse,
+    files: Mapping[Source, Sequence[str]],
+    ingested_at: datetime | None = None,
+    headers: DataFrame | None = None,
+) -> list[DataFrame]:
+    """Append the files that have not landed yet to their sources' tables, and return those.
 
-    Files are told apart by name, so a rerun adds nothing.
+    Files are told apart by name, which the small table `landed_files` remembers. With `headers`,
+    a frame of each `_source_file` and its `header`, fields bind by name.
     """
-    table = lake.table(BRONZE, source.bronze_table)
-    files = find_files(lake.spark, folder, source.file_pattern)
-    if table.commits:
-        loaded = {name for (name,) in table.read().select(SOURCE_FILE).distinct().collect()}
-        files = [file for file in files if base_name(file) not in loaded]
-    if files or not table.commits:
-        load_id = hashlib.sha256("/".join(file_names(files)).encode()).hexdigest()[:16]
-        table.append(parse_records(read_records(lake.spark, files), source, ingested_at), load_id)
-    return table.publish()
+    spark, load = lake.spark, _FILE_LOAD + uuid4().hex[:12]
+    tables = {source: bronze_table(lake, source) for source in files}
+    listed = [
+        (source.name, name, path)
+        for source, paths in files.items()
+        for name, path in zip(file_names(paths), paths, strict=True)
+    ]
+    landed = _landed_files(lake, tables)
+    if landed.commits:
+        listing = literal_frame(spark, listed, StructType([*_LANDED]).add("path", TEXT))
+        listed = listing.join(landed.read(), _LANDED.names, "left_anti").collect()
+
+    def append(source: Source, table: Table) -> DataFrame:
+        new = [path for name, _, path in listed if name == source.name]
+        if new or not table.commits:
+            records = read_records(spark, new)
+            records = records if headers is None else lookup(records, headers, [SOURCE_FILE])
+            table.append(parse_records(records, source, ingested_at), load)
+        return table.publish()
+
+    stored = run_together(spark, [partial(append, *pair) for pair in tables.items()])
+    if any(table.has(load) for table in tables.values()):
+        landed.append(literal_frame(spark, [row[:2] for row in listed], _LANDED).coalesce(1), load)
+        landed.publish()
+    return stored
 
 
 def ingest_folder(
     lake: Lakehouse,
     folder: str,
     sources: Sequence[Source] = CSV_SOURCES,
+    patterns: Patterns = None,
     ingested_at: datetime | None = None,
 ) -> list[DataFrame]:
-    """Land a folder's sources side by side, and return their bronze tables in the same order."""
-    loads = [partial(ingest_source, lake, folder, source, ingested_at) for source in sources]
-    return run_together(lake.spark, loads)
+    """Land a folder's sources side by side, and return their bronze tables in the same order.
+
+    A rerun adds nothing. A source whose pattern matches no file is logged as a warning.
+    """
+    wanted = {source.name: source.file_pattern for source in sources} | dict(patterns or {})
+    if len(wanted) > len(sources):
+        raise ValueError(f"There is a pattern for the unknown source {list(wanted)[-1]!r}")
+    files = {source: find_files(lake.spark, folder, wanted[source.name]) for source in sources}
+    for source in sources:
+        if not files[source]:
+            logger.warning("No file in %s matches %s", folder, wanted[source.name])
+    return land_files(lake, files, ingested_at)
+
+
+def ingest_source(
+    lake: Lakehouse, folder: str, source: Source, ingested_at: datetime | None = None
+) -> DataFrame:
+    """Land the new files of one source, and return its bronze table."""
+    return ingest_folder(lake, folder, [source], ingested_at=ingested_at)[0]
+
+
+def ingest_history(lake: Lakehouse, data_dir: str, source: Source) -> Table:
+    """Append the batches of a source's raw table that bronze lacks, and return the table."""
+    table = bronze_table(lake, source)
+    stamps = {
+        SOURCE_FILE: F.lit(base_name(raw_path(data_dir, source))),
+        BATCH_ID: F.col("batch_no").cast("string"),
+        INGESTED_AT: F.current_timestamp(),
+    }
+    records = read_raw(lake.spark, data_dir, source).withColumns(stamps)
+    lake.append_batches(table, records.to(table.schema))
+    table.publish()
+    return table
 
 
 def ingest_report(lake: Lakehouse, sources: Sequence[Source] = CSV_SOURCES) -> DataFrame:
@@ -135,3 +227,15 @@ def bronze_malformed_orders(
     files = find_files(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS.file_pattern)
     malformed = malformed_records(read_lines(spark, files), ORDERS)
     return lake.write(BRONZE, quarantine_name(ORDERS.bronze_table), malformed)
+
+
+def _landed_files(lake: Lakehouse, tables: Mapping[Source, Table]) -> Table:
+    """The list of landed files, completed from bronze where a load stopped before adding to it."""
+    landed = lake.table(BRONZE, "landed_files", _LANDED)
+    listed = set(landed.batches())
+    for source, table in tables.items():
+        for load in table.batches():
+            if load.startswith(_FILE_LOAD) and listed.isdisjoint([load, f"{load}.{source.name}"]):
+                names = table.read_batch(load).select(F.lit(source.name), SOURCE_FILE).distinct()
+                landed.append(names.toDF(*_LANDED.names), f"{load}.{source.name}")
+    return landed

@@ -11,7 +11,8 @@ from orderlake.functions.measures import total
 from orderlake.operators.joins import lookup
 from orderlake.operators.keys import rows_per_key
 from orderlake.sources.archive import restore_landing
-from orderlake.sources.landing import SOURCE_FILE, find_files, read_csv
+from orderlake.sources.landing import SOURCE_FILE, find_files
+from orderlake.sources.records import read_text_fields
 from orderlake.sources.schemas import ORDERS
 
 BATCH_ID = "_batch_id"
@@ -84,7 +85,7 @@ def bronze_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed_order_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = find_files(spark, restore_landing(spark, data_dir, [ORDERS]), ORDERS.file_pattern)
-    return read_csv(spark, files, ORDERS.as_text())
+    return read_text_fields(spark, files, ORDERS)
 
 
 def _as_text(rows: DataFrame, name: str) -> Column:

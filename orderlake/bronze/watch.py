@@ -3,30 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.bronze.metadata import stamp
-from orderlake.sources.landing import CSV_OPTIONS, SOURCE_FILE, source_file
+from orderlake.bronze.ingest import bronze_table, land_files
+from orderlake.sources.landing import SOURCE_FILE
 from orderlake.sources.schemas import ORDERS, Source
-from orderlake.storage.files import escape_glob
-from orderlake.storage.lakehouse import BRONZE, Lakehouse
+from orderlake.storage.files import Files, escape_glob
+from orderlake.storage.lakehouse import Lakehouse
 from orderlake.streaming.replay import replay_files
 from orderlake.streaming.runner import FILE_STREAM_OPTIONS, catch_up
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-def ingest_new_files(lake: Lakehouse, folder: str, source: Source) -> DataFrame:
+
+def ingest_new_files(
+    lake: Lakehouse, folder: str, source: Source, pattern: str | None = None
+) -> DataFrame:
     """Load the source's files that no earlier run has seen, stop, and return the bronze table.
 
-    The stream's checkpoint remembers file names, so a corrected file needs a new name. Records
-    are read as `sources.landing.read_csv` reads them, one per line.
+    The stream delivers the new files, and each micro-batch reads them into the source's schema as
+    any other load does, and into the same table. A corrected file needs a new name.
     """
-    name = f"{source.bronze_table}_arrivals"
-    reader = lake.spark.readStream.options(**CSV_OPTIONS, **FILE_STREAM_OPTIONS)
-    files = reader.schema(source.schema).csv(f"{escape_glob(str(folder))}/{source.file_pattern}")
-    # The pattern also matches a folder with a file's name, whose contents are not deliveries.
-    is_nested = F.col("_metadata.file_path").rlike(rf"/{source.name}-[^/]*\.csv/")
-    records = stamp(files.where(~is_nested).select("*", source_file()))
-    table = lake.table(BRONZE, name, records.schema)
-    catch_up(records, lake.checkpoint_folder(name), table.append)
-    return table.publish()
+    folder = Files(lake.spark, str(folder)).qualified(str(folder))
+
+    def land(arrived: DataFrame, _: int) -> None:
+        # The pattern also matches a folder with a file's name, whose contents are not deliveries.
+        files = [path for (path,) in arrived.collect() if path.rpartition("/")[0] == folder]
+        land_files(lake, {source: files})
+
+    reader = lake.spark.readStream.format("binaryFile").options(**FILE_STREAM_OPTIONS)
+    files = reader.schema(_FILE_SCHEMA).load(
+        f"{escape_glob(folder)}/{pattern or source.file_pattern}"
+    )
+    catch_up(files.select("path"), lake.checkpoint_folder(f"{source.name}_files"), land)
+    return bronze_table(lake, source).publish()
 
 
 def bronze_incremental_ingest(
@@ -37,8 +45,8 @@ def bronze_incremental_ingest(
     Returns the records and distinct orders that bronze holds from each file.
     """
     lake = lake or Lakehouse.scratch(spark)
-    for inbox in replay_files(lake, data_dir, ORDERS, waves):
-        orders = ingest_new_files(lake, inbox, ORDERS)
+    for inbox in replay_files(lake, data_dir, [ORDERS], waves):
+        orders = ingest_new_files(lake, inbox, ORDERS).where("record_no IS NULL")
     return orders.groupBy(F.col(SOURCE_FILE).alias("source_file")).agg(
         F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count")
     )

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import run_together
 from orderlake.operators.deduplicate import latest
 from orderlake.operators.keys import rows_per_key
 from orderlake.operators.sequences import Sequences, least_following, previous
 from orderlake.operators.snapshots import DELETE, INSERT, UPDATE, diff_snapshots
-from orderlake.sources.raw import batch_numbers, read_raw
+from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import (
     ADDRESS_COLUMNS,
     BIGINT,
@@ -106,11 +107,17 @@ def cdc_apply(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None)
 
     Deleted customers stay in the result, marked as such.
     """
-    replica = CustomerReplica(lake or Lakehouse.scratch(spark))
-    replica.seed(latest(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS.keys))
-    feed = read_raw(spark, data_dir, CUSTOMER_FEED)
-    for batch_no in batch_numbers(feed):
-        replica.apply(feed.where(F.col("batch_no") == batch_no), batch_no)
+    lake = lake or Lakehouse.scratch(spark)
+    replica = CustomerReplica(lake)
+    _, batches = run_together(
+        spark,
+        [
+            lambda: replica.seed(latest(read_raw(spark, data_dir, CUSTOMERS), CUSTOMERS.keys)),
+            lambda: lake.split_batches(read_raw(spark, data_dir, CUSTOMER_FEED), replica.table),
+        ],
+    )
+    for batch_no, changes in batches.items():
+        replica.apply(changes, batch_no)
     return replica.table.publish().drop("last_changed_at")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import total
 from orderlake.operators.deduplicate import latest
 from orderlake.operators.joins import stack
+from orderlake.silver.orders import PURCHASED
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import BIGINT, INT, ORDERS, columns
 from orderlake.storage.lakehouse import BRONZE, SILVER, Lakehouse
@@ -27,7 +28,7 @@ class CurrentOrders:
         self.lake = lake
         self.bronze = lake.table(BRONZE, ORDERS.raw_table, ORDERS.raw_schema)
         self.table = lake.keyed_table(
-            SILVER, "current_orders", ORDERS.keys, schema=ORDERS.raw_schema
+            SILVER, "current_orders", ORDERS.keys, schema=ORDERS.raw_schema, month_of=PURCHASED
         )
         self.merges = lake.table(SILVER, "current_orders_merges", MERGE_REPORT_SCHEMA)
         self.withdrawals = lake.table(SILVER, "current_orders_withdrawals")

@@ -10,11 +10,15 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.analytics.sql_reports import run_sql
+from orderlake.audit.row_lineage import trace_to_files
 from orderlake.bronze.drift import header_drift
+from orderlake.bronze.events import EVENTS, ingest_event_files
 from orderlake.bronze.export import export_raw_tables
 from orderlake.bronze.ingest import ingest_folder, ingest_report
+from orderlake.bronze.routing import route_files
 from orderlake.jobs import all_jobs
 from orderlake.plans.full_load import full_load
+from orderlake.plans.incremental import load_new_files
 from orderlake.quality.orders import check_order_files
 from orderlake.quality.profile import profile_csv
 from orderlake.session import build_session
@@ -61,10 +65,20 @@ def _check_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append a landing folder's new files to the nine bronze tables."""
     lake = _lakehouse(spark, args)
-    ingest_folder(lake, args.folder)
+    ingest_folder(lake, args.folder, patterns=dict(args.pattern))
     return ingest_report(lake)
 
 
+def _route(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append a folder's new CSV files to the bronze tables that their headers fit."""
+    return route_files(_lakehouse(spark, args), args.folder)
+
+
+def _ingest_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append a folder's new JSON-lines files to the bronze web events and returns."""
+    return ingest_event_files(_lakehouse(spark, args), args.folder)[EVENTS]
+
+
 def _export_raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the ingested bronze tables to a new data folder, for the jobs to run on."""
     return export_raw_tables(_lakehouse(spark, args), args.data_dir)
@@ -81,7 +95,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _full_load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Carry a landing folder through bronze and silver to the daily sales."""
-    return full_load(_lakehouse(spark, args), args.folder)
+    return full_load(_lakehouse(spark, args), args.folder, dict(args.pattern))
+
+
+def _load_new(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry only a landing folder's new files to the daily sales."""
+    return load_new_files(_lakehouse(spark, args), args.folder, dict(args.pattern))
+
+
+def _trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the items behind one date of the daily sales, with the files that they came from."""
+    return trace_to_files(_lakehouse(spark, args), date.fromisoformat(args.sales_date))
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -124,10 +148,21 @@ def _parser() -> argparse.ArgumentParser:
     add("profile", _profile, "path")
     add("drift", _drift, "folder")
     add("check-orders", _check_orders, "orders", "customers")
-    on_lake = [
+    by_name = [
         add("ingest", _ingest, "folder"),
-        add("export-raw", _export_raw, "data_dir"),
         add("full-load", _full_load, "folder"),
+        add("load-new", _load_new, "folder"),
+    ]
+    for sub in by_name:
+        sub.add_argument(
+            "--pattern", type=_setting, action="append", default=[], metavar="SOURCE=PATTERN"
+        )
+    on_lake = [
+        *by_name,
+        add("route", _route, "folder"),
+        add("ingest-events", _ingest_events, "folder"),
+        add("export-raw", _export_raw, "data_dir"),
+        add("trace", _trace, "sales_date"),
         add("compact", _compact, "layer", "table"),
     ]
     sql, run = add("sql", _sql, "statement"), add("run", _run, "job", "data_dir")

@@ -50,6 +50,17 @@ def field_at(fields: Column | str, position: Column | int) -> Column:
     return empty_to_null(F.get(fields, position))
 
 
+def tidy_names(header: Column | str) -> Column:
+    """A header's names in lower case, without padding or a byte-order mark."""
+    return F.transform(header, lambda name: F.lower(F.trim(F.replace(name, F.lit("\ufeff")))))
+
+
+def first_position(names: Column, name: Column) -> Column:
+    """Where a name first occurs, counted from 0; null if it does not."""
+    position = F.array_position(names, name).cast("int")
+    return F.when(position > 0, position - 1)
+
+
 def parse_field(text: Column, data_type: DataType) -> Column:
     """A field's text as a value of the declared type; null if it is unreadable."""
     return parse_utc(text) if isinstance(data_type, TimestampType) else text.try_cast(data_type)

@@ -1,6 +1,7 @@
 """Dates and durations in UTC, whatever the time zone of the session."""
 
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def month_number(day: Column) -> Column:
+    """A date's month as the number yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def months_of(days: Iterable[date]) -> list[int]:
+    """The `month_number` of each of some dates, once."""
+    return sorted({day.year * 100 + day.month for day in days})
+
+
 def in_micros(span: timedelta) -> int:
     """A span as whole microseconds, the unit of `unix_micros`."""
     return span // timedelta(microseconds=1)

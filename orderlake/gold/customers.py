@@ -1,13 +1,14 @@
 """The customer dimension and the lifetime spend of each person."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money_total, or_zero, ratio, total
 from orderlake.operators.joins import stack
+from orderlake.operators.keys import surrogate_key
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
-from orderlake.sources.raw import batch_numbers, read_raw
+from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import BIGINT, CUSTOMERS, FLAG, INT, ORDERS, TEXT, columns
 from orderlake.storage.lakehouse import GOLD, Lakehouse
 from orderlake.storage.tables import KeyedTable
@@ -23,10 +24,6 @@ DIMENSION_SCHEMA = columns(
     record_no=BIGINT,
 )
 
-# Each load draws its surrogate keys from a range of its own, dealt out over independent lanes.
-KEYS_PER_LOAD = 10**12
-KEY_LANES = 100_003
-
 
 def customer_spend(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
     """Per person: orders and spend, freight included, over all the accounts that are now theirs."""
@@ -91,9 +88,10 @@ def load_customer_dimension(
     is_new = F.isnull("customer_key")
     is_newer = F.col("arrived") > details
     changed = arrivals.join(stored, "customer_id", "left").where(is_new | is_newer)
+    new_key = surrogate_key(dimension.keys, len(dimension.batches()))
     members = changed.select(
         "customer_id",
-        F.coalesce("customer_key", _surrogate_key(len(dimension.batches()))).alias("customer_key"),
+        F.coalesce("customer_key", new_key).alias("customer_key"),
         "arrived.customer_unique_id",
         "arrived.customer_state",
         F.coalesce("first_batch", F.lit(batch_no)).alias("first_batch"),
@@ -120,18 +118,11 @@ def gold_customer_dimension(
 
     Facts can hold those keys, even for customers whose own record has not come yet.
     """
-    dimension = open_customer_dimension(lake or Lakehouse.scratch(spark))
-    customers, orders = read_raw(spark, data_dir, CUSTOMERS), read_raw(spark, data_dir, ORDERS)
-    for batch_no in batch_numbers(customers, orders):
-        in_batch = F.col("batch_no") == batch_no
-        load_customer_dimension(
-            dimension, customers.where(in_batch), orders.where(in_batch), batch_no
-        )
+    lake = lake or Lakehouse.scratch(spark)
+    dimension = open_customer_dimension(lake)
+    ordering = read_raw(spark, data_dir, ORDERS).select("customer_id", "batch_no")
+    mentions = stack([read_raw(spark, data_dir, CUSTOMERS), ordering])
+    is_order = F.isnull("record_no")
+    for batch_no, batch in lake.split_batches(mentions, dimension).items():
+        load_customer_dimension(dimension, batch.where(~is_order), batch.where(is_order), batch_no)
     return dimension.publish().drop("record_no")
-
-
-def _surrogate_key(load_no: int) -> Column:
-    """A key that no other row or load gets, found without numbering all rows in one task."""
-    lane = F.pmod(F.xxhash64("customer_id"), F.lit(KEY_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy("customer_id")).cast("bigint")
-    return place * KEY_LANES + lane + load_no * KEYS_PER_LOAD

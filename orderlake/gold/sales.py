@@ -1,22 +1,30 @@
-"""The daily sales mart, built in full or refreshed for the dates that a batch touches."""
+"""The daily sales mart, built in full or adjusted for the orders that a batch touches."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from orderlake.functions.dates import utc_date
 from orderlake.functions.measures import money_total
 from orderlake.operators.deduplicate import latest
-from orderlake.operators.joins import lookup, matching_few, stack
+from orderlake.operators.joins import stack, thin_out
 from orderlake.silver.current import CurrentRecords
 from orderlake.silver.orders import PURCHASED
-from orderlake.sources.raw import batch_numbers, read_raw
-from orderlake.sources.schemas import ITEMS, ORDERS
+from orderlake.sources.raw import batch_numbers
+from orderlake.sources.schemas import BIGINT, DATE, ITEMS, ORDERS, columns
 from orderlake.storage.lakehouse import GOLD, Lakehouse
-from orderlake.storage.scratch import materialize
-from orderlake.storage.tables import KeyedTable
+from orderlake.storage.tables import Batch, KeyedTable
 
-SALES_DAILY = "sales_daily"
+SALES_DAILY, SALES_KEYS = "sales_daily", ["sales_date"]
 MEASURES = ("order_count", "item_count", "gross_revenue")
+SALES_SCHEMA = columns(
+    sales_date=DATE, order_count=BIGINT, item_count=BIGINT, gross_revenue=DecimalType(18, 2)
+)
+
+
+def open_sales_daily(lake: Lakehouse) -> KeyedTable:
+    """The stored mart, as every job that writes it declares it."""
+    return lake.keyed_table(GOLD, SALES_DAILY, SALES_KEYS, schema=SALES_SCHEMA)
 
 
 def order_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -44,31 +52,55 @@ def sales_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def refresh_sales_daily(
-    mart: KeyedTable, order_records: DataFrame, item_records: DataFrame, batch_no: int
-) -> None:
-    """Bring a mart of the earlier batches up to `batch_no`, recomputing only the touched dates.
+def dated_item_sales(items: DataFrame, sign: str | None = None) -> DataFrame:
+    """The mart's measures from items that have a `sales_date`, each counted times its `sign`."""
+    weight = F.col(sign) if sign else F.lit(1)
+    per_order = items.groupBy("sales_date", "order_id", weight.alias("order_count")).agg(
+        F.sum(weight).alias("item_count"), F.sum(weight * F.col("price")).alias("gross_revenue")
+    )
+    return per_order.groupBy("sales_date").agg(*_sums())
+
+
+def adjust_sales_daily(mart: KeyedTable, differences: DataFrame, batch: Batch) -> None:
+    """Add signed measures to their dates, and delete the dates that are left without items."""
+    both = stack([differences.withColumn("is_touched", F.lit(True)), mart.read()])
+    adjusted = both.groupBy("sales_date").agg(*_sums(), F.max("is_touched").alias("is_touched"))
+    mart.merge(adjusted.where("is_touched"), batch, delete_where=F.col("item_count") == 0)
+
 
-    A date is touched if an order with a record or an item in the batch was ever dated to it, which
-    covers both ends of a move. Dates that are left without items are deleted.
+def refresh_sales_daily(mart: KeyedTable, orders: DataFrame, items: DataFrame) -> None:
+    """Bring the mart up to the newest batch of the order and item records.
+
+    Orders with a new record are taken out as they were and put in as they are. However many batches
+    are new, the history is scanned once, and hardly more than those orders is shuffled. A mart that
+    does not come from an earlier refresh is first built from all batches but the newest.
     """
-    if mart.has(batch_no):
+    newest = max(batch_numbers(orders, items), default=0)
+    if not mart.last_batch():
+        is_earlier = F.col("batch_no") < newest
+        history = sales_daily(
+            latest(orders.where(is_earlier), ORDERS.keys), latest(
+                items.where(is_earlier), ITEMS.keys
+            )
+        )
+        mart.replace(history, f"{len(mart.commits)}-{newest - 1}")
+    done = int(mart.last_batch().partition("-")[2])
+    if done >= newest:
         return
-    orders, items = (
-        records.where(F.col("batch_no") <= batch_no) for records in (order_records, item_records)
-    )
-    in_batch = stack([orders, items]).where(F.col("batch_no") == batch_no)
-    dated = orders.withColumn("sales_date", utc_date(PURCHASED))
-    touched = matching_few(dated, in_batch, ["order_id"]).select("sales_date").dropna()
-    dates = materialize(touched.distinct(), "touched-dates")
-    on_those_dates = lookup(dated, dates, ["sales_date"], "left_semi").select("order_id")
-    affected = materialize(on_those_dates, "affected-orders")
-    recomputed = sales_daily(
-        latest(matching_few(orders, affected, ["order_id"]), ORDERS.keys),
-        latest(matching_few(items, affected, ["order_id"]), ITEMS.keys),
-    )
-    refreshed = dates.join(recomputed, "sales_date", "left")
-    mart.merge(refreshed, batch_no, delete_where=F.isnull("item_count"))
+
+    is_new = F.col("batch_no") > done
+    touched = stack(records.where(is_new).select("order_id") for records in (orders, items))
+    signs = F.explode(F.when(is_new, F.lit([1])).otherwise(F.lit([-1, 1])))
+
+    def before_and_after(records: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        # An untouched order that passes the thinning cancels itself out.
+        signed = thin_out(records, touched, ["order_id"]).withColumn("sign", signs)
+        return latest(signed, [*keys, "sign"])
+
+    dates = before_and_after(orders, ORDERS.keys).withColumn("sales_date", utc_date(PURCHASED))
+    sold = before_and_after(items, ITEMS.keys).join(dates, ["order_id", "sign"])
+    differences = dated_item_sales(sold.where("sales_date IS NOT NULL"), "sign")
+    adjust_sales_daily(mart, differences, f"{len(mart.commits)}-{newest}")
 
 
 def gold_sales_daily(
@@ -77,38 +109,9 @@ def gold_sales_daily(
     """Store the orders, items and revenue of each day, replacing the earlier table."""
     shop = CurrentRecords(spark, data_dir)
     lake = lake or Lakehouse.scratch(spark)
-    return lake.write(GOLD, SALES_DAILY, sales_daily(shop.orders, shop.items))
+    return lake.write(GOLD, SALES_DAILY, sales_daily(shop.orders, shop.items), SALES_KEYS)
 
 
-def gold_incremental_refresh(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
-) -> DataFrame:
-    """Update the stored daily sales, and mark what the newest batch did to each date.
-
-    A mart that does not exist yet is first built from all batches but the newest.
-    """
-    lake = lake or Lakehouse.scratch(spark)
-    orders, items = read_raw(spark, data_dir, ORDERS), read_raw(spark, data_dir, ITEMS)
-    batches = batch_numbers(orders, items)
-    newest = max(batches, default=0)
-    mart = lake.keyed_table(GOLD, SALES_DAILY, ["sales_date"])
-    if not mart.commits:
-        is_earlier = F.col("batch_no") < newest
-        history = sales_daily(
-            latest(orders.where(is_earlier), ORDERS.keys),
-            latest(items.where(is_earlier), ITEMS.keys),
-        )
-        mart.replace(history, newest - 1)
-    for batch_no in batches:
-        if batch_no > int(mart.batches()[-1]):
-            refresh_sales_daily(mart, orders, items, batch_no)
-
-    measures = F.struct(*MEASURES)
-    before = mart.read(before=newest).select("sales_date", measures.alias("before"))
-    state = (
-        F.when(F.isnull("before"), "new")
-        .when(measures == F.col("before"), "same")
-        .otherwise("changed")
-    )
-    compared = mart.publish().join(before, "sales_date", "left")
-    return compared.withColumn("refresh_state", state).drop("before")
+def _sums() -> list[Column]:
+    counts = [F.sum(name).alias(name) for name in ("order_count", "item_count")]
+    return [*counts, money_total("gross_revenue").alias("gross_revenue")]

@@ -24,7 +24,9 @@ def latest_per_group(rows: DataFrame, keys: Sequence[str], order: Column | str)
     return rows.groupBy(*keys).agg(*values).select(*rows.columns) if values else rows.distinct()
 
 
-def latest(records: DataFrame, keys: Sequence[str], order: str = ARRIVAL_ORDER) -> DataFrame:
+def latest(
+    records: DataFrame, keys: Sequence[str], order: Column | str = ARRIVAL_ORDER
+) -> DataFrame:
     """The latest record of each key. Records with a null in the key are left out."""
     return latest_per_group(records.where(all_filled(keys)), keys, order)
 
@@ -34,12 +36,10 @@ def deduplicate(
 ) -> DataFrame:
     """The latest record of each key, plus every record without a key, for validation to reject.
 
-    Records are compared by each column of `order_by` in turn, and nulls lose. They are kept whole,
-    which is quicker than `latest` when all columns are wanted.
+    Records are compared by each column of `order_by` in turn, and nulls lose.
     """
-    values = F.struct(*[name for name in records.columns if name not in keys])
-    keyed = records.where(all_filled(keys)).groupBy(*keys)
-    winners = keyed.agg(F.max_by(values, F.struct(*order_by)).alias("_row")).select(*keys, "_row.*")
+    is_numbered = tuple(order_by) == (ARRIVAL_ORDER,)
+    winners = latest(records, keys, ARRIVAL_ORDER if is_numbered else F.struct(*order_by))
     return records.where(~all_filled(keys)).unionByName(winners)
 
 

@@ -6,12 +6,23 @@ table to one row per key, so no join or task ever sees all rows of a hot key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 from orderlake.functions.measures import or_zero, total
 
+# Each load draws its surrogate keys from a range of its own, dealt out over independent lanes.
+KEYS_PER_LOAD = 10**12
+KEY_LANES = 100_003
+
+
+def surrogate_key(ids: Sequence[str], load_no: int) -> Column:
+    """A positive key that no other row or load gets, found without numbering rows in one task."""
+    lane = F.pmod(F.xxhash64(*ids), F.lit(KEY_LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*ids)).cast("bigint")
+    return place * KEY_LANES + lane + load_no * KEYS_PER_LOAD
+
 
 def rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys, each with its `row_count`."""

@@ -1,6 +1,7 @@
 """Building every silver table, and then every gold mart from them, in one resumable run.
 
-The marts of this run read the stored silver tables, so they leave out quarantined rows.
+The marts of this run read the stored silver tables, so they leave out quarantined rows. Each step
+logs which columns it read for which, and the last one stores the whole graph.
 """
 
 from collections.abc import Callable
@@ -11,6 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderlake.concurrency import run_together
 from orderlake.gold.customers import customer_spend
@@ -18,9 +20,10 @@ from orderlake.gold.delivery import delivery_performance, freight_by_distance
 from orderlake.gold.orders import order_backlog, order_fact
 from orderlake.gold.payments import payment_mix
 from orderlake.gold.products import product_sales, return_rate
-from orderlake.gold.sales import sales_daily
+from orderlake.gold.sales import SALES_KEYS, sales_daily
 from orderlake.gold.sellers import seller_scorecard
 from orderlake.gold.web import web_events_daily
+from orderlake.silver.current import CurrentRecords
 from orderlake.silver.customers import silver_customers
 from orderlake.silver.items import silver_order_items
 from orderlake.silver.orders import silver_orders
@@ -34,6 +37,7 @@ from orderlake.silver.web_events import silver_web_events
 from orderlake.sources.literal import literal_frame
 from orderlake.sources.schemas import BIGINT, TEXT, TIME, columns
 from orderlake.storage.lakehouse import GOLD, SILVER, Lakehouse
+from orderlake.storage.lineage import EDGE_SCHEMA, RecordingLakehouse, reachable
 
 # Each silver table, with the job that writes it from the raw tables.
 SILVER_JOBS = {
@@ -65,6 +69,11 @@ MARTS = {
     web_events_daily: ("web_events",),
 }
 
+# The unvalidated copies that SQL reports make. A run renews those that the lakehouse has.
+REPORT_TABLES = ("latest_orders", "latest_order_items", "latest_order_reviews", "latest_customers")
+
+LINEAGE = "column_lineage"
+
 LOG_SCHEMA = columns(
     run_id=TEXT,
     layer=TEXT,
@@ -74,6 +83,7 @@ LOG_SCHEMA = columns(
     started_at=TIME,
     ended_at=TIME,
     error=TEXT,
+    edges=ArrayType(EDGE_SCHEMA),
 )
 
 
@@ -86,19 +96,21 @@ class RunLog:
         self.table = lake.table(GOLD, "run_log", LOG_SCHEMA)
         self._writing = Lock()
 
-    def run_step(self, layer: str, name: str, build: Callable[[], object]) -> None:
+    def run_step(self, layer: str, name: str, build: Callable[[Lakehouse], object]) -> None:
         """Build a table unless this run already has, and log how that went."""
         step = f"{self.run_id}.{layer}.{name}"
         if self.table.has(step):
             return
         entry = {"layer": layer, "table_name": name, "started_at": datetime.now(UTC)}
+        recorder = RecordingLakehouse(self.lake)
         try:
-            build()
+            with recorder.seeing_through_scratch():
+                build(recorder)
             row_count = self.lake.read(layer, name).count()
         except Exception as error:
             self._log(f"{step}.{uuid4().hex}", **entry, status="failed", error=str(error))
             raise
-        self._log(step, **entry, status="done", row_count=row_count)
+        self._log(step, **entry, status="done", row_count=row_count, edges=recorder.edges)
 
     def entries(self) -> DataFrame:
         return self.table.publish().where(F.col("run_id") == self.run_id)
@@ -110,7 +122,7 @@ class RunLog:
             self.table.append(row, batch)
 
 
-def build_all_tables(lake: Lakehouse, data_dir: str, run_id: str) -> DataFrame:
+def build_all_tables(lake: Lakehouse, data_dir: str, run_id: str = "initial") -> DataFrame:
     """Build the silver layer and then the gold layer, and return the run's log.
 
     The tables of a layer are built side by side. If one fails, the others of its layer still
@@ -118,15 +130,25 @@ def build_all_tables(lake: Lakehouse, data_dir: str, run_id: str) -> DataFrame:
     """
     spark, log = lake.spark, RunLog(lake, run_id)
 
-    def build_mart(mart: Callable[..., DataFrame]) -> None:
-        lake.write(GOLD, mart.__name__, mart(*[lake.read(SILVER, name) for name in MARTS[mart]]))
+    def build_mart(mart: Callable[..., DataFrame], target: Lakehouse) -> None:
+        rows = mart(*[lake.read(SILVER, name) for name in MARTS[mart]])
+        target.write(GOLD, mart.__name__, rows, SALES_KEYS if mart is sales_daily else ())
+
+    def renew(name: str, target: Lakehouse) -> None:
+        target.write_all(SILVER, CurrentRecords(spark, data_dir).named(name))
 
+    copies = [name for name in REPORT_TABLES if lake.table(SILVER, name).commits]
+    silver = {name: partial(job, spark, data_dir) for name, job in SILVER_JOBS.items()}
     layers = {
-        SILVER: {name: partial(job, spark, data_dir, lake) for name, job in SILVER_JOBS.items()},
+        SILVER: silver | {name: partial(renew, name) for name in copies},
         GOLD: {mart.__name__: partial(build_mart, mart) for mart in MARTS},
     }
     for layer, steps in layers.items():
         run_together(spark, [partial(log.run_step, layer, *step) for step in steps.items()])
+    graph = lake.table(GOLD, LINEAGE)
+    if not graph.has(run_id):
+        graph.replace(reachable(log.entries().select(F.inline("edges"))), run_id)
+    graph.publish()
     return log.entries()
 
 

@@ -2,51 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.bronze.ingest import ingest_folder
-from orderlake.bronze.metadata import ROW_HASH
-from orderlake.concurrency import run_together
-from orderlake.gold.sales import SALES_DAILY, sales_daily
-from orderlake.operators.deduplicate import deduplicate
-from orderlake.operators.rules import ForeignKey, check, key_rules
-from orderlake.silver.customers import standardize_customers
-from orderlake.silver.items import price_rule, standardize_items
-from orderlake.silver.orders import PURCHASED, order_rules, standardize_orders
+from orderlake.bronze.ingest import Patterns, ingest_folder
+from orderlake.plans.sales_load import SALES_SOURCES, SalesLoad
 from orderlake.sources.archive import restore_landing
-from orderlake.sources.landing import SOURCE_FILE
-from orderlake.sources.schemas import CUSTOMERS, ITEMS, ORDERS, Source
-from orderlake.storage.lakehouse import GOLD, Lakehouse
+from orderlake.storage.lakehouse import Lakehouse
 
-SALES_SOURCES = (CUSTOMERS, ORDERS, ITEMS)
 
-
-def full_load(lake: Lakehouse, folder: str) -> DataFrame:
+def full_load(lake: Lakehouse, folder: str, patterns: Patterns = None) -> DataFrame:
     """Land the folder's new customers, orders and items files, and rebuild silver and gold.
 
     Bronze takes each file once and the other tables are replaced, so the run can be repeated after
     a stop at any point. Returns the gold daily sales table.
     """
-    customers, orders, items = ingest_folder(lake, folder, SALES_SOURCES)
-    checked_customers = check(
-        standardize_customers(_from_last_file(customers, CUSTOMERS)), key_rules(CUSTOMERS.keys)
-    )
-    checked_orders = check(
-        standardize_orders(_from_last_file(orders, ORDERS, PURCHASED, "customer_id")),
-        order_rules(customers),
-    )
-    _, (valid_orders, _) = run_together(
-        lake.spark,
-        [
-            lambda: lake.write_validated("customers", checked_customers),
-            lambda: lake.write_validated("orders", checked_orders),
-        ],
-    )
-    order_rule = ForeignKey("no_valid_order", "order_id", valid_orders)
-    checked_items = check(
-        standardize_items(_from_last_file(items, ITEMS, "price")),
-        [*key_rules(ITEMS.keys), order_rule, price_rule()],
-    )
-    valid_items = lake.write_validated("order_items", checked_items).valid
-    return lake.write(GOLD, SALES_DAILY, sales_daily(valid_orders, valid_items))
+    ingest_folder(lake, folder, SALES_SOURCES, patterns)
+    return SalesLoad(lake).rebuild()
 
 
 def medallion_full_load(
@@ -54,12 +23,7 @@ def medallion_full_load(
 ) -> DataFrame:
     """Go from CSV deliveries to the daily sales table in one call, storing every layer.
 
-    This is the first load of a lakehouse, and the simplest one to repeat while the data is small.
+    This is the first load of a lakehouse. The incremental loads carry on from its tables.
     """
     folder = restore_landing(spark, data_dir, SALES_SOURCES)
     return full_load(lake or Lakehouse.scratch(spark), folder)
-
-
-def _from_last_file(records: DataFrame, source: Source, *tie_breaks: str) -> DataFrame:
-    """Deduplicate by file name, which sorts by delivery. The hash settles any remaining tie."""
-    return deduplicate(records, source.keys, [SOURCE_FILE, *tie_breaks, ROW_HASH])

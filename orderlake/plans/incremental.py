@@ -1,148 +1,79 @@
-"""Carrying each new batch through bronze, silver and gold, ending where a full load would.
-
-A batch rewrites only the orders that it touches: those with a new order or item record, and those
-that a newly arrived customer releases from quarantine. Every table takes a batch once and can be
-read as it was before it, so a run that stops between any two writes resumes at the next.
-"""
-
-from datetime import UTC, datetime
-from functools import partial
+"""Carrying new batches and files through all three layers, ending where a full load would."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.concurrency import run_staggered, run_together
-from orderlake.functions.dates import utc_date
-from orderlake.functions.measures import money_total
-from orderlake.gold.sales import SALES_DAILY, sales_daily
-from orderlake.operators.deduplicate import latest
-from orderlake.operators.joins import lookup, matching, stack
-from orderlake.operators.rules import NotNull, check, key_rules
-from orderlake.silver.customers import standardize_customers
-from orderlake.silver.items import price_rule, standardize_items
-from orderlake.silver.orders import PURCHASED, order_rules, standardize_orders
-from orderlake.sources.literal import literal_frame
+from orderlake.bronze.ingest import Patterns, ingest_folder
+from orderlake.gold.sales import MEASURES, open_sales_daily, refresh_sales_daily
+from orderlake.plans.sales_load import SALES_SOURCES, SalesLoad, is_wave_label
 from orderlake.sources.raw import read_raw
-from orderlake.sources.schemas import CUSTOMERS, DATE, INT, ITEMS, ORDERS, TIME, columns
-from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
-from orderlake.storage.scratch import materialize
-from orderlake.storage.validated import ValidatedTable
-
-LEDGER_SCHEMA = columns(batch_no=INT, finished_at=TIME)
-
+from orderlake.sources.schemas import ITEMS, ORDERS
+from orderlake.storage.lakehouse import Lakehouse
+from orderlake.streaming.replay import replay_files
 
-class IncrementalLoad:
-    """The tables of the incremental sales run, and the steps that advance them by one batch."""
 
-    def __init__(self, lake: Lakehouse):
-        self.lake = lake
-        self.bronze_customers, self.bronze_orders, self.bronze_items = (
-            lake.table(BRONZE, source.raw_table, source.raw_schema)
-            for source in (CUSTOMERS, ORDERS, ITEMS)
-        )
-        self.customers = lake.keyed_table(SILVER, "customers", CUSTOMERS.keys, version="record_no")
-        self.orders = ValidatedTable(lake, "orders", ORDERS.keys, ORDERS.raw_schema)
-        # An item carries its order's sales date, so that gold can be adjusted from items alone.
-        items = standardize_items(self.bronze_items.read())
-        item_schema = items.withColumn("sales_date", F.lit(None).cast(DATE)).schema
-        self.items = ValidatedTable(lake, "order_items", ITEMS.keys, item_schema)
-        mart_schema = sales_daily(self.bronze_orders.read(), items).schema
-        self.sales = lake.keyed_table(GOLD, SALES_DAILY, ["sales_date"], schema=mart_schema)
-        self.ledger = lake.table(GOLD, "finished_batches", LEDGER_SCHEMA)
+def load_new_files(lake: Lakehouse, folder: str, patterns: Patterns = None) -> DataFrame:
+    """Carry a landing folder's new customers, orders and items files to the daily sales.
 
-    def run(self, customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-        """Process the batches of the raw records that are not finished yet; return the mart.
+    Returns that table. Without new files, nothing is written.
+    """
+    ingest_folder(lake, folder, SALES_SOURCES, patterns)
+    return SalesLoad(lake).advance()
 
-        A batch must be complete when it is first seen. Late records belong in a later batch.
-        """
-        bronze = {
-            self.bronze_customers: customers,
-            self.bronze_orders: orders,
-            self.bronze_items: items,
-        }
-        spark = self.lake.spark
-        begun = max(map(int, self.customers.batches()), default=None)
-        appends = [partial(self.lake.append_batches, *load, begun) for load in bronze.items()]
-        run_together(spark, appends)
-        batches = sorted({int(batch) for table in bronze for batch in table.batches()})
-        steps = [self._merge_customers, self._merge_orders, self._merge_items, self._finish]
-        run_staggered(spark, steps, [batch for batch in batches if not self.ledger.has(batch)])
-        self.lake.publish(
-            *bronze, self.customers, *self.orders.sides, *self.items.sides, self.sales, self.ledger
-        )
-        return self.sales.read()
 
-    def _merge_customers(self, batch_no: int) -> None:
-        arrived = latest(self.bronze_customers.read_batch(batch_no), CUSTOMERS.keys)
-        self.customers.merge(standardize_customers(arrived), batch_no)
+def medallion_incremental_run(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Bring all three layers up to the newest batch, and return the daily sales.
 
-    def _merge_orders(self, batch_no: int) -> None:
-        arrived = standardize_orders(self.bronze_orders.read_batch(batch_no))
-        released = matching(
-            self.orders.quarantine.read(before=batch_no),
-            self.bronze_customers.read_batch(batch_no),
-            CUSTOMERS.keys,
-        )
-        touched = _order_ids(arrived, released, self.bronze_items.read_batch(batch_no))
-        candidates = materialize(self.orders.candidates(arrived, touched, batch_no), "orders")
-        customers = self.bronze_customers.find(candidates.select("customer_id"))
-        rules = order_rules(customers.where(F.col("batch_no") <= batch_no))
-        self.orders.merge(check(candidates, rules), batch_no)
+    This is the routine load: it rewrites only the orders that the new batches touch. A table's
+    batch must be complete when it is first seen.
+    """
+    load = SalesLoad(lake or Lakehouse.scratch(spark))
+    load.take_history(data_dir)
+    return load.advance()
 
-    def _merge_items(self, batch_no: int) -> None:
-        arrived = standardize_items(self.bronze_items.read_batch(batch_no))
-        touched = _order_ids(arrived, *[side.read_batch(batch_no) for side in self.orders.sides])
-        dates = self.orders.valid.read_batch(batch_no).select(
-            "order_id", utc_date(PURCHASED).alias("sales_date")
-        )
-        candidates = lookup(self.items.candidates(arrived, touched, batch_no), dates, ORDERS.keys)
-        rules = [*key_rules(ITEMS.keys), NotNull("no_valid_order", "sales_date"), price_rule()]
-        self.items.merge(check(candidates, rules), batch_no)
 
-    def _finish(self, batch_no: int) -> None:
-        self._adjust_sales(batch_no)
-        finished = literal_frame(self.lake.spark, [(batch_no, datetime.now(UTC))], LEDGER_SCHEMA)
-        self.ledger.append(finished, batch_no)
+def medallion_history_then_files(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, waves: int = 2
+) -> DataFrame:
+    """Load the history in one pass, then carry the CSV deliveries through the same tables in waves.
 
-    def _adjust_sales(self, batch_no: int) -> None:
-        """Take the touched orders out of their old dates, and put them into their new ones."""
-        touched = _order_ids(*[side.read_batch(batch_no) for side in self.items.sides])
-        sign = F.col("sign")
-        items = stack(
-            [
-                self.items.valid.find(touched, before=batch_no).withColumn("sign", F.lit(-1)),
-                self.items.valid.read_batch(batch_no).withColumn("sign", F.lit(1)),
-            ]
-        )
-        changes = items.groupBy("sales_date", "order_id", sign).agg(
-            sign.alias("order_count"),
-            F.sum(sign).alias("item_count"),
-            money_total(sign * F.col("price")).alias("gross_revenue"),
-        )
-        adjusted = (
-            stack([changes, self.sales.read()])
-            .groupBy("sales_date")
-            .agg(
-                F.sum("order_count").alias("order_count"),
-                F.sum("item_count").alias("item_count"),
-                money_total("gross_revenue").alias("gross_revenue"),
-                F.count(sign).alias("changes"),
-            )
-            .where("changes > 0")
-        )
-        self.sales.merge(adjusted, batch_no, delete_where=F.col("item_count") == 0)
+    This is how a shop starts out: a backfill, and after that only what is new. A record from a
+    file replaces one from the history. Returns the daily sales.
+    """
+    lake = lake or Lakehouse.scratch(spark)
+    load = SalesLoad(lake)
+    load.take_history(data_dir)
+    if not load.ledger.commits:
+        load.rebuild()
+    for inbox in replay_files(lake, data_dir, SALES_SOURCES, waves):
+        load_new_files(lake, inbox)
+    return spark.table(load.sales.name)
 
 
-def medallion_incremental_run(
+def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, lake: Lakehouse | None = None
 ) -> DataFrame:
-    """Bring all three layers up to the newest batch, and return the daily sales.
+    """Update the stored daily sales, and mark what the last batch did to each date.
 
-    This is the routine load: it rewrites only the orders that the new batches touch.
+    A mart that the loads keep is advanced through silver, and so stays without rejected rows.
+    Otherwise it counts every order, and is first built from all batches but the newest if need be.
     """
-    records = [read_raw(spark, data_dir, source) for source in (CUSTOMERS, ORDERS, ITEMS)]
-    return IncrementalLoad(lake or Lakehouse.scratch(spark)).run(*records)
-
-
-def _order_ids(*tables: DataFrame) -> DataFrame:
-    return stack(table.select("order_id") for table in tables)
+    lake = lake or Lakehouse.scratch(spark)
+    mart = open_sales_daily(lake)
+    if is_wave_label(mart.last_batch()):
+        medallion_incremental_run(spark, data_dir, lake)
+        mart = open_sales_daily(lake)
+    else:
+        refresh_sales_daily(mart, *(read_raw(spark, data_dir, each) for each in (ORDERS, ITEMS)))
+
+    measures = F.struct(*MEASURES)
+    before = mart.read(before=mart.last_batch()).select("sales_date", measures.alias("before"))
+    state = (
+        F.when(F.isnull("before"), "new")
+        .when(measures == F.col("before"), "same")
+        .otherwise("changed")
+    )
+    compared = mart.publish().join(before, "sales_date", "left")
+    return compared.withColumn("refresh_state", state).drop("before")

@@ -6,14 +6,16 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.concurrency import run_together
 from orderlake.functions.conditions import names_where
 from orderlake.functions.measures import total
 from orderlake.operators.joins import lookup, stack
 from orderlake.operators.keys import rows_per_key
 from orderlake.sources.archive import restore_landing
-from orderlake.sources.landing import SOURCE_FILE, file_names, find_files, load_csv, read_csv
+from orderlake.sources.landing import SOURCE_FILE, file_names, find_files
 from orderlake.sources.literal import literal_frame
 from orderlake.sources.raw import read_raw
+from orderlake.sources.records import read_text_fields
 from orderlake.sources.schemas import CUSTOMERS, ORDERS, TEXT, columns
 
 KEY_PROBLEMS = ("null_order_id", "null_customer_id", "duplicate_order_id", "orphan_customer_id")
@@ -70,8 +72,15 @@ def check_order_files(
     Each path is a file, a landing folder or a name pattern. A file without records has zeros.
     """
     files = find_files(spark, orders_path, ORDERS.file_pattern)
-    customers = load_csv(spark, customers_path, CUSTOMERS)
-    counts = key_quality(read_csv(spark, files, ORDERS), customers, by=[SOURCE_FILE])
+    customer_files = find_files(spark, customers_path, CUSTOMERS.file_pattern)
+    orders, customers = run_together(
+        spark,
+        [
+            lambda: read_text_fields(spark, files, ORDERS),
+            lambda: read_text_fields(spark, customer_files, CUSTOMERS),
+        ],
+    )
+    counts = key_quality(orders, customers, by=[SOURCE_FILE])
     names = literal_frame(spark, zip(file_names(files)), columns(source_file=TEXT))
     by_name = counts.withColumnRenamed(SOURCE_FILE, "source_file")
     return names.join(by_name, "source_file", "left").fillna(0)

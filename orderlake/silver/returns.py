@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.bronze.events import RETURNS, event_deliveries
 from orderlake.functions.dates import days_between
 from orderlake.functions.measures import money, money_total, or_zero
 from orderlake.functions.text import lower_code
@@ -56,11 +57,13 @@ def match_returns(requests: DataFrame, orders: DataFrame, items: DataFrame) -> D
 def silver_returns(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Store one row per product that was asked back, and whether its order bears that out.
 
-    Requests that name no order or no product go to the quarantine.
+    Requests that name no order or no product go to the quarantine. They come from bronze if the
+    lakehouse has landed them.
     """
     lake = lake or Lakehouse.scratch(spark)
     shop = CurrentRecords(spark, data_dir)
-    complete, incomplete = validate(return_requests(shop.raw(WEB_EVENTS)), key_rules(LINE))
+    requests = event_deliveries(lake, data_dir, RETURNS)
+    complete, incomplete = validate(return_requests(requests), key_rules(LINE))
     returns = match_returns(complete, shop.orders, shop.items)
     tables = {"returns": returns, quarantine_name("returns"): incomplete}
     return lake.write_all(SILVER, tables)["returns"]

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.bronze.events import event_deliveries
 from orderlake.functions.dates import utc_date
 from orderlake.functions.json_text import int_member, json_object, parse_in_brackets, string_member
 from orderlake.functions.text import lower_code
-from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import WEB_EVENTS
 from orderlake.storage.lakehouse import SILVER, Lakehouse
 
@@ -49,10 +49,12 @@ def silver_web_events(
 ) -> DataFrame:
     """Store each web event once, with the fields of its JSON payload as columns.
 
-    An event with a broken payload is kept, and the stored table has the payload's text.
+    An event with a broken payload is kept, and the stored table has the payload's text. The events
+    come from bronze if the lakehouse has landed them.
     """
-    events = unpack_payloads(distinct_events(read_raw(spark, data_dir, WEB_EVENTS)))
-    stored = (lake or Lakehouse.scratch(spark)).write(SILVER, "web_events", events)
+    lake = lake or Lakehouse.scratch(spark)
+    events = unpack_payloads(distinct_events(event_deliveries(lake, data_dir)))
+    stored = lake.write(SILVER, "web_events", events)
     return stored.select(
         "event_id",
         "event_time",

@@ -60,6 +60,8 @@ def restore_files(lines: DataFrame, workspace: str) -> str:
     for file_path in stretches:
         if ".." in file_path.split("/"):
             raise ValueError(f"The archived path {file_path!r} leads out of the landing folder")
+        if ":" in file_path:
+            raise ValueError(f"Hadoop cannot read a file with a colon in its name: {file_path}")
 
     whole = {file_path: parts[0] for file_path, parts in stretches.items()}
     if long := {file_path: parts for file_path, parts in stretches.items() if len(parts) > 1}:
@@ -98,7 +100,7 @@ def _write_stretches(lines: DataFrame, folder: str) -> dict[str, list[str]]:
         .sortWithinPartitions("stretch", "line_no")
         .select("stretch", "line_text")
     )
-    parts = write_parts(in_order, "stretch", folder, "text", maxRecordsPerFile=0)
+    parts = write_parts(in_order, ["stretch"], folder, "text", maxRecordsPerFile=0)
     files, stretches = Files(spark, folder), defaultdict(list)
     for name in sorted(parts, key=lambda name: int(base_name(name))):
         written = files.files_matching(f"{escape_glob(parts[name])}/part-*")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.landing import SOURCE_FILE, file_names
 from orderlake.sources.literal import literal_frame
+from orderlake.sources.records import MAX_RECORD_BYTES
 from orderlake.sources.schemas import TEXT, columns
 from orderlake.storage.files import arrow_uri
 
@@ -22,12 +23,13 @@ def read_headers(
     files: Sequence[str],
     keep_byte_order_mark: bool = False,
     skip_blank_lines: bool = False,
+    max_field_chars: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
     """One row per file: `_source_file` and `header`, the fields of its first record.
 
     Spark's readers would scan whole files for this, drop the byte-order mark and rename repeated
-    or empty names. So executors open each file and stop after its first record. An empty file,
-    or one whose header opens a quote that runs on and on, has an empty header.
+    or empty names. So executors open each file and stop after its first record. An empty file has
+    an empty header. A field beyond `max_field_chars` means an open quote, and fails the job.
     """
     encoding = "utf-8" if keep_byte_order_mark else "utf-8-sig"
 
@@ -36,11 +38,14 @@ def read_headers(
         system, path = FileSystem.from_uri(uri)
         stream = system.open_input_stream(path)
         with io.TextIOWrapper(stream, encoding, errors="replace", newline="") as text:
-            lines = dropwhile(lambda line: skip_blank_lines and line.isspace(), text)
+            lines = dropwhile(lambda line: skip_blank_lines and not line.strip(" \r\n"), text)
+            csv.field_size_limit(max_field_chars)
             try:
                 return next(csv.reader(lines)) or [""]
-            except (StopIteration, csv.Error):
+            except StopIteration:
                 return []
+            except csv.Error as error:
+                raise ValueError(f"The header of {uri} cannot be read: {error}") from None
 
     def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

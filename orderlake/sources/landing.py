@@ -21,6 +21,9 @@ CSV_OPTIONS = {
     "enableDateTimeParsingFallback": "false",
 }
 
+# JSON lines whose times keep their microseconds.
+JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
+
 
 def find_files(
     spark: SparkSession, path: str | PathLike, pattern: str = "*.csv", single_file: bool = False
@@ -65,7 +68,8 @@ def read_csv(spark: SparkSession, files: Sequence[str], source: Source) -> DataF
     """The source's columns and `_source_file` for each line after a file's header.
 
     Fields bind by position, whatever the header says. Missing, empty and unreadable fields are
-    null, extra ones are dropped, and blank lines are skipped. Large files are read in parallel.
+    null, extra ones are dropped, and lines with only spaces and control characters are skipped.
+    Large files are read in parallel.
     """
     reader = spark.read.options(**CSV_OPTIONS).schema(source.schema)
     return reader.csv([escape_glob(file) for file in files]).select("*", source_file())

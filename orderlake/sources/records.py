@@ -14,11 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from orderlake.functions.csv_text import keeps_quote_open, opens_quote
+from orderlake.functions.csv_text import field_at, keeps_quote_open, opens_quote, split_fields
 from orderlake.functions.measures import or_zero, total
 from orderlake.operators.joins import refuse_unless
 from orderlake.sources.landing import SOURCE_FILE, source_file
-from orderlake.storage.files import escape_glob
+from orderlake.sources.schemas import Source
+from orderlake.storage.files import base_name, escape_glob
 from orderlake.storage.scratch import materialize
 
 # Sorts the records of a file: the offset of their `block`, and a `position` that rises within it.
@@ -35,8 +36,44 @@ _BLOCKS_OF_FILE = ([SOURCE_FILE], "block")
 _CASES = ("from_outside", "from_inside")
 
 
+def read_records(
+    spark: SparkSession,
+    files: Sequence[str],
+    multi_line: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
+    """`_source_file`, `_place` and `record` for each record after a file's header.
+
+    Only empty lines and lines of spaces are skipped. With `multi_line`, a quoted field may hold
+    line breaks, which become line feeds. A first scan finds the files that Spark's reader would
+    get wrong: those with such a field, or with a line of control characters, which it drops. Only
+    their lines are shuffled.
+    """
+    unusual = set()
+    if files:
+        is_dropped = F.col("line").rlike(r"\A *+[\x00-\x1F][\x00-\x20]*+\z")
+        found = _scan(spark, files, multi_line).where(F.col("opens") | is_dropped)
+        unusual = {name for (name,) in found.select(SOURCE_FILE).distinct().collect()}
+    records = _one_per_line(spark, [file for file in files if base_name(file) not in unusual])
+    if not unusual:
+        return records
+    lines = _scan(spark, [file for file in files if base_name(file) in unusual], multi_line)
+    return records.unionByName(_put_together(lines, max_record_bytes))
+
+
 def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """`_source_file`, `_place` and `record` for each line but blank ones and the headers."""
+    """Like `read_records`, but each line is a record whatever its quotes."""
+    return read_records(spark, files, multi_line=False)
+
+
+def read_text_fields(spark: SparkSession, files: Sequence[str], source: Source) -> DataFrame:
+    """Each line's fields as text, bound by position to the source's columns, and its file."""
+    fields = [field_at("fields", at).alias(name) for at, name in enumerate(source.schema.names)]
+    split = read_lines(spark, files).withColumn("fields", split_fields(F.col("record")))
+    return split.select(*fields, SOURCE_FILE)
+
+
+def _one_per_line(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     # U+FFFF is not a character, so as a separator it leaves the line in one piece.
     reader = spark.read.options(
         header=True, sep="\uffff", quote="", columnNameOfCorruptRecord="uncut"
@@ -45,16 +82,8 @@ def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     return lines.select(source_file(), _place(), F.coalesce("uncut", "line").alias("record"))
 
 
-def read_records(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Like `read_lines`, but a quoted field may hold line breaks, which become line feeds.
-
-    A first scan looks for such a field. If the files have none, they are read without a shuffle.
-    """
-    lines = _scan(spark, files)
-    if lines.where("opens").isEmpty():
-        return read_lines(spark, files)
-
-    numbered = _numbered_lines(lines)
+def _put_together(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    numbered = _numbered_lines(lines, max_record_bytes)
     is_whole = F.col("starts_record") & ~F.col("opens")
     in_order = F.sort_array(F.collect_list(F.struct(PLACE, "line")))
     joined = (
@@ -107,29 +136,31 @@ def _place() -> Column:
     ).alias(PLACE)
 
 
-def _scan(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _scan(spark: SparkSession, files: Sequence[str], multi_line: bool = True) -> DataFrame:
     """Every line, with its place in the file and its effect on the quoting."""
     lines = (
         spark.read.text([escape_glob(file) for file in files])
         .select(source_file(), _place(), F.col("value").alias("line"))
         .select("*", f"{PLACE}.*")
     )
+    if not multi_line:
+        return lines.withColumns({"opens": F.lit(False), "stays_open": F.lit(False)})
     line = F.col("line")
     return lines.withColumns({"opens": opens_quote(line), "stays_open": keeps_quote_open(line)})
 
 
-def _numbered_lines(lines: DataFrame) -> DataFrame:
+def _numbered_lines(lines: DataFrame, max_record_bytes: int) -> DataFrame:
     """The lines that belong to data records, each with the number of its record in the file."""
     window = _window(*_LINES_OF_BLOCK)
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    has_text = F.col("line").rlike(r"[^\x00-\x20]")
+    has_text = F.trim("line") != ""
     starts = {f"starts_{case}": F.count_if(~F.col(case) & has_text).over(so_far) for case in _CASES}
     # Stored, because two scans of a file need not cut it into the same blocks.
     lines = materialize(_with_quote_state(lines, window).withColumns(starts), "lines")
 
     earlier_blocks = _window(*_BLOCKS_OF_FILE).rowsBetween(Window.unboundedPreceding, -1)
     record_so_far = F.col("block") - F.min("block").over(Window.partitionBy(SOURCE_FILE, "earlier"))
-    is_plausible = F.col("record_so_far") <= MAX_RECORD_BYTES
+    is_plausible = F.col("record_so_far") <= max_record_bytes
     blocks = (
         _settle_blocks(lines, *map(F.max, starts))
         .withColumn("earlier", or_zero(F.sum("tally").over(earlier_blocks)))

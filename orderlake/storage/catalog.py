@@ -3,41 +3,55 @@
 Only external tables and views are ever made or dropped, so no data is touched.
 """
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
-COMMIT = "_commit"
+from orderlake.storage.files import Files
+
+# The partition columns in a table's folder.
+COMMIT, MONTH = "_commit", "_month"
 
 
 def name_folder(spark: SparkSession, name: str, folder: str, schema: StructType) -> None:
-    """Make `name` a table over one folder."""
-    drop_name(spark, name)
-    spark.catalog.createTable(name, folder, "parquet", schema)
+    """Make `name` a table over one folder. If its columns stay, the name never goes away."""
+    entry = _find(spark, name)
+    if entry and entry.tableType == "EXTERNAL" and spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", args={"folder": folder})
+    else:
+        drop_name(spark, name)
+        spark.catalog.createTable(name, folder, "parquet", schema, recursiveFileLookup="true")
 
 
 def name_commits(
-    spark: SparkSession, name: str, folders: Mapping[int, str], schema: StructType
+    spark: SparkSession, name: str, folders: Sequence[str], schema: StructType, by_month: bool
 ) -> None:
-    """Make `name` a table with one `_commit` partition per numbered folder.
+    """Make `name` a table with a partition for each commit's folder, or for each month in those.
 
     While the first folder stays the same, later ones are added without the table ever going away.
     """
-    first = folders[min(folders)]
-    comment = f"The writes since {first}"
+    comment = f"The writes since {folders[0]}"
+    levels = [f"{COMMIT} STRING", f"{MONTH} INT"][: 1 + by_month]
     entry = _find(spark, name)
     if entry is None or entry.description != comment:
         drop_name(spark, name)
         spark.sql(
-            f"CREATE TABLE {name} ({schema.toDDL()}, {COMMIT} INT) USING parquet "
-            f"PARTITIONED BY ({COMMIT}) LOCATION :location COMMENT :comment",
-            args={"location": first, "comment": comment},
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(levels)}) LOCATION :location COMMENT :comment",
+            args={"location": folders[0], "comment": comment},
         )
-    partitions = " ".join(f"PARTITION ({COMMIT} = {no}) LOCATION :at{no}" for no in folders)
-    locations = {f"at{no}": folder for no, folder in folders.items()}
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}", args=locations)
+    if by_month:
+        files = Files(spark, folders[0])
+        folders = [month for folder in folders for month in files.subfolders(folder)]
+    partitions = []
+    for at, folder in enumerate(folders):
+        values = ["{}='{}'".format(*part.split("=")) for part in folder.split("/")[-len(levels) :]]
+        partitions.append(f"PARTITION ({', '.join(values)}) LOCATION :at{at}")
+    if partitions:
+        locations = {f"at{at}": folder for at, folder in enumerate(folders)}
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}", args=locations)
 
 
 def name_query(spark: SparkSession, name: str, query: str) -> None:

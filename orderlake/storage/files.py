@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -83,26 +84,35 @@ class Files:
             stream.close()
 
     def _glob(self, pattern: str) -> Sequence:
-        return self._system.globStatus(self._path(pattern)) or []
+        try:
+            return self._system.globStatus(self._path(pattern)) or []
+        except IllegalArgumentException as error:
+            if "URISyntaxException" not in str(error):
+                raise
+            raise ValueError(
+                f"Hadoop cannot read a file with a colon in its name: {error}"
+            ) from None
 
 
 def write_parts(
-    rows: DataFrame, column: str, folder: str, file_format: str = "parquet", **options: object
+    rows: DataFrame, by: Sequence[str], folder: str, file_format: str = "parquet", **options: object
 ) -> dict[str, str]:
-    """Write the rows in one pass as one new folder per value of `column`, which is left out.
+    """Write the rows in one pass as partitions by some columns, which are left out.
 
-    Returns the folders by that value, as text.
+    Returns the new folders by the value of the first column, as text.
     """
-    rows.write.partitionBy(column).format(file_format).options(**options).save(folder)
+    rows.write.partitionBy(*by).format(file_format).options(**options).save(folder)
     parts = Files(rows.sparkSession, folder).subfolders(folder)
     return {unquote(base_name(part).partition("=")[2]): part for part in parts}
 
 
-def read_folders(spark: SparkSession, folders: Iterable[str], schema: StructType) -> DataFrame:
+def read_folders(
+    spark: SparkSession, folders: Iterable[str], schema: StructType, **options: str
+) -> DataFrame:
     """Read Parquet files or folders of a known schema; with none, there are no rows."""
     paths = [escape_glob(folder) for folder in folders]
     if paths:
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).options(**options).parquet(*paths)
     # In this form, the optimizer removes the empty side from joins and unions.
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]
     return spark.range(0).selectExpr(*nulls).limit(0)

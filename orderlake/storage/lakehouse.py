@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from orderlake.concurrency import run_together
 from orderlake.operators.rules import FAILED_RULES, IS_VALID, Validated
-from orderlake.storage.files import Files, base_name, write_parts
+from orderlake.storage.files import Files, base_name, read_folders, write_parts
 from orderlake.storage.scratch import scratch_folder
-from orderlake.storage.tables import KeyedTable, Table, open_table
+from orderlake.storage.tables import FULL, KeyedTable, Table, open_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -65,9 +65,11 @@ class Lakehouse:
             raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYER_COMMENTS)}")
         return f"{self.catalog}.{self.prefix}_{layer}"
 
-    def table(self, layer: str, name: str, schema: StructType | None = None) -> Table:
+    def table(
+        self, layer: str, name: str, schema: StructType | None = None, month_of: str | None = None
+    ) -> Table:
         """A table that is replaced or appended to."""
-        return Table(self.spark, *self._address(layer, name), schema)
+        return Table(self.spark, *self._address(layer, name), schema, month_of)
 
     def keyed_table(
         self,
@@ -76,9 +78,10 @@ class Lakehouse:
         keys: Sequence[str],
         version: str | None = None,
         schema: StructType | None = None,
+        month_of: str | None = None,
     ) -> KeyedTable:
         """A table that batches are merged into."""
-        return KeyedTable(self.spark, *self._address(layer, name), keys, version, schema)
+        return KeyedTable(self.spark, *self._address(layer, name), keys, version, schema, month_of)
 
     def stored_table(self, layer: str, name: str) -> Table:
         """A table of whichever kind it was written as."""
@@ -95,9 +98,9 @@ class Lakehouse:
             return None
         return Validated(*(table.read() for table in tables))
 
-    def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a table, and return it as stored."""
-        table = self.table(layer, name)
+    def write(self, layer: str, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Create or replace a table, and return it as stored. With `keys`, it can take merges."""
+        table = self.keyed_table(layer, name, keys) if keys else self.table(layer, name)
         table.replace(rows)
         return table.publish()
 
@@ -113,30 +116,30 @@ class Lakehouse:
         """
         parts = self.write_parts(checked, IS_VALID)
         valid, quarantine = self.table(SILVER, name), self.table(SILVER, quarantine_name(name))
-        valid.adopt(parts.get("true"), checked.drop(IS_VALID, FAILED_RULES).schema)
-        quarantine.adopt(parts.get("false"), checked.drop(IS_VALID).schema)
+        valid.adopt(parts.get("true"), checked.drop(IS_VALID, FAILED_RULES).schema, "", FULL)
+        quarantine.adopt(parts.get("false"), checked.drop(IS_VALID).schema, "", FULL)
         return Validated(valid.publish(), quarantine.publish())
 
-    def write_parts(self, rows: DataFrame, column: str) -> dict[str, str]:
-        """Write one folder per value of `column`, ready for tables to adopt."""
-        return write_parts(rows, column, self.staging_folder())
+    def write_parts(self, rows: DataFrame, *columns: str) -> dict[str, str]:
+        """Write one folder per value of the first partition column, ready for tables to adopt."""
+        return write_parts(rows, columns, self.staging_folder())
 
     def write_batches(self, rows: DataFrame) -> dict[int, str]:
         """Write one folder per `batch_no` in a single pass, ready for tables to adopt."""
         parts = self.write_parts(rows.withColumn("_part", rows["batch_no"]), "_part")
         return {int(batch_no): folder for batch_no, folder in parts.items()}
 
-    def append_batches(self, table: Table, rows: DataFrame, after: int | None = None) -> None:
-        """Append each `batch_no` of the rows that the table lacks, in ascending order.
-
-        If later layers have moved on to batch `after`, a new batch that is not above it is refused.
-        """
+    def append_batches(self, table: Table, rows: DataFrame) -> None:
+        """Append each `batch_no` of the rows that the table lacks, in ascending order."""
         missing = rows.where(table.lacks("batch_no"))
         for batch_no, folder in sorted(self.write_batches(missing).items()):
-            if after is not None and batch_no <= after:
-                raise ValueError(f"Batch {batch_no} of {table.name} came after batch {after} began")
             table.adopt(folder, rows.schema, batch_no)
 
+    def split_batches(self, rows: DataFrame, target: Table) -> dict[int, DataFrame]:
+        """The rows of each `batch_no` that a table lacks, ascending, from one pass over them."""
+        folders = sorted(self.write_batches(rows.where(target.lacks("batch_no"))).items())
+        return {no: read_folders(self.spark, [folder], rows.schema) for no, folder in folders}
+
     def staging_folder(self) -> str:
         """The path of a new folder from which files can be renamed into the lakehouse."""
         return f"{self.root}/staging/{uuid4().hex}"
@@ -163,10 +166,10 @@ class Lakehouse:
         """Point the catalog names of the tables at their present contents."""
         run_together(self.spark, [table.publish for table in tables if table.commits])
 
-    def publish_missing(self) -> None:
-        """Name the stored tables that the catalog lacks, as a session without a metastore needs."""
+    def publish_missing(self, *tables: Table) -> None:
+        """Name these tables, or all, if the catalog lacks them, as one without a metastore does."""
         is_named = self.spark.catalog.tableExists
-        self.publish(*[table for table in self.stored_tables() if not is_named(table.name)])
+        self.publish(*[each for each in tables or self.stored_tables() if not is_named(each.name)])
 
     def _layer_folder(self, layer: str) -> str:
         return f"{self.root}/{self.prefix}_{layer}"

@@ -1,6 +1,8 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,9 @@ from orderlake.storage.files import read_folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Told the folder and the rows of each intermediate result, so lineage can be traced through it.
+ON_MATERIALIZE: ContextVar[Callable[[str, DataFrame], None]] = ContextVar("on_materialize")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -23,6 +28,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    if listener := ON_MATERIALIZE.get(None):
+        listener(folder, rows)
     return read_folders(rows.sparkSession, [folder], rows.schema)
 
 
@@ -31,7 +38,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-"))
     return context.getCheckpointDir()

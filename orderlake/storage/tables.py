@@ -1,7 +1,7 @@
 """Parquet tables that can be stopped at any moment and given the same batch twice.
 
 Plain Parquet has no MERGE, and overwriting a folder destroys it first. So every write goes to a
-new numbered folder, a commit, which counts once its marker file exists. A stopped write leaves
+new numbered partition, a commit, which counts once its marker file exists. A stopped write leaves
 the previous table readable, and a batch that already has a commit is skipped. Each table must
 have one writer at a time.
 """
@@ -16,64 +16,87 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType, TimestampType
 
+from orderlake.functions.dates import month_number, utc_date
 from orderlake.operators.deduplicate import latest_per_group
 from orderlake.operators.joins import matching, matching_few
-from orderlake.storage.catalog import COMMIT, drop_name, name_commits, name_folder, name_query
+from orderlake.storage.catalog import (
+    COMMIT,
+    MONTH,
+    drop_name,
+    name_commits,
+    name_folder,
+    name_query,
+)
 from orderlake.storage.files import Files, base_name, escape_glob, read_folders
 
 Batch = int | str
 
+# Months as `month_number` gives them, or None for all.
+Months = Sequence[int] | None
+
 DELETED = "_deleted"
 MARKER = "_committed.json"
 MERGES_BETWEEN_COMPACTIONS = 32
 
-# From this size on, a table is thinned out before it is shuffled to meet a batch.
+# The partition of deletions and of rows without a date, which is read along with any month.
+NO_MONTH = 0
+
+# From this size on, a table is narrowed down before it is shuffled to meet a batch.
 LARGE_TABLE_BYTES = 16 * 2**20
 
-# The number of the commit that a row was read from: the start of its folder's name.
-_COMMIT_NUMBER = "int(left(substring_index(_metadata.file_path, '/', -2), 8))"
+# The kinds of commit: a whole table, one batch's part of it, and a compacted copy.
+FULL, PART, COPY = "full", "part", "copy"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write, in a folder named `number-kind-token-batch`."""
+    """One finished write, in a folder named `_commit=number-kind-token-batch`."""
 
     folder: str
     number: int
-    replaces_all: bool
+    kind: str
     batch: str
 
     @classmethod
     def in_folder(cls, folder: str) -> "Commit":
-        number, kind, _, batch = base_name(folder).split("-", 3)
-        return cls(folder, int(number), kind == "full", batch)
+        number, kind, _, batch = base_name(folder).partition("=")[2].split("-", 3)
+        return cls(folder, int(number), kind, batch)
 
 
 class Table:
     """A table that is replaced as a whole, or appended to once per batch.
 
-    Give `schema` to read the table as empty before its first write.
+    Give `schema` to read the table as empty before its first write, and `month_of` to partition it
+    by the UTC month of that column. If what is stored was laid out in another way, the table no
+    longer `fits`, and can only be replaced.
     """
 
     keys: Sequence[str] = ()
     version: str | None = None
 
     def __init__(
-        self, spark: SparkSession, name: str, folder: str, schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str,
+        schema: StructType | None = None,
+        month_of: str | None = None,
     ):
         self.spark = spark
         self.name = name
         self.folder = folder
+        self.month_of = month_of
         self._files = Files(spark, folder)
         self._size = cache(self._files.size)
         self.commits, stored = _read_folder(self._files, folder)
-        self.schema = StructType.fromJson(stored["schema"]) if stored else schema
-        if stored and (stored["keys"], stored["version"]) != (list(self.keys), self.version):
-            raise ValueError(f"{name} is kept in another way by another job; use a new prefix")
-        if schema:
-            self._require_same_columns(schema)
+        self.schema, self.fits = schema, True
+        if stored:
+            stored_schema = StructType.fromJson(stored.pop("schema"))
+            same_columns = not schema or _column_types(schema) == _column_types(stored_schema)
+            self.schema = schema or stored_schema
+            self.fits = same_columns and stored == self._layout()
 
     def has(self, batch: Batch) -> bool:
         """Whether the batch has been written to this table."""
@@ -85,58 +108,83 @@ class Table:
 
     def lacks(self, column: str) -> Column:
         """True for rows whose batch number, in that column, has not been written to this table."""
-        return ~F.col(column).isin([int(batch) for batch in self.batches()])
+        numbers = [int(batch) for batch in self.batches() if re.fullmatch(r"-?\d+", batch)]
+        return ~F.col(column).isin(numbers)
 
     def last_batch(self, before: Batch | None = None) -> str:
-        """The batch of the newest write, or of the one before a batch; empty if that has none."""
-        commits = self._live_commits(before)
-        return commits[-1].batch if commits else ""
+        """The batch of the newest change, or of the one before a batch; empty if that has none."""
+        changes = [commit for commit in self._commits_before(before) if commit.kind != COPY]
+        return changes[-1].batch if changes else ""
 
-    def read(self, before: Batch | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch was written."""
+    def read(self, before: Batch | None = None, months: Months = None) -> DataFrame:
+        """The table as it is, or as it was before a batch was written.
+
+        With `months`, other months are not read. A key that has moved out of them is not noticed.
+        """
         live = self._live_commits(before)
-        return self._winning_rows(self._scan(live), live)
+        return self._winning_rows(self._scan(live, months), live)
 
-    def find(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
-        """The rows that match `wanted`, a frame of key columns. Few others are shuffled."""
+    def find(
+        self, wanted: DataFrame, before: Batch | None = None, months: Months = None
+    ) -> DataFrame:
+        """The rows that match `wanted`, a frame of key columns. Few others are shuffled.
+
+        Give the `months` in which those rows lie if they are known, which saves looking for them.
+        """
         live = self._live_commits(before)
-        is_large = sum(self._size(commit.folder) for commit in live) > LARGE_TABLE_BYTES
-        match = matching_few if is_large else matching
-        return self._winning_rows(match(self._scan(live), wanted, wanted.columns), live)
+        rows = self._scan(live, self.months_with(wanted, before) if months is None else months)
+        match = matching_few if self._is_large(live) else matching
+        return self._winning_rows(match(rows, wanted, wanted.columns), live)
 
-    def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([commit for commit in self.commits if commit.batch == str(batch)])
+    def months_with(self, wanted: DataFrame, before: Batch | None = None) -> Months:
+        """The months that hold any of the keys, from a scan of the key columns alone."""
+        live = self._live_commits(before)
+        if not self.month_of or not self._is_large(live):
+            return None
+        found = matching_few(self._scan(live), wanted, wanted.columns).select(MONTH).distinct()
+        return sorted(month for (month,) in found.collect())
+
+    def read_batch(self, *batches: Batch) -> DataFrame:
+        """The rows that some batches wrote."""
+        names = set(map(str, batches))
+        return self._visible(self._scan([each for each in self.commits if each.batch in names]))
 
     def replace(self, rows: DataFrame, batch: Batch = "") -> None:
         """Make `rows` the whole table, unless they are a named batch that is there already."""
         if not self.has(batch):
-            self._write(rows, "full", batch)
+            self._write(rows, FULL, batch)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Add the rows of a batch, unless that batch is there already."""
         if not self.has(batch):
             self._require_same_columns(rows.schema)
-            self._write(rows, "part", batch)
+            self._write(rows, PART, batch)
 
-    def adopt(self, written: str | None, schema: StructType, batch: Batch | None = None) -> None:
-        """Append a folder from `write_parts` as a batch or, without one, make it the whole table.
+    def adopt(
+        self, written: str | None, schema: StructType, batch: Batch, kind: str = PART
+    ) -> None:
+        """Take a folder from `write_parts` as a batch's part, or as the full table.
 
         `written` is None for a part that turned out to have no rows.
         """
-        if batch is None:
-            folder = self._next_folder("full", "")
-        elif self.has(batch):
+        if self.has(batch):
             return
-        else:
+        if kind == PART:
             self._require_same_columns(schema)
-            folder = self._next_folder("part", batch)
+        folder = self._next_folder(kind, batch)
         if written is None:
-            read_folders(self.spark, [], schema).write.parquet(folder)
+            self._files.make_folder(folder)
         else:
             self._files.move(written, folder)
         self._commit(folder, schema)
 
+    def month(self, rows: DataFrame) -> Column:
+        """The partition of each of the rows, in a table that has a `month_of`."""
+        is_instant = isinstance(rows.schema[self.month_of].dataType, TimestampType)
+        month = month_number(utc_date(self.month_of) if is_instant else F.col(self.month_of))
+        is_live = ~F.col(DELETED) if DELETED in rows.columns else F.lit(True)
+        return F.coalesce(F.when(is_live, month), F.lit(NO_MONTH))
+
     def publish(self) -> DataFrame:
         """Point the table's catalog name at its present contents, and return them.
 
@@ -148,8 +196,10 @@ class Table:
             if len(self.commits) > 1:
                 drop_name(self.spark, commits_name)
         elif live:
-            folders = {commit.number: commit.folder for commit in live}
-            name_commits(self.spark, commits_name, folders, self._file_schema())
+            folders = [commit.folder for commit in live]
+            name_commits(
+                self.spark, commits_name, folders, self._file_schema(), bool(self.month_of)
+            )
             name_query(self.spark, self.name, self._view_query(commits_name))
         return self.read()
 
@@ -158,31 +208,55 @@ class Table:
         live = set(self._live_commits())
         return [commit.folder for commit in self.commits if commit not in live]
 
+    def _layout(self) -> dict:
+        return {"keys": list(self.keys), "version": self.version, "month_of": self.month_of}
+
+    def _is_large(self, commits: Sequence[Commit]) -> bool:
+        return self._bytes(commits) > LARGE_TABLE_BYTES
+
+    def _bytes(self, commits: Sequence[Commit]) -> int:
+        return sum(self._size(commit.folder) for commit in commits)
+
     def _is_plain_folder(self, live: Sequence[Commit]) -> bool:
         return len(live) == 1
 
     def _winning_rows(self, written: DataFrame, live: Sequence[Commit]) -> DataFrame:
-        return written
+        return self._visible(written)
+
+    def _visible(self, written: DataFrame) -> DataFrame:
+        return written.drop(COMMIT, MONTH)
 
     def _view_query(self, commits: str) -> str:
         return f"SELECT {_quoted(self.schema.names)} FROM {commits}"
 
+    def _commits_before(self, batch: Batch | None) -> list[Commit]:
+        return list(takewhile(lambda each: batch is None or each.batch != str(batch), self.commits))
+
     def _live_commits(self, before: Batch | None = None) -> list[Commit]:
-        commits = self.commits
-        if before is not None:
-            commits = list(takewhile(lambda commit: commit.batch != str(before), commits))
-        start = max((at for at, commit in enumerate(commits) if commit.replaces_all), default=0)
+        commits = self._commits_before(before)
+        start = max((at for at, commit in enumerate(commits) if commit.kind != PART), default=0)
         return commits[start:]
 
     def _file_schema(self) -> StructType:
         if self.schema is None:
             raise FileNotFoundError(f"{self.name} has not been written yet")
-        return self.schema
+        return StructType([*self.schema])
+
+    def _scan(self, commits: Sequence[Commit], months: Months = None) -> DataFrame:
+        self._require_fit()
+        schema = self._file_schema().add(COMMIT, "string")
+        if self.month_of:
+            schema.add(MONTH, "integer")
+        folders = [commit.folder for commit in commits]
+        rows = read_folders(self.spark, folders, schema, basePath=self.folder)
+        return rows if months is None else rows.where(F.col(MONTH).isin(NO_MONTH, *months))
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return read_folders(self.spark, [commit.folder for commit in commits], self._file_schema())
+    def _require_fit(self) -> None:
+        if not self.fits:
+            raise ValueError(f"{self.name} was last written in another way by another job")
 
     def _require_same_columns(self, schema: StructType) -> None:
+        self._require_fit()
         if self.commits and _column_types(schema) != _column_types(self.schema):
             raise ValueError(
                 f"{self.name} holds {self.schema.simpleString()}, not {schema.simpleString()}"
@@ -192,27 +266,32 @@ class Table:
         if not re.fullmatch(r"[\w.-]*", str(batch), re.ASCII):
             raise ValueError(f"A batch id has only letters, digits, '_', '.' and '-': {batch!r}")
         number = self.commits[-1].number + 1 if self.commits else 1
-        return f"{self.folder}/{number:08d}-{kind}-{uuid4().hex[:8]}-{batch}"
+        return f"{self.folder}/{COMMIT}={number:08d}-{kind}-{uuid4().hex[:8]}-{batch}"
 
     def _write(self, rows: DataFrame, kind: str, batch: Batch) -> None:
         folder = self._next_folder(kind, batch)
-        rows.write.parquet(folder)
+        if self.month_of:
+            dated = rows.withColumn(MONTH, self.month(rows))
+            in_file_order(dated, [MONTH], self.keys).write.partitionBy(MONTH).parquet(folder)
+        else:
+            rows.write.parquet(folder)
         self._commit(folder, rows.schema)
 
     def _commit(self, folder: str, schema: StructType) -> None:
         self.schema = StructType([field for field in schema.toNullable() if field.name != DELETED])
-        definition = {"schema": self.schema.jsonValue(), "keys": self.keys, "version": self.version}
+        definition = {"schema": self.schema.jsonValue(), **self._layout()}
         self._files.write_text(f"{folder}/{MARKER}", json.dumps(definition))
         self.commits.append(Commit.in_folder(folder))
+        self.fits = True
 
 
 class KeyedTable(Table):
     """A table with one row per key, which takes upserts and deletes.
 
     A merge writes only the rows of its batch, so its cost does not grow with the table; reading
-    picks each key's winning row. The last row written wins or, if a `version` column is named,
-    the one with the highest version, in whatever order the batches came. Every so often the
-    merges are compacted into a single folder.
+    picks each key's winning row. The last row written wins or, if a `version` is given as SQL, the
+    one with the highest version, in whatever order the batches came. Many merges are compacted once
+    they outweigh what they were merged into, so that too costs only what the batches held.
     """
 
     def __init__(
@@ -223,13 +302,11 @@ class KeyedTable(Table):
         keys: Sequence[str],
         version: str | None = None,
         schema: StructType | None = None,
+        month_of: str | None = None,
     ):
         self.keys = list(keys)
         self.version = version
-        super().__init__(spark, name, folder, schema)
-
-    def read_batch(self, batch: Batch) -> DataFrame:
-        return super().read_batch(batch).where(~F.col(DELETED)).drop(DELETED)
+        super().__init__(spark, name, folder, schema, month_of)
 
     def replace(self, rows: DataFrame, batch: Batch = "") -> None:
         super().replace(rows.withColumn(DELETED, F.lit(False)), batch)
@@ -245,29 +322,33 @@ class KeyedTable(Table):
         self.append(rows.select(*(self.schema or rows.schema).names, deleted.alias(DELETED)), batch)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, which is read without a shuffle."""
-        self.replace(self.read())
+        """Rewrite the table as one commit, which is read without a shuffle."""
+        self._write(self.read().withColumn(DELETED, F.lit(False)), COPY, "")
 
     def _commit(self, folder: str, schema: StructType) -> None:
         super()._commit(folder, schema)
-        if len(self._live_commits()) > MERGES_BETWEEN_COMPACTIONS:
+        base, *merges = self._live_commits()
+        if len(merges) >= MERGES_BETWEEN_COMPACTIONS and self._bytes(merges) >= self._bytes([base]):
             self.compact()
 
     def _file_schema(self) -> StructType:
-        return StructType([*super()._file_schema(), StructField(DELETED, BooleanType())])
+        return super()._file_schema().add(DELETED, BooleanType())
 
     def _is_plain_folder(self, live: Sequence[Commit]) -> bool:
-        return len(live) == 1 and live[0].replaces_all
+        return len(live) == 1 and live[0].kind != PART
 
     def _winning_rows(self, written: DataFrame, live: Sequence[Commit]) -> DataFrame:
         if len(live) > 1:
             # In a struct, a null version is the lowest one rather than none.
-            order = F.struct(self.version) if self.version else F.expr(_COMMIT_NUMBER)
-            written = latest_per_group(written, self.keys, order)
-        return written.where(~F.col(DELETED)).drop(DELETED)
+            order = f"struct({self.version})" if self.version else f"int(left({COMMIT}, 8))"
+            written = latest_per_group(written, self.keys, F.expr(order))
+        return self._visible(written)
+
+    def _visible(self, written: DataFrame) -> DataFrame:
+        return written.where(~F.col(DELETED)).drop(DELETED, COMMIT, MONTH)
 
     def _view_query(self, commits: str) -> str:
-        order = f"PARTITION BY {_quoted(self.keys)} ORDER BY `{self.version or COMMIT}` DESC"
+        order = f"PARTITION BY {_quoted(self.keys)} ORDER BY {self.version or COMMIT} DESC"
         return f"""
             SELECT {_quoted(self.schema.names)}
             FROM (SELECT *, row_number() OVER ({order}) AS _place FROM {commits})
@@ -275,11 +356,17 @@ class KeyedTable(Table):
 
 
 def open_table(spark: SparkSession, name: str, folder: str) -> Table:
-    """The table in a folder, with the keys that it was last written with, if any."""
+    """The table in a folder, laid out as it was last written."""
     _, stored = _read_folder(Files(spark, folder), folder)
     if stored.get("keys"):
-        return KeyedTable(spark, name, folder, stored["keys"], stored["version"])
-    return Table(spark, name, folder)
+        layout = {part: stored[part] for part in ("keys", "version", "month_of")}
+        return KeyedTable(spark, name, folder, **layout)
+    return Table(spark, name, folder, month_of=stored.get("month_of"))
+
+
+def in_file_order(rows: DataFrame, partitions: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each partition gets files of an even size, sorted by key."""
+    return rows.hint("rebalance", *partitions).sortWithinPartitions(*partitions, *keys)
 
 
 def _read_folder(files: Files, folder: str) -> tuple[list[Commit], dict]:

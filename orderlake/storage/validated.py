@@ -2,34 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from orderlake.functions.conditions import all_filled
 from orderlake.operators.joins import stack
 from orderlake.operators.rules import FAILED_RULES, IS_VALID
+from orderlake.storage.catalog import MONTH
 from orderlake.storage.lakehouse import SILVER, Lakehouse, quarantine_name
-from orderlake.storage.tables import DELETED, Batch
+from orderlake.storage.tables import DELETED, FULL, NO_MONTH, PART, Batch, Months, in_file_order
 
 # Tells apart the quarantined records that have no key; null for all others.
-UNKEYED = "unkeyed_record_no"
+UNKEYED = "unkeyed_record"
 
 _WAS_VALID = "_was_valid"
 _SIDE = "_side"
 
 
 class ValidatedTable:
-    """Holds each key's record with the highest `record_no`, on the side that its last check chose.
+    """Holds each key's winning record, on the side that its last check chose.
 
     To load a batch: take `candidates`, pass them through `operators.rules.check`, then `merge`.
+    `month_of` and `version` apply to the valid side, as in `KeyedTable`.
     """
 
-    def __init__(self, lake: Lakehouse, name: str, keys: Sequence[str], schema: StructType):
+    def __init__(
+        self,
+        lake: Lakehouse,
+        name: str,
+        keys: Sequence[str],
+        schema: StructType,
+        month_of: str | None = None,
+        version: str | None = None,
+    ):
         self.lake = lake
         self.keys = list(keys)
-        self.valid = lake.keyed_table(SILVER, name, keys, schema=schema)
-        rejects = StructType([*schema]).add(UNKEYED, LongType())
+        self.valid = lake.keyed_table(SILVER, name, keys, version, schema, month_of)
+        rejects = StructType([*schema]).add(UNKEYED, StringType())
         self.quarantine = lake.keyed_table(
             SILVER,
             quarantine_name(name),
@@ -38,27 +47,38 @@ class ValidatedTable:
         )
         self.sides = (self.valid, self.quarantine)
 
-    def candidates(self, arrived: DataFrame, touched: DataFrame, batch: Batch) -> DataFrame:
-        """The latest record per key among those that arrived and the stored ones that are touched.
+    def stored(self, touched: DataFrame, batch: Batch, months: Months) -> DataFrame:
+        """The records of some keys on either side, for `candidates`.
 
-        `touched` is a frame of key columns, and must cover the arrived records. Stored rows are
-        read as they were before the batch, so a half-finished merge gives the same candidates.
+        They are read as they were before the batch, so a half-finished merge finds the same.
         """
-        records = stack(
-            [
-                arrived.withColumn(UNKEYED, F.when(~all_filled(self.keys), F.col("record_no"))),
-                self.valid.find(touched, before=batch).withColumn(_WAS_VALID, F.lit(True)),
-                self.quarantine.find(touched, before=batch).withColumn(_WAS_VALID, F.lit(False)),
-            ]
-        )
+        valid = self.valid.find(touched, batch, months).withColumn(_WAS_VALID, F.lit(True))
+        rejected = self.quarantine.find(touched, batch).withColumn(_WAS_VALID, F.lit(False))
+        return stack([valid, rejected])
+
+    def candidates(self, arrived: DataFrame, precedence: Column, *stored: DataFrame) -> DataFrame:
+        """Per key, the arrived or stored record with the highest precedence.
+
+        Arrived records need an `UNKEYED` column, which keeps those without a key apart.
+        """
+        records = stack([arrived.withColumn(_WAS_VALID, F.lit(None).cast("boolean")), *stored])
+        values = set(arrived.columns) - set(self.keys)
+        kept = [name for name in self.valid.schema.names if name in values]
         winners = records.groupBy(*self.keys, UNKEYED).agg(
-            F.max_by(F.struct(*arrived.columns), "record_no").alias("record"),
+            F.max_by(F.struct(*kept), precedence).alias("record"),
             F.max(_WAS_VALID).alias(_WAS_VALID),
         )
-        return winners.select("record.*", UNKEYED, _WAS_VALID)
+        return winners.select(*self.keys, "record.*", UNKEYED, _WAS_VALID)
 
     def merge(self, checked: DataFrame, batch: Batch) -> None:
         """Upsert each checked candidate on its side, and delete it from the side that it left."""
+        self._write(checked, batch, PART)
+
+    def replace(self, checked: DataFrame, batch: Batch) -> None:
+        """Make the checked candidates all that the two sides hold."""
+        self._write(checked, batch, FULL)
+
+    def _write(self, checked: DataFrame, batch: Batch, kind: str) -> None:
         if all(table.has(batch) for table in self.sides):
             return
         is_valid = F.col(IS_VALID)
@@ -66,6 +86,13 @@ class ValidatedTable:
         writes = checked.withColumn(_SIDE, F.explode(sides)).select(
             *self.quarantine.schema.names, (F.col(_SIDE) != is_valid).alias(DELETED), _SIDE
         )
-        parts = self.lake.write_parts(writes, _SIDE)
+        if self.valid.month_of:
+            month = F.when(F.col(_SIDE), self.valid.month(writes)).otherwise(NO_MONTH)
+            dated = in_file_order(writes.withColumn(MONTH, month), [_SIDE, MONTH], self.keys)
+            parts = self.lake.write_parts(dated, _SIDE, MONTH)
+            if "false" in parts:
+                parts["false"] += f"/{MONTH}={NO_MONTH}"
+        else:
+            parts = self.lake.write_parts(writes, _SIDE)
         for table, side in ((self.valid, "true"), (self.quarantine, "false")):
-            table.adopt(parts.get(side), writes.select(*table.schema.names).schema, batch)
+            table.adopt(parts.get(side), writes.select(*table.schema.names).schema, batch, kind)

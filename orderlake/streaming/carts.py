@@ -1,32 +1,33 @@
 """Finding abandoned carts in the web event stream.
 
-A cart addition is abandoned if its visitor buys nothing within the waiting time. That can be said
-only once every purchase that could settle it must have arrived, so recent carts and purchases wait
-in a stored table, which holds about two days of them.
+A cart addition is abandoned if its visitor buys nothing within the waiting time. Recent carts wait
+in a stored table until every purchase that could settle them should have arrived. Files may still
+come in any order: an old cart is judged at once, and an old purchase withdraws the carts it
+settles.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.dates import in_micros, time_slot
+from orderlake.functions.dates import in_micros, months_of, time_slot, utc_date
 from orderlake.functions.text import lower_code
 from orderlake.operators.joins import lookup, stack
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import BIGINT, FLAG, TEXT, TIME, WEB_EVENTS, columns
 from orderlake.storage.lakehouse import GOLD, SILVER, Lakehouse
-from orderlake.storage.tables import Batch
 from orderlake.streaming.replay import PIECES, replay_table
-from orderlake.streaming.runner import catch_up, computed_once, read_stream
-from orderlake.streaming.web_traffic import ALLOWED_DELAY, MAX_DISORDER, is_timely, new_events
+from orderlake.streaming.runner import catch_up, read_stream
+from orderlake.streaming.seen_events import SeenEvents, distinct_dates
+from orderlake.streaming.web_traffic import ALLOWED_DELAY, is_timely
 
 TABLE = "abandoned_carts"
 WAITING_TIME = timedelta(minutes=60)
 
 _CART = dict(event_id=BIGINT, visitor_id=TEXT, customer_id=TEXT, product_id=TEXT, event_time=TIME)
 CART_SCHEMA = columns(**_CART)
-WAITING_SCHEMA = columns(**_CART, received_at=TIME, is_purchase=FLAG)
+EVENT_SCHEMA = columns(**_CART, received_at=TIME, is_purchase=FLAG)
 
 
 def without_purchase(carts: DataFrame, purchases: DataFrame, within: timedelta) -> DataFrame:
@@ -62,8 +63,11 @@ class CartWatcher:
         self.lake = lake
         self.waiting_time = waiting_time
         self.allowed_delay = allowed_delay
-        self.waiting = lake.table(SILVER, "waiting_cart_events", WAITING_SCHEMA)
-        self.abandoned = lake.table(GOLD, TABLE, CART_SCHEMA)
+        self.seen = SeenEvents(lake, "seen_cart_events", EVENT_SCHEMA)
+        self.waiting = lake.table(SILVER, "waiting_cart_events", CART_SCHEMA)
+        self.abandoned = lake.keyed_table(
+            GOLD, TABLE, ["event_id"], None, CART_SCHEMA, "event_time"
+        )
 
     def follow(self, folder: str) -> DataFrame:
         """Take in the events that have arrived, and return the carts found abandoned so far."""
@@ -73,30 +77,41 @@ class CartWatcher:
             .where(event_type.isin("add_to_cart", "purchase") & F.isnotnull("visitor_id"))
             .where(is_timely(self.allowed_delay))
             .withColumn("is_purchase", event_type == "purchase")
-            .select(*WAITING_SCHEMA.names)
+            .select(*EVENT_SCHEMA.names)
         )
-        checkpoint = self.lake.checkpoint_folder(TABLE)
-        catch_up(new_events(relevant), checkpoint, computed_once(self._take))
+        catch_up(relevant, self.lake.checkpoint_folder(TABLE), self._take)
         return self.abandoned.publish()
 
     def finish(self) -> DataFrame:
         """At the end of the stream: decide every waiting cart, and return all abandoned ones."""
         last_piece = self.waiting.last_batch().removeprefix("end.")
-        self._decide(self.waiting.read(), F.lit(True), f"end.{last_piece}")
+        carts, batch = self.waiting.read(), f"end.{last_piece}"
+        self.abandoned.merge(self._unsettled(carts), batch)
+        self.waiting.replace(carts.limit(0), batch)
         return self.abandoned.publish()
 
-    def _take(self, arrived: DataFrame, piece_no: int) -> None:
-        events = self.waiting.read(before=piece_no).unionByName(arrived)
+    def _take(self, deliveries: DataFrame, piece_no: int) -> None:
+        arrived = self.seen.admit(deliveries, piece_no)
+        purchases = arrived.where("is_purchase")
+        added = arrived.where("NOT is_purchase").select(*CART_SCHEMA.names)
+        carts = self.waiting.read(before=piece_no).union(added)
         (newest,) = arrived.agg(F.max(F.unix_micros("received_at"))).first()
-        still_open = MAX_DISORDER + self.allowed_delay + self.waiting_time
-        is_due = F.unix_micros("event_time") < newest - in_micros(still_open)
-        self._decide(events, is_due, piece_no)
+        deadline = F.unix_micros("event_time") + in_micros(self.allowed_delay + self.waiting_time)
+        is_due = F.lit(False) if newest is None else deadline < newest
+
+        days = _dates_around(purchases, -self.waiting_time, timedelta(0))
+        reported = self.abandoned.read(piece_no, months_of(days))
+        settled = reported.subtract(without_purchase(reported, purchases, self.waiting_time))
+        changes = stack(
+            [self._unsettled(carts.where(is_due)), settled.withColumn("gone", F.lit(True))]
+        )
+        self.abandoned.merge(changes, piece_no, delete_where=F.col("gone"))
+        self.waiting.replace(carts.where(~is_due), piece_no)
 
-    def _decide(self, events: DataFrame, is_due: Column, batch: Batch) -> None:
-        carts = events.where(is_due & ~F.col("is_purchase")).select(*CART_SCHEMA.names)
-        purchases = events.where("is_purchase")
-        self.abandoned.append(without_purchase(carts, purchases, self.waiting_time), batch)
-        self.waiting.replace(events.where(~is_due), batch)
+    def _unsettled(self, carts: DataFrame) -> DataFrame:
+        days = _dates_around(carts, timedelta(0), self.waiting_time + self.allowed_delay)
+        purchases = self.seen.received_on(days).where("is_purchase")
+        return without_purchase(carts, purchases, self.waiting_time)
 
 
 def stream_abandoned_carts(
@@ -117,3 +132,10 @@ def stream_abandoned_carts(
     for inbox in replay_table(lake, TABLE, events, "received_at", pieces):
         watcher.follow(inbox)
     return watcher.finish()
+
+
+def _dates_around(events: DataFrame, start: timedelta, end: timedelta) -> list[date]:
+    """Every date that lies from `start` to `end` after the time of one of the events."""
+    moments = [F.unix_micros("event_time") + in_micros(offset) for offset in (start, end)]
+    span = F.sequence(*[utc_date(F.timestamp_micros(moment)) for moment in moments])
+    return distinct_dates(events.select(F.explode(span).alias("day")), "day")

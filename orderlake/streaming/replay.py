@@ -1,53 +1,67 @@
 """Replaying stored data into a watched folder piece by piece, to backfill a stream.
 
-Each replay yields the watched folder after every delivery, and at least once. A stopped replay
-goes on with what it has not delivered yet.
+Each replay delivers only what the folder does not hold yet, so it can be stopped, and run again
+when the data has grown. It yields the watched folder after every delivery, and at least once.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.sources.archive import restore_landing
-from orderlake.sources.landing import find_files
+from orderlake.sources.landing import JSON_OPTIONS, find_files
 from orderlake.sources.schemas import Source
-from orderlake.storage.files import Files, base_name, write_parts
+from orderlake.storage.files import Files, base_name, escape_glob, write_parts
 from orderlake.storage.lakehouse import Lakehouse
+from orderlake.storage.scratch import materialize
 
 PIECES = 3
 
 
 def replay_table(
-    lake: Lakehouse, name: str, rows: DataFrame, arrival_order: str, pieces: int = PIECES
+    lake: Lakehouse,
+    name: str,
+    rows: DataFrame,
+    arrival_order: str,
+    pieces: int = PIECES,
+    as_json: bool = False,
 ) -> Iterator[str]:
-    """Deliver all rows as Parquet files, in about equal pieces along a non-null column."""
+    """Deliver rows as Parquet or JSON lines, in about equal pieces along a non-null column."""
     inbox = lake.inbox_folder(name)
-    waiting = f"{inbox}.waiting"
     files = Files(lake.spark, inbox)
-    if not files.is_folder(waiting):
-        position = F.col(arrival_order).cast("double").alias("position")
-        fractions = [piece / pieces for piece in range(1, pieces)]
-        cuts = rows.select(position).approxQuantile("position", fractions, 0.01)
-        piece = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
-        staged = lake.staging_folder()
-        write_parts(rows.withColumn("piece", F.format_string("%06d", piece)), "piece", staged)
-        files.move(staged, waiting)
+    file_format, options = ("json", JSON_OPTIONS) if as_json else ("parquet", {})
+    earlier = files.subfolders(inbox)
+    if earlier:
+        folders = list(map(escape_glob, earlier))
+        delivered = lake.spark.read.load(folders, file_format, rows.schema, **options)
+        rows = materialize(rows.exceptAll(delivered), "undelivered")
+
+    position = F.col(arrival_order).cast("double").alias("position")
+    fractions = [piece / pieces for piece in range(1, pieces)]
+    cuts = rows.select(position).approxQuantile("position", fractions, 0.01) if fractions else []
+    piece = sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+    numbered = rows.withColumn("piece", piece)
+    staged = write_parts(numbered, ["piece"], lake.staging_folder(), file_format, **options)
 
     files.make_folder(inbox)
-    undelivered = files.subfolders(waiting)
-    for folder in undelivered:
-        files.move(folder, f"{inbox}/{base_name(folder).replace('=', '-')}")
+    for number, piece_no in enumerate(sorted(staged, key=int), start=len(earlier)):
+        files.move(staged[piece_no], f"{inbox}/piece-{number:06d}")
         yield inbox
-    if not undelivered:
+    if not staged:
         yield inbox
 
 
-def replay_files(lake: Lakehouse, data_dir: str, source: Source, waves: int) -> Iterator[str]:
-    """Restore a source's archived files and deliver them in equal waves, in order of name."""
-    restored = restore_landing(lake.spark, data_dir, [source], lake.staging_folder())
-    staged = find_files(lake.spark, restored, source.file_pattern)
-    inbox = lake.inbox_folder(f"{source.name}_files")
+def replay_files(
+    lake: Lakehouse, data_dir: str, sources: Sequence[Source], waves: int
+) -> Iterator[str]:
+    """Restore some sources' archived files and deliver them in equal waves, oldest first."""
+    restored = restore_landing(lake.spark, data_dir, sources, lake.staging_folder())
+    found = [
+        file for each in sources for file in find_files(lake.spark, restored, each.file_pattern)
+    ]
+    staged = sorted(found, key=lambda file: base_name(file).partition("-")[::-1])
+    inbox = lake.inbox_folder("landing")
     files = Files(lake.spark, inbox)
     files.make_folder(inbox)
     for wave in range(waves):

@@ -1,10 +1,11 @@
-"""What the streams share: reading a watched folder, dropping redeliveries, and running to date."""
+"""What the streams share: reading a watched folder, and running until they have caught up."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.session import DEFAULT_SETTINGS, STATE_STORE
 from orderlake.sources.schemas import Source
 from orderlake.storage.files import escape_glob
 
@@ -17,6 +18,8 @@ FILE_STREAM_OPTIONS = {
     "maxFileAge": "36500d",
     # Without this, one name with a `[` or `*` in it has its whole micro-batch read twice.
     "recursiveFileLookup": "true",
+    # A backlog is worked off in several micro-batches, each of which is a point to resume from.
+    "maxBytesPerTrigger": str(64 * 2**30),
 }
 
 
@@ -32,6 +35,9 @@ def catch_up(stream: DataFrame, checkpoint: str, store: Store) -> None:
     After a failure `store` gets the same rows under the same number again. Using that number as
     the batch of each table write makes every row count exactly once.
     """
+    settings = stream.sparkSession.conf
+    if settings.get(STATE_STORE, None) is None:
+        settings.set(STATE_STORE, DEFAULT_SETTINGS[STATE_STORE])
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer.foreachBatch(store).trigger(availableNow=True).start().awaitTermination()
 
@@ -40,7 +46,7 @@ def computed_once(store: Store) -> Store:
     """Wrap `store` for a stream with state, whose micro-batches must run in full and just once.
 
     The rows are cached while `store` runs, so it may read them often or not at all.
-    Micro-batches that only move the watermark are not passed on.
+    Micro-batches without rows are not passed on.
     """
 
     def run(rows: DataFrame, number: int) -> None:
@@ -62,12 +68,3 @@ def with_arrival_time(stream: DataFrame) -> DataFrame:
 def is_first_arrival() -> Column:
     """Streaming aggregate: whether no earlier micro-batch had a row of the group."""
     return F.min(SEEN_AT) == F.max(SEEN_AT)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once. A watermark on the stream bounds how long rows are remembered.
-
-    `dropDuplicates` would send all copies of a row to one task; an aggregation merges them first.
-    """
-    groups = with_arrival_time(stream).groupBy(*stream.columns)
-    return groups.agg(is_first_arrival().alias("_is_new")).where("_is_new").drop("_is_new")

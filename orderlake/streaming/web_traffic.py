@@ -1,4 +1,4 @@
-"""Hourly traffic from the web event stream, which delivers at least once in order of receipt."""
+"""Hourly traffic from the web event stream, which delivers at least once and in any order."""
 
 from datetime import timedelta
 
@@ -12,7 +12,8 @@ from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import BIGINT, TEXT, TIME, WEB_EVENTS, columns
 from orderlake.storage.lakehouse import GOLD, SILVER, Lakehouse
 from orderlake.streaming.replay import PIECES, replay_table
-from orderlake.streaming.runner import catch_up, computed_once, first_arrivals, read_stream
+from orderlake.streaming.runner import catch_up, read_stream
+from orderlake.streaming.seen_events import SeenEvents
 
 TABLE = "web_traffic_hourly"
 TRAFFIC_SCHEMA = columns(
@@ -26,18 +27,6 @@ TRAFFIC_SCHEMA = columns(
 # How long after it happened an event may reach the collector and still count.
 ALLOWED_DELAY = timedelta(hours=24)
 
-# How far the stream may stray from `received_at` order. Events are remembered for this long, and
-# one that was received longer ago than that is taken for a redelivery.
-MAX_DISORDER = timedelta(hours=24)
-
-
-def new_events(deliveries: DataFrame) -> DataFrame:
-    """The stream of web events without its redeliveries."""
-    memory = f"{MAX_DISORDER.total_seconds():.0f} seconds"
-    # A watermark starts at 1970, and would drop placeholder times from then or before.
-    clocked = deliveries.withColumn("_clock", F.expr("greatest(received_at, timestamp_seconds(1))"))
-    return first_arrivals(clocked.withWatermark("_clock", memory)).drop("_clock")
-
 
 def is_timely(allowed_delay: timedelta) -> Column:
     """Whether an event was received in time. Only its own two times decide, never the stream's."""
@@ -51,14 +40,16 @@ def follow_web_traffic(
 ) -> DataFrame:
     """Add the events that have arrived to the hourly counts, and return those.
 
-    Hours are updated as their events come, so the latest ones need not wait for a watermark. Events
-    that are late, from the future or without a time go to `web_events_set_aside`.
+    An hour is updated whenever one of its events comes, however long its file was held up. Events
+    that reached the collector late, from the future or without a time go to `web_events_set_aside`.
     """
     hourly = lake.keyed_table(GOLD, TABLE, ["hour_start", "event_type"], schema=TRAFFIC_SCHEMA)
     set_aside = lake.table(SILVER, "web_events_set_aside", WEB_EVENTS.schema)
+    seen = SeenEvents(lake, "seen_traffic_events", WEB_EVENTS.schema)
     timely = is_timely(allowed_delay)
 
-    def store(events: DataFrame, piece_no: int) -> None:
+    def store(deliveries: DataFrame, piece_no: int) -> None:
+        events = seen.admit(deliveries, piece_no)
         set_aside.append(events.where(~timely), piece_no)
         counts = _as_counts(events.where(timely))
         totals = (
@@ -72,11 +63,11 @@ def follow_web_traffic(
         )
         hourly.merge(totals, piece_no)
 
-    # Timely events are only counted, so the stream's state need not hold all their columns.
+    # Timely events are only counted, so not all their columns need be kept.
     uncounted = ("visitor_id", "product_id", "order_id", "payload")
     slimmed = {name: F.when(~timely, F.col(name)) for name in uncounted}
-    events = new_events(read_stream(lake.spark, folder, WEB_EVENTS).withColumns(slimmed))
-    catch_up(events, lake.checkpoint_folder(TABLE), computed_once(store))
+    events = read_stream(lake.spark, folder, WEB_EVENTS).withColumns(slimmed)
+    catch_up(events, lake.checkpoint_folder(TABLE), store)
     lake.publish(hourly, set_aside)
     return hourly.read()
 

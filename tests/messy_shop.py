@@ -228,5 +228,5 @@ def _csv(dice: Dice, source: Source, rows: list[dict], header: Sequence[str] = (
         fields = [field(row[name]) for name in source.schema.names]
         ragged = [fields[:-1], fields[:2], [*fields, '"late, resent"'], [*fields, ""]]
         lines.append(",".join(dice.choice([fields] * 20 + ragged)))
-        lines += dice.choice([[]] * 20 + [[""], ["  "], lines[:1], lines[-1:]])
+        lines += dice.choice([[]] * 20 + [[""], ["  "], ["\t"], lines[:1], lines[-1:]])
     return "\n".join(lines) + "\n"

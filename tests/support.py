@@ -21,6 +21,7 @@ from orderlake.sources.archive import LINES_SCHEMA
 from orderlake.sources.literal import literal_frame
 from orderlake.sources.schemas import CSV_SOURCES, CUSTOMER_FEED, WEB_EVENTS, Source
 from orderlake.storage.files import Files
+from orderlake.storage.lakehouse import Lakehouse
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -111,6 +112,11 @@ def assert_as_expected(result: DataFrame | pa.Table, job: Job, data_dir: str | P
     assert_same_rows(result, expected_rows(job, data_dir))
 
 
+def commits_of(lake: Lakehouse) -> dict:
+    """Every write to every table so far."""
+    return {table.name: table.commits for table in lake.stored_tables()}
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a frame, and give the physical plan that adaptive execution ended with."""
     rows.collect()
@@ -118,13 +124,13 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def stopped_at(table: str, batch: object = "") -> Iterator[None]:
+def stopped_at(table: str, batch: object = None) -> Iterator[None]:
     """Make a run fail after it has written a table's files for a batch, but before it commits."""
     write_text = Files.write_text
 
     def fail_or_write(files: Files, path: str, text: str) -> None:
         _, name, commit, _ = path.rsplit("/", 3)
-        if name == table and commit.endswith(f"-{batch}"):
+        if name == table and (batch is None or commit.endswith(f"-{batch}")):
             raise OSError("stopped by the test")
         write_text(files, path, text)
 

@@ -8,15 +8,21 @@ from orderlake.changes.cdc import CustomerReplica, cdc_apply
 from orderlake.changes.current_orders import CurrentOrders, batch_rollback, silver_orders_upsert
 from orderlake.changes.customer_history import StateHistory, scd2_incremental_merge
 from orderlake.gold.customers import gold_customer_dimension, open_customer_dimension
-from orderlake.gold.sales import gold_incremental_refresh
-from orderlake.plans.incremental import IncrementalLoad, medallion_incremental_run
+from orderlake.plans.incremental import (
+    gold_incremental_refresh,
+    medallion_history_then_files,
+    medallion_incremental_run,
+)
+from orderlake.plans.sales_load import SalesLoad
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import CUSTOMER_FEED
-from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
+from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER
+from tests.records import change, item, order
 from tests.support import (
     assert_as_expected,
     assert_same_rows,
     at,
+    commits_of,
     expected_rows,
     query_duckdb,
     rows_of,
@@ -29,24 +35,6 @@ LATEST_ORDERS = """
 """
 
 
-def commits_of(lake: Lakehouse) -> dict:
-    return {table.name: table.commits for table in lake.stored_tables()}
-
-
-def order(order_id: str | None, day: str | None, batch_no: int, customer_id: str = "c") -> dict:
-    ids = {"order_id": order_id, "customer_id": customer_id}
-    return {**ids, "order_purchase_timestamp": day, "batch_no": batch_no}
-
-
-def item(order_id: str, price: str, batch_no: int) -> dict:
-    return {"order_id": order_id, "order_item_id": 1, "price": price, "batch_no": batch_no}
-
-
-def change(seq: int, customer_id: str, day: str, state: str, batch_no: int, op: str = "U") -> dict:
-    keys = {"change_seq": seq, "customer_id": customer_id, "batch_no": batch_no}
-    return {**keys, "op": op, "changed_at": day, "customer_state": state}
-
-
 @pytest.mark.parametrize(
     ("job", "stops"),
     [
@@ -63,6 +51,7 @@ def change(seq: int, customer_id: str, day: str, state: str, batch_no: int, op:
                 ("finished_batches", 10),
             ],
         ),
+        (medallion_history_then_files, [("sales_daily", None), ("landed_files", None)]),
     ],
 )
 def test_a_stopped_job_resumes_and_a_repeat_writes_nothing(spark, messy_dir, lake, job, stops):
@@ -113,7 +102,11 @@ def test_withdrawn_batches_leave_the_table_as_if_they_had_never_come(spark, mess
 
 
 def test_a_merge_after_a_withdrawal_reports_the_true_table_size(spark, shop, lake):
-    records = [order("a", None, 1), order("b", None, 2), order("c", None, 3)]
+    records = [
+        order("a", None, batch_no=1),
+        order("b", None, batch_no=2),
+        order("c", None, batch_no=3),
+    ]
     silver_orders_upsert(spark, shop(orders=records[:2]), lake)
     CurrentOrders(lake).withdraw(2)
     merges = silver_orders_upsert(spark, shop(orders=records), lake)
@@ -133,28 +126,29 @@ def test_surrogate_keys_are_unique_and_outlast_later_loads(spark, messy_dir, lak
 
 
 def test_a_refresh_rewrites_touched_dates_and_removes_emptied_ones(spark, shop, lake):
-    orders = [order(name, f"2024-01-0{day}", 1) for day, name in enumerate("abc", start=1)]
-    items = [item(name, "1", 1) for name in "abc"]
+    orders = [order(name, f"2024-01-0{day}", batch_no=1) for day, name in enumerate("abc", start=1)]
+    items = [item(name, "1", batch_no=1) for name in "abc"]
     data_dir = shop(
-        orders=[*orders, order("a", "2024-01-09", 2)], order_items=[*items, item("b", "5", 2)]
+        orders=[*orders, order("a", "2024-01-09", batch_no=2)],
+        order_items=[*items, item("b", "5", batch_no=2)],
     )
     mart = gold_incremental_refresh(spark, data_dir, lake)
     states = {day.day: state for day, state in rows_of(mart.select("sales_date", "refresh_state"))}
     assert states == {2: "changed", 3: "same", 9: "new"}
-    rewritten = lake.keyed_table(GOLD, "sales_daily", ["sales_date"]).read_batch(2)
-    assert [row[0].day for row in rows_of(rewritten)] == [2, 9]
+    stored = lake.stored_table(GOLD, "sales_daily")
+    assert [row[0].day for row in rows_of(stored.read_batch(stored.last_batch()))] == [2, 9]
 
 
 def test_rows_leave_and_enter_quarantine_as_parents_and_corrections_arrive(spark, shop, lake):
     tables = {
         "customers": [{"customer_id": "c", "batch_no": 1}, {"customer_id": "late", "batch_no": 2}],
         "orders": [
-            order("a", "2024-01-01", 1),
-            order("b", "2024-01-02", 1, customer_id="late"),
-            *[order(None, "2024-01-02", 1)] * 2,
-            order("a", None, 2),
+            order("a", "2024-01-01", batch_no=1),
+            order("b", "2024-01-02", batch_no=1, customer_id="late"),
+            *[order(None, "2024-01-02", batch_no=1)] * 2,
+            order("a", None, batch_no=2),
         ],
-        "order_items": [item("a", "1", 1), item("b", "2", 1)],
+        "order_items": [item("a", "1", batch_no=1), item("b", "2", batch_no=1)],
     }
 
     def after(batch_no: int) -> list[list]:
@@ -163,14 +157,14 @@ def test_rows_leave_and_enter_quarantine_as_parents_and_corrections_arrive(spark
             for name, rows in tables.items()
         }
         sales = medallion_incremental_run(spark, shop(**known), lake)
-        load = IncrementalLoad(lake)
+        load = SalesLoad(lake)
         rejected = [each.quarantine.read().select("order_id") for each in (load.orders, load.items)]
         return [[row[0] for row in rows_of(rows)] for rows in (sales, *rejected)]
 
     assert after(1) == [[date(2024, 1, 1)], [None, None, "b"], ["b"]]
     assert after(2) == [[date(2024, 1, 2)], [None, None, "a"], ["a"]]
-    assert rows_of(lake.read(GOLD, "finished_batches").select("batch_no")) == [(1,), (2,)]
+    assert rows_of(lake.read(GOLD, "finished_batches").select("batch")) == [("1",), ("2",)]
 
-    tables["order_items"].append(item("b", "3", 0))
-    with pytest.raises(ValueError, match="Batch 0 .* came after batch 2 began"):
-        after(2)
+    tables["order_items"].append(item("b", "3", batch_no=0))
+    after(2)
+    assert rows_of(lake.read(GOLD, "sales_daily")) == [(date(2024, 1, 2), 1, 1, 3)]

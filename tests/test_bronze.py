@@ -4,13 +4,29 @@ import os
 from collections import Counter
 from decimal import Decimal
 
+import pytest
+
 from orderlake.bronze.drift import header_drift
+from orderlake.bronze.events import bronze_web_events_ingest, ingest_event_files
 from orderlake.bronze.export import as_raw_table
-from orderlake.bronze.ingest import ingest_source
+from orderlake.bronze.ingest import bronze_malformed_orders, ingest_folder, ingest_source
 from orderlake.bronze.metadata import bronze_metadata, stamp
+from orderlake.bronze.routing import route_files
 from orderlake.bronze.watch import ingest_new_files
+from orderlake.silver.returns import silver_returns
+from orderlake.silver.web_events import silver_web_events
 from orderlake.sources.schemas import ORDERS, PAYMENTS, REVIEWS
-from tests.support import at, frame, rows_of, stopped_at, write_files
+from orderlake.storage.lakehouse import BRONZE
+from tests.support import (
+    assert_as_expected,
+    assert_same_rows,
+    at,
+    expected_rows,
+    frame,
+    rows_of,
+    stopped_at,
+    write_files,
+)
 
 
 def test_damaged_records_land_with_their_raw_text(lake, tmp_path):
@@ -45,7 +61,7 @@ def test_the_watcher_loads_each_file_once_across_stops(lake, tmp_path):
     ingest_new_files(lake, inbox, ORDERS)
     write_files(inbox, {"orders-2.csv": "h\no2\n", "orders-1 [copy].csv": "h\no1\n"})
     os.utime(inbox / "orders-2.csv", (86400, 86400))
-    with stopped_at("orders_arrivals", 1):
+    with stopped_at("landed_files"):
         ingest_new_files(lake, inbox, ORDERS)
     for _ in range(2):
         orders = ingest_new_files(lake, inbox, ORDERS).select("order_id", "_batch_id")
@@ -97,3 +113,59 @@ def test_exported_records_are_numbered_in_the_order_of_delivery(spark, lake, tmp
     assert orders.schema.simpleString() == ORDERS.raw_schema.simpleString()
     assert len({row[0] for row in numbered}) == 30
     assert [row[1:] for row in numbered] == [(f"customer {no}", 9 + no // 20) for no in range(30)]
+
+
+def test_a_line_with_only_a_tab_is_a_record_and_may_be_the_header(spark, shop):
+    data_dir = shop(landing={"orders-1.csv": "h\n \n\t\n", "orders-2.csv": "\n \t\nh\n"})
+    assert rows_of(bronze_malformed_orders(spark, data_dir)) == [
+        ("orders-1.csv", "\t", 1, []),
+        ("orders-2.csv", "h", 1, []),
+    ]
+    assert rows_of(bronze_metadata(spark, data_dir).select("order_id")) == [("\t",), ("h",)]
+
+
+def test_files_may_have_any_pattern_and_a_source_without_files_is_reported(lake, tmp_path, caplog):
+    folder = write_files(tmp_path, {"orders.csv": "h\no1\n"})
+    assert ingest_source(lake, folder, ORDERS).isEmpty()
+    assert "matches orders-*.csv" in caplog.text
+    (orders,) = ingest_folder(lake, folder, [ORDERS], {"orders": "orders.csv"})
+    assert rows_of(orders.select("order_id")) == [("o1",)]
+    assert ingest_new_files(lake, folder, ORDERS, "*.csv").count() == 1
+    with pytest.raises(ValueError, match="unknown source 'order'"):
+        ingest_folder(lake, folder, [ORDERS], {"order": "*"})
+
+
+def test_files_are_routed_by_their_headers_and_bound_by_name(lake, tmp_path):
+    files = {
+        "a.csv": "\ufeff \nPayment_Value,order_id,x, payment_type\n9.90,o1,,card\nfree,o2,,\n",
+        "half.csv": "seller_id,seller_city\ns,Rio\n",
+        "two.csv": "seller_id,seller_city,seller_state,payment_type,payment_value,order_id\n",
+    }
+    for _ in range(2):
+        assert rows_of(route_files(lake, write_files(tmp_path, files))) == [
+            ("a.csv", "order_payments", 2, 5),
+            ("half.csv", None, 1, 0),
+            ("two.csv", None, 0, 0),
+        ]
+    payments = lake.read(BRONZE, "order_payments").select(
+        "order_id", "payment_value", "_raw_record"
+    )
+    assert rows_of(payments) == [("o1", Decimal("9.90"), None), ("o2", None, "free,o2,,")]
+    assert lake.read(BRONZE, "sellers").isEmpty()
+    assert lake.read(BRONZE, "missing_sources").count() == 8
+
+
+def test_the_event_log_lands_unaltered_across_a_stop_and_feeds_silver(spark, messy_dir, lake, shop):
+    with stopped_at("returns", 1):
+        bronze_web_events_ingest(spark, messy_dir, lake)
+    landed = bronze_web_events_ingest(spark, messy_dir, lake)
+    expected = expected_rows(bronze_web_events_ingest, messy_dir, "landed_events")
+    assert_same_rows(landed.where("source_file LIKE '%.json'").drop("source_file"), expected)
+    assert_as_expected(silver_web_events(spark, shop(), lake), silver_web_events, messy_dir)
+    assert_as_expected(silver_returns(spark, messy_dir, lake), silver_returns, messy_dir)
+
+
+def test_an_event_line_that_is_not_json_lands_as_raw_text(lake, tmp_path):
+    folder = write_files(tmp_path / "log", {"a.json": '{"event_id": 1}\n{"event_id": \n'})
+    events = ingest_event_files(lake, folder)["web_events"]
+    assert rows_of(events.select("event_id", "_raw_record")) == [(None, '{"event_id": '), (1, None)]

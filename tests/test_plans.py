@@ -1,28 +1,115 @@
 """Whole runs, and the audits and SQL over what they stored."""
 
+from collections.abc import Callable
+from datetime import date
+from hashlib import md5
+
 import pytest
+from pyspark.sql import SparkSession
 
-from orderlake.analytics.sql_reports import run_sql
-from orderlake.audit.column_lineage import (
-    SOURCE,
-    TARGET,
-    downstream_of,
-    lineage_column_graph,
-    reachable,
-    upstream_of,
-)
+from orderlake.analytics.sql_reports import run_sql, sql_sales_subtotals, sql_sales_trend
+from orderlake.audit.column_lineage import downstream_of, lineage_column_graph, upstream_of
 from orderlake.audit.reconcile import audit_reconcile
+from orderlake.audit.row_lineage import trace_to_files
+from orderlake.gold.sales import gold_sales_daily
 from orderlake.plans.all_tables import MARTS, SILVER_JOBS, build_all_tables
-from orderlake.plans.full_load import medallion_full_load
+from orderlake.plans.full_load import full_load, medallion_full_load
+from orderlake.plans.incremental import (
+    gold_incremental_refresh,
+    load_new_files,
+    medallion_history_then_files,
+    medallion_incremental_run,
+)
 from orderlake.silver.orders import silver_orders
-from orderlake.storage.lakehouse import GOLD, SILVER
-from tests.support import assert_as_expected, frame, rows_of, stopped_at
+from orderlake.storage.lakehouse import GOLD, SILVER, Lakehouse
+from orderlake.storage.lineage import SOURCE, TARGET, reachable
+from tests.support import assert_as_expected, commits_of, frame, rows_of, stopped_at, write_files
+
+
+def test_all_loads_refreshes_and_reports_share_one_lakehouse(spark, messy_dir, lake):
+    medallion_full_load(spark, messy_dir, lake)
+    medallion_incremental_run(spark, messy_dir, lake)
+    sql_sales_subtotals(spark, messy_dir, lake)
+    written = commits_of(lake)
+    refreshed = gold_incremental_refresh(spark, messy_dir, lake).drop("refresh_state")
+    assert_as_expected(refreshed, medallion_history_then_files, messy_dir)
+    revenue = ["sales_date", "gross_revenue"]
+    trend = sql_sales_trend(spark, messy_dir, lake)
+    assert rows_of(trend.select(*revenue)) == rows_of(refreshed.select(*revenue))
+    assert_as_expected(sql_sales_subtotals(spark, messy_dir, lake), sql_sales_subtotals, messy_dir)
+    assert commits_of(lake) == written
+    assert audit_reconcile(spark, messy_dir, lake).where("NOT balanced").isEmpty()
+
+    for job in (silver_orders, gold_sales_daily, gold_incremental_refresh):
+        assert_as_expected(job(spark, messy_dir, lake), job, messy_dir)
+    restored = medallion_incremental_run(spark, messy_dir, lake)
+    assert_as_expected(restored, medallion_history_then_files, messy_dir)
+
+
+def test_one_new_file_reaches_gold_and_is_traced_from_there(lake, tmp_path):
+    first = {
+        "customers-1.csv": "h\nc\n",
+        "orders-1.csv": "h\na,c,,2024-07-01 10:00:00\nb,c,,2024-07-01 11:00:00\n",
+        "order_items-1.csv": "h\na,1,,,,1\nb,1,,,,2\n",
+    }
+    full_load(lake, write_files(tmp_path, first))
+    folder = write_files(tmp_path, {"resent.csv": "h\nb,c,,2024-08-02 11:00:00\n"})
+    july, august = date(2024, 7, 1), date(2024, 8, 2)
+    sales = load_new_files(lake, folder, {"orders": "resent*"})
+    assert rows_of(sales) == [(july, 1, 1, 1), (august, 1, 1, 2)]
+    orders = lake.stored_table(SILVER, "orders")
+    assert orders.read_batch(orders.last_batch()).count() == 1
+    assert [rows_of(trace_to_files(lake, day)) for day in (july, august)] == [
+        [(july, "a", 1, 1, "order_items-1.csv", "orders-1.csv", "customers-1.csv")],
+        [(august, "b", 1, 2, "order_items-1.csv", "resent.csv", "customers-1.csv")],
+    ]
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getAllStatistics()
+    before = sum(system.getBytesRead() for system in systems)
+    action()
+    return sum(system.getBytesRead() for system in systems) - before
+
+
+def test_ten_times_the_history_makes_a_batch_read_little_more(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("orderlake.storage.tables.LARGE_TABLE_BYTES", 0)
+    # Hadoop does not count the bytes of vectored reads.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+
+    def delivery(name: int, months: range, size: int) -> dict[str, str]:
+        def code(*parts: object) -> str:
+            return md5(str(parts).encode()).hexdigest()
+
+        orders = {
+            code(m, n): f"{2024 - m // 12}-{12 - m % 12:02}" for m in months for n in range(size)
+        }
+        lines = {
+            "customers": ["c"],
+            "orders": [f"{key},c,,{month}-05 10:00:00" for key, month in orders.items()],
+            "order_items": [
+                f"{k},{n},{code(k, n)},{code(n, k)},,1" for k in orders for n in (1, 2)
+            ],
+        }
+        return {f"{source}-{name}.csv": "\n".join(["h", *rows]) for source, rows in lines.items()}
+
+    def cost(n_months: int) -> int:
+        shop = Lakehouse(spark, lake.root, prefix=f"{lake.prefix}_{n_months}")
+        full_load(shop, write_files(tmp_path / shop.prefix, delivery(1, range(n_months), 1500)))
+        folder = write_files(tmp_path / shop.prefix, delivery(2, range(1), 20))
+        return bytes_read(spark, lambda: load_new_files(shop, folder))
+
+    try:
+        assert 100_000 < cost(20) < 3 * cost(2)
+    finally:
+        spark.conf.unset("parquet.hadoop.vectored.io.enabled")
 
 
 def test_a_full_load_that_was_stopped_ends_with_the_same_tables(spark, messy_dir, lake):
     with stopped_at("order_items_quarantine"):
         medallion_full_load(spark, messy_dir, lake)
-    sizes = {table.name: table.read().count() for table in lake.stored_tables()}
+    layers = [table for table in lake.stored_tables() if "finished_batches" not in table.name]
+    sizes = {table.name: table.read().count() for table in layers}
     assert_as_expected(medallion_full_load(spark, messy_dir, lake), medallion_full_load, messy_dir)
     assert {name: spark.table(name).count() for name in sizes} == sizes
     rejected = lake.read_validated("order_items").rejected
@@ -39,7 +126,7 @@ def test_the_run_of_all_tables_logs_a_failure_and_resumes_there(spark, messy_dir
     assert [entry.table_name for entry in log if entry.status == "failed"] == ["sellers"]
     assert len(done) == len(SILVER_JOBS) + len(MARTS)
     for entry in done:
-        table = lake.table(entry.layer, entry.table_name)
+        table = lake.stored_table(entry.layer, entry.table_name)
         assert len(table.commits) == 1
         assert entry.row_count == spark.table(table.name).count() > 0
 
@@ -71,19 +158,27 @@ def test_parameter_values_are_never_read_as_sql(spark, lake, value, matches):
     assert run_sql(lake, statement, {"note": value}).count() == matches
 
 
-def test_column_lineage_follows_a_price_to_the_revenue_and_nowhere_else(spark, messy_dir, lake):
-    graph = lineage_column_graph(spark, messy_dir, lake)
-    of_price = downstream_of(graph, "bronze.raw_order_items", "price")
-    assert rows_of(of_price.select("target_table", "target_column", "role", "hops")) == [
-        ("gold.customer_spend", "avg_order_value", "values", 2),
-        ("gold.customer_spend", "total_spend", "values", 2),
-        ("gold.sales_daily", "gross_revenue", "values", 2),
-        ("silver.latest_order_items", "price", "values", 1),
+def test_column_lineage_covers_all_marts_and_is_read_without_rebuilding(spark, messy_dir, lake):
+    build_all_tables(lake, messy_dir)
+    written = commits_of(lake)
+    graph = spark.createDataFrame(lineage_column_graph(spark, messy_dir, lake).toArrow())
+    assert commits_of(lake) == written
+    sources, targets = map(set, zip(*rows_of(graph.select("source_table", "target_table"))))
+    assert {f"gold.{mart.__name__}" for mart in MARTS} <= targets
+    assert {source.partition(".")[0] for source in sources} == {"bronze", "silver"}
+
+    of_price = downstream_of(graph, "silver.order_items", "price")
+    in_sales = of_price.where("target_table IN ('gold.sales_daily', 'gold.customer_spend')")
+    assert rows_of(in_sales.select("target_table", "target_column", "role", "hops")) == [
+        ("gold.customer_spend", "avg_order_value", "values", 1),
+        ("gold.customer_spend", "total_spend", "values", 1),
+        ("gold.sales_daily", "gross_revenue", "values", 1),
     ]
-    of_state = upstream_of(graph, "gold.delivery_performance", "state")
-    sources = rows_of(of_state.select("source_table", "source_column"))
-    assert ("bronze.raw_customers", "customer_state") in sources
-    assert ("bronze.raw_customers", "customer_city") not in sources
+    of_rank = upstream_of(graph, "gold.product_sales", "revenue_rank")
+    assert ("bronze.raw_order_items", "price", 2) in rows_of(of_rank.select(*SOURCE, "hops"))
+    of_state = rows_of(upstream_of(graph, "gold.delivery_performance", "state").select(*SOURCE))
+    assert ("bronze.raw_customers", "customer_state") in of_state
+    assert ("bronze.raw_customers", "customer_city") not in of_state
 
 
 def test_lineage_ends_even_if_tables_feed_each_other(spark):

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from orderlake.quality.profile import profile_csv
+from orderlake.bronze.drift import bronze_schema_evolution, csv_header_drift
+from orderlake.quality.profile import csv_directory_profile, csv_header_inventory, profile_csv
 from orderlake.sources.archive import LINES_SCHEMA, restore_files, restore_landing
+from orderlake.sources.headers import read_headers
 from orderlake.sources.landing import find_files, load_orders
 from orderlake.sources.records import PLACE, read_records
 from tests.messy_shop import messy_tables
@@ -130,12 +132,11 @@ def test_records_that_span_lines_and_blocks_are_put_together(spark, tmp_path, se
     assert [row.record for row in read_records(spark, files).orderBy(PLACE).collect()] == records
 
 
-def test_a_quote_that_runs_on_and_on_is_refused(spark, tmp_path, settings, monkeypatch):
+def test_a_quote_that_runs_on_and_on_is_refused(spark, tmp_path, settings):
     settings(TINY_BLOCKS)
-    monkeypatch.setattr("orderlake.sources.records.MAX_RECORD_BYTES", 300)
     files = find_files(spark, write_files(tmp_path, {"a.csv": 'h\n"' + "line\n" * 200}))
     with pytest.raises(Exception, match="A quote is left open in .*a.csv"):
-        read_records(spark, files).collect()
+        read_records(spark, files, max_record_bytes=300).collect()
 
 
 def test_files_without_line_breaks_in_fields_are_read_without_a_shuffle(spark, tmp_path):
@@ -143,3 +144,35 @@ def test_files_without_line_breaks_in_fields_are_read_without_a_shuffle(spark, t
     records = read_records(spark, files).drop(PLACE)
     assert rows_of(records) == [("a.csv", '"a,b"'), ("a.csv", "#c\uffffd")]
     assert "Exchange" not in final_plan(records)
+
+
+def test_only_the_file_with_a_line_break_in_a_field_takes_the_slow_way(spark, tmp_path):
+    files = find_files(
+        spark, write_files(tmp_path, {"a.csv": "h\nplain\n", "b.csv": 'h\n"x\ny"\n'})
+    )
+    records = read_records(spark, files)
+    assert rows_of(records.drop(PLACE)) == [("a.csv", "plain"), ("b.csv", '"x\ny"')]
+    assert [Path(file).name for file in records.inputFiles() if file.endswith(".csv")] == ["a.csv"]
+
+
+def test_a_very_long_header_field_is_read_whole(spark, shop):
+    long_name = "x" * 140_000
+    data_dir = shop(landing={"orders-1.csv": f"{long_name},order_id\n,o1\n"})
+    assert csv_directory_profile(spark, data_dir).first().column_names == [long_name, "order_id"]
+    assert csv_header_inventory(spark, data_dir).count() == 2
+    assert csv_header_drift(spark, data_dir).first().unexpected_columns == [long_name]
+    assert bronze_schema_evolution(spark, data_dir).first().order_id == "o1"
+
+
+def test_a_header_that_never_ends_fails_and_names_its_file(spark, tmp_path):
+    files = find_files(spark, write_files(tmp_path, {"open.csv": '"' + "line\n" * 200}))
+    with pytest.raises(Exception, match="header of .*open.csv cannot be read"):
+        read_headers(spark, files, max_field_chars=300).collect()
+
+
+def test_a_colon_in_a_file_name_is_explained(spark, tmp_path, shop):
+    files = {"orders-10:30.csv": "h\no1\n"}
+    with pytest.raises(ValueError, match="colon .*orders-10:30.csv"):
+        load_orders(spark, write_files(tmp_path / "landing", files))
+    with pytest.raises(ValueError, match="colon .*orders-10:30.csv"):
+        restore_landing(spark, shop(landing=files))

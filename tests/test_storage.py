@@ -1,8 +1,11 @@
 """Tables, layers and scratch space."""
 
+import re
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.concurrency import run_staggered, run_together
@@ -11,7 +14,7 @@ from orderlake.plans.setup import layer_namespaces
 from orderlake.storage import tables
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from orderlake.storage.scratch import CHECKPOINT_SETTING, scratch_folder
-from tests.support import frame, rows_of, stopped_at
+from tests.support import final_plan, frame, rows_of, stopped_at
 
 
 @pytest.fixture
@@ -95,13 +98,51 @@ def test_a_large_table_is_thinned_out_before_it_meets_a_batch(spark, lake, pairs
     assert joins.thin_out(table.read(), spark.range(200), ["id"]).count() < 1000
 
 
-def test_a_table_cannot_be_taken_over_by_a_job_that_keeps_it_differently(lake, pairs):
-    lake.write(GOLD, "replaced", pairs((1, 1)))
-    lake.keyed_table(GOLD, "merged", ["id"]).merge(pairs((1, 1)), 1)
+def test_a_table_that_another_job_replaced_must_be_replaced_before_it_takes_merges(lake, pairs):
+    lake.write(GOLD, "shared", pairs((1, 1), (1, 2)))
+    table = lake.keyed_table(GOLD, "shared", ["id"])
     with pytest.raises(ValueError, match="another job"):
-        lake.keyed_table(GOLD, "replaced", ["id"])
-    with pytest.raises(ValueError, match="another job"):
-        lake.write(GOLD, "merged", pairs())
+        table.merge(pairs((1, 3)), 1)
+    table.replace(pairs((1, 1), (2, 2)))
+    table.merge(pairs((1, 3)), 1)
+    assert rows_of(lake.read(GOLD, "shared")) == [(1, 3), (2, 2)]
+
+
+def test_replacing_a_table_never_drops_its_name(spark, lake, pairs, monkeypatch):
+    name = f"{lake.schema_name(GOLD)}.sales"
+    lake.write(GOLD, "sales", pairs((1, 1)))
+    assert rows_of(spark.table(name)) == [(1, 1)]
+    monkeypatch.setattr("orderlake.storage.catalog.drop_name", None)
+    lake.write(GOLD, "sales", pairs((2, 2)))
+    assert rows_of(spark.table(name)) == [(2, 2)]
+
+
+def test_a_key_is_found_in_its_months_alone_however_it_moves(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", 0)
+
+    def dated(*rows: tuple) -> DataFrame:
+        return frame(spark, "id int, day date", [(key, m and date(2024, m, 1)) for key, m in rows])
+
+    table = lake.keyed_table(SILVER, "facts", ["id"], month_of="day")
+    table.replace(dated((1, 1), (2, 2), (3, 3), (4, 4), (5, None)))
+    assert rows_of(table.publish()) == rows_of(spark.table(table.name))
+    table.merge(dated((1, 6), (2, 9)), 1, delete_where=F.col("id") == 2)
+    expected = rows_of(dated((1, 6), (3, 3), (4, 4), (5, None)))
+    assert rows_of(table.publish()) == rows_of(spark.table(table.name)) == expected
+    found = table.find(dated((1, 1), (2, 1), (5, 1)).select("id"))
+    assert rows_of(found) == rows_of(dated((1, 6), (5, None)))
+    assert re.search(
+        r"PartitionFilters: \[_month#\d+ IN \(0,202401,202402,202406\)", final_plan(found)
+    )
+
+
+def test_small_merges_never_cause_a_large_table_to_be_rewritten(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MERGES_BETWEEN_COMPACTIONS", 2)
+    table = lake.keyed_table(SILVER, "state", ["id"])
+    table.replace(spark.range(50_000))
+    for batch in range(3):
+        table.merge(spark.range(1, numPartitions=1), batch)
+    assert not table.superseded_folders()
 
 
 def test_the_highest_version_wins_in_any_order_of_batches(spark, lake, pairs):

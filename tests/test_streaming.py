@@ -4,6 +4,7 @@ import pytest
 
 from orderlake.sources.schemas import CUSTOMER_FEED, ORDERS, PAYMENTS, WEB_EVENTS
 from orderlake.storage.lakehouse import SILVER
+from orderlake.streaming import runner
 from orderlake.streaming.carts import CartWatcher, stream_abandoned_carts
 from orderlake.streaming.customers import follow_customer_feed, stream_cdc_apply
 from orderlake.streaming.order_payments import (
@@ -12,14 +13,11 @@ from orderlake.streaming.order_payments import (
 )
 from orderlake.streaming.order_quality import stream_orders_quality
 from orderlake.streaming.web_traffic import follow_web_traffic, stream_web_traffic_hourly
+from tests.messy_shop import messy_tables
+from tests.records import event
 from tests.support import assert_as_expected, at, rows_of, stopped_at, write_records
 
 
-def event(event_id: int, kind: str, happened: str, received: str = "", visitor: str = "v") -> dict:
-    times = {"event_time": happened, "received_at": received or happened}
-    return {"event_id": event_id, "event_type": kind, "visitor_id": visitor, **times}
-
-
 @pytest.mark.parametrize(
     ("job", "last_table"),
     [
@@ -88,3 +86,53 @@ def test_a_cart_is_decided_only_when_no_purchase_can_still_arrive(lake, tmp_path
     ) == [(2,)]
     for _ in range(2):
         assert rows_of(CartWatcher(lake).finish().select("event_id")) == [(2,), (5,)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_cdc_apply,
+        stream_orders_quality,
+        stream_order_payment_match,
+        stream_web_traffic_hourly,
+        stream_abandoned_carts,
+    ],
+)
+def test_a_second_run_takes_in_the_rows_that_are_new(spark, messy_dir, shop, lake, job):
+    tables = messy_tables(seed=1)
+    streamed = ("customer_feed", "orders", "order_payments", "web_events")
+    job(spark, shop(**tables | {name: tables[name][::2] for name in streamed}), lake, pieces=1)
+    assert_as_expected(job(spark, messy_dir, lake, pieces=1), job, messy_dir)
+
+
+def test_a_delayed_file_counts_and_an_old_redelivery_does_not(lake, tmp_path):
+    for number, day in enumerate([10, 11, 5, 20, 10]):
+        cart = event(day, "add_to_cart", f"2024-01-{day:02} 10:00")
+        write_records(tmp_path / f"events/{number}", WEB_EVENTS, [cart])
+        hourly = follow_web_traffic(lake, tmp_path / "events")
+        CartWatcher(lake).follow(tmp_path / "events")
+    assert [(row[0].day, row[2]) for row in rows_of(hourly)] == [(5, 1), (10, 1), (11, 1), (20, 1)]
+    assert rows_of(CartWatcher(lake).finish().select("event_id")) == [(5,), (10,), (11,), (20,)]
+
+
+def test_a_purchase_settles_its_cart_whichever_of_them_was_held_up(lake, tmp_path):
+    def shopping(event_id: int, kind: str, visitor: str) -> dict:
+        moment = "2024-01-31 23:50" if kind == "add_to_cart" else "2024-02-01 00:10"
+        return event(event_id, kind, moment, visitor=visitor)
+
+    much_later = event(9, "purchase", "2024-06-01")
+    on_time = [shopping(1, "add_to_cart", "a"), shopping(2, "purchase", "b"), much_later]
+    write_records(tmp_path / "events/1", WEB_EVENTS, on_time)
+    assert rows_of(CartWatcher(lake).follow(tmp_path / "events").select("event_id")) == [(1,)]
+    held_up = [shopping(3, "purchase", "a"), shopping(4, "add_to_cart", "b")]
+    write_records(tmp_path / "events/2", WEB_EVENTS, held_up)
+    assert CartWatcher(lake).follow(tmp_path / "events").isEmpty()
+
+
+def test_a_backlog_is_worked_off_in_several_micro_batches(lake, tmp_path, monkeypatch):
+    monkeypatch.setitem(runner.FILE_STREAM_OPTIONS, "maxBytesPerTrigger", "1")
+    for seq in (1, 2):
+        change = {"change_seq": seq, "customer_id": f"c{seq}", "op": "I"}
+        write_records(tmp_path / f"feed/{seq}.parquet", CUSTOMER_FEED, [change])
+    assert follow_customer_feed(lake, tmp_path / "feed").count() == 2
+    assert lake.stored_table(SILVER, "streamed_customers").batches() == ["0", "1"]
