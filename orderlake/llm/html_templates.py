@@ -6,8 +6,7 @@ share an occurrence vector and form a class. The classes that keep their order a
 other are the template. The gaps between their tokens are its slots, and the article is in the slots
 whose text is new on every page.
 
-All statistics are sums over all of a host's pages, so a huge host is no harder than many small
-ones.
+All statistics are sums over all of a host's pages, so a huge host needs no special care.
 """
 
 from collections import Counter, defaultdict

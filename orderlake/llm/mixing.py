@@ -3,8 +3,7 @@
 The corpus is a tree, by default of domains, their languages and those languages' sources. The token
 budget flows down it by the weights. A node that cannot fill its share leaves the rest to its
 siblings, and only what they all cannot take goes to the siblings of its ancestors. Each leaf then
-reads its documents epoch after epoch, each in an order drawn from the seed, until its budget is
-met.
+reads its documents epoch after epoch, each in a seeded order, until its budget is met.
 """
 
 from collections.abc import Mapping, Sequence

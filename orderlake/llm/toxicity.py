@@ -96,9 +96,8 @@ def _estimated(examples: DataFrame, max_expressions: int, work: Workspace) -> Cl
     )
     pieces = counts.where("history IS NULL")
     history_counts = [F.col(f"{name}_count").alias(f"{name}_history_count") for name in CLASSES]
-    bigrams = counts.join(
-        pieces.select(F.col("piece").alias("history"), *history_counts), "history"
-    )
+    histories = pieces.select(F.col("piece").alias("history"), *history_counts)
+    bigrams = counts.join(histories, "history")
     sums = [F.coalesce(F.sum(measure), F.lit(0)).alias(measure) for measure in _MEASURES]
     totals = pieces.select(F.count("*").alias("n_pieces"), *sums).first().asDict()
 
@@ -156,9 +155,8 @@ def _expressions(bucket: np.ndarray) -> pa.RecordBatch:
     varied = np.vstack([histories, pieces, counts, contexts])[:, contexts.max(axis=0) > 1]
     starts = np.flatnonzero(run_starts(pieces))
     sums = np.add.reduceat(np.vstack([counts, counts > 0]), starts, axis=1)
-    history, *others = np.hstack(
-        [varied, np.vstack([np.full_like(starts, -1), pieces[starts], sums])]
-    )
+    per_piece = np.vstack([np.full_like(starts, -1), pieces[starts], sums])
+    history, *others = np.hstack([varied, per_piece])
     columns = [pa.array(history, mask=history < 0), *others]
     return pa.record_batch(columns, names=["history", "piece", *_MEASURES])
 
@@ -166,8 +164,7 @@ def _expressions(bucket: np.ndarray) -> pa.RecordBatch:
 def _evidence(toxic_share: float) -> Column:
     """The log-likelihood ratio for an expression belonging to one class, or 0 if it hardly does.
 
-    In that class it counts once for each piece that it follows, so copies and stutters are no
-    proof.
+    In that class it counts once per piece that it follows, so copies and stutters prove nothing.
     """
 
     def favouring(name: str, other: str, share: float) -> Column:
