@@ -4,14 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_in_brackets(text: Column | str) -> Column:
+def parse_in_brackets(text: Column) -> Column:
     """Parse the text as the first element of an array, for `json_object` to check.
 
     Spark's parser stops after the first value and ignores what follows. Here the text's own hash
     follows it, and is the second element only if the text is exactly one value.
     """
+    # The parser refuses numbers of over 1,000 digits, and none that long is read as a value.
+    shortened = F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+"?)|(\d{100})\d++', "$1$2")
+    readable = F.when(F.octet_length(text) > 1000, shortened).otherwise(text)
     return F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+        F.concat(F.lit("["), readable, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
     )
 
 

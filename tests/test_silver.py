@@ -93,6 +93,13 @@ def test_the_raw_text_of_malformed_payloads_is_kept(spark, shop, lake):
     assert rows_of(stored) == [(0, "tv", None), (1, None, payloads[1])]
 
 
+def test_a_number_of_any_length_leaves_a_payload_well_formed(spark, shop):
+    digits = "1234" * 300
+    payload = f'{{"ignored": {digits}.{digits}, "quantity": {digits}, "device": "\\"{digits}"}}'
+    event = silver_web_events(spark, shop(web_events=[{"event_id": 1, "payload": payload}])).first()
+    assert (event.payload_ok, event.quantity, event.device) == (True, None, f'"{digits}')
+
+
 def test_city_typos_are_measured_in_characters_not_bytes(spark, shop):
     cities = ["москва", "москва", "масква", "маскво", "мазкво"]
     points = [{"geolocation_zip_code_prefix": "1", "geolocation_city": city} for city in cities]
