@@ -68,10 +68,9 @@ def enrich(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:
         dimension.dropna(subset=key).select(F.to_json(F.struct(key)).alias("key"))
         for key, dimension in dimensions.items()
     )
-    repeated = keys.groupBy("key").count().where("count > 1").agg(F.min("key").alias("key"))
-    complaint = F.concat(F.lit("A lookup repeats the key "), "key")
-    is_unique = repeated.select(F.assert_true(F.isnull("key"), complaint).isNull()).scalar()
-    facts = facts.where(is_unique)
+    repeated = keys.groupBy("key").count().where("count > 1").agg(F.min("key")).scalar()
+    complaint = F.concat(F.lit("A lookup repeats the key "), repeated)
+    facts = facts.where(F.assert_true(repeated.isNull(), complaint).isNull())
     for key, dimension in dimensions.items():
         facts = lookup(facts, dimension, [key])
     return facts

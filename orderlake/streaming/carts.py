@@ -66,7 +66,7 @@ class CartWatcher:
         self.seen = SeenEvents(lake, "seen_cart_events", EVENT_SCHEMA)
         self.waiting = lake.table(SILVER, "waiting_cart_events", CART_SCHEMA)
         self.abandoned = lake.keyed_table(
-            GOLD, TABLE, ["event_id"], None, CART_SCHEMA, "event_time"
+            GOLD, TABLE, ["event_id"], schema=CART_SCHEMA, month_of="event_time"
         )
 
     def follow(self, folder: str) -> DataFrame:
