@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from orderlake.llm.arrays import as_lists, bounds_of, map_texts, run_starts
+from orderlake.llm.arrays import as_lists, bounds_of, map_texts, run_starts, scramble
 from orderlake.llm.corpus import one_per_id, texts_of
 from orderlake.llm.occurrences import DOC, by_name, pack_occurrences, repeated
-from orderlake.llm.parcels import bucket_count
+from orderlake.llm.parcels import PARCEL_SCHEMA, Parcels, bucket_count
 from orderlake.llm.token_groups import (
     GROUP_SCHEMA,
     MAX_MEMBERS,
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5
     """The document with the smallest id of each component, with all its columns."""
     docs = one_per_id(docs)
     others = jaccard_components(docs, threshold, width).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(others.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
 
 
 def _joined(
@@ -126,15 +126,20 @@ def _profiles(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 def _shared_counts(texts: DataFrame, width: int) -> DataFrame:
     """How many of each document's shingles some other document has too."""
+    names = by_name(bucket_count(texts))
+    tallies = Parcels(names.buckets, 2, lambda tally: (tally, scramble(tally[0])), rising=[0])
 
     def count(bucket: np.ndarray) -> pa.RecordBatch:
-        doc_ids, counts = np.unique(repeated(bucket)[DOC], return_counts=True)
-        return pa.record_batch({"doc_id": doc_ids, "n_shared": counts})
+        return tallies.pack(np.stack(np.unique(repeated(bucket)[DOC], return_counts=True)))
 
-    names = by_name(bucket_count(texts))
-    parcels = pack_occurrences(texts, partial(_shingle_sets, width=width), names)
-    counts = names.per_bucket(parcels, count, "doc_id long, n_shared long")
-    return counts.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    def add_up(bucket: np.ndarray) -> pa.RecordBatch:
+        doc_ids, doc = np.unique(bucket[0], return_inverse=True)
+        totals = np.bincount(doc, bucket[1]).astype(np.int64)
+        return pa.record_batch({"doc_id": doc_ids, "n_shared": totals})
+
+    shingles = pack_occurrences(texts, partial(_shingle_sets, width=width), names)
+    counts = names.per_bucket(shingles, count, PARCEL_SCHEMA)
+    return tallies.per_bucket(counts, add_up, "doc_id long, n_shared long")
 
 
 def _least_overlap(size: str, share: Fraction) -> Column:
