@@ -24,13 +24,17 @@ PARCEL_SCHEMA = "bucket long, n_records long, parcel binary"
 # The text whose words make up one bucket, and that a task packs at a time.
 BUCKET_TEXT_BYTES = 2**22
 
+# Buckets shrink down to this size if tasks would otherwise be idle.
+SMALLEST_BUCKET_BYTES = 2**19
+
 # With more buckets than this, parcels would be too small to be worth packing.
 MAX_FAN_OUT = 2**14
 
 
 def bucket_count(texts: DataFrame) -> int:
     """Enough buckets for one record per word of the texts, and to keep all tasks busy."""
-    return max(text_bytes(texts) // BUCKET_TEXT_BYTES + 1, shuffle_partitions(texts.sparkSession))
+    size, tasks = text_bytes(texts), shuffle_partitions(texts.sparkSession)
+    return max(size // BUCKET_TEXT_BYTES + 1, min(tasks, size // SMALLEST_BUCKET_BYTES))
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,11 @@
 """Removing repeated passages, against remembering every window."""
 
 import random
+from functools import partial
 
 import pytest
 
+from orderlake.llm.parcels import Parcels
 from orderlake.llm.substrings import longest_repeats, remove_repeats
 from tests.llm.texts import ODD_TEXTS, documents, prose, words_of
 from tests.support import rows_of
@@ -22,8 +24,10 @@ def kept_words(texts: list[str | None], window: int) -> list[list[str]]:
     return kept
 
 
-@pytest.mark.parametrize(("window", "seed"), [(20, 5), (13, 2), (3, 5)])
-def test_exactly_the_words_in_repeated_windows_go(spark, window, seed):
+@pytest.mark.parametrize(("window", "seed", "fan_out"), [(20, 5, 9), (13, 2, 2), (3, 5, 9)])
+def test_exactly_the_words_in_repeated_windows_go(spark, monkeypatch, window, seed, fan_out):
+    monkeypatch.setattr("orderlake.llm.occurrences.BUCKET_TEXT_BYTES", 2000)
+    monkeypatch.setattr("orderlake.llm.occurrences.Parcels", partial(Parcels, max_fan_out=fan_out))
     dice = random.Random(window)
     passages = [prose(dice, length) for length in (window - 1, window, window + 1, 70)]
     texts = [*ODD_TEXTS, *(" ".join(dice.choices("ab", k=300)) for _ in range(6))]
