@@ -8,6 +8,9 @@ from orderlake.storage.files import escape_glob
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+# So many labels make a broadcast table of about 64 MB.
+MAX_BROADCAST_LABELS = 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of a data folder's Parquet tables."""
@@ -58,7 +61,12 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
 
 
 def labelled_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The texts that have a label, with it. Most other texts are never shuffled."""
+    """The texts that have a label, with it.
+
+    A bounded number of labels goes to the texts. Beyond that, the labelled texts are shuffled.
+    """
+    if known.count() <= MAX_BROADCAST_LABELS:
+        return texts.join(F.broadcast(known), "doc_id")
     return thin_out(texts, known, ["doc_id"]).join(known, "doc_id")
 
 

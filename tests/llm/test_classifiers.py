@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import read_table
+from orderlake.llm.corpus import known_labels, labelled_texts, read_table
 from orderlake.llm.jobs import quality_scores, toxicity_scores
 from orderlake.llm.quality import Training, score_quality, train_quality
 from orderlake.llm.toxicity import score_toxicity, train_toxicity
@@ -92,3 +92,11 @@ def test_without_both_classes_every_score_is_the_same(spark, labels, toxicity):
         docs, frame(spark, "doc_id long, toxic int", [*labels, (None, 1), (99, 1)])
     )
     assert {row.score for row in score_toxicity(docs, model).collect()} == {toxicity}
+
+
+@pytest.mark.parametrize("limit", [0, 10])
+def test_labels_reach_their_texts_whether_or_not_they_are_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr("orderlake.llm.corpus.MAX_BROADCAST_LABELS", limit)
+    labels = frame(spark, "doc_id int, toxic int", [(0, 0), (1, None), (2, 0), (2, 1), (9, 1)])
+    examples = labelled_texts(documents(spark, "abc"), known_labels(labels, "toxic"))
+    assert rows_of(examples) == [(0, "a", False), (2, "c", True)]
