@@ -137,8 +137,10 @@ def _after_epoch(
     changes = examples.groupBy("shard").applyInArrow(
         learn, "feature long, lead double, square double"
     )
-    sums = changes.groupBy("feature").agg(F.sum("lead"), F.sum("square"), F.count("*")).toArrow()
-    features, leads, squares, shards = (column.to_numpy() for column in sums.columns)
+    sums = changes.groupBy("feature").agg(F.sum("lead"), F.sum("square"), F.count("*"))
+    with Workspace("quality") as work:
+        stored = work.store(sums.toDF("feature", "lead", "square", "shards")).toArrow()
+    features, leads, squares, shards = (column.to_numpy() for column in stored.columns)
     averaged = state.copy()
     averaged[:, features] += np.stack([leads, squares]) / shards.max(initial=1)
     return averaged
