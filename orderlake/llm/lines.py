@@ -79,7 +79,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
         pairs = zip(texts, keep_runs.to_pylist(), strict=True)
         return pa.array((_kept(text.as_py(), runs) for text, runs in pairs), pa.string())
 
-    changes = bitmaps.where("n_dropped > 0").select("doc_id", "keep_runs")
+    # The bitmaps grow with the corpus, so they are not broadcast; hashing them spares a sort.
+    changes = bitmaps.where("n_dropped > 0").select("doc_id", "keep_runs").hint("shuffle_hash")
     rows = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     text = F.col("row.text")
     shortened = kept_lines(F.when(F.col("keep_runs").isNotNull(), text), "keep_runs")
