@@ -4,14 +4,26 @@ Each step of an operator is written there and read back. A lost executor therefo
 part of one step, and only the shuffle files of that step occupy the executors' disks.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.storage.files import read_folders
 from orderlake.storage.scratch import scratch_folder
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are processed in small slices, so larger batches would only take up memory off the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+_lock = Lock()
+_running_steps: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str]] = {}
 
 
 class Workspace:
@@ -47,10 +59,26 @@ class Workspace:
     def _write(self, rows: DataFrame) -> tuple[DataFrame, str]:
         spark = rows.sparkSession
         folder = scratch_folder(spark, self._purpose)
-        earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        try:
+        with _step_settings(spark):
             rows.write.parquet(folder, mode="errorifexists")
-        finally:
-            spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
         return read_folders(spark, [folder], rows.schema), folder
+
+
+@contextmanager
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STEP_SETTINGS`, and give the session its own back when no thread runs a step."""
+    with _lock:
+        if not _running_steps[spark]:
+            _own_settings[spark] = {key: spark.conf.get(key) for key in STEP_SETTINGS}
+            for key, value in STEP_SETTINGS.items():
+                spark.conf.set(key, value)
+        _running_steps[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _running_steps[spark] -= 1
+            if not _running_steps[spark]:
+                del _running_steps[spark]
+                for key, value in _own_settings.pop(spark).items():
+                    spark.conf.set(key, value)

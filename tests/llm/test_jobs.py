@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orderlake.jobs import expected_sql
 from orderlake.llm import jobs
-from orderlake.llm.workspace import Workspace
+from orderlake.llm.workspace import STEP_SETTINGS, Workspace
 from tests.llm.texts import edited, prose
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
@@ -41,11 +41,12 @@ def test_job_runs_no_python_on_the_executors(spark, samples, job, monkeypatch):
         assert operation not in "".join(plans)
 
 
-def test_a_workspace_removes_only_its_temporary_tables(spark):
+def test_a_workspace_leaves_only_its_kept_tables_and_no_settings(spark):
     with Workspace("test") as work:
         tables = [work.store(spark.range(3)), work.keep(spark.range(3))]
         files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
     assert [file.exists() for file in files] == [False, True]
+    assert all(spark.conf.get(key) != value for key, value in STEP_SETTINGS.items())
 
 
 @pytest.fixture(scope="module")
