@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import filled, word_count
+from orderlake.operators.joins import stack
 
 TURN_START, TURN_END = "### ", "</turn>\n"
 USUAL_ROLES = ("system", "user", "assistant")
@@ -111,6 +112,7 @@ def _with_prefix_sums(rows: DataFrame) -> DataFrame:
         (F.sum("n_turns").over(so_far) - F.col("n_turns")).alias("turns_before"),
         (F.sum("n_tokens").over(so_far) - F.col("n_tokens")).alias("tokens_before"),
         F.when(opening["role"] == "system", opening).alias("system"),
+        (F.count("*").over(Window.partitionBy("conv_id")) == 1).alias("is_only_section"),
     )
     in_section = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
     running = F.sum("tokens").over(in_section.rowsBetween(Window.unboundedPreceding, 0))
@@ -126,7 +128,8 @@ def _cells(placed: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame
     """Gather each cell's own `turns`, after those that start just before it, as possible history.
 
     The first cell needs no history and is longer by that much, so a conversation that fits the
-    budget is one window. The opening system turn is kept apart, as `system`.
+    budget is one window. The opening system turn is kept apart, as `system`. A conversation of one
+    section is in one task already, and is not shuffled again.
     """
     system_tokens = F.coalesce("system.tokens", F.lit(0))
     measured = (
@@ -139,15 +142,15 @@ def _cells(placed: DataFrame, max_tokens: int, history_tokens: int) -> DataFrame
     is_own = (F.col("cell") == F.col("home")).alias("own")
     turn = F.struct("position", "offset", "tokens", is_own, "role", "text")
     is_listed = F.col("system").isNull() | (F.col("position") > 0)
-    return (
-        measured.withColumn("cell", cells)
-        .groupBy("conv_id", "cell", "system", "room", "history")
-        .agg(
-            F.sort_array(F.collect_list(F.when(is_listed, turn))).alias("turns"),
-            F.bool_or(is_own).alias("has_own"),
-        )
-        .where("has_own")
-    )
+    spread = measured.withColumn("cell", cells)
+    keys = ["conv_id", "cell", "system", "room", "history"]
+    groups = [
+        spread.where("is_only_section").groupBy(*keys, "section"),
+        spread.where("NOT is_only_section").groupBy(*keys),
+    ]
+    turns = F.sort_array(F.collect_list(F.when(is_listed, turn))).alias("turns")
+    gathered = stack(each.agg(turns, F.bool_or(is_own).alias("has_own")) for each in groups)
+    return gathered.where("has_own")
 
 
 def _windows(cells: DataFrame) -> DataFrame:
