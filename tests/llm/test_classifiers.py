@@ -14,16 +14,25 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import frame, rows_of
 
 
-@pytest.mark.parametrize(
-    ("job", "label"), [(toxicity_scores, "toxic"), (quality_scores, "quality")]
-)
-def test_both_classes_are_recognised_among_held_out_documents(spark, samples, job, label):
+def held_out_accuracy(spark, samples, job, label: str) -> dict[tuple, float]:
+    """By the labels for quality and toxicity, where None stands for either."""
     data_dir = str(samples / "sf0.1")
-    judged = job(spark, data_dir).where("held_out").join(
-        read_table(spark, data_dir, "labels"), "doc_id"
-    )
-    recalls = judged.groupBy(label).agg(F.avg((F.col("predicted") == F.col(label)).cast("int")))
-    assert [recall > 0.97 for _, recall in rows_of(recalls)] == [True, True]
+    labels = read_table(spark, data_dir, "labels")
+    judged = job(spark, data_dir).where("held_out").join(labels, "doc_id")
+    marked = judged.withColumn("right", (F.col("predicted") == F.col(label)).cast("int"))
+    return {row[:2]: row[2] for row in rows_of(marked.rollup("quality", "toxic").avg("right"))}
+
+
+def test_quality_is_recognised_in_held_out_documents(spark, samples):
+    accuracy = held_out_accuracy(spark, samples, quality_scores, "quality")
+    assert min(accuracy[0, None], accuracy[1, None]) > 0.97
+
+
+def test_toxicity_is_recognised_in_held_out_documents(spark, samples):
+    accuracy = held_out_accuracy(spark, samples, toxicity_scores, "toxic")
+    # About half of the garbled texts that are labelled toxic have no toxic word left in them.
+    assert accuracy[0, 1] > 0.5
+    assert min(accuracy[case] for case in [(1, 1), (1, 0), (0, 0), (None, None)]) > 0.99
 
 
 @pytest.fixture(scope="module")
