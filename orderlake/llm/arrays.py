@@ -28,16 +28,22 @@ def map_texts(
     return texts.mapInArrow(each_slice, schema)
 
 
-def text_passes(test: Callable[[pa.Array], np.ndarray], slice_bytes: int = 2**19) -> Column:
-    """A condition on `text`, decided slice by slice. Other columns never leave the JVM."""
+def of_text(
+    work: Callable[[pa.Array], pa.Array], data_type: str, slice_bytes: int = 2**19
+) -> Column:
+    """A value for each `text`, computed slice by slice. Other columns never leave the JVM."""
 
-    @F.arrow_udf("boolean")
-    def passes(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(data_type)
+    def values(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        verdicts = [test(texts.slice(*span)) for span in _slices(texts, slice_bytes)]
-        return pa.array(np.concatenate(verdicts))
+        return pa.concat_arrays([work(texts.slice(*span)) for span in _slices(texts, slice_bytes)])
+
+    return values(F.col("text").cast("string"))
 
-    return passes(F.col("text").cast("string"))
+
+def text_passes(test: Callable[[pa.Array], np.ndarray], slice_bytes: int = 2**19) -> Column:
+    """A condition on `text`, decided slice by slice."""
+    return of_text(lambda texts: pa.array(test(texts)), "boolean", slice_bytes)
 
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:

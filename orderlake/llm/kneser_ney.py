@@ -4,16 +4,28 @@ A class has estimates of its own only for the expressions that tell the classes
 else gets the class's remaining probability in proportion to the continuation counts of both classes
 together. A rare word thus weighs the same in both models, instead of favouring whichever class
 happened to contain it.
+
+The log probability of a piece is a sum of three terms: its own, its history's backoff weight, and
+what the bigram adds. The models are thus one stored table of terms, which grows with the corpus.
+Tasks hold a bounded number of common terms, and the rest reach the texts through a join.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import bounds_of, locate, scramble, spread
+from orderlake.llm.arrays import bounds_of, locate, map_texts, of_text, scramble, spread
 from orderlake.llm.words import Words
+from orderlake.llm.workspace import Workspace
+from orderlake.operators.joins import lookup, stack, thin_out
 
 DISCOUNT = 0.75
 
@@ -22,6 +34,11 @@ STEM_BYTES = 5
 
 CLASSES = ("ordinary", "toxic")
 
+# The kinds of term.
+KINDS = PIECE, HISTORY, BIGRAM = range(3)
+
+_SUMS = "n_pieces long, ordinary double, toxic double"
+
 
 def word_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """The stems and endings of the texts' words, and a 32-bit id for each."""
@@ -40,72 +57,157 @@ def bigram_keys(histories: np.ndarray, pieces: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ClassModels:
-    """Sorted keys, and tables with a row per class, a column per key and a last one for any other.
+class HeldTerms:
+    """By kind, sorted keys and their terms: a row per class, and a last column of 0 for others."""
 
-    `unigram` is the probability of a piece by its continuation count. `direct` is the discounted
-    share of a bigram in its history, and `backoff` is what a history leaves to `unigram`.
-    """
-
-    pieces: np.ndarray
-    unigram: np.ndarray
-    bigrams: np.ndarray
-    direct: np.ndarray
-    histories: np.ndarray
-    backoff: np.ndarray
+    keys: Sequence[np.ndarray]
+    terms: Sequence[np.ndarray]
 
     @classmethod
-    def estimate(cls, pieces: pa.Table, bigrams: pa.Table, totals: dict[str, int]) -> Self:
-        """The models for some pieces and bigrams, with the totals over all pieces."""
-        pieces = pieces.sort_by("piece")
-        keys = bigram_keys(bigrams["history"].to_numpy(), bigrams["piece"].to_numpy())
-        bigrams = bigrams.take(np.argsort(keys))
-        discounted = np.maximum(_by_class(bigrams, "count") - DISCOUNT, 0)
-        direct = discounted / np.maximum(_by_class(bigrams, "history_count"), 1)
-        histories, history = np.unique(bigrams["history"].to_numpy(), return_inverse=True)
-        spent = [np.bincount(history, shares, len(histories) + 1) for shares in direct]
-        return cls(
-            pieces["piece"].to_numpy(),
-            _unigram(pieces, totals),
-            np.sort(keys),
-            np.pad(direct, [(0, 0), (0, 1)]),
-            histories,
-            1 - np.stack(spent),
-        )
-
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean log probability per piece under each class, and its number of pieces."""
-        pieces, ids = word_pieces(texts)
-        histories = pieces.previous(ids)
-        encoded = pa.array(ids).dictionary_encode()
-        piece = locate(self.pieces, encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
-        history = locate(self.histories, histories)
-        chances = self.backoff.take(history, axis=1) * self.unigram.take(piece, axis=1)
-        known = np.flatnonzero(history < len(self.histories))
-        bigram = locate(self.bigrams, bigram_keys(histories[known], ids[known]))
-        chances[:, known] += self.direct[:, bigram]
+    def of(cls, table: pa.Table) -> Self:
+        """The rows of a table of terms, arranged for lookups."""
+        kinds = [table.filter(pc.field("kind") == kind).sort_by("key") for kind in KINDS]
+        terms = [np.stack([np.append(rows[name], 0.0) for name in CLASSES]) for rows in kinds]
+        return cls([rows["key"].to_numpy() for rows in kinds], terms)
+
+    def sums(self, texts: pa.Array) -> pa.RecordBatch:
+        """Each text's number of pieces, and the sum of its held terms under each class."""
+        pieces, keys = _term_keys(texts)
+        terms = sum(self.terms[kind].take(self._slots(kind, keys[kind]), axis=1) for kind in KINDS)
         rows = pieces.rows
-        sums = np.stack([np.bincount(rows, logs, len(texts)) for logs in np.log(chances)])
-        return sums / np.maximum(pieces.counts, 1), pieces.counts
+        sums = [np.bincount(rows, values, len(texts)).astype(float) for values in terms]
+        return pa.record_batch([pieces.counts, *sums], names=["n_pieces", *CLASSES])
+
+    def missed(self, batch: pa.RecordBatch, kinds: Sequence[int]) -> pa.RecordBatch:
+        """The `doc_id`, `kind` and `key` of each use of a term of these kinds that is not held."""
+        pieces, keys = _term_keys(batch["text"])
+        doc_ids, uses = batch["doc_id"].to_numpy()[pieces.rows], []
+        for kind in kinds:
+            absent = np.flatnonzero(self._slots(kind, keys[kind]) == len(self.keys[kind]))
+            uses.append([doc_ids[absent], np.full_like(absent, kind), keys[kind][absent]])
+        return pa.record_batch(list(np.hstack(uses)), names=["doc_id", "kind", "key"])
 
+    def _slots(self, kind: int, wanted: np.ndarray) -> np.ndarray:
+        encoded = pa.array(wanted).dictionary_encode()
+        return locate(self.keys[kind], encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
 
-def _by_class(table: pa.Table, measure: str) -> np.ndarray:
-    return np.stack([table[f"{name}_{measure}"].to_numpy() for name in CLASSES]).astype(float)
 
+@dataclass(frozen=True)
+class ClassModels:
+    """All `terms` (`kind`, `key` and one per class), split into the `held` and the `rare` ones.
+
+    A piece's term is relative to `unseen`, each class's log probability of a piece that is new.
+    """
 
-def _unigram(pieces: pa.Table, totals: dict[str, int]) -> np.ndarray:
-    """Continuation probabilities. One spare count each keeps telling and other pieces above 0."""
-    contexts = np.pad(_by_class(pieces, "contexts"), [(0, 0), (0, 1)])
-    all_contexts = np.array([[totals[f"{name}_contexts"]] for name in CLASSES], float)
-    telling = np.append(pieces["telling"].to_numpy(), False)
+    unseen: Sequence[float]
+    terms: DataFrame
+    held: HeldTerms
+    rare: DataFrame
+    rare_kinds: Sequence[int]
 
-    shared = contexts.sum(axis=0) - DISCOUNT
-    unlisted = totals["n_pieces"] - len(pieces)
-    shared[-1] = (all_contexts.sum() + 1 - shared[:-1].sum()) / (unlisted + totals["n_pieces"] + 1)
+    @classmethod
+    def estimate(cls, pieces: DataFrame, bigrams: DataFrame, max_held: int) -> Self:
+        """The models for the counts of all pieces and of the telling bigrams."""
+        unigram, unseen = _unigram(pieces)
+        terms = Workspace("terms").keep(_terms(unigram, unseen, bigrams))
+        # A tier is a kind and a power of two of the count, so there are at most 192.
+        tiers = sorted(terms.groupBy("tier", "kind").count().collect(), reverse=True)
+        sizes = accumulate(tier["count"] for tier in tiers)
+        beyond = [tier for tier, size in zip(tiers, sizes, strict=True) if size > max_held]
+        is_rare = F.col("tier").isin([tier["tier"] for tier in beyond])
+        held = HeldTerms.of(terms.where(~is_rare).drop("tier").toArrow())
+        rare_kinds = sorted({tier["kind"] for tier in beyond})
+        return cls(np.log(unseen).tolist(), terms, held, terms.where(is_rare), rare_kinds)
+
+    def log_likelihoods(self, texts: DataFrame) -> DataFrame:
+        """Each `doc_id`'s mean log probability per piece under each class; null without words."""
+        held, columns, key = self.held, ["n_pieces", *CLASSES], ["kind", "key"]
+
+        def summed(batch: pa.RecordBatch) -> pa.RecordBatch:
+            return held.sums(batch["text"]).append_column("doc_id", batch["doc_id"])
+
+        sums = map_texts(texts, summed, f"{_SUMS}, doc_id long")
+        if self.rare_kinds:
+            missed = partial(held.missed, kinds=self.rare_kinds)
+            uses = map_texts(texts, missed, "doc_id long, kind long, key long")
+            found = lookup(thin_out(uses, self.rare, key), self.rare, key, "inner")
+            totals = [F.sum(column).alias(column) for column in columns]
+            sums = stack([sums, found]).groupBy("doc_id").agg(*totals)
+        return sums.select("doc_id", *self._means(F.struct(*columns)))
+
+    def held_likelihoods(self) -> list[Column]:
+        """The same figures as columns on `text`, for models that have no rare terms."""
+        held = self.held
+        return self._means(of_text(lambda texts: held.sums(texts).to_struct_array(), _SUMS))
+
+    def _means(self, sums: Column) -> list[Column]:
+        return [
+            (unseen + F.try_divide(sums[name], sums["n_pieces"])).alias(name)
+            for name, unseen in zip(CLASSES, self.unseen, strict=True)
+        ]
+
+
+def _term_keys(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
+    pieces, ids = word_pieces(texts)
+    histories = pieces.previous(ids)
+    return pieces, [ids, histories, bigram_keys(histories, ids)]
+
+
+def _unigram(pieces: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Each class's continuation probability of each piece, and of a piece that is new.
+
+    One spare count each keeps telling and other pieces above 0. What the discounts leave of the
+    shared counts goes to as many new pieces as there are known ones, and one more.
+    """
+    telling = F.col("telling")
+    contexts = [F.col(f"{name}_contexts") for name in CLASSES]
+    shared = contexts[0] + contexts[1] - DISCOUNT
+    own = [F.when(telling & (seen > 0), seen - DISCOUNT).otherwise(0) for seen in contexts]
+    left = [F.sum(seen - kept) for seen, kept in zip(contexts, own, strict=True)]
+    totals = np.zeros((2, 4))
+    by_telling = pieces.groupBy(telling).agg(F.count("*"), F.sum(shared), *left)
+    for is_telling, *sums in by_telling.collect():
+        totals[int(is_telling)] = sums
+    n_pieces = totals[:, 0].sum()
+    for_new = DISCOUNT * n_pieces + 1
+    # By class, what one shared count is worth among the other pieces and among the telling ones.
+    rates = (totals[:, 2:].T + 1) / np.maximum(totals[:, 1] + [for_new, 0], 1 - DISCOUNT)
+    sizes = np.array([size or 0 for size in pieces.select(*map(F.sum, contexts)).first()]) + 2
+    chances = {
+        f"{name}_unigram": (kept + shared * F.when(telling, rate[1]).otherwise(rate[0])) / size
+        for name, kept, rate, size in zip(CLASSES, own, rates.tolist(), sizes.tolist(), strict=True)
+    }
+    return pieces.withColumns(chances), (rates[:, 0] * for_new / (n_pieces + 1) / sizes).tolist()
+
+
+def _terms(unigram: DataFrame, unseen: Sequence[float], bigrams: DataFrame) -> DataFrame:
+    """The terms whose sum is the logarithm of `direct + backoff * unigram`, relative to `unseen`.
+
+    `direct` is the discounted share of a bigram in its history, and `backoff` is what is left.
+    """
 
-    own = np.maximum(contexts - DISCOUNT, 0) * telling
-    on_telling = (contexts * telling).sum(axis=1, keepdims=True)
-    freed = on_telling - own.sum(axis=1, keepdims=True)
-    left = np.where(telling, freed, all_contexts - on_telling) + 1
-    pool = np.where(telling, shared[telling].sum(), all_contexts.sum() + 1 - shared[telling].sum())
-    return (own + left * shared / pool) / (all_contexts + 2)
+    def per_class(expression: str, alias: str = "{0}") -> list[Column]:
+        return [F.expr(expression.format(name)).alias(alias.format(name)) for name in CLASSES]
+
+    def listed(rows: DataFrame, kind: int, key: Column, terms: Sequence[Column]) -> DataFrame:
+        tier = 64 * kind + F.floor(F.log2(F.col("ordinary_count") + F.col("toxic_count")))
+        listing = rows.select(F.lit(kind).cast("long"), key, tier, *terms)
+        return listing.toDF("kind", "key", "tier", *CLASSES)
+
+    totals = unigram.select(F.col("piece").alias("history"), *per_class("{0}_count", "{0}_total"))
+    discounted = f"greatest({{0}}_count - {DISCOUNT}d, 0) / greatest({{0}}_total, 1)"
+    direct = bigrams.join(totals, "history").select("*", *per_class(discounted, "{0}_direct"))
+    backoff = direct.groupBy("history").agg(*per_class("1 - sum({0}_direct)", "{0}_backoff"))
+    histories = unigram.join(backoff.withColumnRenamed("history", "piece"), "piece")
+    chances = unigram.select("piece", *[f"{name}_unigram" for name in CLASSES])
+    pairs = lookup(direct, backoff, ["history"], "inner").join(chances, "piece")
+
+    own = [F.log(F.col(f"{name}_unigram") / new) for name, new in zip(CLASSES, unseen, strict=True)]
+    added = per_class("log1p({0}_direct / ({0}_backoff * {0}_unigram))")
+    return stack(
+        [
+            listed(unigram, PIECE, F.col("piece"), own),
+            listed(histories, HISTORY, F.col("piece"), per_class("ln({0}_backoff)")),
+            listed(pairs, BIGRAM, F.shiftleft("piece", 32).bitwiseOR(F.col("history")), added),
+        ]
+    )

@@ -1,7 +1,7 @@
 """Scoring toxicity by comparing a language model of toxic text with one of ordinary text.
 
-Spark counts the bigrams of all labelled documents. The models are then cut to a bounded size and
-sent to the tasks, so that scoring a corpus is one pass without a shuffle.
+Spark counts the bigrams of all labelled documents and stores the models whole. While they fit in a
+task, scoring a corpus is one pass without a shuffle; beyond that, their rare terms are joined in.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.arrays import map_texts, run_starts, scramble, sigmoid, text_passes
+from orderlake.llm.arrays import map_texts, run_starts, scramble, sigmoid
 from orderlake.llm.corpus import known_labels, labelled_texts, one_per_id, texts_of
 from orderlake.llm.kneser_ney import CLASSES, ClassModels, bigram_keys, word_pieces
 from orderlake.llm.parcels import BUCKET_TEXT_BYTES, PARCEL_SCHEMA, Parcels, bucket_count
@@ -37,31 +37,24 @@ class ToxicityModel:
     slope: float
     toxic_share: float
 
-    def judge(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The scores of some texts, and their likelihoods, which are masked for wordless ones."""
-        (ordinary, toxic), n_pieces = self.models.log_likelihoods(texts)
-        is_empty = n_pieces == 0
-        scores = sigmoid(self.intercept + self.slope * _squeezed(toxic - ordinary))
-        scores[is_empty | (self.toxic_share in (0, 1))] = self.toxic_share
-        return {
-            "score": scores,
-            "toxic_likelihood": np.ma.array(toxic, mask=is_empty),
-            "ordinary_likelihood": np.ma.array(ordinary, mask=is_empty),
-        }
-
-
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_expressions: int = 250_000
-) -> ToxicityModel:
+    def score(self, ordinary: Column, toxic: Column) -> Column:
+        """The probability that a text with these mean log-likelihoods is toxic."""
+        if self.toxic_share in (0, 1):
+            return F.lit(self.toxic_share)
+        log_odds = self.intercept + self.slope * _squeezed(toxic - ordinary)
+        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(self.toxic_share))
+
+
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_held: int = 750_000) -> ToxicityModel:
     """Learn from every document that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    The model keeps at most `max_expressions` pieces and as many bigrams, the most telling first,
-    which bounds it at about 70 bytes for each. Null labels are ignored, and of conflicting ones,
-    toxic wins. Without examples of both classes, every score is the share of toxic examples, or 0.
+    A task holds at most `max_held` terms of the models, at 24 bytes each; this changes the plan but
+    not the scores. Null labels are ignored, and of conflicting ones, toxic wins. Without examples
+    of both classes, every score is the share of toxic examples, or 0.
     """
     with Workspace("toxicity") as work:
         examples = work.store(labelled_texts(texts_of(docs), known_labels(labels, "toxic")))
-        models = _estimated(examples, max_expressions, work)
+        models = _estimated(examples, max_held, work)
         return ToxicityModel(models, *_calibration(examples, models))
 
 
@@ -71,43 +64,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text without words, or a null one, has no likelihoods and scores the share of toxic examples.
     Rows without an id are left out, and rows with the same id are one document.
     """
-
-    def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": batch["doc_id"], **model.judge(batch["text"])})
-
-    schema = "doc_id long, score double, toxic_likelihood double, ordinary_likelihood double"
-    return map_texts(texts_of(docs), scored, schema)
+    ordinary, toxic = map(F.col, CLASSES)
+    return model.models.log_likelihoods(texts_of(docs)).select(
+        "doc_id",
+        model.score(ordinary, toxic).alias("score"),
+        toxic.alias("toxic_likelihood"),
+        ordinary.alias("ordinary_likelihood"),
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below `threshold`, with all their columns."""
-    return one_per_id(docs).where(text_passes(lambda some: model.judge(some)["score"] < threshold))
+    """The documents that score below `threshold`, with all their columns.
+
+    A model that tasks hold whole is a plain filter. A larger one excludes documents by their ids.
+    """
+    docs = one_per_id(docs)
+    if not model.models.rare_kinds:
+        return docs.where(model.score(*model.models.held_likelihoods()) < threshold)
+    rejected = score_toxicity(docs, model).where(F.col("score") >= threshold)
+    return docs.join(rejected.select("doc_id").hint("shuffle_hash"), "doc_id", "left_anti")
 
 
-def _estimated(examples: DataFrame, max_expressions: int, work: Workspace) -> ClassModels:
+def _estimated(examples: DataFrame, max_held: int, work: Workspace) -> ClassModels:
     size = F.octet_length("text")
     sizes = examples.select(F.sum(F.when(F.col("label"), size)), F.sum(size)).first()
     toxic_share = ((sizes[0] or 0) + 1) / ((sizes[1] or 0) + 2)
-    counted = _counts(examples).withColumn("evidence", _evidence(toxic_share))
-    counts = work.store(
-        counted.withColumn("telling", F.col("evidence") >= MIN_EVIDENCE).where(
-            "telling OR history IS NULL"
-        )
-    )
-    pieces = counts.where("history IS NULL")
-    history_counts = [F.col(f"{name}_count").alias(f"{name}_history_count") for name in CLASSES]
-    histories = pieces.select(F.col("piece").alias("history"), *history_counts)
-    bigrams = counts.join(histories, "history")
-    sums = [F.coalesce(F.sum(measure), F.lit(0)).alias(measure) for measure in _MEASURES]
-    totals = pieces.select(F.count("*").alias("n_pieces"), *sums).first().asDict()
-
-    def strongest(rows: DataFrame) -> pa.Table:
-        strength = F.when(F.col("telling"), F.col("evidence"))
-        contexts = F.col("ordinary_contexts") + F.col("toxic_contexts")
-        ranked = rows.orderBy(strength.desc(), contexts.desc(), "piece", "history")
-        return ranked.limit(max_expressions).toArrow()
-
-    return ClassModels.estimate(strongest(pieces), strongest(bigrams), totals)
+    counted = _counts(examples).withColumn("telling", _evidence(toxic_share) >= MIN_EVIDENCE)
+    counts = work.store(counted.where("telling OR history IS NULL"))
+    pieces, bigrams = counts.where("history IS NULL"), counts.where("history IS NOT NULL")
+    return ClassModels.estimate(pieces, bigrams, max_held)
 
 
 def _counts(examples: DataFrame) -> DataFrame:
@@ -181,20 +166,15 @@ def _evidence(toxic_share: float) -> Column:
     )
 
 
-def _squeezed(margins: np.ndarray) -> np.ndarray:
-    """Margins in hundredths, with the large ones of very short texts drawn in."""
-    return np.arcsinh(100 * margins)
+def _squeezed(margin: Column) -> Column:
+    """A margin in hundredths, with the large ones of very short texts drawn in."""
+    return F.asinh(100 * margin)
 
 
 def _calibration(examples: DataFrame, models: ClassModels) -> tuple[float, float, float]:
     """The intercept and slope that fit a histogram of the margins, and the toxic share."""
-
-    def margins(batch: pa.RecordBatch) -> pa.RecordBatch:
-        (ordinary, toxic), n_pieces = models.log_likelihoods(batch["text"])
-        rounded = _squeezed(toxic - ordinary).round(2)
-        return pa.record_batch({"margin": rounded, "label": batch["label"]}).filter(n_pieces > 0)
-
-    bins = map_texts(examples, margins, "margin double, label boolean").groupBy("margin", "label")
+    judged = models.log_likelihoods(examples).dropna().join(examples.drop("text"), "doc_id")
+    bins = judged.groupBy(F.round(_squeezed(F.col("toxic") - F.col("ordinary")), 2), "label")
     margin, label, count = np.array(sorted(bins.count().collect()), float).reshape(-1, 3).T
     inputs, ridge = np.stack([np.ones_like(margin), margin]), 0.1 * np.eye(2)
     line = np.zeros(2)

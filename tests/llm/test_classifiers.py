@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import known_labels, labelled_texts, read_table
 from orderlake.llm.jobs import quality_scores, toxicity_scores
+from orderlake.llm.kneser_ney import BIGRAM, HISTORY, KINDS, PIECE
 from orderlake.llm.quality import Training, score_quality, train_quality
-from orderlake.llm.toxicity import score_toxicity, train_toxicity
+from orderlake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def held_out_accuracy(spark, samples, job, label: str) -> dict[tuple, float]:
@@ -36,7 +37,7 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, samples):
 
 
 @pytest.fixture(scope="module")
-def toxicity_model(spark):
+def rude_corpus(spark):
     """Toxic texts have a form of one rude word, or two harmless words in a rude order."""
     dice, texts = random.Random(3), []
     for doc_id in range(300):
@@ -46,7 +47,12 @@ def toxicity_model(spark):
             words[at:at] = ["rot", "go"] if doc_id % 4 else rude
         texts.append(" ".join(words))
     labels = frame(spark, "doc_id long, toxic int", [(n, int(n % 4 == 0)) for n in range(300)])
-    return train_toxicity(documents(spark, texts), labels)
+    return documents(spark, texts), labels
+
+
+@pytest.fixture(scope="module")
+def toxicity_model(rude_corpus):
+    return train_toxicity(*rude_corpus)
 
 
 def test_new_forms_of_a_word_and_the_order_of_words_count(spark, toxicity_model):
@@ -58,13 +64,33 @@ def test_new_forms_of_a_word_and_the_order_of_words_count(spark, toxicity_model)
 
 
 def test_the_language_models_are_probability_distributions(toxicity_model):
-    models = toxicity_model.models
-    unseen = (len(models.pieces) + 1) * models.unigram[:, -1]
-    assert models.unigram[:, :-1].sum(axis=1) + unseen == pytest.approx([1, 1])
-    assert len(models.histories) > 0 and models.unigram.min() > 0 and models.backoff.min() > 0
-    for column, history in enumerate(models.histories):
-        direct = models.direct[:, :-1][:, models.bigrams & 0xFFFFFFFF == history].sum(axis=1)
-        assert direct + models.backoff[:, column] == pytest.approx([1, 1])
+    models, factors = toxicity_model.models, {kind: {} for kind in KINDS}
+    for term in models.terms.collect():
+        factors[term.kind][term.key % 2**64] = np.exp([term.ordinary, term.toxic])
+    n_new = len(factors[PIECE]) + 1
+    assert all(factors.values())
+    for history, backoff in [(0, 1), *factors[HISTORY].items()]:
+        known = [
+            own * factors[BIGRAM].get(piece << 32 | history, 1)
+            for piece, own in factors[PIECE].items()
+        ]
+        chances = np.exp(models.unseen) * backoff * np.vstack([known, np.ones((n_new, 2))])
+        assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
+
+
+@pytest.mark.parametrize(("max_held", "rare_kinds"), [(0, list(KINDS)), (200, [PIECE])])
+def test_scores_do_not_depend_on_how_much_of_the_model_a_task_holds(
+    spark, rude_corpus, toxicity_model, max_held, rare_kinds
+):
+    model = train_toxicity(*rude_corpus, max_held=max_held)
+    assert model.models.rare_kinds == rare_kinds
+    assert sum(map(len, model.models.held.keys)) <= max_held
+    texts = [row.text for row in rude_corpus[0].collect()] + ODD_TEXTS
+    docs = documents(spark, texts).withColumn("score", F.lit("kept as it is"))
+    assert_same_rows(score_toxicity(docs, model), score_toxicity(docs, toxicity_model))
+    kept = drop_toxic(docs, toxicity_model).toArrow()
+    assert kept.num_rows == 225 + len(ODD_TEXTS)
+    assert_same_rows(drop_toxic(docs, model), kept)
 
 
 def test_wordless_texts_score_the_share_of_toxic_examples(spark, toxicity_model):
