@@ -22,8 +22,8 @@ USUAL_ROLES = ("system", "user", "assistant")
 # What the start marker, the role and the end marker add to a turn's tokens.
 MARKER_TOKENS = 3
 
-# Prefix sums run within sections of this many turn numbers, and then over the sections.
-SECTION_TURNS = 256
+# Prefix sums run within sections of 256 turn numbers, and then over the sections.
+SECTION_BITS = 8
 
 # The place inside `</turn>` or `### ` where a backslash goes, also if some are there already.
 _BREAK = r"(?<=<){0}(?=\\*+/turn>)|(?<=##){0}(?=\\*+# )"
@@ -56,8 +56,8 @@ def format_chats(
     turn number comes last, and ties go by role and then by text.
 
     Returns `conv_id`, `first_turn` (the position of the first own turn, from 0), `n_repeated` (the
-    turns before that), `n_tokens`, `text` and `loss_spans`, each a `start` from 0 and a `length`
-    in code points.
+    turns before that), `n_tokens`, `text`, `loss_spans` (each a `start` from 0 and a `length` in
+    code points) and the `section` that holds the whole conversation, or null if it spans several.
     """
     if max_tokens < 1 or history_tokens < 0:
         raise ValueError("max_tokens must be positive, and history_tokens must not be negative")
@@ -68,6 +68,13 @@ def format_chats(
     return _rendered(_windows(_cells(placed, max_tokens, history_tokens)))
 
 
+def per_conversation(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate windows by `conv_id`. A conversation of one `section` is not shuffled again."""
+    together = rows.where("section IS NOT NULL").groupBy("conv_id", "section")
+    spread = rows.where("section IS NULL").groupBy("conv_id")
+    return stack([together.agg(*aggregates), spread.agg(*aggregates)])
+
+
 def read_turns(text: Column) -> Column:
     """The `role` and `text` of each turn of a formatted window."""
 
@@ -97,7 +104,7 @@ def _header(role: Column) -> Column:
 def _with_prefix_sums(rows: DataFrame) -> DataFrame:
     """Add each turn's `position`, the tokens before it as `offset`, and the `system` turn."""
     rows = rows.withColumn("turn", F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)))
-    rows = rows.withColumn("section", F.expr(f"turn div {SECTION_TURNS}"))
+    rows = rows.withColumn("section", F.shiftright("turn", SECTION_BITS))
     system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     totals = rows.groupBy("conv_id", "section").agg(
         F.count("*").alias("n_turns"),
@@ -202,6 +209,7 @@ def _rendered(windows: DataFrame) -> DataFrame:
         "conv_id",
         F.when(begin == 0, 0).otherwise(first_own["position"]).alias("first_turn"),
         F.array_compact(F.concat(opening, others)).alias("parts"),
+        "section",
     )
     turns = F.transform(
         "parts", lambda part: F.concat(part["header"], part["body"], F.lit(TURN_END))
@@ -216,4 +224,5 @@ def _rendered(windows: DataFrame) -> DataFrame:
         F.aggregate("parts.tokens", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_tokens"),
         F.array_join(turns, "").alias("text"),
         F.aggregate("parts", nothing, with_span)["spans"].alias("loss_spans"),
+        "section",
     )

@@ -6,7 +6,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.llm.chat import escape, format_chats, read_targets, read_turns, unescape
+from orderlake.llm.chat import (
+    escape,
+    format_chats,
+    per_conversation,
+    read_targets,
+    read_turns,
+    unescape,
+)
 from tests.llm.texts import prose, words_of
 from tests.support import frame, rows_of
 
@@ -30,7 +37,7 @@ def test_a_window_repeats_the_system_turn_and_history_without_their_loss(spark):
     system, question = "### System: t0</turn>\n", "### User: t3</turn>\n"
     first = f"{system}### User: t1</turn>\n### Assistant: t2</turn>\n{question}"
     assert rows_of(windows) == [
-        (1, 0, 0, 16, first, [{"start": 57, "length": 2}]),
+        (1, 0, 0, 16, first, [{"start": 57, "length": 2}], 0),
         (
             1,
             4,
@@ -38,10 +45,19 @@ def test_a_window_repeats_the_system_turn_and_history_without_their_loss(spark):
             12,
             f"{system}{question}### Assistant: t4</turn>\n",
             [{"start": 57, "length": 2}],
+            0,
         ),
     ]
 
 
+def test_short_and_long_conversations_are_each_aggregated_once(spark):
+    lengths = {1: 1, 2: 256, 3: 700}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, n in lengths.items() for turn in range(n)]
+    windows = format_chats(frame(spark, SCHEMA, rows), max_tokens=40, history_tokens=0)
+    totals = per_conversation(windows, F.sum("n_tokens").alias("n_tokens"))
+    assert rows_of(totals) == [(1, 0, 4), (2, 0, 1024), (3, None, 2800)]
+
+
 @pytest.mark.parametrize(
     ("max_tokens", "history_tokens"), [(100, 30), (60, 0), (1, 5), (10**6, 50)]
 )
