@@ -6,6 +6,7 @@ of a page is two tokens. Broken markup never fails: open elements end with their
 
 import re
 from collections import Counter
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -50,6 +51,12 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"(?:\b(?:has|with|no)[-_])?[a-z]+")
 
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+# A headed form with less text than this, such as one for signing in, is no article.
+MIN_WRAPPED_CHARS = 200
+
 OPEN, CLOSE, TEXT = 1, -1, 0
 
 
@@ -76,9 +83,37 @@ class Token(NamedTuple):
 
 
 def tokenize(html: str) -> list[Token]:
-    """The page's tokens, without scripts, styles and comments, and with tidy, decoded text."""
-    page = _Page()
-    parts = _MARKUP.split(html)
+    """The page's tokens, without scripts, styles and comments, and with tidy, decoded text.
+
+    Some sites wrap whole pages in a form, or in a container with a name like `sidebar-left`. If
+    that leaves no text, those around the headline are not furniture, provided they hold most text.
+    """
+    parts = _MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html))
+    tokens = _read(parts, _Page())
+    if any(_own_texts(tokens)) or not (wrappers := _around_headlines(tokens)):
+        return tokens
+    unwrapped = _read(parts, _Page(wrappers))
+    needed = max(MIN_WRAPPED_CHARS, sum(len(token.text) for token in tokens) / 2)
+    return unwrapped if sum(map(len, _own_texts(unwrapped))) >= needed else tokens
+
+
+def _own_texts(tokens: list[Token]) -> Iterator[str]:
+    return (token.text for token in tokens if not token.element.is_furniture)
+
+
+def _around_headlines(tokens: list[Token]) -> set[int]:
+    """The paths of the forms and divisions that enclose an `h1`."""
+    found, n_headlines, opened_at = set(), 0, []
+    for _, kind, element, _, _ in tokens:
+        if kind == OPEN:
+            opened_at.append(n_headlines)
+            n_headlines += element.name == "h1"
+        elif kind == CLOSE and opened_at.pop() < n_headlines and element.name in ("form", "div"):
+            found.add(element.path)
+    return found
+
+
+def _read(parts: list[str | None], page: "_Page") -> list[Token]:
     page.add_text(parts[0])
     for slash, name, attributes, text in zip(*(parts[n::5] for n in range(2, 6)), strict=True):
         name = name and name.lower()
@@ -98,7 +133,8 @@ def tokenize(html: str) -> list[Token]:
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[int] = ()):
+        self._wrappers = wrappers
         self.in_link = False
         self._tokens, self._stack, self._open = [], [Element()], Counter()
         self._pieces, self._link_chars = [], 0
@@ -121,7 +157,7 @@ class _Page:
     def open(self, name: str, attributes: str) -> None:
         while self._stack[-1].name == "p" or self._stack[-1].name in ENDED_BY.get(name, ()):
             self._pop()
-        element = _child(self._stack[-1], name, attributes)
+        element = _child(self._stack[-1], name, attributes, self._wrappers)
         self._stack.append(element)
         self._open[name] += 1
         self._tokens.append(Token(element.path, OPEN, element))
@@ -148,7 +184,7 @@ def _key(label: str, path: int) -> int:
     return xxh3_64_intdigest(label.encode(), path) >> 1
 
 
-def _child(parent: Element, name: str, attributes: str) -> Element:
+def _child(parent: Element, name: str, attributes: str, wrappers: Collection[int]) -> Element:
     words, is_hidden = [], False
     if attributes and name not in ("body", "main"):
         values = dict(_ATTRIBUTE.findall(attributes.lower()))
@@ -163,7 +199,8 @@ def _child(parent: Element, name: str, attributes: str) -> Element:
         parent.bare_children += 1
         label += f" {parent.bare_children}"
     path = _key(label, parent.path)
-    is_furniture = is_hidden or name in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
+    is_marked = name in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
+    is_furniture = is_hidden or (is_marked and path not in wrappers)
     is_main = name == "main" or (name == "h1" and parent.name == "header" and parent.article != 0)
     return Element(
         name,

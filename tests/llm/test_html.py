@@ -96,3 +96,22 @@ def test_a_page_without_a_template_goes_by_its_markup(spark):
     assert extracted(spark, pages) == [
         (text, False) for text in (article, article, "", "", "plain")
     ]
+
+
+def own_blocks(html: str) -> list[str]:
+    return [token.text for token in tokenize(html) if token.text and not token.element.is_furniture]
+
+
+def test_a_wrapper_around_the_whole_page_does_not_hide_the_article():
+    body = " ".join(["made-up words"] * 30)
+    page = f"<nav>Home</nav><h1>Title</h1><p>{body}</p><form>Search</form><div class=ad>Buy</div>"
+    for wrapper in ("<form id=page>", "<div class='layout sidebar-left'>"):
+        assert own_blocks(f"<body><div id=cookies>Agree?</div>{wrapper}{page}") == ["Title", body]
+    assert own_blocks(f"<body><div hidden>{page}") == []
+    assert own_blocks(f"<body><div class=comments><p>{body}") == []
+    assert own_blocks("<body><form><h1>Sign in</h1><p>Your name") == []
+
+
+def test_character_references_of_any_length_are_decoded():
+    html = f"<p>&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000}; &#x{'0' * 5000}42;"
+    assert own_blocks(html) == ["A \ufffd \ufffd B"]
