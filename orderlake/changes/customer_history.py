@@ -78,9 +78,10 @@ class StateHistory:
         return self.dimension.publish()
 
     def _merge(self, batch: str, timelines: Sequences) -> None:
-        arrived = self.log.read_batch(batch)
+        # An erasure may have rewritten the log, so batches are picked from its present contents.
+        arrived = self.log.read().where(F.col("batch_no") == int(batch))
         customers = arrived.select("customer_id")
-        changes = self.log.find(customers, before=batch).union(arrived)
+        changes = self.log.find(customers).where(~self.dimension.lacks("batch_no")).union(arrived)
         rebuilt = type2_history(
             changes.withColumn("state", upper_code("customer_state")),
             timelines,
