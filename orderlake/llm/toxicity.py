@@ -16,16 +16,20 @@ from orderlake.llm.corpus import known_labels, labelled_texts, one_per_id, texts
 from orderlake.llm.kneser_ney import CLASSES, ClassModels, bigram_keys, word_pieces
 from orderlake.llm.parcels import BUCKET_TEXT_BYTES, PARCEL_SCHEMA, Parcels, bucket_count
 from orderlake.llm.workspace import Workspace
+from orderlake.operators.joins import thin_out
 
 # An expression tells the classes apart if it is this many times as common in one of them, and the
 # log-likelihood ratio against chance is this high: about one in ten thousand.
 MIN_LIFT, MIN_EVIDENCE = 3, 9
 
-# A bigram's record: its key, its count in each class, and in each class a 64-bit sketch of the
-# pieces that preceded it.
-_KEY, _COUNTS, _SKETCHES = 0, slice(1, 3), slice(3, 5)
+# Uses of a bigram that agree in so many pieces before it are copies of one passage.
+PASSAGE_PIECES = 4
 
-_MEASURES = [f"{name}_{measure}" for measure in ("count", "contexts") for name in CLASSES]
+# A bigram's record: its key and, per class, its count, the texts that hold it, and its part of the
+# texts that hold its piece. Each text credits a piece to just one of the bigrams that end in it.
+_KEY, _COUNTS, _TEXTS, _PIECE_TEXTS = 0, slice(1, 3), slice(3, 5), slice(5, 7)
+
+_MEASURES = [f"{name}_{measure}" for measure in ("count", "contexts", "texts") for name in CLASSES]
 
 
 @dataclass(frozen=True)
@@ -89,16 +93,20 @@ def _estimated(examples: DataFrame, max_held: int, work: Workspace) -> ClassMode
     size = F.octet_length("text")
     sizes = examples.select(F.sum(F.when(F.col("label"), size)), F.sum(size)).first()
     toxic_share = ((sizes[0] or 0) + 1) / ((sizes[1] or 0) + 2)
-    counted = _counts(examples).withColumn("telling", _evidence(toxic_share) >= MIN_EVIDENCE)
-    counts = work.store(counted.where("telling OR history IS NULL"))
-    pieces, bigrams = counts.where("history IS NULL"), counts.where("history IS NOT NULL")
+    evidence, is_piece = _evidence(toxic_share), F.col("history").isNull()
+    telling = F.greatest(*[evidence[name] * _variety(name) for name in CLASSES]) >= MIN_EVIDENCE
+    # A bigram must tell the classes apart in all texts, and still do so without the copies.
+    may_tell = F.greatest(*evidence.values()) >= MIN_EVIDENCE
+    counts = work.store(_counts(examples).where(is_piece | may_tell))
+    pieces = counts.where(is_piece).withColumn("telling", telling)
+    bigrams = work.store(_without_copies(counts.where(~is_piece), examples).where(telling))
     return ClassModels.estimate(pieces, bigrams, max_held)
 
 
 def _counts(examples: DataFrame) -> DataFrame:
-    """Per class, the count and the number of different preceding pieces of each expression.
+    """Per class, each expression's count, its different histories and the texts that hold it.
 
-    A piece has no `history`. Bigrams that follow only one piece in each class cannot be telling,
+    A piece has no `history`. Bigrams that at most one text of each class holds cannot be telling,
     so they count only towards their piece.
     """
 
@@ -106,7 +114,7 @@ def _counts(examples: DataFrame) -> DataFrame:
         merged = _merged(records)
         return merged, scramble(merged[_KEY])
 
-    parcels = Parcels(bucket_count(examples), 5, route, rising=[_KEY])
+    parcels = Parcels(bucket_count(examples), _PIECE_TEXTS.stop, route, rising=[_KEY])
     packed = map_texts(
         examples, lambda batch: parcels.pack(_bigrams(batch)), PARCEL_SCHEMA, BUCKET_TEXT_BYTES // 2
     )
@@ -117,43 +125,67 @@ def _counts(examples: DataFrame) -> DataFrame:
 
 def _bigrams(batch: pa.RecordBatch) -> np.ndarray:
     pieces, ids = word_pieces(batch["text"])
-    histories = pieces.previous(ids)
-    is_toxic = batch["label"].to_numpy(zero_copy_only=False)[pieces.rows]
-    in_class = np.stack([~is_toxic, is_toxic]).astype(np.int64)
-    sketches = in_class << (pieces.previous(histories) & 63)
-    return np.vstack([bigram_keys(histories, ids), in_class, sketches])
+    rows, keys = pieces.rows, bigram_keys(pieces.previous(ids), ids)
+    keys = keys[np.lexsort((keys, rows))]
+    is_toxic = batch["label"].to_numpy(zero_copy_only=False)[rows]
+    in_class = np.stack([~is_toxic, is_toxic])
+    once_per_text = [in_class & run_starts(rows, expression) for expression in (keys, keys >> 32)]
+    return np.vstack([keys, in_class, *once_per_text])
 
 
 def _merged(records: np.ndarray) -> np.ndarray:
     ordered = records.take(np.argsort(records[_KEY]), axis=1)
     starts = np.flatnonzero(run_starts(ordered[_KEY]))
-    counts = np.add.reduceat(ordered[_COUNTS], starts, axis=1)
-    sketches = np.bitwise_or.reduceat(ordered[_SKETCHES], starts, axis=1)
-    return np.vstack([ordered[_KEY, starts], counts, sketches])
+    return np.vstack([ordered[_KEY, starts], np.add.reduceat(ordered[_KEY + 1 :], starts, axis=1)])
 
 
 def _expressions(bucket: np.ndarray) -> pa.RecordBatch:
-    """A bucket's varied bigrams in full, then what all its bigrams add to each piece."""
+    """A bucket's recurring bigrams in full, then what all its bigrams add to each piece."""
     bigrams = _merged(bucket)
     pieces, histories = (bigrams[_KEY] >> 32) & 0xFFFFFFFF, bigrams[_KEY] & 0xFFFFFFFF
-    counts, contexts = bigrams[_COUNTS], np.bitwise_count(bigrams[_SKETCHES].view(np.uint64))
-    varied = np.vstack([histories, pieces, counts, contexts])[:, contexts.max(axis=0) > 1]
+    counts, texts = bigrams[_COUNTS], bigrams[_TEXTS]
+    recurring = np.vstack([histories, pieces, counts, counts > 0, texts])[:, texts.max(axis=0) > 1]
     starts = np.flatnonzero(run_starts(pieces))
-    sums = np.add.reduceat(np.vstack([counts, counts > 0]), starts, axis=1)
+    sums = np.add.reduceat(np.vstack([counts, counts > 0, bigrams[_PIECE_TEXTS]]), starts, axis=1)
     per_piece = np.vstack([np.full_like(starts, -1), pieces[starts], sums])
-    history, *others = np.hstack([varied, per_piece])
+    history, *others = np.hstack([recurring, per_piece])
     columns = [pa.array(history, mask=history < 0), *others]
     return pa.record_batch(columns, names=["history", "piece", *_MEASURES])
 
 
-def _evidence(toxic_share: float) -> Column:
-    """The log-likelihood ratio for an expression belonging to one class, or 0 if it hardly does.
+def _without_copies(bigrams: DataFrame, examples: DataFrame) -> DataFrame:
+    """The bigrams with, per class, the different pieces before them and one text per passage."""
+    key = ["history", "piece"]
+    schema = "history long, piece long, context long, passage long, label boolean"
+    passages = thin_out(map_texts(examples, _uses, schema), bigrams, key).distinct()
+    totals, texts = {}, {}
+    for name, in_class in zip(CLASSES, (~F.col("label"), F.col("label")), strict=True):
+        totals[f"{name}_contexts"] = F.count_if(in_class)
+        totals[f"{name}_passages"] = F.sum(F.when(in_class, F.col("count")).otherwise(0))
+        texts[f"{name}_texts"] = F.least(f"{name}_texts", f"{name}_passages")
+    contexts = passages.groupBy(*key, "label", "context").count()
+    counted = contexts.groupBy(*key).agg(*[total.alias(name) for name, total in totals.items()])
+    return bigrams.drop(*totals).join(counted, key).withColumns(texts)
+
+
+def _uses(batch: pa.RecordBatch) -> pa.RecordBatch:
+    pieces, ids = word_pieces(batch["text"])
+    histories = pieces.previous(ids)
+    passages = contexts = pieces.previous(histories)
+    for _ in range(PASSAGE_PIECES - 1):
+        passages = scramble(pieces.previous(passages)).view(np.int64) + contexts
+    columns = [histories, ids, contexts, passages, batch["label"].take(pieces.rows)]
+    return pa.record_batch(columns, names=["history", "piece", "context", "passage", "label"])
+
 
-    In that class it counts once per piece that it follows, so copies and stutters prove nothing.
+def _evidence(toxic_share: float) -> dict[str, Column]:
+    """By class, the log-likelihood ratio for an expression belonging to it, or 0 if it hardly does.
+
+    In both classes it counts once per text that holds it, so stutters prove nothing.
     """
 
     def favouring(name: str, other: str, share: float) -> Column:
-        here, there = F.col(f"{name}_contexts"), F.col(f"{other}_count")
+        here, there = F.col(f"{name}_texts"), F.col(f"{other}_texts")
         terms = [
             F.when(seen > 0, seen * F.log(seen / ((here + there) * expected))).otherwise(0)
             for seen, expected in ((here, share), (there, 1 - share))
@@ -161,9 +193,20 @@ def _evidence(toxic_share: float) -> Column:
         is_lifted = (here > 1) & (here / share >= MIN_LIFT * there / (1 - share))
         return F.when(is_lifted, terms[0] + terms[1]).otherwise(0)
 
-    return F.greatest(
-        favouring("toxic", "ordinary", toxic_share), favouring("ordinary", "toxic", 1 - toxic_share)
-    )
+    return {
+        "ordinary": favouring("ordinary", "toxic", 1 - toxic_share),
+        "toxic": favouring("toxic", "ordinary", toxic_share),
+    }
+
+
+def _variety(name: str) -> Column:
+    """An expression's contexts per text of a class, up to 1: the part of its evidence that counts.
+
+    Near copies add texts but few contexts, so they prove little. The ratio between the classes is
+    left as it is, so at the same rates a larger corpus never has less evidence.
+    """
+    contexts, texts = F.col(f"{name}_contexts"), F.col(f"{name}_texts")
+    return F.when(contexts < texts, contexts / texts).otherwise(1)
 
 
 def _squeezed(margin: Column) -> Column:

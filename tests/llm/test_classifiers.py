@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import known_labels, labelled_texts, read_table
 from orderlake.llm.jobs import quality_scores, toxicity_scores
-from orderlake.llm.kneser_ney import BIGRAM, HISTORY, KINDS, PIECE
+from orderlake.llm.kneser_ney import BIGRAM, HISTORY, KINDS, PIECE, bigram_keys, word_pieces
 from orderlake.llm.quality import Training, score_quality, train_quality
 from orderlake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -63,6 +64,45 @@ def test_new_forms_of_a_word_and_the_order_of_words_count(spark, toxicity_model)
     assert [toxic > ordinary for _, _, toxic, ordinary in scores] == [True, True, False, False]
 
 
+def model_of(spark, texts: list[list[str]]):
+    """The model of texts of which every tenth is toxic."""
+    labels = [(n, int(n % 10 == 0)) for n in range(len(texts))]
+    docs = documents(spark, map(" ".join, texts))
+    return train_toxicity(docs, frame(spark, "doc_id long, toxic int", labels))
+
+
+def has_bigram(model, phrase: str) -> bool:
+    _, ids = word_pieces(pa.array([phrase]))
+    return bigram_keys(ids[:1], ids[1:]).item() in model.models.held.keys[BIGRAM]
+
+
+@pytest.mark.parametrize("n_texts", [300, 30_000])
+def test_what_ordinary_texts_sometimes_quote_is_learned_from_a_corpus_of_any_size(spark, n_texts):
+    dice, texts = random.Random(6), []
+    for n in range(n_texts):
+        phrase = "go rot" if n % 20 == 0 or n % 100 == 1 else "rot go"
+        word = "zorg" if n % 20 == 10 or n % 100 == 2 else "ba"
+        texts.append([*prose(dice, 8), phrase, *prose(dice, 8), word, *prose(dice, 4)])
+    model, filler = model_of(spark, texts), " ".join(prose(dice, 20))
+    docs = documents(spark, [f"{filler} {ending}" for ending in ("go rot", "zorg", "rot go")])
+    scores = rows_of(score_toxicity(docs, model))
+    assert has_bigram(model, "go rot")
+    assert [toxic > ordinary for _, _, toxic, ordinary in scores] == [True, True, False]
+    assert scores[0][1] >= 0.5 > scores[2][1]
+
+
+def test_a_phrase_of_the_larger_class_is_learned_but_copies_and_stutters_are_not(spark):
+    dice = random.Random(7)
+    texts = [[*prose(dice, 20), "thank you" if n % 10 else "you thank"] for n in range(2000)]
+    for words in texts[1900:]:
+        words.insert(10, "as usual")
+    texts[:1000:10] = [["one text", "many times", "as usual"]] * 100
+    texts[1000] = [word for context in prose(dice, 40) for word in (context, "la la")]
+    model = model_of(spark, texts)
+    phrases = ["thank you", "you thank", "many times", "as usual", "la la"]
+    assert [phrase for phrase in phrases if has_bigram(model, phrase)] == phrases[:2]
+
+
 def test_the_language_models_are_probability_distributions(toxicity_model):
     models, factors = toxicity_model.models, {kind: {} for kind in KINDS}
     for term in models.terms.collect():
