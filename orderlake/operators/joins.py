@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
 
-# The size of the bitmap in `thin_out`: at most two million 64-bit words, whatever the data.
-BITMAP_BITS = 2**27
+# The size of the bitmap in `thin_out`: at most a megabyte of 64-bit words, whatever the data.
+BITMAP_BITS = 2**23
+BITS_PER_KEY = 3
 
 
 def lookup(
@@ -36,23 +37,37 @@ def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Have the next join shuffle this side, however small it is.
+
+    A broadcast is gathered in the application's main process. Spark limits the size of each one,
+    but not their sum, which counts in joins that are repeated for every batch.
+    """
+    return side.hint("merge")
+
+
 def matching_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like `matching`, for when few of many rows match: most of the rest are never shuffled."""
-    return matching(thin_out(rows, others, keys), others, keys)
+    return matching(thin_out(rows, others, keys), never_broadcast(others), keys)
 
 
 def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop most rows whose key is not in `others`, and none whose key is, without shuffling them.
 
     This is for matching a large table with a batch that is itself too large to broadcast. The
-    batch's keys are hashed into a bitmap of fixed size, and that is broadcast instead.
+    batch's keys are hashed into a bitmap of fixed size, and that is broadcast instead. Each key
+    sets several bits of one word, which keeps a small bitmap selective. The fuller it gets, the
+    fewer rows are dropped.
     """
-    position = F.pmod(F.xxhash64(*keys), F.lit(BITMAP_BITS))
-    word = F.shiftright(position, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (position % 64).cast("int"))
+    code = F.xxhash64(*keys)
+    word = F.pmod(code, F.lit(BITMAP_BITS // 64))
+    bits = F.lit(0)
+    for number in range(1, BITS_PER_KEY + 1):
+        place = (F.shiftrightunsigned(code, 64 - 6 * number) % 64).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     hashed_alike = others.select(*keys).to(rows.select(*keys).schema.toNullable())
-    bitmap = hashed_alike.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    bitmap = hashed_alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 

@@ -25,7 +25,7 @@ from orderlake.concurrency import run_staggered, run_together
 from orderlake.functions.conditions import all_filled
 from orderlake.functions.dates import utc_date
 from orderlake.gold.sales import adjust_sales_daily, dated_item_sales, open_sales_daily
-from orderlake.operators.joins import lookup, matching, stack
+from orderlake.operators.joins import lookup, matching, never_broadcast, stack
 from orderlake.operators.rules import NotNull, check, key_rules
 from orderlake.silver.customers import standardize_customers
 from orderlake.silver.items import price_rule, standardize_items
@@ -152,11 +152,12 @@ class SalesLoad:
         orders = self.orders.valid.read_batch(wave.label)
         dates = orders.select("order_id", utc_date(PURCHASED).alias("sales_date"))
         rules = [*key_rules(ITEMS.keys), NotNull("no_valid_order", "sales_date"), price_rule()]
-        return check(lookup(items, dates, ORDERS.keys), rules)
+        return check(lookup(items, never_broadcast(dates), ORDERS.keys), rules)
 
     def _touched(self, wave: Wave) -> DataFrame:
         rejected = self.orders.quarantine.read(before=wave.label)
-        released = matching(rejected, self._arrived(CUSTOMERS, wave), CUSTOMERS.keys)
+        customers = never_broadcast(self._arrived(CUSTOMERS, wave))
+        released = matching(rejected, customers, CUSTOMERS.keys)
         return _order_ids(self._arrived(ORDERS, wave), self._arrived(ITEMS, wave), released)
 
     def _touched_months(self, wave: Wave) -> Months:
@@ -172,7 +173,7 @@ class SalesLoad:
         accounts = self.bronze[0]
         next_batch = [*accounts.batches(), None][wave.end[0]]
         customers = accounts.find(orders.select("customer_id"), before=next_batch)
-        self.orders.merge(check(orders, order_rules(customers)), wave.label)
+        self.orders.merge(check(orders, order_rules(never_broadcast(customers))), wave.label)
 
     def _merge_items(self, wave: Wave) -> None:
         touched = _order_ids(

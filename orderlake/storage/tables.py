@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, StructType, TimestampType
 
 from orderlake.functions.dates import month_number, utc_date
 from orderlake.operators.deduplicate import latest_per_group
-from orderlake.operators.joins import matching, matching_few
+from orderlake.operators.joins import matching, matching_few, never_broadcast
 from orderlake.storage.catalog import (
     COMMIT,
     MONTH,
@@ -133,8 +133,9 @@ class Table:
         """
         live = self._live_commits(before)
         rows = self._scan(live, self.months_with(wanted, before) if months is None else months)
-        match = matching_few if self._is_large(live) else matching
-        return self._winning_rows(match(rows, wanted, wanted.columns), live)
+        if self._is_large(live):
+            return self._winning_rows(matching_few(rows, wanted, wanted.columns), live)
+        return self._winning_rows(matching(rows, never_broadcast(wanted), wanted.columns), live)
 
     def months_with(self, wanted: DataFrame, before: Batch | None = None) -> Months:
         """The months that hold any of the keys, from a scan of the key columns alone."""

@@ -98,6 +98,26 @@ def test_a_large_table_is_thinned_out_before_it_meets_a_batch(spark, lake, pairs
     assert joins.thin_out(table.read(), spark.range(200), ["id"]).count() < 1000
 
 
+@pytest.mark.parametrize(("large_from", "broadcast_on"), [(0, {"_word"}), (2**30, set())])
+def test_the_keys_of_a_batch_are_not_broadcast(spark, lake, monkeypatch, large_from, broadcast_on):
+    monkeypatch.setattr(tables, "LARGE_TABLE_BYTES", large_from)
+    table = lake.table(BRONZE, "log")
+    table.append(spark.range(1000), 1)
+    found = table.find(spark.range(20))
+    keys = re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)", final_plan(found))
+    assert set(keys) == broadcast_on
+    assert rows_of(found) == rows_of(spark.range(20))
+
+
+def test_the_bitmap_of_a_large_batch_is_small_yet_selective(spark):
+    kept = joins.thin_out(spark.range(1_000_000), spark.range(300_000), ["id"])
+    counts = kept.agg(F.count_if(kept.id < 300_000), F.count_if(kept.id >= 300_000))
+    words = re.search(r"pmod\(xxhash64\(.*?\), (\d+)\)", final_plan(counts))[1]
+    assert 8 * int(words) <= 2**20
+    wanted, others = counts.first()
+    assert wanted == 300_000 and others < 7000
+
+
 def test_a_table_that_another_job_replaced_must_be_replaced_before_it_takes_merges(lake, pairs):
     lake.write(GOLD, "shared", pairs((1, 1), (1, 2)))
     table = lake.keyed_table(GOLD, "shared", ["id"])
