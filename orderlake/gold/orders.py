@@ -18,7 +18,7 @@ def order_fact(
     orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """One row per order. Each kind of detail is totalled first, so none multiplies another."""
-    item_totals = items.groupBy("order_id").agg(
+    item_totals = items.repartition("order_id").groupBy("order_id").agg(
         F.count("*").alias("item_count"),
         F.count_distinct("seller_id").alias("seller_count"),
         F.sum("price").alias("item_value"),

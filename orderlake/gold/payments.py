@@ -12,7 +12,7 @@ from orderlake.storage.lakehouse import GOLD, Lakehouse
 
 def payment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Per purchase month and payment type: volume, installments and share of the month's value."""
-    per_order = payments.groupBy("order_id", "payment_type").agg(
+    per_order = payments.repartition("order_id").groupBy("order_id", "payment_type").agg(
         F.count("*").alias("payments"),
         F.sum("payment_value").alias("value"),
         F.sum("payment_installments").alias("installments"),

@@ -1,6 +1,6 @@
 """The product and returns marts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import money, money_total, or_zero, ratio
@@ -19,10 +19,12 @@ def product_sales(products: DataFrame, items: DataFrame, orders: DataFrame) -> D
 
     An item counts if its order is known and its price is 0 or more.
     """
-    sold = matching(items.where(F.col("price") >= 0), orders, ["order_id"])
+    sold = matching(items.where(F.col("price") >= 0), orders, ["order_id"], hot_keys=False)
+    unit_no = F.row_number().over(Window.partitionBy(*LINE).orderBy(*LINE))
+    sold = sold.withColumn("is_first_unit", unit_no == 1)
     totals = sold.groupBy("product_id").agg(
         F.count("*").alias("units_sold"),
-        F.count_distinct("order_id").alias("order_count"),
+        F.count_if("is_first_unit").alias("order_count"),
         F.count_distinct("seller_id").alias("seller_count"),
         F.sum("price").alias("gross_revenue"),
     )

@@ -26,7 +26,7 @@ def seller_scorecard(
     order_facts = orders.select("order_id", SHIPPED).join(scores, "order_id", "left")
     is_late = F.col(SHIPPED) > F.col("shipping_limit_date")
     per_order = (
-        lookup(items, order_facts, ["order_id"], "inner")
+        lookup(items, order_facts, ["order_id"], "inner", hot_keys=False)
         .groupBy("seller_id", "order_id", "points", "reviews")
         .agg(
             F.count("*").alias("item_count"),

@@ -4,12 +4,13 @@ These are aggregations rather than windows, so each task reduces its own rows be
 a key with a billion copies sends one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.conditions import all_filled
+from orderlake.operators.joins import sift
 
 ARRIVAL_ORDER = "record_no"
 
@@ -31,6 +32,21 @@ def latest(
     return latest_per_group(records.where(all_filled(keys)), keys, order)
 
 
+def reduce_repeats(
+    rows: DataFrame, keys: Sequence[str], one_per_key: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The result of `one_per_key`, which must leave a key's only row as it is, with less shuffle.
+
+    A first pass counts the hashes of the keys. A row whose hash comes once has no rival and stays
+    where it is; the others are compared by their real keys. `rows` is read three times, so it
+    should be stored.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1")
+    contested, alone = (part.drop("_key_hash") for part in sift(hashed, repeated, ["_key_hash"]))
+    return alone.unionByName(one_per_key(contested))
+
+
 def deduplicate(
     records: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (ARRIVAL_ORDER,)
 ) -> DataFrame:
@@ -39,7 +55,9 @@ def deduplicate(
     Records are compared by each column of `order_by` in turn, and nulls lose.
     """
     is_numbered = tuple(order_by) == (ARRIVAL_ORDER,)
-    winners = latest(records, keys, ARRIVAL_ORDER if is_numbered else F.struct(*order_by))
+    order = ARRIVAL_ORDER if is_numbered else F.struct(*order_by)
+    keyed = records.where(all_filled(keys))
+    winners = reduce_repeats(keyed, keys, lambda contested: latest(contested, keys, order))
     return records.where(~all_filled(keys)).unionByName(winners)
 
 

@@ -17,7 +17,11 @@ BITS_PER_KEY = 3
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join facts to a dimension that has one row per key. Null keys match nothing.
 
@@ -25,16 +29,21 @@ def lookup(
     and a dimension that was just grouped by its key does not: Spark reuses its partitioning.
     Null-safe equality hashes differently, so both sides are shuffled for the join and the split
     applies. With the dimension's null keys removed, it matches the same rows as plain equality.
+
+    Facts without `hot_keys` need no split, so groupings by the key share the join's shuffles.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     keyed = dimension.where(all_filled(keys)).withColumnsRenamed(aliases)
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    pairs = [(F.col(key), F.col(alias)) for key, alias in aliases.items()]
+    same_key = [left.eqNullSafe(right) if hot_keys else left == right for left, right in pairs]
     return facts.join(keyed, same_key, how).drop(*aliases.values())
 
 
-def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], hot_keys: bool = True
+) -> DataFrame:
     """The rows whose key occurs in `others`, however often either side repeats it."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", hot_keys)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
@@ -59,6 +68,18 @@ def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     sets several bits of one word, which keeps a small bitmap selective. The fuller it gets, the
     fewer rows are dropped.
     """
+    return rows.join(*_bitmap_test(rows, others, keys), "left_semi")
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that `thin_out` keeps, and those that it drops."""
+    bitmap, is_set = _bitmap_test(rows, others, keys)
+    return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
+
+
+def _bitmap_test(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, Column]:
     code = F.xxhash64(*keys)
     word = F.pmod(code, F.lit(BITMAP_BITS // 64))
     bits = F.lit(0)
@@ -68,7 +89,7 @@ def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFra
     hashed_alike = others.select(*keys).to(rows.select(*keys).schema.toNullable())
     bitmap = hashed_alike.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return F.broadcast(bitmap), is_set
 
 
 def enrich(facts: DataFrame, **dimensions: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from orderlake.bronze.events import RETURNS, event_deliveries
 from orderlake.functions.dates import days_between
 from orderlake.functions.measures import money, money_total, or_zero
 from orderlake.functions.text import lower_code
-from orderlake.operators.joins import lookup
+from orderlake.operators.deduplicate import latest
+from orderlake.operators.joins import lookup, thin_out
 from orderlake.operators.rules import key_rules, validate
 from orderlake.silver.current import CurrentRecords
-from orderlake.silver.orders import DELIVERED
-from orderlake.sources.schemas import WEB_EVENTS
+from orderlake.silver.items import standardize_items
+from orderlake.silver.orders import DELIVERED, standardize_orders
+from orderlake.sources.schemas import ITEMS, ORDERS, WEB_EVENTS
 from orderlake.storage.lakehouse import SILVER, Lakehouse, quarantine_name
 
 LINE = ["order_id", "product_id"]
@@ -64,6 +66,10 @@ def silver_returns(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
     shop = CurrentRecords(spark, data_dir)
     requests = event_deliveries(lake, data_dir, RETURNS)
     complete, incomplete = validate(return_requests(requests), key_rules(LINE))
-    returns = match_returns(complete, shop.orders, shop.items)
+    orders, items = (
+        latest(thin_out(shop.raw(source), complete, ORDERS.keys), source.keys)
+        for source in (ORDERS, ITEMS)
+    )
+    returns = match_returns(complete, standardize_orders(orders), standardize_items(items))
     tables = {"returns": returns, quarantine_name("returns"): incomplete}
     return lake.write_all(SILVER, tables)["returns"]

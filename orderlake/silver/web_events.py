@@ -7,6 +7,7 @@ from orderlake.bronze.events import event_deliveries
 from orderlake.functions.dates import utc_date
 from orderlake.functions.json_text import int_member, json_object, parse_in_brackets, string_member
 from orderlake.functions.text import lower_code
+from orderlake.operators.deduplicate import reduce_repeats
 from orderlake.sources.schemas import WEB_EVENTS
 from orderlake.storage.lakehouse import SILVER, Lakehouse
 
@@ -23,7 +24,9 @@ def standardize_events(events: DataFrame) -> DataFrame:
 
 def distinct_events(deliveries: DataFrame) -> DataFrame:
     """Each event once, standardized. Redeliveries are exact copies, so any of them will do."""
-    return standardize_events(deliveries.dropDuplicates(list(WEB_EVENTS.keys)))
+    keys = list(WEB_EVENTS.keys)
+    events = reduce_repeats(deliveries, keys, lambda contested: contested.dropDuplicates(keys))
+    return standardize_events(events)
 
 
 def unpack_payloads(events: DataFrame) -> DataFrame:
