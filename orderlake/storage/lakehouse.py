@@ -12,7 +12,7 @@ from orderlake.concurrency import run_together
 from orderlake.operators.rules import FAILED_RULES, IS_VALID, Validated
 from orderlake.storage.files import Files, base_name, read_folders, write_parts
 from orderlake.storage.scratch import scratch_folder
-from orderlake.storage.tables import FULL, KeyedTable, Table, open_table
+from orderlake.storage.tables import COMPRESSION, FULL, KeyedTable, Table, open_table
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -122,7 +122,7 @@ class Lakehouse:
 
     def write_parts(self, rows: DataFrame, *columns: str) -> dict[str, str]:
         """Write one folder per value of the first partition column, ready for tables to adopt."""
-        return write_parts(rows, columns, self.staging_folder())
+        return write_parts(rows, columns, self.staging_folder(), compression=COMPRESSION)
 
     def write_batches(self, rows: DataFrame) -> dict[int, str]:
         """Write one folder per `batch_no` in a single pass, ready for tables to adopt."""

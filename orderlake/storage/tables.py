@@ -40,6 +40,9 @@ DELETED = "_deleted"
 MARKER = "_committed.json"
 MERGES_BETWEEN_COMPACTIONS = 32
 
+# Ids make up most of a table. Snappy, the default, cannot shrink random hex digits at all.
+COMPRESSION = "zstd"
+
 # The partition of deletions and of rows without a date, which is read along with any month.
 NO_MONTH = 0
 
@@ -273,9 +276,10 @@ class Table:
         folder = self._next_folder(kind, batch)
         if self.month_of:
             dated = rows.withColumn(MONTH, self.month(rows))
-            in_file_order(dated, [MONTH], self.keys).write.partitionBy(MONTH).parquet(folder)
+            writer = in_file_order(dated, [MONTH], self.keys).write.partitionBy(MONTH)
         else:
-            rows.write.parquet(folder)
+            writer = rows.write
+        writer.parquet(folder, compression=COMPRESSION)
         self._commit(folder, rows.schema)
 
     def _commit(self, folder: str, schema: StructType) -> None:

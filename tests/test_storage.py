@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from orderlake.concurrency import run_staggered, run_together
 from orderlake.operators import joins
+from orderlake.operators.rules import check
 from orderlake.plans.setup import layer_namespaces
 from orderlake.storage import tables
+from orderlake.storage.files import Files
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from orderlake.storage.scratch import CHECKPOINT_SETTING, scratch_folder
 from tests.support import final_plan, frame, rows_of, stopped_at
@@ -118,6 +120,17 @@ def test_the_bitmap_of_a_large_batch_is_small_yet_selective(spark):
     assert wanted == 300_000 and others < 7000
 
 
+def test_stored_ids_take_much_less_room_than_their_text(spark, lake):
+    ids = spark.range(0, 10_000, 1, 1).selectExpr("md5(string(id)) id", "date'2024-01-01' day")
+    lake.write(SILVER, "plain", ids)
+    lake.write_validated("checked", check(ids, []))
+    lake.table(SILVER, "monthly", month_of="day").replace(ids)
+    for name in ("plain", "checked", "monthly"):
+        table = lake.stored_table(SILVER, name)
+        assert Files(spark, table.folder).size(table.folder) < 10_000 * 20
+        assert rows_of(table.read()) == rows_of(ids)
+
+
 def test_a_table_that_another_job_replaced_must_be_replaced_before_it_takes_merges(lake, pairs):
     lake.write(GOLD, "shared", pairs((1, 1), (1, 2)))
     table = lake.keyed_table(GOLD, "shared", ["id"])
