@@ -40,10 +40,18 @@ def lookup(
 
 
 def matching(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], hot_keys: bool = True
+    rows: DataFrame,
+    others: DataFrame,
+    keys: Sequence[str],
+    hot_keys: bool = True,
+    repeats: bool = True,
 ) -> DataFrame:
-    """The rows whose key occurs in `others`, however often either side repeats it."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi", hot_keys)
+    """The rows whose key occurs in `others`, however often either side repeats it.
+
+    Others without `repeats` need no shuffle to reduce them to one row per key first.
+    """
+    wanted = others.select(*keys)
+    return lookup(rows, wanted.distinct() if repeats else wanted, keys, "left_semi", hot_keys)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
@@ -55,9 +63,11 @@ def never_broadcast(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def matching_few(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matching_few(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], repeats: bool = True
+) -> DataFrame:
     """Like `matching`, for when few of many rows match: most of the rest are never shuffled."""
-    return matching(thin_out(rows, others, keys), never_broadcast(others), keys)
+    return matching(thin_out(rows, others, keys), never_broadcast(others), keys, repeats=repeats)
 
 
 def thin_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

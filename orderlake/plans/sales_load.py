@@ -37,7 +37,7 @@ from orderlake.sources.schemas import CUSTOMERS, DATE, ITEMS, ORDERS, TEXT, TIME
 from orderlake.storage.lakehouse import GOLD, Lakehouse
 from orderlake.storage.scratch import materialize
 from orderlake.storage.tables import Months
-from orderlake.storage.validated import UNKEYED, ValidatedTable
+from orderlake.storage.validated import UNKEYED, WAS_VALID, ValidatedTable
 
 SALES_SOURCES = (CUSTOMERS, ORDERS, ITEMS)
 LEDGER_SCHEMA = columns(batch=TEXT, finished_at=TIME)
@@ -84,7 +84,10 @@ class SalesLoad:
         self.sales = open_sales_daily(lake)
         self.ledger = lake.table(GOLD, "finished_batches", LEDGER_SCHEMA)
         self._derived = [*self.customers.sides, *self.orders.sides, *self.items.sides, self.sales]
+        # What several steps of a wave need is worked out by the first of them.
+        self._touched = cache(self._touched_orders)
         self._months = cache(self._touched_months)
+        self._stored_items = cache(self._touched_items)
 
     def take_history(self, data_dir: str) -> None:
         """Append to bronze the batches of a folder's raw tables that it lacks."""
@@ -154,15 +157,21 @@ class SalesLoad:
         rules = [*key_rules(ITEMS.keys), NotNull("no_valid_order", "sales_date"), price_rule()]
         return check(lookup(items, never_broadcast(dates), ORDERS.keys), rules)
 
-    def _touched(self, wave: Wave) -> DataFrame:
+    def _touched_orders(self, wave: Wave) -> DataFrame:
         rejected = self.orders.quarantine.read(before=wave.label)
         customers = never_broadcast(self._arrived(CUSTOMERS, wave))
         released = matching(rejected, customers, CUSTOMERS.keys)
-        return _order_ids(self._arrived(ORDERS, wave), self._arrived(ITEMS, wave), released)
+        touched = _order_ids(self._arrived(ORDERS, wave), self._arrived(ITEMS, wave), released)
+        return _shared(touched.distinct(), "touched_orders", wave)
 
     def _touched_months(self, wave: Wave) -> Months:
         return self.orders.valid.months_with(self._touched(wave), wave.label)
 
+    def _touched_items(self, wave: Wave) -> DataFrame:
+        """The items of the touched orders, valid or not, as they were before the wave."""
+        stored = self.items.stored(self._touched(wave), wave.label, self._months(wave))
+        return _shared(stored, "touched_items", wave)
+
     def _merge_customers(self, wave: Wave) -> None:
         self.customers.merge(self._checked_customers(wave), wave.label)
 
@@ -176,16 +185,11 @@ class SalesLoad:
         self.orders.merge(check(orders, order_rules(never_broadcast(customers))), wave.label)
 
     def _merge_items(self, wave: Wave) -> None:
-        touched = _order_ids(
-            self._arrived(ITEMS, wave), *[side.read_batch(wave.label) for side in self.orders.sides]
-        )
-        stored = self.items.stored(touched, wave.label, self._months(wave))
-        self.items.merge(self._checked_items(wave, stored), wave.label)
+        self.items.merge(self._checked_items(wave, self._stored_items(wave)), wave.label)
 
     def _adjust_sales(self, wave: Wave) -> None:
         """Take the touched orders out of their old dates, and put them into their new ones."""
-        touched = _order_ids(*[side.read_batch(wave.label) for side in self.items.sides])
-        old = self.items.valid.find(touched, wave.label, self._months(wave))
+        old = self._stored_items(wave).where(WAS_VALID)
         new = self.items.valid.read_batch(wave.label)
         signed = stack([old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1))])
         adjust_sales_daily(self.sales, dated_item_sales(signed, "sign"), wave.label)
@@ -224,5 +228,10 @@ def _order_precedence() -> Column:
     return _precedence(PURCHASED, "customer_id")
 
 
+def _shared(rows: DataFrame, purpose: str, wave: Wave) -> DataFrame:
+    """Keep a step of the search through the history. The first wave has no history to search."""
+    return materialize(rows, purpose) if any(wave.start) else rows
+
+
 def _order_ids(*tables: DataFrame) -> DataFrame:
     return stack(table.select("order_id") for table in tables)

@@ -128,17 +128,23 @@ class Table:
         return self._winning_rows(self._scan(live, months), live)
 
     def find(
-        self, wanted: DataFrame, before: Batch | None = None, months: Months = None
+        self,
+        wanted: DataFrame,
+        before: Batch | None = None,
+        months: Months = None,
+        repeats: bool = True,
     ) -> DataFrame:
         """The rows that match `wanted`, a frame of key columns. Few others are shuffled.
 
         Give the `months` in which those rows lie if they are known, which saves looking for them.
+        If `wanted` has no `repeats`, saying so saves a shuffle.
         """
-        live = self._live_commits(before)
+        live, keys = self._live_commits(before), wanted.columns
         rows = self._scan(live, self.months_with(wanted, before) if months is None else months)
         if self._is_large(live):
-            return self._winning_rows(matching_few(rows, wanted, wanted.columns), live)
-        return self._winning_rows(matching(rows, never_broadcast(wanted), wanted.columns), live)
+            return self._winning_rows(matching_few(rows, wanted, keys, repeats), live)
+        found = matching(rows, never_broadcast(wanted), keys, repeats=repeats)
+        return self._winning_rows(found, live)
 
     def months_with(self, wanted: DataFrame, before: Batch | None = None) -> Months:
         """The months that hold any of the keys, from a scan of the key columns alone."""

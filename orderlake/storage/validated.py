@@ -15,7 +15,9 @@ from orderlake.storage.tables import DELETED, FULL, NO_MONTH, PART, Batch, Month
 # Tells apart the quarantined records that have no key; null for all others.
 UNKEYED = "unkeyed_record"
 
-_WAS_VALID = "_was_valid"
+# Tells which side a stored record was found on; null for a key that is new.
+WAS_VALID = "_was_valid"
+
 _SIDE = "_side"
 
 
@@ -48,27 +50,29 @@ class ValidatedTable:
         self.sides = (self.valid, self.quarantine)
 
     def stored(self, touched: DataFrame, batch: Batch, months: Months) -> DataFrame:
-        """The records of some keys on either side, for `candidates`.
+        """The records of some distinct keys on either side, for `candidates`.
 
         They are read as they were before the batch, so a half-finished merge finds the same.
         """
-        valid = self.valid.find(touched, batch, months).withColumn(_WAS_VALID, F.lit(True))
-        rejected = self.quarantine.find(touched, batch).withColumn(_WAS_VALID, F.lit(False))
-        return stack([valid, rejected])
+        valid = self.valid.find(touched, batch, months, repeats=False)
+        rejected = self.quarantine.find(touched, batch, repeats=False)
+        return stack(
+            [valid.withColumn(WAS_VALID, F.lit(True)), rejected.withColumn(WAS_VALID, F.lit(False))]
+        )
 
     def candidates(self, arrived: DataFrame, precedence: Column, *stored: DataFrame) -> DataFrame:
         """Per key, the arrived or stored record with the highest precedence.
 
         Arrived records need an `UNKEYED` column, which keeps those without a key apart.
         """
-        records = stack([arrived.withColumn(_WAS_VALID, F.lit(None).cast("boolean")), *stored])
+        records = stack([arrived.withColumn(WAS_VALID, F.lit(None).cast("boolean")), *stored])
         values = set(arrived.columns) - set(self.keys)
         kept = [name for name in self.valid.schema.names if name in values]
         winners = records.groupBy(*self.keys, UNKEYED).agg(
             F.max_by(F.struct(*kept), precedence).alias("record"),
-            F.max(_WAS_VALID).alias(_WAS_VALID),
+            F.max(WAS_VALID).alias(WAS_VALID),
         )
-        return winners.select(*self.keys, "record.*", UNKEYED, _WAS_VALID)
+        return winners.select(*self.keys, "record.*", UNKEYED, WAS_VALID)
 
     def merge(self, checked: DataFrame, batch: Batch) -> None:
         """Upsert each checked candidate on its side, and delete it from the side that it left."""
@@ -82,7 +86,7 @@ class ValidatedTable:
         if all(table.has(batch) for table in self.sides):
             return
         is_valid = F.col(IS_VALID)
-        sides = F.array_distinct(F.array(is_valid, F.coalesce(_WAS_VALID, is_valid)))
+        sides = F.array_distinct(F.array(is_valid, F.coalesce(WAS_VALID, is_valid)))
         writes = checked.withColumn(_SIDE, F.explode(sides)).select(
             *self.quarantine.schema.names, (F.col(_SIDE) != is_valid).alias(DELETED), _SIDE
         )

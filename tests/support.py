@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -123,6 +124,20 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counted_reads() -> Iterator[Counter[str]]:
+    """Count, for each file, the writes whose plan reads it."""
+    start_write, files, reads = DataFrameWriter.__init__, [], Counter()
+
+    def note_and_start(writer: DataFrameWriter, rows: DataFrame) -> None:
+        files.extend(rows.inputFiles())
+        start_write(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", note_and_start):
+        yield reads
+    reads.update(files)
+
+
 @contextmanager
 def stopped_at(table: str, batch: object = None) -> Iterator[None]:
     """Make a run fail after it has written a table's files for a batch, but before it commits."""

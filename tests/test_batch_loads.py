@@ -17,12 +17,13 @@ from orderlake.plans.sales_load import SalesLoad
 from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import CUSTOMER_FEED
 from orderlake.storage.lakehouse import BRONZE, GOLD, SILVER
-from tests.records import change, item, order
+from tests.records import change, customer, item, order
 from tests.support import (
     assert_as_expected,
     assert_same_rows,
     at,
     commits_of,
+    counted_reads,
     expected_rows,
     query_duckdb,
     rows_of,
@@ -168,3 +169,46 @@ def test_rows_leave_and_enter_quarantine_as_parents_and_corrections_arrive(spark
     tables["order_items"].append(item("b", "3", batch_no=0))
     after(2)
     assert rows_of(lake.read(GOLD, "sales_daily")) == [(date(2024, 1, 2), 1, 1, 3)]
+
+
+def test_a_batch_finds_its_orders_and_their_stored_items_once(spark, shop, lake):
+    first = {
+        "customers": [customer("c")],
+        "orders": [order("a", "2024-01-01"), order("b", "2024-01-01")],
+        "order_items": [item("a", "1"), item("b", "2")],
+    }
+    medallion_incremental_run(spark, shop(**first), lake)
+    history = SalesLoad(lake).items.valid.read().inputFiles()
+    first["order_items"].append(item("a", "5", batch_no=1))
+    with counted_reads() as reads:
+        sales = medallion_incremental_run(spark, shop(**first), lake)
+    assert rows_of(sales) == [(date(2024, 1, 1), 2, 2, 7)]
+    assert {reads[file] for file in history} == {1}
+    # Once for their order ids, and once to be merged.
+    arrived = lake.table(BRONZE, "order_items").read_batch(1).inputFiles()
+    assert {reads[file] for file in arrived} == {2}
+
+
+@pytest.mark.parametrize("large_from", [0, 2**30])
+def test_only_items_that_were_valid_are_taken_out_of_the_sales(
+    spark, shop, lake, monkeypatch, large_from
+):
+    monkeypatch.setattr("orderlake.storage.tables.LARGE_TABLE_BYTES", large_from)
+    odd = [item(None), item("a", number=None), item("unknown"), item("", "8"), item("", "8")]
+    data_dir = shop(
+        customers=[customer("c"), customer(None), customer("c", batch_no=2)],
+        orders=[
+            *[order(name, "2024-01-01") for name in ("a", "", None)],
+            *[order("a", "2024-02-01", batch_no=1)] * 2,
+        ],
+        order_items=[
+            *odd,
+            item("a", "1", 1),
+            item("a", "-2", 2),
+            *[each | {"batch_no": 1} for each in (*odd, item("a", None, 1), item("a", "4", 2))],
+        ],
+    )
+    sales = medallion_incremental_run(spark, data_dir, lake)
+    assert rows_of(sales) == [(date(2024, 1, 1), 1, 1, 8), (date(2024, 2, 1), 1, 1, 4)]
+    rejected = SalesLoad(lake).items.quarantine.read().select("order_id", "order_item_id")
+    assert rows_of(rejected) == [*[(None, 1)] * 2, *[("a", None)] * 2, ("a", 1), ("unknown", 1)]
