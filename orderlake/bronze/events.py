@@ -14,6 +14,7 @@ from orderlake.sources.raw import read_raw
 from orderlake.sources.schemas import TEXT, TIME, WEB_EVENTS, columns
 from orderlake.storage.files import escape_glob
 from orderlake.storage.lakehouse import BRONZE, Lakehouse
+from orderlake.storage.subsets import TableWithSubset
 from orderlake.streaming.replay import replay_table
 from orderlake.streaming.runner import FILE_STREAM_OPTIONS, catch_up
 
@@ -30,12 +31,17 @@ def ingest_event_files(lake: Lakehouse, folder: str) -> dict[str, DataFrame]:
     Every line lands in `web_events`, with its raw text if it does not fit the schema, and return
     requests also land in `returns`. Nothing is tidied, and redeliveries stay.
     """
-    events, returns = (lake.table(BRONZE, name, _TABLE_SCHEMA) for name in (EVENTS, RETURNS))
+    is_request = lower_code("event_type") == "return_request"
+    returns = lake.table(BRONZE, RETURNS, _TABLE_SCHEMA)
+    events = TableWithSubset(lake, BRONZE, EVENTS, returns, is_request)
 
     def store(lines: DataFrame, piece_no: int) -> None:
+        # A task sorts its rows by table unless it may open more files than the two that it needs.
+        # This session is the stream's own copy.
+        lines.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", 3)
         stamps = {BATCH_ID: F.lit(str(piece_no)), INGESTED_AT: F.current_timestamp()}
         events.append(lines.withColumns(stamps), piece_no)
-        is_request = lower_code("event_type") == "return_request"
+        # This writes only if an earlier run stopped between the two tables.
         returns.append(events.read_batch(piece_no).where(is_request), piece_no)
 
     reader = lake.spark.readStream.schema(_LINE_SCHEMA).options(

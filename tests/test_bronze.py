@@ -21,6 +21,7 @@ from tests.support import (
     assert_as_expected,
     assert_same_rows,
     at,
+    counted_reads,
     expected_rows,
     frame,
     rows_of,
@@ -169,3 +170,31 @@ def test_an_event_line_that_is_not_json_lands_as_raw_text(lake, tmp_path):
     folder = write_files(tmp_path / "log", {"a.json": '{"event_id": 1}\n{"event_id": \n'})
     events = ingest_event_files(lake, folder)["web_events"]
     assert rows_of(events.select("event_id", "_raw_record")) == [(None, '{"event_id": '), (1, None)]
+
+
+def test_events_and_returns_land_in_one_pass_over_the_files(spark, lake, tmp_path):
+    lines = ['{"event_id": 1}', '{"event_id": 2, "event_type": "return_request"}']
+    folder = write_files(tmp_path / "log", {"a.json": "\n".join(lines)})
+    with counted_reads() as reads:
+        tables = ingest_event_files(lake, folder)
+    assert [rows_of(rows.select("event_id")) for rows in tables.values()] == [[(1,), (2,)], [(2,)]]
+    assert {reads[file] for file in tables["web_events"].inputFiles()} == {0}
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_returns_are_exact_copies_whatever_a_delivery_holds(spark, lake, tmp_path):
+    def deliver(name: str, *lines: str) -> list[int]:
+        tables = ingest_event_files(lake, write_files(tmp_path / "log", {name: "\n".join(lines)}))
+        return [spark.table(f"{lake.schema_name(BRONZE)}.{table}").count() for table in tables]
+
+    # These events, including the damaged ones, are made up for the test.
+    request = '{"event_id": %s, "event_type": " Return_Request "}'
+    assert deliver("empty.json") == [0, 0]
+    assert deliver("none.json", '{"event_id": 1}', '{"event_type": ""}', "{") == [3, 0]
+    assert deliver("odd.json", *[request % key for key in (2, 2, "null", '"x"')]) == [7, 4]
+    with stopped_at("returns"):
+        deliver("stopped.json", request % 3)
+    assert deliver("last.json", request % 4) == [9, 6]
+    requests = lake.read(BRONZE, "web_events").where("event_type = ' Return_Request '")
+    copies = lake.read(BRONZE, "returns")
+    assert_same_rows(copies, requests)
