sql_sales_subtotals: count customers without shuffling them again

Symptom: The report wrote and read 157 MB of shuffle for 34 MB of input.
Evidence: count(DISTINCT customer_id) under the cube shuffled the customer ids for each of its four levels, 25 of the statement's 70 MB. The other 86 MB come from storing the three silver tables.
Fix: The rows are already one per customer and month, so months count them directly and totals count only each customer's first month. The window that finds it shares the customer join's shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 314 s, shuffle 1.61 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 943 -> 692 s, shuffle 9.69 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 755 -> 336 MB; with hot keys, at 1 GB of input CPU 334 -> 296 s, shuffle 1.51 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 157 -> 155 MB.

@@ -22,19 +22,28 @@ customer_months AS (
     GROUP BY ALL
 ),
 
+-- The window shares the join's shuffle.
 located AS (
-    SELECT sales.*, coalesce(customers.state, 'UNKNOWN') AS state
+    SELECT
+        sales.*,
+        coalesce(customers.state, 'UNKNOWN') AS state,
+        min(sales_month) OVER (PARTITION BY sales.customer_id) AS first_month
     FROM customer_months AS sales
     LEFT JOIN IDENTIFIER(:silver || '.latest_customers') AS customers
         ON sales.customer_id = customers.customer_id
 ),
 
+-- A customer has one state, so counting only their first month counts them once across months.
+-- count(DISTINCT) would shuffle every customer id again for each level of the cube.
 cells AS (
     SELECT
         sales_month,
         state,
         sum(orders) AS orders,
-        count(DISTINCT customer_id) AS customers,
+        CASE grouping(sales_month)
+            WHEN 0 THEN count(customer_id)
+            ELSE count(customer_id) FILTER (WHERE sales_month = first_month)
+        END AS customers,
         sum(items) AS items,
         sum(revenue) AS revenue
     FROM located

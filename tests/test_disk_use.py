@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from orderlake.analytics.sql_reports import sql_sales_subtotals
 from orderlake.gold.orders import order_fact
 from orderlake.gold.payments import payment_mix
 from orderlake.gold.products import product_sales
@@ -23,7 +24,7 @@ from orderlake.sources.schemas import (
     SELLERS,
     WEB_EVENTS,
 )
-from tests.records import event, item, order
+from tests.records import customer, event, item, order
 from tests.support import assert_as_expected, assert_same_rows
 
 
@@ -98,3 +99,14 @@ def test_a_mart_shuffles_each_table_by_order_once(
     tables = [read_raw(spark, messy_dir, source) for source in sources]
     by_order = [table for table in tables if "order_id" in table.columns]
     assert len(shuffled_rows(mart(*tables), "order_id")) == len(by_order)
+
+
+def test_subtotals_do_not_shuffle_the_customers_again_for_each_level(spark, shop, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names = [str(n) for n in range(50)]
+    data_dir = shop(
+        customers=[customer(name, "SP") for name in names],
+        orders=[order(name, "2024-01-01", name) for name in names],
+        order_items=[item(name) for name in names],
+    )
+    assert shuffled_rows(sql_sales_subtotals(spark, data_dir), "customer_id") == [50, 50, 50]

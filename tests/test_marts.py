@@ -156,6 +156,23 @@ def test_subtotals_count_a_returning_customer_once(spark, shop):
     ]
 
 
+def test_subtotals_count_moved_unknown_and_blank_customers_once(spark, shop):
+    buyers = ["moved", "missing", "", None]
+    orders = [order(f"{who}{n}", f"2024-0{n}-01", who) for who in buyers for n in (1, 2, 3)]
+    data_dir = shop(
+        customers=[customer("moved", "RJ"), customer("moved", "all"), customer(""), customer(None)],
+        orders=[*orders * 2, order(None, "2023-01-01", "moved"), order("undated", None, "moved")],
+        order_items=[item(f"{who}{n}") for who in buyers for n in (2, 3, 3)] + [item("undated")],
+    )
+    report = sql_sales_subtotals(spark, data_dir).toArrow()
+    assert rows_of(report)[-3:] == [
+        ("all", "ALL", 2, 1, 2, 2),
+        ("all", "UNKNOWN", 6, 2, 6, 6),
+        ("all", "all", 8, 3, 8, 8),
+    ]
+    assert_same_rows(report, expected_rows(sql_sales_subtotals, data_dir))
+
+
 def test_top_products_break_ties_by_id(spark, shop):
     sales = [("b", "5"), ("a", "2"), ("a", "3"), ("c", "4.99"), ("unlisted", "9")]
     data_dir = shop(
